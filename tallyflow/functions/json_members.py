@@ -6,42 +6,42 @@ string from a number. The consumers' rules depend on both differences.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyflow.functions.arrays import bind
-from tallyflow.functions.numbers import parse_finite
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end_of_payload"
+_JSON_SPACE = " \t\r\n"
+
 
+def parse_document(text: Column, keys: Iterable[str]) -> Column:
+    """Parse ``text`` for :func:`is_object` and for :func:`member` with any of ``keys``."""
+    # Spark stops reading after the first value. An end mark behind it shows up trailing text.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    # The fast parser refuses repeated keys. The slow one keeps the last, as most senders expect.
+    schema = f"array<struct<{', '.join(f'`{key}`: variant' for key in (*keys, _END))}>>"
+    without_repeats = F.to_json(F.from_json(framed, schema, _STRICT))
+    parsed = F.coalesce(F.try_parse_json(framed), F.try_parse_json(without_repeats))
+    return F.when(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"), parsed)
 
-def json_object(text: Column, members: Mapping[str, str]) -> Column:
-    """A struct of variants, or null unless ``text`` is exactly one JSON object.
 
-    ``members`` maps each field name to its case-sensitive key. Of repeated keys the last counts.
-    """
+def is_object(document: Column) -> Column:
+    """Whether the text was exactly one JSON object."""
+    return F.try_variant_get(document, f"$[1].{_END}", "variant").isNotNull()
 
-    def array_type(names) -> str:
-        return f"array<struct<{', '.join(f'`{name}`: variant' for name in names)}>>"
 
-    # Spark stops reading after the first value. Inside an array, trailing text is an error.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(framed, array_type(members.values()), _STRICT).cast(array_type(members))
-    return bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+def member(document: Column, key: str) -> Column:
+    """The top-level member with this case-sensitive key; null if there is none."""
+    return F.try_variant_get(document, f"$[0].{key}", "variant")
 
 
-def as_text(member: Column) -> Column:
+def as_text(value: Column) -> Column:
     """Any member as text; null if it is missing or ``null``."""
-    return member.try_cast("string")
+    return value.try_cast("string")
 
 
-def as_string(member: Column) -> Column:
+def as_string(value: Column) -> Column:
     """The member if it is a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(member) == "STRING", as_text(member))
-
-
-def as_number(member: Column) -> Column:
-    """The member if it is a number or a string holding a decimal number, otherwise null."""
-    return parse_finite(as_text(member))
+    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))

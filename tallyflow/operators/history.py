@@ -18,15 +18,12 @@ from tallyflow.operators.series import (
     trailing_sum,
 )
 from tallyflow.operators.traffic import is_charted
-from tallyflow.sensors import DISTANCE, NOISE_FLOOR, PER_DEVICE, SOUND, TRAFFIC_BUFFER
+from tallyflow.sensors import CHANNELS, DISTANCE, NOISE_FLOOR, PER_DEVICE, SOUND, TRAFFIC_BUFFER
 from tallyflow.session import materialize
 
 BY_ARRIVAL = ("received_at", "kafka_partition", "kafka_offset")
 BY_EVENT_TIME = ("event_ts", "kafka_partition", "kafka_offset", "received_at")
 
-# The column of a wide row that each sensor type fills.
-CHANNELS = {"sound_level": SOUND, "distance": DISTANCE}
-
 
 def _sensor_values(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("sensor_type").isin(SOUND, DISTANCE) & F.isnotnull("value"))

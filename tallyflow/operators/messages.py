@@ -7,21 +7,23 @@ which is null if the consumer accepts the message. All of these work on tables a
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.arrays import computed_once
-from tallyflow.functions.json_members import as_number, as_string, as_text, json_object
-from tallyflow.functions.numbers import parse_decimal, parse_int
+from tallyflow.functions.json_members import as_string, as_text, is_object, member, parse_document
+from tallyflow.functions.numbers import parse_decimal, parse_finite, parse_int
 from tallyflow.functions.text import strip, utf8_or_null
 from tallyflow.functions.times import iso_offset, iso_text, iso_wall_clock, whole_second
-from tallyflow.sensors import BREACH_THRESHOLD, DISTANCE, SOUND
+from tallyflow.sensors import BREACH_THRESHOLD, CHANNELS, DISTANCE, SOUND
 
 # The order in which messages arrived.
 ARRIVAL = ("logged_at", "kafka_partition", "kafka_offset")
 
-# Keys of wide messages that differ from another name only in case.
-_UPPER_CASE_KEYS = {"upper_sound": SOUND, "upper_distance": DISTANCE}
+# The members of a wide message that set each channel, the first one taking precedence.
+_WIDE_KEYS = {"sound_level": ("sound_level", SOUND), "distance": ("distance", DISTANCE)}
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -34,39 +36,47 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason"))
 
 
-def _payload_text() -> Column:
-    return utf8_or_null(F.col("payload"))
+def _with_text(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_text", utf8_or_null(F.col("payload")))
 
 
 def _why_unreadable(otherwise: str) -> Column:
     return (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
-        .when(_payload_text().isNull(), "bad_encoding")
+        .when(F.isnull("_text"), "bad_encoding")
         .otherwise(otherwise)
     )
 
 
-def _integer_volume() -> Column:
-    return parse_int(strip(_payload_text()))
+def _judge(typed: DataFrame, reason: Column) -> DataFrame:
+    """Add the ``reason`` and drop the working columns, whose names begin with an underscore."""
+    kept = (name for name in typed.columns if not name.startswith("_"))
+    return typed.withColumn("reason", reason).select(*kept, computed_once(reason=F.col("reason")))
 
 
-def _truncated_volume() -> Column:
-    return parse_decimal(strip(_payload_text())).try_cast("int")
+def _with_volumes(messages: DataFrame) -> DataFrame:
+    number = F.col("_number")
+    return (
+        _with_text(messages)
+        .withColumn("_number", strip(F.col("_text")))
+        .withColumn("_integer", parse_int(number))
+        .withColumn("_truncated", F.coalesce("_integer", parse_decimal(number).try_cast("int")))
+    )
 
 
-def _check_volume(messages: DataFrame, volume: Column) -> DataFrame:
-    reason = F.when(F.isnull("volume"), _why_unreadable("bad_value"))
-    return messages.select("*", computed_once(volume=volume)).withColumn("reason", reason)
+def _check_volumes(messages: DataFrame, volume: str) -> DataFrame:
+    typed = _with_volumes(messages).withColumn("volume", F.col(volume))
+    return _judge(typed, F.when(F.isnull("volume"), _why_unreadable("bad_value")))
 
 
 def check_stored_volumes(messages: DataFrame) -> DataFrame:
     """The noise store's rule: any decimal number, truncated to a 32-bit ``volume``."""
-    return _check_volume(messages, _truncated_volume())
+    return _check_volumes(messages, "_truncated")
 
 
 def check_live_volumes(messages: DataFrame) -> DataFrame:
     """The live noise view's rule: only a 32-bit integer is a ``volume``."""
-    return _check_volume(messages, _integer_volume())
+    return _check_volumes(messages, "_integer")
 
 
 def audit_volumes(messages: DataFrame, threshold: int = BREACH_THRESHOLD) -> DataFrame:
@@ -74,10 +84,9 @@ def audit_volumes(messages: DataFrame, threshold: int = BREACH_THRESHOLD) -> Dat
 
     ``lenient_above`` counts loud readings that the live view never sees.
     """
-    strict, stored = F.col("strict"), F.col("stored")
-    volumes = computed_once(strict=_integer_volume(), stored=_truncated_volume())
+    strict, stored = F.col("_integer"), F.col("_truncated")
     return (
-        messages.select("device_id", volumes)
+        _with_volumes(messages)
         .groupBy("device_id")
         .agg(
             F.count("*").alias("messages"),
@@ -89,46 +98,57 @@ def audit_volumes(messages: DataFrame, threshold: int = BREACH_THRESHOLD) -> Dat
     )
 
 
-def decode_events(messages: DataFrame, *members: str) -> DataFrame:
-    """Add ``event``, a struct of the named JSON members, or a ``reason`` why there is none."""
-    keys = {member: _UPPER_CASE_KEYS.get(member, member) for member in members}
-    decoded = messages.select("*", computed_once(event=json_object(_payload_text(), keys)))
-    return decoded.withColumn("reason", F.when(F.isnull("event"), _why_unreadable("not_object")))
+def _decode(messages: DataFrame, *keys: str) -> DataFrame:
+    """Parse each payload once, for :func:`_member` to read any of ``keys`` from."""
+    return _with_text(messages).withColumn("_document", parse_document(F.col("_text"), keys))
 
 
-def _judge(events: DataFrame, reason: Column, **columns: Column) -> DataFrame:
-    """Replace ``event`` with typed ``columns``, which a further ``reason`` may refer to."""
-    typed = events.select("*", computed_once(**columns))
-    return typed.withColumn("reason", F.coalesce("reason", reason)).drop("event")
+def _member(key: str) -> Column:
+    return member(F.col("_document"), key)
 
 
-def _stored_time() -> Column:
-    """The sender's wall clock in whole seconds, or the time of arrival if ``ts`` is no time."""
-    return whole_second(F.coalesce(iso_wall_clock(as_text(F.col("event.ts"))), "logged_at"))
+def _unless_object() -> Column:
+    """The start of every JSON rule's chain of reasons."""
+    return F.when(~is_object(F.col("_document")), _why_unreadable("not_object"))
 
 
-def _live_time(zone: str) -> Column:
-    """``ts`` in the local ``zone``; the time of arrival if it is absent, and null if it is bad."""
-    text = as_text(F.col("event.ts"))
-    written, offset = iso_wall_clock(text), iso_offset(text)
-    return (
-        F.when(F.isnull("event.ts"), F.col("logged_at"))
+def _with_times(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Read ``ts`` by both rules.
+
+    The store keeps the sender's wall clock in whole seconds, and falls back on the time of arrival.
+    The live view converts an offset to the local ``zone``, falls back only if there is no ``ts``,
+    and has no time for a bad one.
+    """
+    text, written, offset = F.col("_ts"), F.col("_written"), F.col("_offset")
+    live = (
+        F.when(_member("ts").isNull(), F.col("logged_at"))
         .when(offset.isNull(), written)
         .otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), written - offset))
     )
+    return (
+        events.withColumn("_ts", as_text(_member("ts")))
+        .withColumns({"_written": iso_wall_clock(text), "_offset": iso_offset(text)})
+        .withColumns({"_stored_ts": whole_second(F.coalesce(written, "logged_at")), "_live_ts": live})
+    )
 
 
 def event_times(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """The form of each JSON object's ``ts``, and its time by the store's and the live rule."""
-    text = as_text(F.col("event.ts"))
     form = (
-        F.when(F.isnull("event.ts"), "missing")
-        .when(iso_wall_clock(text).isNull(), "bad")
-        .when(iso_offset(text).isNull(), "local")
+        F.when(_member("ts").isNull(), "missing")
+        .when(F.isnull("_written"), "bad")
+        .when(F.isnull("_offset"), "local")
         .otherwise("offset")
     )
-    times = {"ts_form": form, "stored_ts": _stored_time(), "live_ts": _live_time(zone)}
-    return accepted(decode_events(messages, "ts")).withColumns(times).drop("event")
+    times = {"ts_form": form, "stored_ts": F.col("_stored_ts"), "live_ts": F.col("_live_ts")}
+    timed = _with_times(_decode(messages, "ts"), zone).withColumns(times)
+    return accepted(_judge(timed, _unless_object()))
+
+
+def _with_value(events: DataFrame, name: str) -> DataFrame:
+    """Add the member ``value`` if it is a number or a string that holds a decimal number."""
+    valued = events.withColumn("_value_text", as_text(_member("value")))
+    return valued.withColumn(name, parse_finite(F.col("_value_text")))
 
 
 def check_stored_events(messages: DataFrame) -> DataFrame:
@@ -136,19 +156,21 @@ def check_stored_events(messages: DataFrame) -> DataFrame:
 
     Adds ``sensor_type``, ``value``, ``event_ts`` and ``received_at``.
     """
+    events = _with_times(_decode(messages, "type", "value", "ts"))
+    typed = _with_value(events, "value").withColumns(
+        {
+            "sensor_type": as_string(_member("type")),
+            "event_ts": F.col("_stored_ts"),
+            "received_at": whole_second(F.col("logged_at")),
+        }
+    )
     reason = (
-        F.when(F.isnull("sensor_type"), "no_type")
-        .when(as_text(F.col("event.value")).isNull(), "no_value")
+        _unless_object()
+        .when(F.isnull("sensor_type"), "no_type")
+        .when(F.isnull("_value_text"), "no_value")
         .when(F.isnull("value"), "bad_value")
     )
-    return _judge(
-        decode_events(messages, "type", "value", "ts"),
-        reason,
-        sensor_type=as_string(F.col("event.type")),
-        value=as_number(F.col("event.value")),
-        event_ts=_stored_time(),
-        received_at=whole_second(F.col("logged_at")),
-    )
+    return _judge(typed, reason)
 
 
 def check_long_events(messages: DataFrame) -> DataFrame:
@@ -157,50 +179,45 @@ def check_long_events(messages: DataFrame) -> DataFrame:
     The member ``sensor`` stands in for a missing or empty ``type``. Adds ``sensor_type``,
     ``value`` and the unparsed ``ts_text``.
     """
-    named = F.coalesce(as_text(F.col("event.type")), F.lit(""))
-    ts = F.col("event.ts")
-    known = F.coalesce(F.col("sensor_type").isin(SOUND, DISTANCE), F.lit(False))
-    return _judge(
-        decode_events(messages, "type", "sensor", "value", "ts").withColumn(
-            "ts_text", F.when(ts.isNull(), iso_text(F.col("logged_at"))).otherwise(as_string(ts))
-        ),
-        F.when(~known, "unknown_sensor").when(F.isnull("value"), "bad_value"),
-        sensor_type=F.when(named == "", as_text(F.col("event.sensor"))).otherwise(named),
-        value=as_number(F.col("event.value")),
+    named, ts = F.col("_type"), _member("ts")
+    typed = (
+        _with_value(_decode(messages, "type", "sensor", "value", "ts"), "value")
+        .withColumn("_type", as_text(_member("type")))
+        .withColumn("sensor_type", F.when(named != "", named).otherwise(as_text(_member("sensor"))))
+        .withColumn("ts_text", F.when(ts.isNull(), iso_text(F.col("logged_at"))).otherwise(as_string(ts)))
     )
+    known = F.coalesce(F.col("sensor_type").isin(SOUND, DISTANCE), F.lit(False))
+    reason = _unless_object().when(~known, "unknown_sensor").when(F.isnull("value"), "bad_value")
+    return _judge(typed, reason)
 
 
-def check_wide_events(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+def check_wide_events(messages: DataFrame, timed: bool = False, zone: str = "UTC") -> DataFrame:
     """The two-channel live rule. Adds the updates ``sound_level`` and ``distance``, or nulls.
 
     A ``type`` of SOUND or DISTANCE in any case sets that channel to ``value``, or to 0 without
-    one. Any other message sets the channels that it has members for, maybe none. ``event_ts`` is
-    the time by the live rule; see :func:`check_timed_wide_events`.
+    one. Any other message sets the channels that it has members for, maybe none. ``timed`` also
+    adds ``event_ts``, and rejects a ``ts`` that is no time.
     """
-    event = F.col("event")
-    kind = F.upper(as_string(event["type"]))
-    is_long = F.coalesce(kind.isin(SOUND, DISTANCE), F.lit(False))
-
-    def source(channel: str, *members: str) -> Column:
-        value = F.coalesce(event["value"], F.parse_json(F.lit("0")))
-        wide = F.coalesce(*(event[member] for member in members))
-        return F.when(kind == channel, value).when(~is_long, wide)
-
-    sources = {
-        "sound_level": source(SOUND, "sound_level", "upper_sound"),
-        "distance": source(DISTANCE, "distance", "upper_distance"),
-    }
-    reason = F.when(event["type"].isNotNull() & kind.isNull(), "bad_type").when(
-        event["value"].isNotNull() & as_number(event["value"]).isNull(), "bad_value"
+    kind = F.col("_kind")
+    keys = ("type", "value", "ts", *itertools.chain(*_WIDE_KEYS.values()))
+    typed = _with_value(_decode(messages, *keys), "_value")
+    typed = typed.withColumn("_kind", F.upper(as_string(_member("type"))))
+    reason = (
+        _unless_object()
+        .when(kind.isNull() & _member("type").isNotNull(), "bad_type")
+        .when(F.isnull("_value") & _member("value").isNotNull(), "bad_value")
     )
-    for name, member in sources.items():
-        reason = reason.when(F.isnull(name) & member.isNotNull(), "bad_value")
-    members = ("type", "value", "ts", "sound_level", "distance", *_UPPER_CASE_KEYS)
-    events = decode_events(messages, *members).withColumn("event_ts", _live_time(zone))
-    return _judge(events, reason, **{name: as_number(member) for name, member in sources.items()})
-
-
-def check_timed_wide_events(messages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Like :func:`check_wide_events`, but also reject a ``ts`` that is present and no time."""
-    reason = F.coalesce("reason", F.when(F.isnull("event_ts"), "bad_time"))
-    return check_wide_events(messages, zone).withColumn("reason", reason)
+    is_wide = ~F.coalesce(kind.isin(SOUND, DISTANCE), F.lit(False))
+    for channel, sensor_type in CHANNELS.items():
+        chosen, text = F.col(f"_{channel}"), F.col(f"_{channel}_text")
+        update = F.when(kind == sensor_type, F.coalesce("_value", F.lit(0.0)))
+        typed = (
+            typed.withColumn(f"_{channel}", F.when(is_wide, F.coalesce(*map(_member, _WIDE_KEYS[channel]))))
+            .withColumn(f"_{channel}_text", as_text(chosen))
+            .withColumn(channel, update.otherwise(parse_finite(text)))
+        )
+        reason = reason.when(F.isnull(channel) & chosen.isNotNull(), "bad_value")
+    if timed:
+        typed = _with_times(typed, zone).withColumn("event_ts", F.col("_live_ts"))
+        reason = reason.when(F.isnull("event_ts"), "bad_time")
+    return _judge(typed, reason)

@@ -41,9 +41,9 @@ def enrich_ratings(
     ratings: DataFrame, movies: DataFrame, tags: DataFrame, links: DataFrame
 ) -> DataFrame:
     """The wide table: ratings of listed movies with movie, link, tags and readable UTC times."""
-    tagged = many_to_many_join(ratings, tags, PAIR, keep_unmatched=True)
-    movie_mentions = ratings.select("movie_id").union(tags.select("movie_id"))
-    return salted_join(tagged, catalogue(movies, links), ["movie_id"], like=movie_mentions).select(
+    # Tags multiply the rows, so they are joined last and the multiplied rows are never shuffled.
+    listed = salted_join(ratings, catalogue(movies, links), ["movie_id"])
+    return many_to_many_join(listed, tags, PAIR, keep_unmatched=True, like=ratings).select(
         *ratings.columns,
         "title",
         "genres",

@@ -16,7 +16,7 @@ from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
 from tallyflow.operators.skew import salted_join
-from tallyflow.session import materialize
+from tallyflow.session import materialize, parallelism
 
 # A third of a normal distribution lies within this many deviations of its mean.
 _MIDDLE_THIRD = 0.43
@@ -80,4 +80,6 @@ def _first_ranks(users: DataFrame, count: Column, page: int = 10_000) -> DataFra
         F.explode(F.sequence(F.lit(1), count, F.lit(page))).alias("first"),
     )
     ranks = F.explode(F.sequence(first, F.least(first + page - 1, last))).alias("rank")
-    return pages.repartition("user_id", "first").select("user_id", "taste", ranks)
+    # A stated number of tasks keeps Spark from merging the pages, which are small until unfolded.
+    dealt = pages.repartition(parallelism(users.sparkSession), "user_id", "first")
+    return dealt.select("user_id", "taste", ranks)

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from tallyflow.operators.skew import SAMPLES_PER_SLICE, key_hash, slice_sample
 from tallyflow.session import MAX_SLICES, materialize
 
-_SLICE = "_slice"
+_SLICE, _POSITION = "_slice", "_position"
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -182,15 +182,15 @@ class Series:
             return cls(df.withColumn(_SLICE, F.lit(0)), keys, order)
 
         cut_keys = frozenset(key for key, _ in cuts)
-        points_json = F.lit(f"[{','.join(point for _, point in cuts)}]")
-        points = F.sort_array(F.from_json(points_json, ArrayType(positions.schema), _EXACT_TIMES))
-        position = F.struct(*positions.columns)
-        slice_no = _bisect(points, len(cuts), position, operator.le)
-        has_long_tie = len(set(cuts)) < len(cuts)
+        position = F.when(key_hash(keys).isin(*cut_keys), F.struct(*positions.columns))
+        points = [point for _, point in cuts]
+        rows = _bisect(df.withColumn(_POSITION, position), points, operator.le, _SLICE)
+        has_long_tie = len(set(points)) < len(points)
         if has_long_tie:
-            first = _bisect(points, len(cuts), position, operator.lt)
-            slice_no = first + (F.rand() * (slice_no - first + 1)).cast("int")
-        rows = df.withColumn(_SLICE, F.when(key_hash(keys).isin(*cut_keys), slice_no).otherwise(0))
+            first, last = F.col("_first"), F.col(_SLICE)
+            rows = _bisect(rows, points, operator.lt, "_first")
+            rows = rows.withColumn(_SLICE, first + (F.rand() * (last - first + 1)).cast("int"))
+        rows = rows.select(*df.columns, _SLICE)
         # Copies of one row are dealt out at random, and every later read must see the same deal.
         return cls(materialize(rows) if has_long_tie else rows, keys, order, cut_keys, len(cuts))
 
@@ -261,13 +261,17 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[tuple[int, s
 
 
 def _bisect(
-    points: Column, size: int, position: Column, before: Callable[[Column, Column], Column]
-) -> Column:
-    """Count the sorted ``points`` that come ``before`` a position, by binary search."""
+    rows: DataFrame, points: list[str], before: Callable[[Column, Column], Column], name: str
+) -> DataFrame:
+    """Add the number of sorted ``points`` that come ``before`` each row's position.
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = before(F.get(points, passed + step - 1), position)
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    It is a binary search, with one projection for each level of the search tree.
+    """
+    level_type = ArrayType(rows.schema[_POSITION].dataType)
+    node = F.lit(0)
+    for power in reversed(range(len(points).bit_length())):
+        level_json = f"[{','.join(points[2**power - 1 :: 2 ** (power + 1)])}]"
+        level = F.from_json(F.lit(level_json), level_type, _EXACT_TIMES)
+        turn = F.when(before(F.get(level, node), F.col(_POSITION)), 1).otherwise(0)
+        rows, node = rows.withColumn(name, 2 * node + turn), F.col(name)
+    return rows

@@ -118,11 +118,18 @@ def lookup_join(
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    keep_unmatched: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be hot on either side, or on both."""
+    """An inner or left join in which a key may be hot on either side, or on both.
+
+    ``like`` may stand in for ``left`` as in :func:`salted_join`.
+    """
     _require_same_key_types(left, right, keys)
-    left_salt = Salt.fit(left, keys, "_left_salt")
+    left_salt = Salt.fit(left if like is None else like, keys, "_left_salt")
     right_salt = Salt.fit(right, keys, "_right_salt")
 
     def join(how: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyflow.operators.time_ranges import between, resolve_range
 from tallyflow.sensors import BREACH_THRESHOLD
 from tallyflow.sources.csv_files import write_csv
 from tallyflow.sources.stores import BATCH, EVENT_DATE
+from tallyflow.sources.tables import write_table
 
 
 def run_noise_report(
@@ -48,6 +49,10 @@ def run_daily_breaches(
         bounds = (datetime.combine(day, time.min), datetime.combine(day, time.max))
         readings = between(readings, "read_at", *bounds)
     summary = daily_breach_summary(readings, threshold, order=time_order(readings))
-    writer = summary.write.partitionBy("reading_date").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite")
+    if day is None:
+        writer = summary.write.partitionBy("reading_date").options(partitionOverwriteMode="dynamic")
+        writer.parquet(table, mode="overwrite")
+    else:
+        # Naming the day's folder also empties it when the day no longer has readings.
+        write_table(summary.drop("reading_date"), f"{table}/reading_date={day}")
     return spark.read.schema(summary.schema).parquet(table).select(*summary.columns)

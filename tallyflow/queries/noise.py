@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import breaches, noise
-from tallyflow.operators.time_ranges import between
 from tallyflow.plans.backtests import backtest_noise
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report, run_range_export
 from tallyflow.session import work_folder
@@ -51,11 +50,15 @@ def readings_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Without the setting ``spark.tallyflow.database.url``, a local session uses an embedded one.
     """
-    url = spark.conf.get(DATABASE_URL, None) or embedded_url(spark, work_folder(spark, "database"))
-    table = DatabaseTable(url, "volume_readings", key="reading_id")
+    if url := spark.conf.get(DATABASE_URL, None):
+        table = DatabaseTable(url, "volume_readings", "reading_id")
+    else:
+        # More writers than this only contend for an embedded database's locks.
+        url = embedded_url(spark, work_folder(spark, "database"))
+        table = DatabaseTable(url, "volume_readings", "reading_id", connections=2)
     table.create(spark, VOLUME_READINGS_DDL)
     table.append(_readings(spark, data_dir))
-    return between(table.read(spark), "read_at", *REPORT_WEEK)
+    return table.read_between(spark, "read_at", *REPORT_WEEK)
 
 
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:

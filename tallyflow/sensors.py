@@ -3,6 +3,8 @@
 # The sensor types of a traffic board.
 SOUND = "SOUND"
 DISTANCE = "DISTANCE"
+# The column of a wide row that each of them fills.
+CHANNELS = {"sound_level": SOUND, "distance": DISTANCE}
 
 # Noise: a volume above the threshold is too loud, and the sensor cannot read above its ceiling.
 BREACH_THRESHOLD = 1000

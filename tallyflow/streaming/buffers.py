@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.breaches import breach_summary
-from tallyflow.operators.history import CHANNELS, carry_channels
+from tallyflow.operators.history import carry_channels
 from tallyflow.operators.messages import (
     ARRIVAL,
     accepted,
     check_live_volumes,
     check_long_events,
-    check_timed_wide_events,
+    check_wide_events,
     rejected,
 )
 from tallyflow.operators.ranking import newest_k
 from tallyflow.sensors import (
     BREACH_THRESHOLD,
+    CHANNELS,
     DISTANCE,
     NOISE_BUFFER,
     PER_DEVICE,
@@ -181,7 +182,7 @@ class WideTrafficMonitor(BufferedView):
 
     def _check(self, messages: DataFrame) -> DataFrame:
         lanes = {f"sets_{channel}": F.isnotnull(channel) for channel in CHANNELS}
-        return check_timed_wide_events(messages, self.zone).withColumns(lanes)
+        return check_wide_events(messages, timed=True, zone=self.zone).withColumns(lanes)
 
     def _view(self, buffers: DataFrame) -> DataFrame:
         filled = carry_channels(buffers, PER_DEVICE, ARRIVAL)
