@@ -7,7 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyflow import sensors
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report
@@ -73,15 +73,17 @@ def _daily_breaches(spark: SparkSession, args: Namespace) -> None:
 
 def _traffic_report(spark: SparkSession, args: Namespace) -> None:
     """Analyse the traffic readings of the last hours."""
-    run_traffic_report(spark, args.store, args.output, args.now, args.hours, args.floor, args.newest)
+    run_traffic_report(
+        spark, args.store, args.output, args.now, args.hours, args.floor, args.newest
+    )
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the serial lines that arrive in a folder."""
-    lines, topic = _captured_lines(spark, args), _topic(args)
-    checkpoint = f"{args.folder}/checkpoint"
+    lines, topic = stream_parquet(spark, args.input, SCHEMAS["serial_lines"]), _topic(args)
+    quarantine, checkpoint = f"{args.folder}/quarantine", f"{args.folder}/checkpoint"
     if args.system == "noise":
-        wait_for(*publish_volumes(lines, topic, f"{args.folder}/quarantine", checkpoint, args.every))
+        wait_for(*publish_volumes(lines, topic, quarantine, checkpoint, args.every))
     else:
         wait_for(publish_sensors(lines, topic, checkpoint, args.every))
 
@@ -112,10 +114,6 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(spark, args.store, args.table)
 
 
-def _captured_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_parquet(spark, args.input, SCHEMAS["serial_lines"])
-
-
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.topic, {"kafka.bootstrap.servers": args.brokers})

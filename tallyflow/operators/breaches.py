@@ -82,7 +82,10 @@ def threshold_sweep(
     order: Sequence[str] = BY_TIME,
 ) -> DataFrame:
     """The breach figures of each series under every threshold, from a single sort."""
-    figures = (F.struct(F.lit(t).alias("threshold"), *_breach_figures(t, order[0])) for t in thresholds)
+    figures = (
+        F.struct(F.lit(threshold).alias("threshold"), *_breach_figures(threshold, order[0]))
+        for threshold in thresholds
+    )
     swept = steps(readings, keys, order).to_df().groupBy(*keys).agg(F.array(*figures).alias("all"))
     return swept.select(*keys, F.inline("all"))
 
@@ -144,8 +147,9 @@ def daily_breach_summary(
     time = F.col(order[0])
     days = [*keys, "reading_date"]
     loud_time = F.when(is_above(threshold), time)
+    dated = readings.withColumn("reading_date", time.cast("date"))
     episodes = (
-        _number_episodes(readings.withColumn("reading_date", time.cast("date")), threshold, days, order)
+        _number_episodes(dated, threshold, days, order)
         .groupBy(*days, "episode_no")
         .agg(
             F.count("*").alias("readings"),

@@ -36,7 +36,8 @@ def fit_intensity_bands(
     """
     value, n, band = F.col("value"), F.col("n"), F.col("band")
     low, medium, high = map(F.col, START_CENTRES)
-    nearest = F.when(value < (low + medium) / 2, 0).when(value < (medium + high) / 2, 1).otherwise(2)
+    lower_edge, upper_edge = (low + medium) / 2, (medium + high) / 2
+    nearest = F.when(value < lower_edge, 0).when(value < upper_edge, 1).otherwise(2)
     tallies, moved = {}, {}
     for index, name in enumerate(START_CENTRES):
         tallies[f"{name}_sum"] = overall(F.sum, F.when(band == index, value * n))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import sum_or_zero
 from tallyflow.functions.times import bucket_start, to_micros
+from tallyflow.operators.distributions import with_total_rows
 from tallyflow.operators.series import Series, last_known, next_known
 from tallyflow.operators.skew import many_to_many_join
 from tallyflow.sensors import DISTANCE, MIN_PAIRS, PER_DEVICE, SOUND
@@ -74,9 +75,14 @@ def align_nearest(
     return matched.select(*sounds.columns, "nearest.*")
 
 
-def _exact_mean(value: Column) -> Column:
-    """The mean, without the rounding that would make a constant look as if it varied."""
-    return F.when(F.var_pop(value) == 0, F.min(value)).otherwise(F.avg(value))
+def _mean(value: Column) -> Column:
+    """The mean, without the rounding that would make a stuck sensor look as if it varied."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
+def _variance(value: Column) -> Column:
+    """The population variance, likewise exactly 0 for a constant."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
 
 
 def moments(of_rows: Column) -> Column:
@@ -85,8 +91,8 @@ def moments(of_rows: Column) -> Column:
     return F.struct(
         F.count_if(of_rows).alias("rows"),
         F.count(value).alias("known"),
-        _exact_mean(value).alias("mean"),
-        F.var_pop(value).alias("variance"),
+        _mean(value).alias("mean"),
+        _variance(value).alias("variance"),
     )
 
 
@@ -108,14 +114,11 @@ def group_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Among equal weights, Spark's own one-pass variance and covariance apply.
     """
-    spread = [
-        figure
-        for side in _SIDES
-        for figure in (
-            _exact_mean(F.col(f"{side}_mean")).alias(f"{side}_mean"),
-            (F.avg(f"{side}_variance") + F.var_pop(f"{side}_mean")).alias(f"{side}_variance"),
-        )
-    ]
+    spread = []
+    for side in _SIDES:
+        mean, variance = f"{side}_mean", f"{side}_variance"
+        spread.append(_mean(F.col(mean)).alias(mean))
+        spread.append((F.avg(variance) + _variance(F.col(mean))).alias(variance))
     return (
         blocks.groupBy(*keys, F.col("weight").alias("each"))
         .agg(
@@ -188,9 +191,12 @@ def sensor_correlation(
 ) -> DataFrame:
     """Pearson's coefficient of unfiltered sound and distance per key.
 
-    With ``fleet``, one more row with null keys covers the pairs of all keys.
+    With ``fleet``, one more row with a null ``device_id`` covers the pairs of all devices.
     """
-    merged = merge_blocks(pair_blocks(readings, bucket, keys), keys)
+    blocks = pair_blocks(readings, bucket, keys)
     if fleet:
-        merged = merged.unionByName(merge_blocks(group_blocks(merged, []), []), True)
-    return pearson(merged, keys)
+        # The empty block gives the fleet its row even when there are no readings.
+        empty = readings.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("pairs"))
+        pooled = with_total_rows(blocks, "device_id").unionByName(empty, allowMissingColumns=True)
+        blocks = group_blocks(pooled, keys)
+    return pearson(merge_blocks(blocks, keys), keys)

@@ -42,16 +42,16 @@ def check_lines(lines: DataFrame, datasets: Sequence[str] = tuple(LAYOUTS)) -> D
     def by_dataset(numbers: dict[str, int]) -> Column:
         return F.coalesce(*(F.when(F.col("dataset") == name, n) for name, n in numbers.items()))
 
+    def text_of(field: str) -> Column:
+        places = {name: layout.index(field) for name, layout in layouts.items() if field in layout}
+        return F.get("_fields", by_dataset(places))
+
     layouts = {name: LAYOUTS[name] for name in datasets}
-    names = dict.fromkeys(field for layout in layouts.values() for field in layout)
-    text = {
-        name: F.get("_fields", by_dataset({d: f.index(name) for d, f in layouts.items() if name in f}))
-        for name in names
-    }
-    numbers = {name: parse(text[name]) for name, parse in _NUMBER_FIELDS.items() if name in names}
+    text = {field: text_of(field) for layout in layouts.values() for field in layout}
+    numbers = {name: parse(text[name]) for name, parse in _NUMBER_FIELDS.items() if name in text}
     width = by_dataset({name: len(layout) for name, layout in layouts.items()})
     unparsed = F.array(*(text[name].isNotNull() & F.isnull(name) for name in numbers))
-    off_scale = ~F.col("rating").between(*RATING_SCALE) if "rating" in names else F.lit(False)
+    off_scale = ~F.col("rating").between(*RATING_SCALE) if "rating" in text else F.lit(False)
     reason = (
         F.when(F.coalesce(F.size("_fields") != width, F.lit(True)), "bad_shape")
         .when(F.array_contains(unparsed, True), "bad_type")
@@ -123,7 +123,10 @@ def merge_ratings(candidates: DataFrame) -> DataFrame:
     versions = (
         candidates.where(F.isnull("reason"))
         .groupBy(*PAIR)
-        .agg(F.max(version).alias("new"), F.max(F.when(F.isnull("file_name"), version)).alias("old"))
+        .agg(
+            F.max(version).alias("new"),
+            F.max(F.when(F.isnull("file_name"), version)).alias("old"),
+        )
     )
     return versions.select(*PAIR, "new.rating", "new.rating_epoch", _outcome())
 

@@ -120,6 +120,7 @@ def _with_times(events: DataFrame, zone: str = "UTC") -> DataFrame:
     and has no time for a bad one.
     """
     text, written, offset = F.col("_ts"), F.col("_written"), F.col("_offset")
+    stored = whole_second(F.coalesce(written, "logged_at"))
     live = (
         F.when(_member("ts").isNull(), F.col("logged_at"))
         .when(offset.isNull(), written)
@@ -128,7 +129,7 @@ def _with_times(events: DataFrame, zone: str = "UTC") -> DataFrame:
     return (
         events.withColumn("_ts", as_text(_member("ts")))
         .withColumns({"_written": iso_wall_clock(text), "_offset": iso_offset(text)})
-        .withColumns({"_stored_ts": whole_second(F.coalesce(written, "logged_at")), "_live_ts": live})
+        .withColumns({"_stored_ts": stored, "_live_ts": live})
     )
 
 
@@ -180,11 +181,12 @@ def check_long_events(messages: DataFrame) -> DataFrame:
     ``value`` and the unparsed ``ts_text``.
     """
     named, ts = F.col("_type"), _member("ts")
+    ts_text = F.when(ts.isNull(), iso_text(F.col("logged_at"))).otherwise(as_string(ts))
     typed = (
         _with_value(_decode(messages, "type", "sensor", "value", "ts"), "value")
         .withColumn("_type", as_text(_member("type")))
         .withColumn("sensor_type", F.when(named != "", named).otherwise(as_text(_member("sensor"))))
-        .withColumn("ts_text", F.when(ts.isNull(), iso_text(F.col("logged_at"))).otherwise(as_string(ts)))
+        .withColumn("ts_text", ts_text)
     )
     known = F.coalesce(F.col("sensor_type").isin(SOUND, DISTANCE), F.lit(False))
     reason = _unless_object().when(~known, "unknown_sensor").when(F.isnull("value"), "bad_value")
@@ -210,9 +212,10 @@ def check_wide_events(messages: DataFrame, timed: bool = False, zone: str = "UTC
     is_wide = ~F.coalesce(kind.isin(SOUND, DISTANCE), F.lit(False))
     for channel, sensor_type in CHANNELS.items():
         chosen, text = F.col(f"_{channel}"), F.col(f"_{channel}_text")
+        offered = F.coalesce(*map(_member, _WIDE_KEYS[channel]))
         update = F.when(kind == sensor_type, F.coalesce("_value", F.lit(0.0)))
         typed = (
-            typed.withColumn(f"_{channel}", F.when(is_wide, F.coalesce(*map(_member, _WIDE_KEYS[channel]))))
+            typed.withColumn(f"_{channel}", F.when(is_wide, offered))
             .withColumn(f"_{channel}_text", as_text(chosen))
             .withColumn(channel, update.otherwise(parse_finite(text)))
         )

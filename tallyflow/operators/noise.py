@@ -17,7 +17,9 @@ from tallyflow.sensors import BREACH_THRESHOLD, PER_DEVICE, VOLUME_CEILING
 
 def time_order(readings: DataFrame) -> tuple[str, ...]:
     """How to sort a noise table: by time, then by its id or by its message's position."""
-    return BY_TIME if "reading_id" in readings.columns else ("read_at", "kafka_partition", "kafka_offset")
+    if "reading_id" in readings.columns:
+        return BY_TIME
+    return ("read_at", "kafka_partition", "kafka_offset")
 
 
 def in_time_order(readings: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:

@@ -38,7 +38,7 @@ class RatingModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, rank: int = 3, iterations: int = 10, damping: float = DAMPING
+        cls, ratings: DataFrame, rank: int = 3, iterations: int = 5, damping: float = DAMPING
     ) -> RatingModel:
         """Learn from the ratings that have a user, a movie and a value. Rank 0 fits biases only.
 
@@ -52,9 +52,7 @@ class RatingModel:
         overall_mean = F.try_divide(F.sum(F.col("n") * F.col("rating")), F.sum("n"))
         mean = pairs.agg(F.coalesce(overall_mean, F.lit(sum(RATING_SCALE) / 2))).first()[0]
 
-        # Factors start small and scattered, by a hash of the id, so that fits are repeatable.
-        scattered = {f: F.xxhash64("user_id", F.lit(f)) / 2.0**64 for f in factor_names("user", rank)}
-        users = pairs.select("user_id").distinct().withColumns({"user_bias": F.lit(0.0), **scattered})
+        users = _starting_users(pairs, rank)
         with (
             _half_step(pairs, "user", "movie", mean, rank, damping) as fit_movies,
             _half_step(pairs, "movie", "user", mean, rank, damping) as fit_users,
@@ -79,6 +77,12 @@ class RatingModel:
         return with_both.select(*pairs.columns, predicted.alias("predicted_rating"))
 
 
+def _starting_users(pairs: DataFrame, rank: int) -> DataFrame:
+    """No bias, and small factors scattered by a hash of the id, so that fits are repeatable."""
+    factors = {f: F.xxhash64("user_id", F.lit(f)) / 2.0**64 for f in factor_names("user", rank)}
+    return pairs.select("user_id").distinct().withColumns({"user_bias": F.lit(0.0), **factors})
+
+
 @contextmanager
 def _half_step(
     pairs: DataFrame, given: str, fitted: str, mean: float, rank: int, damping: float

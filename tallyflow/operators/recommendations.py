@@ -67,7 +67,8 @@ def _catalogue_ranks(model: RatingModel, users: DataFrame, movies: DataFrame) ->
         .select(*listed.columns, F.inline("groups"))
         .select("taste", (-model.score()).alias("loss"), "movie_id")
     )
-    return Series.of(scored, ["taste"], ["loss", "movie_id"]).add(rank=row_number()).to_df().drop("loss")
+    ranked = Series.of(scored, ["taste"], ["loss", "movie_id"]).add(rank=row_number())
+    return ranked.to_df().drop("loss")
 
 
 def _first_ranks(users: DataFrame, count: Column, page: int = 10_000) -> DataFrame:

@@ -15,6 +15,7 @@ import itertools
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,15 +38,15 @@ class Frames:
     partition: Sequence[str]
     order: Sequence[str]
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         return self.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    @property
+    @cached_property
     def forward(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
-    @property
+    @cached_property
     def backward(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
 

@@ -50,8 +50,8 @@ def run_daily_breaches(
         readings = between(readings, "read_at", *bounds)
     summary = daily_breach_summary(readings, threshold, order=time_order(readings))
     if day is None:
-        writer = summary.write.partitionBy("reading_date").options(partitionOverwriteMode="dynamic")
-        writer.parquet(table, mode="overwrite")
+        by_date = summary.hint("rebalance", "reading_date").write.partitionBy("reading_date")
+        by_date.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")
     else:
         # Naming the day's folder also empties it when the day no longer has readings.
         write_table(summary.drop("reading_date"), f"{table}/reading_date={day}")

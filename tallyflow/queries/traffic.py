@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import calibration, correlation, history, store_health, traffic
+from tallyflow.operators.time_ranges import last_hours
 from tallyflow.plans.store_upkeep import compact
 from tallyflow.plans.traffic_history import run_traffic_report
 from tallyflow.session import work_folder
@@ -30,6 +31,12 @@ def traffic_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_traffic_report(spark, _store(data_dir), folder, NOW)["summary"]
 
 
+def fleet_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary in one row, with all devices taken as a single installation."""
+    recent = last_hours(_readings(spark, data_dir), NOW)
+    return traffic.TrafficAnalysis.of(recent, keys=()).summary()
+
+
 def sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, median, deviation and range of each sensor, per device and for the fleet."""
     return traffic.sensor_distribution(_readings(spark, data_dir), fleet=True).describe()

@@ -19,7 +19,8 @@ VALUE_HISTOGRAM = f"""
 SELECT device_id, sensor_type, bin_no, low + (bin_no - 1) * (high - low) / 30 AS bin_low,
     low + bin_no * (high - low) / 30 AS bin_high, count(*) AS readings
 FROM (
-    SELECT *, if(high = low, 1, least(30, 1 + floor(30 * (value - low) / (high - low))))::INT AS bin_no
+    SELECT *,
+        if(high = low, 1, least(30, 1 + floor(30 * (value - low) / (high - low))))::INT AS bin_no
     FROM (
         SELECT *, min(value) OVER sensor AS low, max(value) OVER sensor AS high
         FROM sensor_readings
@@ -125,8 +126,7 @@ FROM (SELECT DISTINCT device_id FROM sensor_readings) LEFT JOIN ({ALIGN_SENSORS}
 GROUP BY ROLLUP (device_id)
 """
 
-TRAFFIC_HISTORY_REPORT = f"""
-WITH recent AS (SELECT * FROM sensor_readings WHERE event_ts >= TIMESTAMP '2025-04-14')
+_SUMMARY_OF_RECENT = f"""
 SELECT * FROM (
     WITH sensor_readings AS (SELECT * FROM recent),
     figures AS ({SENSOR_STATS}),
@@ -151,6 +151,19 @@ SELECT * FROM (
 WHERE device_id IS NOT NULL
 """
 
+_LAST_DAY = "SELECT * FROM sensor_readings WHERE event_ts >= TIMESTAMP '2025-04-14'"
+
+TRAFFIC_HISTORY_REPORT = f"WITH recent AS ({_LAST_DAY}) {_SUMMARY_OF_RECENT}"
+
+FLEET_TRAFFIC_REPORT = f"""
+WITH recent AS (
+    SELECT * REPLACE ('fleet' AS device_id) FROM ({_LAST_DAY})
+    UNION ALL BY NAME
+    SELECT 'fleet' AS device_id
+)
+SELECT * EXCLUDE (device_id) FROM ({_SUMMARY_OF_RECENT})
+"""
+
 SENSOR_SERIES = f"""
 SELECT device_id, sensor_type,
     row_number() OVER (

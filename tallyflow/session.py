@@ -15,6 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# No result depends on these, so any other session works too.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Running totals never expire, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and fits plan the same work again and again. These cut the cost of each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -28,7 +44,7 @@ class Setting:
 
 
 # A key with fewer rows than this is never worth splitting over several tasks.
-MIN_SLICE_ROWS = Setting("spark.tallyflow.minSliceRows", 25_000)
+MIN_SLICE_ROWS = Setting("spark.tallyflow.minSliceRows", 50_000)
 # Upper bound on the slices of one table, and so on every sample and carry table.
 MAX_SLICES = Setting("spark.tallyflow.maxSlices", 16_384)
 # A lookup table with more rows than this is shuffled, not broadcast.
@@ -40,8 +56,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("tallyflow")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -50,21 +65,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder that lasts as long
-    as the process.
+    Only a session on one machine may leave it unset; it then gets a temporary folder that lasts as
+    long as the process.
     """
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     return _local_folder().name
 

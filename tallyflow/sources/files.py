@@ -29,9 +29,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def touch(self) -> None:
-        self._files.create(self._path, True).close()
-
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all."""
         draft = self._path.suffix(".draft")

@@ -1,23 +1,24 @@
 """Parquet result tables that can be replaced or upserted while others read them.
 
-Each write goes to a folder of its own and counts only once its marker file exists. Readers see the
+Each write goes to a folder of its own and counts only once its schema file exists. Readers see the
 old table or the new one, never a mix, and a version that is written again is skipped. A table has
 one writer at a time.
 """
 
 from __future__ import annotations
 
-import functools
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.sources.files import Location
 
-_MARKER = "_COMMITTED"
-_VERSION = "_version"
+_MARKER = "_schema.json"
+_COMMIT = "commit"
 
 
 class _Commit(NamedTuple):
@@ -41,7 +42,7 @@ class ResultTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), retained: int = 100
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), retained: int = 30
     ) -> None:
         self.spark, self.path, self.keys, self.retained = spark, path, list(keys), retained
         self._written: set[_Commit] = set()
@@ -55,7 +56,7 @@ class ResultTable:
         commits = _making_up(self._commits(), version)
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._newest_per_key([self._scan(commit) for commit in commits])
+        return self._newest_per_key(self._scan(commits), len(commits))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """The rows that the keys in ``wanted`` had before a version; None if there was no table."""
@@ -63,7 +64,8 @@ class ResultTable:
         if not commits:
             return None
         keys = wanted.select(*self.keys).distinct()
-        return self._newest_per_key([self._scan(commit) for commit in commits], only=keys)
+        rows = self._scan(commits).join(keys, self.keys, "left_semi")
+        return self._newest_per_key(rows, len(commits))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the next version."""
@@ -81,8 +83,12 @@ class ResultTable:
         """
         first = version & (version + 1)
         absorbed = [c for c in _making_up(self._commits(), version - 1) if c.last >= first]
-        rows = self._newest_per_key([changes, *map(self._scan, absorbed)])
-        self._commit(rows, _Commit(version, min([first, *(c.first for c in absorbed)])))
+        commit = _Commit(version, min([first, *(c.first for c in absorbed)]))
+        if absorbed:
+            newest = changes.withColumn(_COMMIT, F.lit(commit.name))
+            layers = newest.unionByName(self._scan(absorbed))
+            changes = self._newest_per_key(layers, len(absorbed) + 1)
+        self._commit(changes, commit)
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         commits = self._commits()
@@ -91,7 +97,7 @@ class ResultTable:
         if commits and commits[0].last == commit.last:
             return
         rows.write.parquet(self._folder(commit), mode="overwrite")
-        Location(self.spark, f"{self._folder(commit)}/{_MARKER}").touch()
+        Location(self.spark, f"{self._folder(commit)}/{_MARKER}").create_text(rows.schema.json())
         self._written.add(commit)
         self._expire([commit, *commits], commit.last - self.retained)
 
@@ -103,24 +109,24 @@ class ResultTable:
 
     def _commits(self) -> list[_Commit]:
         names = Location(self.spark, self.path).folders_holding(_MARKER)
-        return sorted((_Commit(*map(int, name.split("-"))) for name in names), reverse=True)
+        numbers = (name.removeprefix(f"{_COMMIT}=").split("-") for name in names)
+        return sorted((_Commit(int(last), int(first)) for last, first in numbers), reverse=True)
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.parquet(self._folder(commit))
-
-    def _newest_per_key(self, layers: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        """Each key's rows from the first of ``layers`` that has the key."""
-        numbered = (layer.withColumn(_VERSION, F.lit(age)) for age, layer in enumerate(layers))
-        rows = functools.reduce(DataFrame.unionByName, numbered)
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
-        if len(layers) > 1:
-            newness = F.rank().over(Window.partitionBy(*self.keys).orderBy(_VERSION))
-            rows = rows.withColumn(_VERSION, newness).where(F.col(_VERSION) == 1)
-        return rows.select(*layers[0].columns)
+        return f"{self.path}/{_COMMIT}={commit.name}"
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        saved = Location(self.spark, f"{self._folder(commits[0])}/{_MARKER}").read_text()
+        schema = StructType.fromJson(json.loads(saved)).add(_COMMIT, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, commits))
+
+    def _newest_per_key(self, rows: DataFrame, layers: int) -> DataFrame:
+        """Each key's rows from the newest commit that has the key."""
+        if layers > 1:
+            newness = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+            rows = rows.withColumn(_COMMIT, newness).where(F.col(_COMMIT) == 1)
+        return rows.drop(_COMMIT)
 
 
 def _making_up(commits: list[_Commit], version: int | None) -> list[_Commit]:

@@ -32,7 +32,7 @@ class MinuteLevels(LiveTable):
         super().__init__(spark, folder, ["device_id", "sensor_type", "minute_start"])
 
     def start(self, readings: DataFrame, period: Period = EVERY_SECOND) -> StreamingQuery:
-        """There is no watermark: boards' clocks can be hours ahead, and would close open minutes."""
+        """There is no watermark, since one board's fast clock would close everyone's minutes."""
         return self._follow(minute_levels(readings), period)
 
 

@@ -20,11 +20,9 @@ from tallyflow.operators.breaches import breach_summary
 from tallyflow.operators.history import carry_channels
 from tallyflow.operators.messages import (
     ARRIVAL,
-    accepted,
     check_live_volumes,
     check_long_events,
     check_wide_events,
-    rejected,
 )
 from tallyflow.operators.ranking import newest_k
 from tallyflow.sensors import (
@@ -40,17 +38,11 @@ from tallyflow.session import cached, run_together
 from tallyflow.sources.results import ResultTable
 from tallyflow.sources.stores import message_quarantine
 from tallyflow.sources.topics import Start, Topic
-from tallyflow.streaming.runner import (
-    EVERY_SECOND,
-    LiveTable,
-    Period,
-    checked_once,
-    for_each_batch,
-)
+from tallyflow.streaming.runner import EVERY_SECOND, LiveTable, Period, consume
 
 
 class BufferedView(LiveTable, ABC):
-    """Keeps ``depth`` messages per device and lane, and refreshes a view of the devices that change.
+    """Keeps ``depth`` messages per device and lane, and a view of each device that changes.
 
     Args:
         columns: what to keep of a message besides its device and arrival.
@@ -83,30 +75,26 @@ class BufferedView(LiveTable, ABC):
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
-        self.quarantine.create(self.spark)
-        messages = topic.subscribe(self.spark, self.checkpoint, start)
-        return for_each_batch(messages, self._advance, self.checkpoint, period)
+        checked = self._check(topic.subscribe(self.spark, self.checkpoint, start))
+        return consume(
+            checked, self._advance, self._columns, self.quarantine, self.checkpoint, period
+        )
 
     def buffers(self) -> DataFrame:
         """The buffered messages; ``place`` 1 is the oldest one kept."""
         place = F.row_number().over(Window.partitionBy(*self._buffer_keys).orderBy(*ARRIVAL))
         return self._buffers.read().select(place.alias("place"), *self._columns)
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            checked_once(self._check(batch)) as checked,
-            cached(self._merge(accepted(checked), batch_id)) as buffers,
-        ):
+    def _advance(self, fresh: DataFrame, batch_id: int) -> None:
+        with cached(self._merge(fresh, batch_id)) as buffers:
             run_together(
-                batch.sparkSession,
+                fresh.sparkSession,
                 lambda: self._buffers.upsert(buffers, batch_id),
                 lambda: self.table.upsert(self._view(buffers), batch_id),
-                lambda: self.quarantine.append(rejected(checked), batch_id),
             )
 
-    def _merge(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        rows = fresh.select(*self._columns)
-        counts = fresh.groupBy("device_id").agg(F.count("*").alias("message_count"))
+    def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        counts = rows.groupBy("device_id").agg(F.count("*").alias("message_count"))
         earlier = self._buffers.lookup(counts, before=batch_id)
         if earlier is not None:
             rows = rows.union(earlier.select(*rows.columns))
@@ -149,7 +137,7 @@ class TrafficMonitor(BufferedView):
         super().__init__(spark, folder, size, ["sensor_type", "value"], lanes=["sensor_type"])
 
     def _check(self, messages: DataFrame) -> DataFrame:
-        return check_long_events(messages).drop("ts_text")
+        return check_long_events(messages)
 
     def _view(self, buffers: DataFrame) -> DataFrame:
         def of(sensor_type: str, column: Column) -> Column:

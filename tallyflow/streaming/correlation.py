@@ -60,7 +60,8 @@ class LiveCorrelation(LiveTable):
         """New sounds pair with all distances of their bucket, and old sounds with the new ones."""
         rows = batch.withColumn("is_new", F.lit(True))
         if batch_id > 0:
-            rows = rows.unionByName(self._partners(batch, batch_id).withColumn("is_new", F.lit(False)))
+            partners = self._partners(batch, batch_id)
+            rows = rows.unionByName(partners.withColumn("is_new", F.lit(False)))
         new, sound = F.col("is_new"), F.col("sensor_type") == SOUND
         completed = F.array(
             block_of(moments(sound & new), moments(~sound)),

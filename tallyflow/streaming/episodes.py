@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.breaches import is_above, starts_breach
-from tallyflow.operators.messages import ARRIVAL, accepted, check_live_volumes, rejected
+from tallyflow.operators.messages import ARRIVAL, check_live_volumes
 from tallyflow.operators.ranking import newest_k
 from tallyflow.operators.series import Series, previous_row, running_sum
 from tallyflow.sensors import BREACH_THRESHOLD, PER_DEVICE
-from tallyflow.session import cached, run_together
+from tallyflow.session import cached
 from tallyflow.sources.stores import BATCH, Store, message_quarantine
 from tallyflow.sources.topics import Start, Topic
-from tallyflow.streaming.runner import (
-    EVERY_SECOND,
-    LiveTable,
-    Period,
-    checked_once,
-    for_each_batch,
-)
+from tallyflow.streaming.runner import EVERY_SECOND, LiveTable, Period, consume
 
 EPISODES = (
     "device_id string, episode_no long, started_at timestamp_ntz, ended_at timestamp_ntz, "
@@ -31,10 +25,12 @@ EPISODES = (
 class BreachLog(LiveTable):
     """Appends each ended breach to the store ``ended``. Its state is each device's latest breach.
 
-    Batches are taken in the order they come. A topic keyed by device delivers them in arrival order.
+    Batches are taken as they come. A topic keyed by device delivers them in arrival order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = BREACH_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: float = BREACH_THRESHOLD
+    ) -> None:
         super().__init__(spark, folder, PER_DEVICE)
         self.threshold = threshold
         self.ended = Store(f"{folder}/ended", EPISODES)
@@ -44,9 +40,9 @@ class BreachLog(LiveTable):
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
         self.ended.create(self.spark)
-        self.quarantine.create(self.spark)
-        messages = topic.subscribe(self.spark, self.checkpoint, start)
-        return for_each_batch(messages, self._advance, self.checkpoint, period)
+        checked = check_live_volumes(topic.subscribe(self.spark, self.checkpoint, start))
+        columns = ["device_id", *ARRIVAL, "volume"]
+        return consume(checked, self._advance, columns, self.quarantine, self.checkpoint, period)
 
     def read(self) -> DataFrame:
         """All breaches so far, the ended ones and those still open."""
@@ -54,17 +50,10 @@ class BreachLog(LiveTable):
         ended = self.ended.scan(self.spark).where(F.col(BATCH).cast("long") <= F.lit(version))
         return ended.drop(BATCH).unionByName(self.table.read(version).where("is_open"))
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            checked_once(check_live_volumes(batch)) as checked,
-            cached(self._episodes(accepted(checked), batch_id)) as episodes,
-        ):
+    def _advance(self, fresh: DataFrame, batch_id: int) -> None:
+        with cached(self._episodes(fresh, batch_id)) as episodes:
+            self.ended.append(episodes.where(~F.col("is_open")), batch_id)
             latest = newest_k(episodes, PER_DEVICE, ["episode_no"], 1).drop("place")
-            run_together(
-                batch.sparkSession,
-                lambda: self.ended.append(episodes.where(~F.col("is_open")), batch_id),
-                lambda: self.quarantine.append(rejected(checked), batch_id),
-            )
             self.table.upsert(latest, batch_id)
 
     def _episodes(self, fresh: DataFrame, batch_id: int) -> DataFrame:

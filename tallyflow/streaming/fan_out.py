@@ -41,23 +41,23 @@ class TrafficFanOut:
 
     def progress(self) -> DataFrame:
         """What each consumer has accepted and rejected per partition, from its own output."""
-
-        def entries(df: DataFrame, consumer: str, *columns) -> DataFrame:
-            names = ("consumer", "kafka_partition", "taken", "messages", "value", "offset")
-            return df.select(F.lit(consumer), "kafka_partition", *columns).toDF(*names)
-
         stored, set_aside = self.store.read(self.spark), self.quarantine.read(self.spark)
-        live = self.live.table.read()
-        taken, messages = F.col("taken"), F.col("messages")
-        return (
-            entries(stored, "store", F.lit(True), F.lit(1), "value", "kafka_offset")
-            .union(entries(set_aside, "store", F.lit(False), F.lit(1), F.lit(None), "kafka_offset"))
-            .union(entries(live, "live", F.isnotnull("sensor_type"), "messages", "value_sum", "last_offset"))
-            .groupBy("consumer", "kafka_partition")
-            .agg(
-                sum_or_zero(F.when(taken, messages)).alias("accepted"),
-                sum_or_zero(F.when(~taken, messages)).alias("rejected"),
-                sum_or_zero(F.when(taken, F.col("value"))).alias("value_sum"),
-                F.max("offset").alias("last_offset"),
-            )
+        store_tallies = stored.unionByName(set_aside, allowMissingColumns=True).select(
+            "kafka_partition",
+            "sensor_type",
+            F.lit(1).alias("messages"),
+            F.col("value").alias("value_sum"),
+            F.col("kafka_offset").alias("last_offset"),
         )
+        return _progress("store", store_tallies).union(_progress("live", self.live.table.read()))
+
+
+def _progress(consumer: str, tallies: DataFrame) -> DataFrame:
+    """Add up tallies of messages, in which rejected ones have no sensor type."""
+    taken = F.isnotnull("sensor_type")
+    return tallies.groupBy(F.lit(consumer).alias("consumer"), "kafka_partition").agg(
+        sum_or_zero(F.when(taken, F.col("messages"))).alias("accepted"),
+        sum_or_zero(F.when(~taken, F.col("messages"))).alias("rejected"),
+        sum_or_zero(F.when(taken, F.col("value_sum"))).alias("value_sum"),
+        F.max("last_offset").alias("last_offset"),
+    )

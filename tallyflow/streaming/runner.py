@@ -7,15 +7,16 @@ starting it again resumes from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyflow.session import cached
+from tallyflow.operators.messages import accepted, rejected
+from tallyflow.session import cached, run_together
 from tallyflow.sources.results import ResultTable
+from tallyflow.sources.stores import Store
 
 Period = str | None
 UNTIL_DRAINED: Period = None
@@ -51,12 +52,34 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id}-{batch_id}"
 
 
-@contextmanager
-def checked_once(checked: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch of checked messages for its sinks. Only rejects need their payload."""
-    payload = F.when(F.isnotnull("reason"), F.col("payload"))
-    with cached(checked.withColumn("payload", payload)) as kept:
-        yield kept
+def consume(
+    checked: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    columns: Sequence[str],
+    quarantine: Store,
+    checkpoint: str,
+    period: Period,
+) -> StreamingQuery:
+    """Hand the ``columns`` of each batch's accepted messages to ``handle``; quarantine the others.
+
+    The batch is cached in between, so each message is fetched and parsed once.
+    """
+    quarantine.create(checked.sparkSession)
+    only_for_rejects = (
+        F.when(F.isnotnull("reason"), F.col(name)).alias(name)
+        for name in quarantine.columns
+        if name not in columns
+    )
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            run_together(
+                batch.sparkSession,
+                lambda: handle(accepted(batch).select(*columns), batch_id),
+                lambda: quarantine.append(rejected(batch), batch_label(batch, batch_id)),
+            )
+
+    return for_each_batch(checked.select(*columns, *only_for_rejects), route, checkpoint, period)
 
 
 class LiveTable:

@@ -11,23 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.messages import (
-    accepted,
-    check_stored_events,
-    check_stored_volumes,
-    rejected,
-)
-from tallyflow.session import cached, run_together
+from tallyflow.operators.messages import check_stored_events, check_stored_volumes
 from tallyflow.sources.stores import Store, message_quarantine, sensor_store, volume_store
 from tallyflow.sources.tables import MESSAGES
 from tallyflow.sources.topics import Topic
-from tallyflow.streaming.runner import (
-    EVERY_SECOND,
-    Period,
-    batch_label,
-    checked_once,
-    for_each_batch,
-)
+from tallyflow.streaming.runner import EVERY_SECOND, Period, batch_label, consume
 
 
 def store_volumes(
@@ -43,7 +31,7 @@ def store_volumes(
     def check(messages: DataFrame) -> DataFrame:
         return check_stored_volumes(messages).withColumn("read_at", F.col("logged_at"))
 
-    return _consume(spark, topic, check, volume_store(table), quarantine, checkpoint, period)
+    return _write(spark, topic, check, volume_store(table), quarantine, checkpoint, period)
 
 
 def store_readings(
@@ -56,7 +44,7 @@ def store_readings(
 ) -> StreamingQuery:
     """Append every typed, valued event to the traffic store, however late it is."""
     store = sensor_store(table)
-    return _consume(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
+    return _write(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
 
 
 def split_rejects(
@@ -69,10 +57,10 @@ def split_rejects(
 ) -> StreamingQuery:
     """Pass storable traffic messages on to ``table`` unchanged, and quarantine the others."""
     store = Store(table, MESSAGES)
-    return _consume(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
+    return _write(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
 
 
-def _consume(
+def _write(
     spark: SparkSession,
     topic: Topic,
     check: Callable[[DataFrame], DataFrame],
@@ -81,18 +69,10 @@ def _consume(
     checkpoint: str,
     period: Period,
 ) -> StreamingQuery:
+    def append(rows: DataFrame, batch_id: int) -> None:
+        store.append(rows, batch_label(rows, batch_id))
+
     store.create(spark)
-    rejects = message_quarantine(quarantine).create(spark)
-    keep = cached if "payload" in store.columns else checked_once
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch, batch_id)
-        with keep(check(batch)) as checked:
-            run_together(
-                batch.sparkSession,
-                lambda: store.append(accepted(checked), label),
-                lambda: rejects.append(rejected(checked), label),
-            )
-
-    messages = topic.subscribe(spark, checkpoint, "earliest")
-    return for_each_batch(messages, append, checkpoint, period)
+    checked = check(topic.subscribe(spark, checkpoint, "earliest"))
+    rejects = message_quarantine(quarantine)
+    return consume(checked, append, store.columns, rejects, checkpoint, period)

@@ -19,7 +19,7 @@ TEXTS = [
     " \t\n",
     "---. !!",
     "Red fox, red hen.\nIt’s Größe? Fox… yes!! ---.",
-    " pi is 3.14 . snake_case café Москва かな 🙂",
+    "\u00a0pi is 3.14\u2003. snake_case cafe\u0301 Москва かな 🙂",
     'a "quoted", line\r\nwith a \\ in it ',
     "𝒜 ｚ z Z. null NULL 007",
 ]
@@ -48,7 +48,7 @@ CSV_LINES = {
     "trailers": ["movieId,length"],
 }
 VOLUME_PAYLOADS = [None, b"", b" 1001\r\n", b"+1023", b"1000.9", b"1.01E3", b"-7.9", b"nan", b"7d"]
-VOLUME_PAYLOADS += [b"\xff36", b"2147483648", b"2147483647.5", b"1e999", " 24".encode()]
+VOLUME_PAYLOADS += [b"\xff36", b"2147483648", b"2147483647.5", b"1e999", "\u00a024".encode()]
 SERIAL_LINES = [None, b"\r\n", b"DISTANCE,ERROR", b"SOUND,4.5", b"SOUND,1,2", b",3", b"booting"]
 SERIAL_LINES += [b"\xffSOUND,4\xf80\r\n", b" sound , +07 ", 'TILT"°\\,8'.encode(), b"A,9999999999"]
 MEMBERS = {

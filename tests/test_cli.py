@@ -29,7 +29,8 @@ def test_noise_commands_work_together(spark, run, tmp_path, capsys):
     run("publish", "noise", lines.folder, topic, tmp_path / "producer")
     run("store", "noise", topic, tmp_path / "writer")
     run("noise-report", tmp_path / "writer/readings", tmp_path, "--now", at(9), "--threshold", 500)
-    assert rows(read_csv(spark, f"{tmp_path}/breaches.csv"), "breaches", "breach_pct") == [(1, 50.0)]
+    report = read_csv(spark, f"{tmp_path}/breaches.csv")
+    assert rows(report, "breaches", "breach_pct") == [(1, 50.0)]
     run("watch", "noise", topic, tmp_path / "view")
     run("show", "noise", tmp_path / "view")
     assert "attic" in capsys.readouterr().out

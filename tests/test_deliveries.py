@@ -93,11 +93,11 @@ def test_merging_ratings_again_changes_nothing(spark, ratings_table, rating_line
 
 
 def test_a_stopped_merge_leaves_the_old_table(ratings_table, rating_lines, tmp_path, monkeypatch):
-    def stop(location):
+    def stop(location, text):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Location, "touch", stop)
+        patched.setattr(Location, "create_text", stop)
         upsert_ratings(ratings_table, rating_lines, str(tmp_path / "quarantine"))
     assert rows(ratings_table.read()) == STORED_RATINGS
     upsert_ratings(ratings_table, rating_lines, str(tmp_path / "quarantine"))

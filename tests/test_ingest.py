@@ -54,7 +54,7 @@ def test_traffic_lines_need_a_kind_and_an_integer(spark):
     kept = [b"SOUND,41\r\n", b"LIGHT, -3", b"A\xffB,1\xf82", b",+07", b"\xef\xbf\xbd\xef,1"]
     dropped = [b"DISTANCE,ERROR", b"SOUND,4.5", b"SOUND,1,2", b"booting", b"A,2147483648", None]
     sent = lines.sensor_payloads(captured(spark, "traffic", *kept, *dropped))
-    assert column(sent, "sensor_type", by="line_id") == ["SOUND", "LIGHT", "AB", "", "�"]
+    assert column(sent, "sensor_type", by="line_id") == ["SOUND", "LIGHT", "AB", "", "\ufffd"]
     assert column(sent, "value", by="line_id") == [41, -3, 12, 7, 1]
     assert column(sent, "payload", by="line_id")[:2] == [
         b'{"type":"SOUND","value":41,"ts":"2025-04-14T00:00:00.000000"}',
@@ -63,8 +63,8 @@ def test_traffic_lines_need_a_kind_and_an_integer(spark):
 
 
 def test_the_store_takes_more_volumes_than_the_live_view(spark):
-    payloads = ["512", " +7\n", "7.9", "-7.9", "1e3", "nan", "7d", "1_000", "3e9", "٣", "", b"\xff1"]
-    topic, unreadable = messages(spark, payloads), ["empty", "bad_encoding"]
+    payloads = ["512", " +7\n", "7.9", "-7.9", "1e3", "nan", "7d", "1_000", "3e9", "٣"]
+    topic, unreadable = messages(spark, [*payloads, "", b"\xff1"]), ["empty", "bad_encoding"]
     stored = [(512,), (7,), (7,), (-7,), (1000,), *["bad_value"] * 5, *unreadable]
     assert outcomes(check_stored_volumes(topic), "volume") == stored
     live = [(512,), (7,), *["bad_value"] * 8, *unreadable]

@@ -62,7 +62,8 @@ def test_shuffled_batches_and_a_replay(spark, whole_dir, tmp_path, view_type, da
 
 def test_movie_means_across_batches_and_a_replay(spark, whole_dir, tmp_path):
     feed, view = Feed(tmp_path / "in", "movie_ratings"), MovieMeans(spark, str(tmp_path / "view"))
-    inputs = [feed.stream(spark), *(read_table(spark, whole_dir, n) for n in ("movies", "movie_tags"))]
+    movies, tags = (read_table(spark, whole_dir, name) for name in ("movies", "movie_tags"))
+    inputs = (feed.stream(spark), movies, tags)
     replay(feed, TABLES["movie_ratings"], view, lambda: view.start(*inputs, UNTIL_DRAINED))
     assert_shows(view.read(), whole_dir, ratings_sql.LIVE_MOVIE_MEANS)
 

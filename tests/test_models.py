@@ -28,11 +28,10 @@ SOUNDS = {
 
 @pytest.fixture(params=["whole", "cut"])
 def sounds(spark, request):
-    records = [
-        record
-        for device, values in SOUNDS.items()
-        for record in reading_records([("sound", 99, 0), *(("SOUND", v, 0) for v in [None, *values])], device)
-    ]
+    records = []
+    for device, values in SOUNDS.items():
+        entries = [("SOUND", value, 0) for value in [None, *values]]
+        records += reading_records([("sound", 99, 0), *entries], device)
     with settings(spark, {MIN_SLICE_ROWS.key: 2} if request.param == "cut" else {}):
         yield table(spark, "sensor_readings", records)
 
@@ -69,7 +68,8 @@ def test_grouped_ridge_equals_a_direct_solve(spark):
     ridge = GroupedRidge({name: F.col(name) for name in "abc"}, F.col("y"), F.col("w"), 0.7)
     for group, *coefficients in ridge.fit(given, ["g"]).collect():
         x, y, w = data[group, :, :3], data[group, :, 3], data[group, :, 4]
-        assert coefficients == pytest.approx(np.linalg.solve(x.T * w @ x + 0.7 * np.eye(3), x.T * w @ y))
+        solution = np.linalg.solve(x.T * w @ x + 0.7 * np.eye(3), x.T * w @ y)
+        assert coefficients == pytest.approx(solution)
 
 
 def test_rating_predictions_beat_the_mean_and_ignore_held_out_ratings(spark, data_dir, tmp_path):
@@ -101,13 +101,14 @@ def test_recommendations_follow_taste_and_skip_what_was_rated(spark, tiny_slices
     movies = table(spark, "movies", [(movie, None, None) for movie in listed])
 
     picks = {}
-    for row in sorted(recommend(RatingModel.fit(rated, iterations=5), rated, movies).collect()):
+    for row in sorted(recommend(RatingModel.fit(rated), rated, movies).collect()):
         picks.setdefault(row.user_id, []).append(row)
     assert picks.keys() == {*range(80), 100, 101, 102}
     for user, chosen in picks.items():
         unrated = set(listed) - {movie for rater, movie, _, _ in given if rater == user}
         scores = [row.predicted_rating for row in chosen]
-        assert len({row.movie_id for row in chosen} & unrated) == len(chosen) == min(10, len(unrated))
+        assert len({row.movie_id for row in chosen} & unrated) == len(chosen)
+        assert len(chosen) == min(10, len(unrated))
         assert [row.place for row in chosen] == list(range(1, len(chosen) + 1))
         assert scores == sorted(scores, reverse=True)
     liked = [(user + row.movie_id) % 2 == 0 for user in range(80) for row in picks[user]]

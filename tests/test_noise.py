@@ -10,7 +10,7 @@ from tests.support import at, column, rows, volumes
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
 SECOND, DAY = 1_000_000, 86_400
-SERIES = list(zip([0, 1, 2, 4, 5, 6, 7, 8, 10], [900, 1001, 1023, 1010, 1000, 1005, 24, 1002, 1003]))
+SERIES = {0: 900, 1: 1001, 2: 1023, 4: 1010, 5: 1000, 6: 1005, 7: 24, 8: 1002, 10: 1003}.items()
 
 
 def stored(spark, path, series):
@@ -24,7 +24,8 @@ def test_runs_episodes_and_summary_agree(spark):
     assert column(runs, "run_no", by="reading_id") == [1, 2, 2, 2, 3, 4, 5, 6, 6]
     episodes = rows(breaches.breach_episodes(readings), "episode_no", "duration_us", "peak_volume")
     assert episodes == [(1, 3 * SECOND, 1023), (2, 0, 1005), (3, 2 * SECOND, 1003)]
-    assert rows(breaches.breach_summary(readings)) == [("room", 9, 3, 5 * SECOND, 10 * SECOND, 50.0)]
+    summary = breaches.breach_summary(readings)
+    assert rows(summary) == [("room", 9, 3, 5 * SECOND, 10 * SECOND, 50.0)]
 
 
 @pytest.mark.parametrize(

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tallyflow.queries import ingest, noise, ratings, text, traffic
 from tallyflow.operators.text import sentence_word_counts, stage_report, text_word_counts
+from tallyflow.queries import ingest, noise, ratings, text, traffic
 from tallyflow.sources.tables import read_table
 from tests.support import plan_of
 
@@ -34,7 +34,8 @@ def test_results_about_one_text_need_no_shuffle(spark, data_dir, capsys, operato
     ],
 )
 def test_no_python_and_no_cross_join(spark, data_dir, capsys, tiny_slices, query):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, data_dir), capsys))
+    plan = plan_of(query(spark, data_dir), capsys)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("query", [ingest.normalize_long, ingest.normalize_wide])

@@ -12,7 +12,12 @@ def epoch(year):
     return int(datetime(year, 1, 1, tzinfo=UTC).timestamp())
 
 
-MOVIES = [(1, "Alpha", "Drama|War"), (2, "Beta, The", "Drama"), (3, "Gamma", "(none)"), (4, "Delta", "War")]
+MOVIES = [
+    (1, "Alpha", "Drama|War"),
+    (2, "Beta, The", "Drama"),
+    (3, "Gamma", "(none)"),
+    (4, "Delta", "War"),
+]
 RATINGS = [
     (1, 1, 5.0, epoch(2018)),
     (2, 1, 1.0, epoch(2008)),
@@ -49,7 +54,8 @@ def test_means_are_weighted_by_tags_and_ties_go_to_the_lower_id(films):
 
 def test_a_trend_spans_eleven_calendar_years(films):
     trends = ops.title_trends(ops.rating_totals(*films, by_year=True))
-    assert rows(trends.where("title = 'Alpha'")) == [("Alpha", 2008, 2018, 1.0), ("Alpha", 2018, 2018, 5.0)]
+    alpha = trends.where("title = 'Alpha'")
+    assert rows(alpha) == [("Alpha", 2008, 2018, 1.0), ("Alpha", 2018, 2018, 5.0)]
 
 
 def test_an_unknown_user_counts_once(spark, films):
@@ -81,9 +87,11 @@ def test_estimated_counts_are_close_to_exact_ones(spark):
 
 
 def test_ratings_job_from_plain_files(spark, tmp_path):
+    movie_lines = ['1,"Al, ""the"" \\ one ",Drama|War', '2,"",Drama|', "3,,"]
+    rating_lines = [",".join(map(str, rating)) for rating in RATINGS]
     files = {
-        "movies": 'movieId,title,genres\r\n1,"Al, ""the"" \\ one ",Drama|War\r\n2,"",Drama|\r\n3,,\r\n',
-        "ratings": "userId,movieId,rating,timestamp\n" + "\n".join(",".join(map(str, r)) for r in RATINGS),
+        "movies": "\r\n".join(["movieId,title,genres", *movie_lines, ""]),
+        "ratings": "\n".join(["userId,movieId,rating,timestamp", *rating_lines]),
         "tags": 'userId,movieId,tag,timestamp\n1,1,"two\nlines",0\n1,1,,\n1,1,x,1\n',
         "links": "movieId,first,second\n1,0000007,8\n",
     }

@@ -29,7 +29,7 @@ ENTRIES = st.lists(
 
 
 def largest_slice(series):
-    return max(row["count"] for row in series.rows.groupBy(*series.keys, "_slice").count().collect())
+    return series.rows.groupBy(*series.keys, "_slice").count().agg(F.max("count")).first()[0]
 
 
 @settings(

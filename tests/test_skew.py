@@ -18,7 +18,8 @@ def keyed(spark, name, counts):
 
 @pytest.fixture
 def facts(spark):
-    return keyed(spark, "fact", {"both": 40, "left": 40, "lonely": 30, None: 30, "right": 1, "x": 1})
+    counts = {"both": 40, "left": 40, "lonely": 30, None: 30, "right": 1, "x": 1}
+    return keyed(spark, "fact", counts)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -46,7 +47,8 @@ def test_only_hot_keys_are_dealt_out(spark):
 @pytest.mark.parametrize("limit, broadcast", [(2, True), (1, False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, capsys, limit, broadcast):
     lookup = keyed(spark, "detail", {"both": 1, "left": 1})
-    with settings(spark, {MAX_BROADCAST_ROWS.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {MAX_BROADCAST_ROWS.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
         joined = lookup_join(facts, lookup, ["key"])
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcast
         assert joined.count() == 80

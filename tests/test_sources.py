@@ -30,7 +30,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_csv_round_trip(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '\\"', "a\\", "a,b", "\r", "a\r\nb", "\n", "#", "null", "007"]
+    texts = [None, "", " ", " a ", '"', '\\"', "a\\", "a,b", "#", "null", "007"]
+    texts += ["\r", "a\r\nb", "\n"]
     records = [(text, 2**62, 0.1 + 0.2, at(microseconds=1), text) for text in texts] + [(None,) * 5]
     given = table(spark, "a string, n long, x double, t timestamp_ntz, b string", records)
     assert rows(write_csv(given, str(tmp_path / "out"))) == in_order(records)
@@ -95,10 +96,11 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    noon = datetime(2025, 7, 1, 12, 0, 0, 5, tzinfo=UTC)
-    records = table(spark, columns, [(b"room", b"7", "t", 1, 2**40, noon), (None, None, "t", 0, 0, noon)])
-    received, local = from_kafka_records(records, "Europe/Berlin"), datetime(2025, 7, 1, 14, 0, 0, 5)
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    noon, local = datetime(2025, 7, 1, 12, 0, 0, 5, tzinfo=UTC), datetime(2025, 7, 1, 14, 0, 0, 5)
+    records = [(b"room", b"7", "t", 1, 2**40, noon), (None, None, "t", 0, 0, noon)]
+    source = table(spark, f"{columns}, timestamp timestamp", records)
+    received = from_kafka_records(source, "Europe/Berlin")
     assert rows(received) == [("t", 0, 0, "t", local, None), ("t", 1, 2**40, "room", local, b"7")]
     assert rows(to_kafka_records(received), "key", "value") == [("room", b"7"), ("t", None)]
 

@@ -59,7 +59,8 @@ def test_noise_system_resumes_at_every_stage(spark, tmp_path):
 
     def capture(first, raw_lines):
         lines.add([(i, "room", "noise", at(i), raw) for i, raw in enumerate(raw_lines, first)])
-        return rows(run_noise_system(lines.stream(spark), topic, str(folder)), "readings", "breach_us")
+        summary = run_noise_system(lines.stream(spark), topic, str(folder))
+        return rows(summary, "readings", "breach_us")
 
     assert capture(0, [b"1001\r\n", b"\xff", b"warming up", b"1001.5\r\n"]) == [(2, 3_000_000)]
     for stage in ("producer/topic", "producer/quarantine", "writer"):
@@ -94,10 +95,10 @@ def test_one_consumer_goes_on_while_the_other_is_stopped(spark, feed, tmp_path):
         running["live"].stop()
         feed.send([{"sensor": "SOUND", "value": 100}, sound(2)])
         running["store"].processAllAvailable()
-        assert rows(consumers.progress()) == [("live", 0, 1, 1, 1.0, 1), ("store", 0, 3, 1, 13.0, 3)]
     finally:
         for query in running.values():
             query.stop()
+    assert rows(consumers.progress()) == [("live", 0, 1, 1, 1.0, 1), ("store", 0, 3, 1, 13.0, 3)]
     wait_for(*consumers.start(UNTIL_DRAINED, ["live"]).values())
     assert rows(consumers.progress()) == [("live", 0, 3, 1, 103.0, 3), ("store", 0, 3, 1, 13.0, 3)]
     assert rows(consumers.live.read()) == [("board", "SOUND", 2.0, at(3))]

@@ -37,7 +37,7 @@ def test_a_text_without_content_has_one_report_row_and_no_sentences(spark):
 
 
 def test_only_points_and_exclamation_marks_end_a_sentence(spark):
-    sentences = text.split_sentences(texts(spark, "a? b… c\nd 3.5!.! 　e\t"), "id")
+    sentences = text.split_sentences(texts(spark, "a? b… c\nd 3.5!.! \u3000e\t"), "id")
     assert column(sentences, "sentence", by="sentence_no") == ["a? b… c\nd 3", "5", "e"]
 
 

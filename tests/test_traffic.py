@@ -42,7 +42,8 @@ def test_undefined_figures_are_null(spark, values, expected):
 def test_statistics_of_many_large_distinct_values(spark, tiny_slices, count):
     values = [1e9 + random.Random(i).random() * 1000 for i in range(count)]
     distribution = traffic.sensor_distribution(of_type(spark, "DISTANCE", values), keys=())
-    figures = (f(values) for f in (len, statistics.mean, statistics.median, statistics.stdev, min, max))
+    measures = (len, statistics.mean, statistics.median, statistics.stdev, min, max)
+    figures = (measure(values) for measure in measures)
     assert distribution.series.cuts > 1
     assert_same(distribution.describe().collect(), [("DISTANCE", *figures)])
 
@@ -77,8 +78,9 @@ def test_estimated_quantiles_lie_within_half_a_percent_of_their_rank(spark):
     ]
     values[None] = values["many"] + values["few"]
     estimates = traffic.approx_quantiles(table(spark, "sensor_readings", records)).collect()
-    assert {row.device_id: row.readings for row in estimates} == {d: len(v) for d, v in values.items()}
+    assert len(estimates) == len(values)
     for row in estimates:
+        assert row.readings == len(values[row.device_id])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             given = values[row.device_id]
             low, high = np.quantile(given, [share - 0.005, share + 0.005], method="inverted_cdf")
@@ -111,11 +113,23 @@ def test_nearest_distance_prefers_the_earlier_one(spark, tiny_slices):
     ],
 )
 def test_correlation_rules(spark, pairs, expected):
-    entries = [(k, v, i) for i, pair in enumerate(pairs) for k, v in zip(("SOUND", "DISTANCE"), pair)]
+    entries = []
+    for second, (sound, distance) in enumerate(pairs):
+        entries += [("SOUND", sound, second), ("DISTANCE", distance, second)]
     result = correlation.sensor_correlation(readings(spark, entries), fleet=True)
     assert_same(result.collect(), [(None, len(pairs), expected), ("kerb", len(pairs), expected)])
 
 
+def test_a_stuck_sensor_has_no_correlation_however_its_rows_are_divided(spark):
+    rng, records = random.Random(5), []
+    for device in range(20):
+        entries = [("DISTANCE", 61.3 + device, rng.randrange(150)) for _ in range(600)]
+        entries += [("SOUND", rng.randrange(99), rng.randrange(150)) for _ in range(300)]
+        records += reading_records(entries, f"kerb-{device}")
+    scattered = table(spark, "sensor_readings", records).repartition(3)
+    assert rows(correlation.sensor_correlation(scattered), "correlation") == [(0.0,)] * 20
+
+
 def test_correlation_of_crowded_seconds_with_large_values(spark):
     rng = random.Random(3)
     seconds = [rng.randrange(30) for _ in range(300)]
@@ -129,8 +143,8 @@ def test_correlation_of_crowded_seconds_with_large_values(spark):
 
 def test_forward_fill_starts_at_zero_and_passes_unknown_types(spark, tiny_slices):
     entries = [("sound", 60, 9), ("DISTANCE", None, 8), ("LIGHT", 1, 7), ("DISTANCE", 12, 6)]
-    filled = history.forward_fill(readings(spark, entries))
-    assert rows(filled, "row_no", "sound_level", "distance") == [(1, 60, 0), (2, 60, 0), (3, 60, 12)]
+    filled = history.forward_fill(readings(spark, entries)).drop("device_id", "event_ts")
+    assert rows(filled) == [(1, 60, 0), (2, 60, 0), (3, 60, 12)]
 
 
 @pytest.mark.parametrize("n", [0, 1, 25, 200])
