@@ -111,7 +111,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the traffic store without its repeated rows."""
-    compact(spark, args.store, args.table)
+    compact(spark, args.store, args.output)
 
 
 def _topic(args: Namespace) -> Topic:
@@ -133,7 +133,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "watch": (_watch, "view topic folder --brokers --every --offsets"),
     "show": (_show, "view folder"),
     "catch-up": (_catch_up, "topic folder --brokers"),
-    "compact": (_compact, "store table"),
+    "compact": (_compact, "store output"),
 }
 
 

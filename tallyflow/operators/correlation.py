@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.numbers import sum_or_zero
 from tallyflow.functions.times import bucket_start, to_micros
 from tallyflow.operators.distributions import with_total_rows
-from tallyflow.operators.series import Series, last_known, next_known
+from tallyflow.operators.series import Series, next_known, running_max
 from tallyflow.operators.skew import many_to_many_join
 from tallyflow.sensors import DISTANCE, MIN_PAIRS, PER_DEVICE, SOUND
 
@@ -49,21 +49,20 @@ def align_nearest(
 ) -> DataFrame:
     """Each sound with the ``distance`` nearest in time, the earlier one on ties, or with nulls.
 
-    An as-of lookup in both directions along one merged series, so no candidate pairs are formed.
+    An as-of lookup in both directions along one series, so no candidate pairs are formed.
     Of distances with the same time, the one with the lowest partition and offset counts.
     """
     time, is_sound = F.col("event_ts"), F.col("sensor_type") == SOUND
     valued = readings.where(F.col("sensor_type").isin(SOUND, DISTANCE) & F.isnotnull("value"))
-    first_sent = F.min_by("value", F.struct("kafka_partition", "kafka_offset", "received_at"))
-    distances = valued.where(~is_sound).groupBy(*keys, time).agg(first_sent.alias("distance"))
-    sounds = valued.where(is_sound).select(
-        *keys, "kafka_partition", "kafka_offset", time, F.col("value").alias("sound")
+    # Of two candidates, the greater is the later one, or on a tie the one that was sent first.
+    sent_first = F.struct(
+        F.bitwise_not("kafka_partition"), F.bitwise_not("kafka_offset"), time - F.col("received_at")
     )
-    merged = sounds.unionByName(distances, allowMissingColumns=True)
-    candidate = F.when(F.isnotnull("distance"), F.struct("distance", time.alias("distance_ts")))
-    # Distances have no partition, so they sort ahead of the sounds of the same time.
-    around = Series.of(merged, keys, ["event_ts", "kafka_partition", "kafka_offset"]).add(
-        earlier=last_known(candidate), later=next_known(candidate)
+    candidate = F.when(~is_sound, F.struct(time.alias("distance_ts"), sent_first, "value"))
+    # DISTANCE sorts ahead of SOUND, so a distance of the very same time counts as earlier.
+    order = ["event_ts", "sensor_type", "kafka_partition", "kafka_offset", "received_at"]
+    around = Series.of(valued, keys, order).add(
+        earlier=running_max(candidate), later=next_known(candidate)
     )
     limit = tolerance // timedelta(microseconds=1)
     back = to_micros(time - F.col("earlier.distance_ts"))
@@ -71,8 +70,19 @@ def align_nearest(
     nearest = F.when(back <= F.least(ahead, F.lit(limit)), F.col("earlier")).when(
         ahead <= limit, F.col("later")
     )
-    matched = around.to_df().where(F.isnotnull("sound")).withColumn("nearest", nearest)
-    return matched.select(*sounds.columns, "nearest.*")
+    return (
+        around.to_df()
+        .where(is_sound)
+        .select(
+            *keys,
+            "kafka_partition",
+            "kafka_offset",
+            time,
+            F.col("value").alias("sound"),
+            nearest["value"].alias("distance"),
+            nearest["distance_ts"].alias("distance_ts"),
+        )
+    )
 
 
 def _mean(value: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.skew import row_share
 from tallyflow.session import parallelism
 
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -25,7 +26,7 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
 
     spark = df.sparkSession
     if k > int(spark.conf.get(_GROUP_LIMIT)):
-        share = F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), parallelism(spark))
+        share = row_share(df, parallelism(spark))
         df = first_rows(df.withColumn("_share", share), [*keys, "_share"]).drop("_share")
     return first_rows(df, keys)
 

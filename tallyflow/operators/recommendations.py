@@ -62,7 +62,7 @@ def _catalogue_ranks(model: RatingModel, users: DataFrame, movies: DataFrame) ->
     groups = materialize(averages.agg(F.collect_list(F.struct("*"))))
     listed = movies.select("movie_id").join(model.movies, "movie_id", "left")
     scored = (
-        materialize(listed)
+        materialize(listed.repartition(parallelism(movies.sparkSession), "movie_id"))
         .withColumn("groups", groups.scalar())
         .select(*listed.columns, F.inline("groups"))
         .select("taste", (-model.score()).alias("loss"), "movie_id")

@@ -91,6 +91,16 @@ def row_number() -> Measure:
     return running_sum(F.lit(1))
 
 
+def running_max(value: Column) -> Measure:
+    """The greatest ``value`` up to and including this row."""
+    return Measure(
+        local=lambda rows: F.max(value).over(rows.from_start()),
+        summary=lambda position: F.max(value),
+        carry=lambda summary, slices: F.max(summary).over(slices.from_start(-1)),
+        combine=F.greatest,
+    )
+
+
 def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
     """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over the whole series."""
     return Measure(
@@ -175,7 +185,11 @@ class Series:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Count and sample the sort columns of ``df`` to choose the cuts."""
+        """Count and sample the sort columns to choose the cuts.
+
+        ``df`` is read more than once and must give the same rows each time. Materialize it first
+        if it is costly to compute.
+        """
         keys, order = tuple(keys), tuple(order)
         positions = df.select(*keys, *order)
         cuts = _choose_cuts(positions, keys)

@@ -44,6 +44,21 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def row_share(df: DataFrame, shares: Column | int) -> Column:
+    """A number below ``shares`` for each row.
+
+    The partition id parts identical rows, and unlike a random number it is the same when a lost
+    task runs again.
+    """
+    return F.pmod(F.hash(*df.columns).cast("long") + F.spark_partition_id(), shares).cast("int")
+
+
+def merge_group(df: DataFrame) -> Column:
+    """An extra grouping column, so that all tasks' sketches of one key merge in two levels."""
+    groups = math.isqrt(parallelism(df.sparkSession)) + 1
+    return (F.spark_partition_id() % groups).alias("_merge_group")
+
+
 @dataclass(frozen=True)
 class Salt:
     """An extra join column that deals each hot key out over several tasks."""
@@ -68,15 +83,10 @@ class Salt:
         return [self.column] if self.ways else []
 
     def deal(self, df: DataFrame) -> DataFrame:
-        """Give each row one salt of its key.
-
-        The partition id parts identical rows, and unlike a random number it is the same when a
-        lost task runs again.
-        """
+        """Give each row one salt of its key."""
         if not self.ways:
             return df
-        row_hash = F.xxhash64(*df.columns, F.spark_partition_id())
-        return df.withColumn(self.column, F.pmod(row_hash, self._ways_of_row()).cast("int"))
+        return df.withColumn(self.column, row_share(df, self._ways_of_row()))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""

@@ -16,7 +16,7 @@ from tallyflow.functions.arrays import computed_once, tally, tally_by_appearance
 from tallyflow.functions.numbers import percent
 from tallyflow.functions.text import sentences, words
 from tallyflow.operators.ranking import top_k
-from tallyflow.session import parallelism
+from tallyflow.operators.skew import merge_group
 
 
 def split_sentences(texts: DataFrame, key: str) -> DataFrame:
@@ -131,10 +131,9 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     # A sketch that tracks k items errs by at most 3.5 / k of the total.
     tracked = math.ceil(3.5 / (min_share / 2))
-    mergers = math.isqrt(parallelism(texts.sparkSession)) + 1
     sketches = (
         texts.select(F.explode(words(F.col("text"))).alias("word"))
-        .groupBy((F.spark_partition_id() % mergers).alias("merger"))
+        .groupBy(merge_group(texts))
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
             F.count("*").alias("words"),

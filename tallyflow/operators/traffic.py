@@ -22,6 +22,7 @@ from tallyflow.operators.distributions import (
     value_counts,
     with_total_rows,
 )
+from tallyflow.operators.skew import merge_group
 from tallyflow.operators.time_ranges import last_hours
 from tallyflow.sensors import (
     DISTANCE,
@@ -116,20 +117,28 @@ def approx_quantiles(
     readings: DataFrame,
     percents: Sequence[int] = (50, 90, 99),
     floor: float = NOISE_FLOOR,
-    accuracy: int = 2000,
+    sketch_size: int = 2000,
 ) -> DataFrame:
     """Estimated quantiles of each sensor, per device and for the fleet (null ``device_id``).
 
-    One pass with a sketch of fixed size per group. A rank is off by about ``1 / accuracy``.
+    One pass builds a KLL sketch per group, and the fleet's is merged from the devices'. At the
+    default size, a rank is off by about 0.15 percent at most.
     """
-    quantiles = F.percentile_approx("value", [p / 100 for p in percents], accuracy)
-    return (
+    sensors = ["device_id", "sensor_type"]
+    sketches = (
         readings.where(is_described(floor) & F.isnotnull("value"))
-        .groupingSets([["device_id", "sensor_type"], ["sensor_type"]], "device_id", "sensor_type")
-        .agg(
-            F.count("*").alias("readings"),
-            *(quantiles[index].alias(f"p{p}") for index, p in enumerate(percents)),
-        )
+        .groupBy(*sensors, merge_group(readings))
+        .agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+        .groupingSets([sensors, ["sensor_type"]], *sensors)
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    )
+    return sketches.select(
+        *sensors,
+        F.kll_sketch_get_n_double("sketch").alias("readings"),
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in percents
+        ),
     )
 
 

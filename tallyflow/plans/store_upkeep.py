@@ -34,12 +34,13 @@ def catch_up(spark: SparkSession, topic: Topic, table: str, quarantine: str) ->
     return store.scan(spark).select(*store.columns, (F.col(BATCH) == label).alias("added"))
 
 
-def compact(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """Write each stored message once to ``table``, divided by event date, and return that table.
+def compact(spark: SparkSession, store: str, output_folder: str) -> DataFrame:
+    """Write each stored message once to the table ``compacted``, divided by event date.
 
-    ``table`` is replaced; ``store`` is left as it is.
+    An earlier result is replaced, and ``store`` is left as it is. Returns the written table.
     """
     readings = first_copies(sensor_store(store).read(spark))
     dated = readings.withColumn(EVENT_DATE, F.col("event_ts").cast("date"))
     # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-    return write_table(dated.hint("rebalance", EVENT_DATE), table, EVENT_DATE).drop(EVENT_DATE)
+    balanced = dated.hint("rebalance", EVENT_DATE)
+    return write_table(balanced, f"{output_folder}/compacted", EVENT_DATE).drop(EVENT_DATE)

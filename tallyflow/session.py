@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
@@ -76,12 +77,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return _local_folder().name
+    return _local_folder()
 
 
 @functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tallyflow-", ignore_cleanup_errors=True)
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tallyflow-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         # A zone with a clock change inside the sample data shows any dependence on the session.
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", conf)

@@ -1,13 +1,14 @@
 """Every ready-made query that SQL can state gives the same rows as that SQL in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyflow.queries.catalog import all_queries
 from tallyflow.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from tests.awkward_data import awkward_tables, write_tables
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 SQL = {
@@ -23,8 +24,25 @@ AS_IF_HUGE = {
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """Start all selected comparisons. Each mostly waits for planning, so several run at once."""
+    as_if_huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(key, value)
+    inputs = {
+        "sample": (spark, data_dir),
+        "awkward": (as_if_huge, write_tables(tmp_path_factory.mktemp("data"), awkward_tables())),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("data"), {})),
+    }
+
+    def compare(name, data):
+        session, folder = inputs[data]
+        assert_matches_sql(QUERIES[name](session, folder), folder, SQL[name])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_only_estimates_and_fitted_models_lack_sql():
@@ -41,11 +59,6 @@ def test_only_estimates_and_fitted_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_data_with_every_hot_key_split(spark, awkward_dir, name):
-    with settings(spark, AS_IF_HUGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node].result()

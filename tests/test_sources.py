@@ -1,6 +1,7 @@
 import uuid
 from datetime import UTC, datetime
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from tallyflow.sources.csv_files import read_csv, write_csv
 from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable, embedded_url
 from tallyflow.sources.results import ResultTable
 from tallyflow.sources.stores import Store
-from tallyflow.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from tallyflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.support import at, in_order, plan_of, rows, table
 
 
@@ -105,6 +106,14 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert rows(to_kafka_records(received), "key", "value") == [("room", b"7"), ("t", None)]
 
 
+def test_a_kafka_subscription_passes_the_callers_options_on(spark):
+    session = MagicMock()
+    KafkaTopic("sensors", {"maxOffsetsPerTrigger": "9"}).subscribe(session, "unused", "latest")
+    session.readStream.load.assert_called_once_with(
+        format="kafka", subscribe="sensors", startingOffsets="latest", maxOffsetsPerTrigger="9"
+    )
+
+
 def test_an_unknown_start_position_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         FolderTopic(str(tmp_path), "t").subscribe(spark, str(tmp_path), "yesterday")

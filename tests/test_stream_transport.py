@@ -129,6 +129,6 @@ def test_catch_up_fills_holes_once_and_compaction_drops_repeats(spark, feed, pat
         assert column(caught_up, "added", by="kafka_offset") == added
         assert column(caught_up, "value", by="kafka_offset") == [0.0, 7.0, 7.0, 3.0]
         assert message_quarantine(paths[1]).read(spark).count() == 1
-        clean = compact(spark, store.path, str(tmp_path / "clean"))
+        clean = compact(spark, store.path, str(tmp_path))
         assert rows(clean, "kafka_offset", "copies") == [(0, 1), (2, 2), (3, 1)]
-    assert (tmp_path / "clean" / "event_date=2025-04-14").is_dir()
+    assert (tmp_path / "compacted" / "event_date=2025-04-14").is_dir()

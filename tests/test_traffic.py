@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tallyflow.operators import correlation, history, traffic
 from tallyflow.operators.time_ranges import last_hours
 from tallyflow.plans.traffic_history import run_traffic_report
-from tests.support import assert_same, at, column, reading_records, readings, rows, table
+from tests.support import assert_same, at, column, reading_records, readings, rows, settings, table
 
 
 def of_type(spark, kind, values):
@@ -122,12 +122,14 @@ def test_correlation_rules(spark, pairs, expected):
 
 def test_a_stuck_sensor_has_no_correlation_however_its_rows_are_divided(spark):
     rng, records = random.Random(5), []
-    for device in range(20):
-        entries = [("DISTANCE", 61.3 + device, rng.randrange(150)) for _ in range(600)]
-        entries += [("SOUND", rng.randrange(99), rng.randrange(150)) for _ in range(300)]
-        records += reading_records(entries, f"kerb-{device}")
-    scattered = table(spark, "sensor_readings", records).repartition(3)
-    assert rows(correlation.sensor_correlation(scattered), "correlation") == [(0.0,)] * 20
+    for device in range(60):
+        seconds = range(400 + device)
+        entries = [("DISTANCE", 61 + device, second) for second in seconds]
+        entries += [("SOUND", rng.randrange(99), second) for second in seconds]
+        records += reading_records(entries, f"k{device}")
+    given = table(spark, "sensor_readings", records)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows(correlation.sensor_correlation(given), "correlation") == [(0.0,)] * 60
 
 
 def test_correlation_of_crowded_seconds_with_large_values(spark):
