@@ -7,14 +7,13 @@ exactly, and repeated rows count.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import bucket_start, moment
-from tallyflow.operators.correlation import sensor_correlation
+from tallyflow.operators.correlation import merge_blocks, pair_blocks, pearson
 from tallyflow.operators.distributions import (
     Distribution,
     count_where,
@@ -266,47 +265,58 @@ def minute_levels(readings: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+def hourly_value_counts(
+    readings: DataFrame, floor: float = NOISE_FLOOR, keys: Sequence[str] = PER_DEVICE
+) -> DataFrame:
+    """``(*keys, sensor_type, hour_of_day, value, n)`` of the readings that statistics cover."""
+    hour = F.hour("event_ts").alias("hour_of_day")
+    return value_counts(readings.where(is_described(floor)), [*keys, "sensor_type", hour])
+
+
 class TrafficAnalysis:
-    """All figures about one selection of readings.
+    """All figures about one selection of readings, from two small summaries of it.
 
-    Everything but the correlation comes from a single table of value counts per sensor and hour,
-    so the readings are scanned twice in all.
+    Args:
+        counts: its :func:`hourly_value_counts`, already computed.
+        blocks: its :func:`~tallyflow.operators.correlation.pair_blocks`.
     """
 
-    readings: DataFrame
-    floor: float
-    keys: Sequence[str]
-    counts: DataFrame
-    distribution: Distribution
+    def __init__(
+        self, counts: DataFrame, blocks: DataFrame, floor: float, keys: Sequence[str] = PER_DEVICE
+    ) -> None:
+        self.counts, self.blocks, self.floor, self.keys = counts, blocks, floor, keys
+        sensors = [*keys, "sensor_type"]
+        self.distribution = Distribution.from_counts(pool_counts(counts, sensors), sensors)
 
     @classmethod
     def of(
         cls, readings: DataFrame, floor: float = NOISE_FLOOR, keys: Sequence[str] = PER_DEVICE
     ) -> TrafficAnalysis:
-        groups = [*keys, "sensor_type"]
-        hour = F.hour("event_ts").alias("hour_of_day")
-        counts = materialize(value_counts(readings.where(is_described(floor)), [*groups, hour]))
-        distribution = Distribution.from_counts(pool_counts(counts, groups), groups)
-        return cls(readings, floor, keys, counts, distribution)
+        counts = materialize(hourly_value_counts(readings, floor, keys))
+        return cls(counts, pair_blocks(readings, keys=keys), floor, keys)
 
     def statistics(self) -> DataFrame:
+        """Count, mean, median, deviation and range of each sensor."""
         return self.distribution.describe()
 
     def histograms(self) -> DataFrame:
+        """Each sensor's values in equal bins."""
         return self.distribution.histogram()
 
     def band_shares(self) -> DataFrame:
+        """The shares of the intensity and the proximity bands."""
         return self.counts.groupBy(*self.keys).agg(
             *_shares(_intensity_bands(INTENSITY_EDGES), is_audible(self.floor), count_where),
             *_shares(_proximity_bands(PROXIMITY_EDGES), _is_distance(), count_where),
         )
 
     def hourly_profile(self) -> DataFrame:
+        """Mean audible sound by hour of day."""
         return _hourly_means(_hourly_sums(self.counts, self.floor, self.keys))
 
     def correlation(self) -> DataFrame:
-        return sensor_correlation(self.readings, keys=self.keys)
+        """Pairs and correlation of unfiltered sound and distance."""
+        return pearson(merge_blocks(self.blocks, self.keys), self.keys)
 
     def summary(self) -> DataFrame:
         """One wide row per key with any reading. Figures without data are null, counts 0."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tallyflow.operators.ratings import (
     top_movies,
     unique_counts,
 )
-from tallyflow.session import materialize, run_together
+from tallyflow.session import cached, materialize, run_together
 from tallyflow.sources.csv_files import read_csv, write_csv
 from tallyflow.sources.tables import SCHEMAS
 
@@ -36,16 +35,18 @@ def run_ratings_report(
     # A link file may list further registers after the first.
     links = read_csv(spark, f"{input_folder}/links.csv", SCHEMAS["movie_links"], strict=False)
 
-    def writer(name: str, report: DataFrame, single_file: bool) -> Callable[[], DataFrame]:
+    def write(name: str, report: DataFrame, single_file: bool) -> DataFrame:
         renamed = report.withColumnsRenamed({"movie_id": "movieId", "rating_year": "year"})
-        return lambda: write_csv(renamed, f"{output_folder}/{name}.csv", single_file)
+        return write_csv(renamed, f"{output_folder}/{name}.csv", single_file)
 
-    # The four reports of means share one table of totals per movie and year.
-    counts, totals = run_together(
-        spark,
-        lambda: writer("unique_counts", unique_counts(ratings, movies), single_file=True)(),
-        lambda: materialize(rating_totals(ratings, catalogue(movies, links), tags, by_year=True)),
-    )
+    # The ratings are parsed once, and the four reports of means share one table of totals.
+    listed = catalogue(movies, links)
+    with cached(ratings):
+        counts, totals = run_together(
+            spark,
+            lambda: write("unique_counts", unique_counts(ratings, movies), single_file=True),
+            lambda: materialize(rating_totals(ratings, listed, tags, by_year=True)),
+        )
     figure = ("movie_id", "title", "avg_rating")
     trend = title_trends(totals.where(F.col("title") == title))
     genres = genre_means(totals).orderBy(F.desc_nulls_last("avg_rating"), "genre")
@@ -55,8 +56,8 @@ def run_ratings_report(
         "yearly_trend": (trend.orderBy("rating_year").select("rating_year", "avg_rating"), True),
         "genre_means": (genres.select("genre", "avg_rating"), False),
     }
-    written = run_together(spark, *(writer(name, *report) for name, report in reports.items()))
-    return {"unique_counts": counts, **dict(zip(reports, written))}
+    writes = (functools.partial(write, name, *report) for name, report in reports.items())
+    return {"unique_counts": counts, **dict(zip(reports, run_together(spark, *writes)))}
 
 
 def report_figures(reports: dict[str, DataFrame]) -> DataFrame:

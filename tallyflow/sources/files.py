@@ -21,6 +21,10 @@ class Location:
             return None
         return self._files.getFileStatus(self._path).getLen()
 
+    def children(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
     def folders_holding(self, file_name: str) -> list[str]:
         """The names of the subfolders that contain ``file_name``."""
         found = self._files.globStatus(self._path.suffix(f"/*/{file_name}")) or []

@@ -8,6 +8,7 @@ Parquet reader can use a store.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,24 @@ class Store:
             .parquet(self.path, mode="overwrite")
         )
 
-    def scan(self, spark: SparkSession) -> DataFrame:
-        """The rows with their ``event_date`` and ``batch``, which let filters skip folders."""
+    def scan(
+        self, spark: SparkSession, first: date | None = None, last: date = date.max
+    ) -> DataFrame:
+        """The rows with their ``event_date`` and ``batch``.
+
+        Given a range of dates, the files of other dates are not even listed, so a stream's batches
+        do not slow down as the store grows.
+        """
         dated = f"{EVENT_DATE} date, " if self.time_column else ""
-        return spark.read.schema(f"{self.schema}, {dated}{BATCH} string").parquet(self.path)
+        reader = spark.read.schema(f"{self.schema}, {dated}{BATCH} string")
+        if first is None:
+            return reader.parquet(self.path)
+        wanted = (
+            f"{self.path}/{name}"
+            for name in Location(spark, self.path).children()
+            if f"{EVENT_DATE}={first}" <= name <= f"{EVENT_DATE}={last}"
+        )
+        return reader.option("basePath", self.path).parquet(*wanted)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were appended. A missing store is an error, not an empty table."""

@@ -59,7 +59,7 @@ class LiveCorrelation(LiveTable):
     def _new_blocks(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """New sounds pair with all distances of their bucket, and old sounds with the new ones."""
         rows = batch.withColumn("is_new", F.lit(True))
-        if batch_id > 0:
+        if batch_id > 0 and not batch.isEmpty():
             partners = self._partners(batch, batch_id)
             rows = rows.unionByName(partners.withColumn("is_new", F.lit(False)))
         new, sound = F.col("is_new"), F.col("sensor_type") == SOUND
@@ -77,7 +77,7 @@ class LiveCorrelation(LiveTable):
         dates, first, last = batch.agg(
             F.collect_set(start.cast("date")), F.min(start), F.max(start)
         ).first()
-        earlier = self._seen.scan(batch.sparkSession).where(
+        earlier = self._seen.scan(batch.sparkSession, first.date(), last.date()).where(
             F.col(EVENT_DATE).isin(dates)
             & start.between(moment(first), moment(last))
             & (F.col(BATCH).cast("long") < batch_id)

@@ -1,21 +1,23 @@
-"""The traffic analysis of the last hours, recomputed while readings arrive."""
+"""The traffic analysis of the last hours, kept up to date while readings arrive."""
 
 from __future__ import annotations
 
 import functools
-from datetime import datetime
+import operator
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.functions.times import moment
-from tallyflow.operators.time_ranges import last_hours
-from tallyflow.operators.traffic import TrafficAnalysis
-from tallyflow.sensors import LOOKBACK_HOURS, NOISE_FLOOR
+from tallyflow.functions.times import bucket_start, moment
+from tallyflow.operators.correlation import group_blocks, pair_blocks
+from tallyflow.operators.distributions import pool_counts
+from tallyflow.operators.traffic import TrafficAnalysis, hourly_value_counts
+from tallyflow.sensors import LOOKBACK_HOURS, NOISE_FLOOR, PER_DEVICE
 from tallyflow.session import run_together
 from tallyflow.sources.results import ResultTable
-from tallyflow.sources.stores import sensor_store
+from tallyflow.sources.stores import BATCH, sensor_store
 from tallyflow.streaming.runner import Period, for_each_batch
 
 SECTIONS = {
@@ -26,12 +28,16 @@ SECTIONS = {
     "correlation": TrafficAnalysis.correlation,
 }
 
+_HOUR = timedelta(hours=1)
+
 
 class RefreshedTrafficReport:
     """Appends readings to ``store`` and replaces one table per section at each refresh.
 
     The clock is the latest ``received_at`` so far, given as ``as_of`` in every table, so a replay
-    gives the same report. A refresh reads only the dates inside the look-back.
+    gives the same report. A refresh does not read the whole look-back again. Its value counts gain
+    the readings that arrive and lose those that age out, and its pairs are found anew only for the
+    clock hours that changed. Keep ``hours`` and ``floor`` the same for the life of a folder.
     """
 
     def __init__(
@@ -41,10 +47,12 @@ class RefreshedTrafficReport:
         hours: float = LOOKBACK_HOURS,
         floor: float = NOISE_FLOOR,
     ) -> None:
-        self.spark, self.hours, self.floor = spark, hours, floor
+        self.spark, self.lookback, self.floor = spark, hours * _HOUR, floor
         self.checkpoint = f"{folder}/checkpoint"
         self.store = sensor_store(f"{folder}/readings")
-        self._clock = ResultTable(spark, f"{folder}/clock")
+        self._clock = ResultTable(spark, f"{folder}/state/clock")
+        self._counts = ResultTable(spark, f"{folder}/state/counts")
+        self._blocks = ResultTable(spark, f"{folder}/state/blocks")
         self._tables = {name: ResultTable(spark, f"{folder}/{name}") for name in SECTIONS}
 
     def start(self, readings: DataFrame, period: Period = "10 seconds") -> StreamingQuery:
@@ -57,14 +65,20 @@ class RefreshedTrafficReport:
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        before = self._clock.read(batch_id - 1).first()[0] if batch_id > 0 else None
         now, _ = run_together(
             spark,
-            lambda: self._advance_clock(batch, batch_id),
+            lambda: batch.agg(F.greatest(F.max("received_at"), moment(before))).first()[0],
             lambda: self.store.append(batch, batch_id),
         )
-        stored = self.store.scan(spark)
-        recent = stored if now is None else last_hours(stored, now, self.hours)
-        analysis = TrafficAnalysis.of(recent, self.floor)
+        run_together(
+            spark,
+            lambda: self._clock.replace(spark.range(1).select(moment(now).alias("now")), batch_id),
+            lambda: self._counts.replace(self._next_counts(batch, batch_id, before, now), batch_id),
+            lambda: self._blocks.replace(self._next_blocks(batch, batch_id, before, now), batch_id),
+        )
+        blocks = group_blocks(self._blocks.read(batch_id), PER_DEVICE)
+        analysis = TrafficAnalysis(self._counts.read(batch_id), blocks, self.floor)
 
         def replace(name: str) -> None:
             section = SECTIONS[name](analysis).withColumn("as_of", moment(now))
@@ -72,9 +86,55 @@ class RefreshedTrafficReport:
 
         run_together(spark, *(functools.partial(replace, name) for name in SECTIONS))
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        times = batch.select("received_at")
-        if batch_id > 0:
-            times = times.union(self._clock.read(batch_id - 1))
-        self._clock.replace(times.agg(F.max("received_at").alias("received_at")), batch_id)
-        return self._clock.read(batch_id).first()[0]
+    def _covered(self, now: datetime | None) -> Column:
+        """The readings in the look-back. Before the first one, there is no clock and none is."""
+        return F.col("event_ts") >= moment(now) - self.lookback
+
+    def _next_counts(
+        self, batch: DataFrame, batch_id: int, before: datetime | None, now: datetime | None
+    ) -> DataFrame:
+        gained = hourly_value_counts(batch.where(self._covered(now)), self.floor)
+        if before is None:
+            return gained
+        dates = ((before - self.lookback).date(), (now - self.lookback).date())
+        aged_out = self.store.scan(self.spark, *dates).where(
+            self._covered(before) & ~self._covered(now) & (F.col(BATCH).cast("long") < batch_id)
+        )
+        lost = hourly_value_counts(aged_out, self.floor).withColumn("n", -F.col("n"))
+        changes = self._counts.read(batch_id - 1).union(gained).union(lost)
+        return pool_counts(changes, ["device_id", "sensor_type", "hour_of_day"]).where("n > 0")
+
+    def _next_blocks(
+        self, batch: DataFrame, batch_id: int, before: datetime | None, now: datetime | None
+    ) -> DataFrame:
+        arrived = batch.where(self._covered(now))
+        if before is None:
+            return _blocks_by_hour(arrived)
+
+        # The present and the future always count as changed, so the look-back bounds this list.
+        oldest, present = _hour_of(now - self.lookback), _hour_of(now)
+        past_hours = _with_hour(arrived).where(F.col("hour_start") < moment(present))
+        changed = {oldest, *past_hours.agg(F.collect_set("hour_start")).first()[0]}
+
+        def has_changed(time: Column) -> Column:
+            within = ((time >= moment(hour)) & (time < moment(hour + _HOUR)) for hour in changed)
+            return functools.reduce(operator.or_, within, time >= moment(present))
+
+        hour_start = F.col("hour_start")
+        kept = self._blocks.read(batch_id - 1).where(
+            (hour_start > moment(oldest)) & ~has_changed(hour_start)
+        )
+        covered = self.store.scan(self.spark, oldest.date()).where(self._covered(now))
+        return kept.union(_blocks_by_hour(covered.where(has_changed(F.col("event_ts")))))
+
+
+def _hour_of(time: datetime) -> datetime:
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
+def _with_hour(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour_start", bucket_start(F.col("event_ts"), "1 hour"))
+
+
+def _blocks_by_hour(readings: DataFrame) -> DataFrame:
+    return pair_blocks(_with_hour(readings), keys=["device_id", "hour_start"])

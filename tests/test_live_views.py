@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from tallyflow.operators.time_ranges import last_hours
+from tallyflow.operators.traffic import TrafficAnalysis
 from tallyflow.queries import live_sql, ratings_sql, text_sql
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.aggregates import MessageCounts, MinuteLevels, MovieMeans, WordCounts
@@ -131,3 +133,23 @@ def test_a_silent_device_leaves_every_section_of_the_report(spark, tmp_path):
     for section in SECTIONS:
         assert rows(report.read(section), "device_id", "as_of") == [("late", at(3601))]
     assert report.store.read(spark).count() == 2
+
+
+def test_the_sliding_report_equals_a_fresh_analysis_in_every_section(spark, tmp_path):
+    rng, feed = random.Random(6), Feed(tmp_path / "in", "sensor_readings")
+    report = RefreshedTrafficReport(spark, str(tmp_path / "view"), hours=5, floor=0)
+    feed.add([])
+    # Each batch is received at one minute and holds readings of some others, late ones included.
+    batches = {-30: range(-400, 200, 20), 20: [-280, -100, 20], 70: [-300, 60]}
+    for received, minutes in batches.items():
+        entries = [
+            (rng.choice(["SOUND", "DISTANCE"]), rng.choice([None, *range(-9, 99, 9)]), 60 * minute)
+            for minute in [*minutes] * 8
+        ]
+        feed.add([(*record[:-1], at(minutes=received)) for record in reading_records(entries)])
+    wait_for(report.start(feed.stream(spark), UNTIL_DRAINED))
+
+    covered = last_hours(spark.read.parquet(str(feed.folder)), at(minutes=70), hours=5)
+    fresh = TrafficAnalysis.of(covered, floor=0)
+    for name, section in SECTIONS.items():
+        assert_same(report.read(name).drop("as_of").collect(), section(fresh).collect())
