@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tallyflow import sensors
+from tallyflow.plans.deliveries import load_delivery, read_delivery
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report
 from tallyflow.plans.ratings_report import run_ratings_report
 from tallyflow.plans.store_upkeep import catch_up, compact
@@ -50,6 +51,11 @@ def _ratings_report(spark: SparkSession, args: Namespace) -> None:
     run_ratings_report(spark, args.input, args.output, args.title)
 
 
+def _load_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of film CSV files into typed tables, setting bad lines aside."""
+    load_delivery(read_delivery(spark, args.input), args.output)
+
+
 def _text_report(spark: SparkSession, args: Namespace) -> None:
     """Show the stages of a word count for each text file."""
     run_stage_report(read_corpus(spark, args.input), "file", args.output)
@@ -123,6 +129,7 @@ def _topic(args: Namespace) -> Topic:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "query": (_query, "name data_dir --output"),
     "ratings-report": (_ratings_report, "input output title"),
+    "load-delivery": (_load_delivery, "input output"),
     "text-report": (_text_report, "input output"),
     "word-counts": (_word_counts, "input output"),
     "noise-report": (_noise_report, "store output --start --end --now --threshold"),

@@ -48,9 +48,9 @@ def _why_unreadable(otherwise: str) -> Column:
     )
 
 
-def _judge(typed: DataFrame, reason: Column) -> DataFrame:
+def _decide(typed: DataFrame, reason: Column) -> DataFrame:
     """Add the ``reason`` and drop the working columns, whose names begin with an underscore."""
-    kept = (name for name in typed.columns if not name.startswith("_"))
+    kept = (name for name in typed.columns if not name.startswith("_") and name != "reason")
     return typed.withColumn("reason", reason).select(*kept, computed_once(reason=F.col("reason")))
 
 
@@ -66,7 +66,7 @@ def _with_volumes(messages: DataFrame) -> DataFrame:
 
 def _check_volumes(messages: DataFrame, volume: str) -> DataFrame:
     typed = _with_volumes(messages).withColumn("volume", F.col(volume))
-    return _judge(typed, F.when(F.isnull("volume"), _why_unreadable("bad_value")))
+    return _decide(typed, F.when(F.isnull("volume"), _why_unreadable("bad_value")))
 
 
 def check_stored_volumes(messages: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def event_times(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
     times = {"ts_form": form, "stored_ts": F.col("_stored_ts"), "live_ts": F.col("_live_ts")}
     timed = _with_times(_decode(messages, "ts"), zone).withColumns(times)
-    return accepted(_judge(timed, _unless_object()))
+    return accepted(_decide(timed, _unless_object()))
 
 
 def _with_value(events: DataFrame, name: str) -> DataFrame:
@@ -171,7 +171,7 @@ def check_stored_events(messages: DataFrame) -> DataFrame:
         .when(F.isnull("_value_text"), "no_value")
         .when(F.isnull("value"), "bad_value")
     )
-    return _judge(typed, reason)
+    return _decide(typed, reason)
 
 
 def check_long_events(messages: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def check_long_events(messages: DataFrame) -> DataFrame:
     )
     known = F.coalesce(F.col("sensor_type").isin(SOUND, DISTANCE), F.lit(False))
     reason = _unless_object().when(~known, "unknown_sensor").when(F.isnull("value"), "bad_value")
-    return _judge(typed, reason)
+    return _decide(typed, reason)
 
 
 def check_wide_events(messages: DataFrame, timed: bool = False, zone: str = "UTC") -> DataFrame:
@@ -223,4 +223,4 @@ def check_wide_events(messages: DataFrame, timed: bool = False, zone: str = "UTC
     if timed:
         typed = _with_times(typed, zone).withColumn("event_ts", F.col("_live_ts"))
         reason = reason.when(F.isnull("event_ts"), "bad_time")
-    return _judge(typed, reason)
+    return _decide(typed, reason)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.deliveries import (
@@ -17,6 +17,7 @@ from tallyflow.operators.deliveries import (
     rating_candidates,
 )
 from tallyflow.operators.messages import accepted, rejected
+from tallyflow.operators.series import Series, row_number
 from tallyflow.session import cached, materialize, run_together
 from tallyflow.sources.results import ResultTable
 from tallyflow.sources.tables import write_table
@@ -24,6 +25,22 @@ from tallyflow.sources.tables import write_table
 _LINEAGE = ("file_name", "line_no")
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of a folder of CSV files, such as ``ratings-0001.csv``.
+
+    A file belongs to the dataset that its name begins with. Large files are read by many tasks.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    files = Series.of(materialize(lines), ["file_name"], ["block", "place"])
+    dataset = F.regexp_extract("file_name", "^[a-z]*", 0).alias("dataset")
+    return files.add(line_no=row_number()).to_df().select(*_LINEAGE, dataset, "line")
+
+
 def load_delivery(lines: DataFrame, output_folder: str) -> dict[str, DataFrame]:
     """Write a typed table per dataset, and the bad lines to ``quarantine``, replacing earlier ones.
 

@@ -19,8 +19,9 @@ def catch_up(spark: SparkSession, topic: Topic, table: str, quarantine: str) ->
     """Add the retained messages that are neither stored nor quarantined yet.
 
     It goes by what the tables hold, not by saved offsets. So it also fills holes below the newest
-    stored offset, and can be repeated after any failure. Returns the store, with ``added`` true
-    for the rows of this run.
+    stored offset, and can be repeated after any failure. A writer that later resumes from an older
+    checkpoint stores these messages again, which :func:`compact` undoes. Returns the store, with
+    ``added`` true for the rows of this run.
     """
     store, rejects = sensor_store(table), message_quarantine(quarantine).create(spark)
     handled = store.read(spark).select(*MESSAGE_ID).union(rejects.read(spark).select(*MESSAGE_ID))

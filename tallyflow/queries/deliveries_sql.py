@@ -36,7 +36,7 @@ WITH named AS (
     FROM ({_SPLIT_LINES})
     WHERE line_no > 1 AND line <> ''
 ),
-judged AS MATERIALIZED (
+checked AS MATERIALIZED (
     SELECT *, CASE
         WHEN fits IS NOT TRUE THEN 'bad_shape'
         WHEN {_is_bad_integer("user_id")} OR {_is_bad_integer("movie_id")}
@@ -50,9 +50,9 @@ judged AS MATERIALIZED (
 SELECT file_name, line_no, dataset, status, TRY_CAST(user_id AS BIGINT) AS user_id,
     TRY_CAST(movie_id AS BIGINT) AS movie_id, TRY_CAST(rating AS DOUBLE) AS rating,
     TRY_CAST(epoch AS BIGINT) AS epoch, tag, title, genres, external_id
-FROM judged WHERE status = 'ok'
+FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT file_name, line_no, dataset, status FROM judged WHERE status <> 'ok'
+SELECT file_name, line_no, dataset, status FROM checked WHERE status <> 'ok'
 """
 
 CSV_SCHEMA_INFERENCE = f"""

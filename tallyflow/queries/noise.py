@@ -51,11 +51,11 @@ def readings_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Without the setting ``spark.tallyflow.database.url``, a local session uses an embedded one.
     """
     if url := spark.conf.get(DATABASE_URL, None):
-        table = DatabaseTable(url, "volume_readings", "reading_id")
+        table = DatabaseTable(url, "volume_readings", ["reading_id"])
     else:
         # More writers than this only contend for an embedded database's locks.
         url = embedded_url(spark, work_folder(spark, "database"))
-        table = DatabaseTable(url, "volume_readings", "reading_id", connections=2)
+        table = DatabaseTable(url, "volume_readings", ["reading_id"], connections=2)
     table.create(spark, VOLUME_READINGS_DDL)
     table.append(_readings(spark, data_dir))
     return table.read_between(spark, "read_at", *REPORT_WEEK)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.session import parallelism
 from tallyflow.sources.files import Location
 
 MESSAGES = (
@@ -56,12 +57,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first, or one single file."""
+    """Stream the Parquet files that arrive in a folder, oldest first, or one single file.
+
+    If ``bounded``, a large backlog is worked off in batches that the cluster can cache.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bounded:
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _ROW_GROUP_BYTES)
     if Location(spark, path).file_size() is not None:
         # The file source takes folders and patterns only.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -28,8 +28,13 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages, as a table."""
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame:
-        """The messages as a stream. ``start`` applies only while ``checkpoint`` is new."""
+    def subscribe(
+        self, spark: SparkSession, checkpoint: str, start: Start, ordered: bool = False
+    ) -> DataFrame:
+        """The messages as a stream. ``start`` applies only while ``checkpoint`` is new.
+
+        ``ordered`` asks that a backlog not be cut into batches against a device's arrival order.
+        """
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A stream writer that sends ``messages`` to the topic."""
@@ -51,9 +56,12 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spread_file(spark.read.schema(MESSAGES).parquet(self.path), self.path)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, checkpoint: str, start: Start, ordered: bool = False
+    ) -> DataFrame:
         _check_start(start)
-        messages = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
+        # Files that were written together are in no order, so only the whole backlog is sure to be.
+        messages = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch, not ordered)
         backlog = self._backlog(spark, checkpoint, start)
         if backlog:
             messages = messages.where(~F.col("_metadata.file_name").isin(backlog))
@@ -96,7 +104,9 @@ class KafkaTopic:
         reader = spark.read.format("kafka").options(**self.options, subscribe=self.name)
         return from_kafka_records(reader.load(), self.zone)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, checkpoint: str, start: Start, ordered: bool = False
+    ) -> DataFrame:
         _check_start(start)
         options = {**self.options, "subscribe": self.name, "startingOffsets": start}
         return from_kafka_records(spark.readStream.load(format="kafka", **options), self.zone)

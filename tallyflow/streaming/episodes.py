@@ -40,7 +40,8 @@ class BreachLog(LiveTable):
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
         self.ended.create(self.spark)
-        checked = check_live_volumes(topic.subscribe(self.spark, self.checkpoint, start))
+        messages = topic.subscribe(self.spark, self.checkpoint, start, ordered=True)
+        checked = check_live_volumes(messages)
         columns = ["device_id", *ARRIVAL, "volume"]
         return consume(checked, self._advance, columns, self.quarantine, self.checkpoint, period)
 

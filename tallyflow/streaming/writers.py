@@ -1,17 +1,17 @@
 """Streams that consume a topic from its start into a store.
 
-Each message is parsed once and ends up, exactly once, in either the store or the quarantine.
+Each message is parsed once and ends up, exactly once, in either the store or the quarantine. The
+store is a Parquet folder, or a database table keyed by partition and offset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.messages import check_stored_events, check_stored_volumes
+from tallyflow.sources.database import SENSOR_STORE_DDL, VOLUME_STORE_DDL, DatabaseTable
 from tallyflow.sources.stores import Store, message_quarantine, sensor_store, volume_store
 from tallyflow.sources.tables import MESSAGES
 from tallyflow.sources.topics import Topic
@@ -21,30 +21,32 @@ from tallyflow.streaming.runner import EVERY_SECOND, Period, batch_label, consum
 def store_volumes(
     spark: SparkSession,
     topic: Topic,
-    table: str,
+    table: str | DatabaseTable,
     quarantine: str,
     checkpoint: str,
     period: Period = EVERY_SECOND,
 ) -> StreamingQuery:
     """Append every numeric payload to the noise store, stamped with its time of arrival."""
-
-    def check(messages: DataFrame) -> DataFrame:
-        return check_stored_volumes(messages).withColumn("read_at", F.col("logged_at"))
-
-    return _write(spark, topic, check, volume_store(table), quarantine, checkpoint, period)
+    checked = check_stored_volumes(topic.subscribe(spark, checkpoint, "earliest"))
+    readings = checked.withColumn("read_at", F.col("logged_at"))
+    if isinstance(table, DatabaseTable):
+        return _into_database(readings, table, VOLUME_STORE_DDL, quarantine, checkpoint, period)
+    return _into_store(readings, volume_store(table), quarantine, checkpoint, period)
 
 
 def store_readings(
     spark: SparkSession,
     topic: Topic,
-    table: str,
+    table: str | DatabaseTable,
     quarantine: str,
     checkpoint: str,
     period: Period = EVERY_SECOND,
 ) -> StreamingQuery:
     """Append every typed, valued event to the traffic store, however late it is."""
-    store = sensor_store(table)
-    return _write(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
+    readings = check_stored_events(topic.subscribe(spark, checkpoint, "earliest"))
+    if isinstance(table, DatabaseTable):
+        return _into_database(readings, table, SENSOR_STORE_DDL, quarantine, checkpoint, period)
+    return _into_store(readings, sensor_store(table), quarantine, checkpoint, period)
 
 
 def split_rejects(
@@ -56,23 +58,31 @@ def split_rejects(
     period: Period = EVERY_SECOND,
 ) -> StreamingQuery:
     """Pass storable traffic messages on to ``table`` unchanged, and quarantine the others."""
-    store = Store(table, MESSAGES)
-    return _write(spark, topic, check_stored_events, store, quarantine, checkpoint, period)
+    checked = check_stored_events(topic.subscribe(spark, checkpoint, "earliest"))
+    return _into_store(checked, Store(table, MESSAGES), quarantine, checkpoint, period)
 
 
-def _write(
-    spark: SparkSession,
-    topic: Topic,
-    check: Callable[[DataFrame], DataFrame],
-    store: Store,
+def _into_store(
+    checked: DataFrame, store: Store, quarantine: str, checkpoint: str, period: Period
+) -> StreamingQuery:
+    def append(rows: DataFrame, batch_id: int) -> None:
+        store.append(rows, batch_label(rows, batch_id))
+
+    columns = store.create(checked.sparkSession).columns
+    return consume(checked, append, columns, message_quarantine(quarantine), checkpoint, period)
+
+
+def _into_database(
+    checked: DataFrame,
+    table: DatabaseTable,
+    columns_ddl: str,
     quarantine: str,
     checkpoint: str,
     period: Period,
 ) -> StreamingQuery:
     def append(rows: DataFrame, batch_id: int) -> None:
-        store.append(rows, batch_label(rows, batch_id))
+        table.append(rows)
 
-    store.create(spark)
-    checked = check(topic.subscribe(spark, checkpoint, "earliest"))
-    rejects = message_quarantine(quarantine)
-    return consume(checked, append, store.columns, rejects, checkpoint, period)
+    table.create(checked.sparkSession, columns_ddl)
+    columns = table.read(checked.sparkSession).columns
+    return consume(checked, append, columns, message_quarantine(quarantine), checkpoint, period)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyflow.session import CHECKPOINT_DIR, MIN_SLICE_ROWS, build_session
+from tallyflow.sources.database import embedded_url
 from tests.support import settings
 
 
@@ -28,6 +29,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def database_url(spark, tmp_path_factory):
+    return embedded_url(spark, str(tmp_path_factory.mktemp("database") / "data"))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Make even a few rows count as a long series or a hot key."""

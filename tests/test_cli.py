@@ -34,3 +34,18 @@ def test_noise_commands_work_together(spark, run, tmp_path, capsys):
     run("watch", "noise", topic, tmp_path / "view")
     run("show", "noise", tmp_path / "view")
     assert "attic" in capsys.readouterr().out
+
+
+def test_traffic_commands_work_together(spark, run, tmp_path):
+    lines, topic = Feed(tmp_path / "lines", "serial_lines"), tmp_path / "sensors"
+    store = tmp_path / "writer" / "readings"
+    lines.add([(1, "kerb", "traffic", at(), b"SOUND,90")])
+    run("publish", "traffic", lines.folder, topic, tmp_path / "producer")
+    run("store", "traffic", topic, store.parent)
+    lines.add([(2, "kerb", "traffic", at(), b"DISTANCE,7")])
+    run("publish", "traffic", lines.folder, topic, tmp_path / "producer")
+    run("catch-up", topic, store.parent)
+    run("compact", store, tmp_path)
+    run("traffic-report", tmp_path / "compacted", tmp_path, "--now", at(9))
+    summary = spark.read.parquet(f"{tmp_path}/summary")
+    assert rows(summary, "sound_mean", "distance_mean") == [(90.0, 7.0)]

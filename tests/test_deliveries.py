@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.csv_fields import csv_fields
 from tallyflow.operators.deliveries import check_lines, infer_schemas
-from tallyflow.plans.deliveries import load_delivery, upsert_movies, upsert_ratings
+from tallyflow.plans.deliveries import load_delivery, read_delivery, upsert_movies, upsert_ratings
 from tallyflow.sources.files import Location
 from tallyflow.sources.results import ResultTable
-from tests.support import column, rows, table
+from tests.support import column, rows, settings, table
 
 
 def delivery(spark, dataset, *lines, header="header"):
@@ -51,6 +51,14 @@ def test_one_odd_field_decides_a_type(spark):
     ]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path, tiny_slices):
+    content = ["userId,movieId,tag,timestamp", "", *(f"{i},1,x,1" for i in range(300))]
+    (tmp_path / "tags-01.csv").write_text("\r\n".join(content))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        lines = rows(read_delivery(spark, str(tmp_path)))
+    assert lines == [("tags-01.csv", n, "tags", line) for n, line in enumerate(content, 1)]
+
+
 def test_a_load_quarantines_bad_lines_and_can_be_rerun(spark, tmp_path):
     lines = delivery(spark, "links", "1,0000042", "oops").union(delivery(spark, "posters", "1"))
     for _ in range(2):

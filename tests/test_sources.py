@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tallyflow.operators.time_ranges import between
 from tallyflow.session import CHECKPOINT_DIR, materialize, shared_folder, work_folder
 from tallyflow.sources.csv_files import read_csv, write_csv
-from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable, embedded_url
+from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable
 from tallyflow.sources.results import ResultTable
 from tallyflow.sources.stores import Store
 from tallyflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
@@ -128,14 +128,9 @@ READINGS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def database_url(spark, tmp_path_factory):
-    return embedded_url(spark, str(tmp_path_factory.mktemp("database") / "data"))
-
-
 @pytest.fixture
 def database(spark, database_url):
-    readings = DatabaseTable(database_url, f"readings_{uuid.uuid4().hex}", "reading_id")
+    readings = DatabaseTable(database_url, f"readings_{uuid.uuid4().hex}", ["reading_id"])
     readings.create(spark, VOLUME_READINGS_DDL)
     return readings
 
@@ -183,4 +178,4 @@ def test_an_append_survives_a_task_that_runs_twice(spark, database, monkeypatch)
 
 def test_a_connection_error_is_raised(spark, database_url, tmp_path):
     with pytest.raises(Py4JJavaError, match="not found"):
-        DatabaseTable(f"jdbc:derby:{tmp_path}/absent", "readings", "reading_id").read(spark)
+        DatabaseTable(f"jdbc:derby:{tmp_path}/absent", "readings", ["reading_id"]).read(spark)

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tallyflow.plans.noise_history import run_noise_report
 from tallyflow.plans.store_upkeep import catch_up, compact
 from tallyflow.plans.systems import run_noise_system, run_traffic_system
+from tallyflow.sources.database import DatabaseTable
 from tallyflow.sources.stores import message_quarantine, sensor_store
 from tallyflow.sources.topics import FolderTopic
 from tallyflow.streaming.fan_out import TrafficFanOut
 from tallyflow.streaming.runner import UNTIL_DRAINED, for_each_batch, wait_for
-from tallyflow.streaming.writers import split_rejects, store_readings
+from tallyflow.streaming.writers import split_rejects, store_readings, store_volumes
 from tests.support import Feed, at, column, lose_last_commit, reading_records, rows, table
 
 
@@ -46,6 +47,20 @@ def test_traffic_writer_resumes_and_divides_by_event_date(spark, feed, paths, tm
     assert dates == ["event_date=2024-01-01", "event_date=2025-04-14"]
 
 
+@pytest.mark.parametrize(
+    "writer, payload, name", [(store_volumes, str, "volume"), (store_readings, sound, "value")]
+)
+def test_writers_resume_into_a_database(spark, feed, paths, database_url, writer, payload, name):
+    target = DatabaseTable(database_url, f"by_{name}", ["kafka_partition", "kafka_offset"])
+    feed.send([payload(7), "{cut"])
+    wait_for(writer(spark, feed.topic, target, *paths[1:], UNTIL_DRAINED))
+    lose_last_commit(paths[2])
+    feed.send([payload(7)])
+    wait_for(writer(spark, feed.topic, target, *paths[1:], UNTIL_DRAINED))
+    assert rows(target.read(spark), "kafka_offset", name) == [(0, 7), (2, 7)]
+    assert message_quarantine(paths[1]).read(spark).count() == 1
+
+
 def test_two_writers_can_share_a_table(spark, feed, paths):
     feed.send(['{"type": "A",  "value": 1}'])
     for name in ("one", "two"):
