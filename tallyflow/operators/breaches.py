@@ -24,20 +24,23 @@ from tallyflow.sensors import BREACH_THRESHOLD, PER_DEVICE
 BY_TIME = ("read_at", "reading_id")
 
 
-def is_above(threshold: float | Column, volume: str = "volume") -> Column:
+def is_above(threshold: float, volume: str = "volume") -> Column:
     """Whether a reading breaches the threshold; never null."""
     return F.coalesce(F.col(volume) > threshold, F.lit(False))
 
 
-def starts_breach(threshold: float | Column) -> Column:
-    """For the rows of :func:`steps`: whether a reading is the first of a breach."""
+def starts_breach(threshold: float) -> Column:
+    """Whether a reading is the first of a breach, given the one ``before`` it."""
     return is_above(threshold) & ~is_above(threshold, "before.volume")
 
 
-def steps(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """The readings, each with the ``time`` and ``volume`` of the one ``before`` it."""
-    before = previous_row(F.col(order[0]).alias("time"), "volume")
-    return Series.of(readings, keys, order).add(before=before)
+def _steps(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    """The readings, each with the time and volume of the one ``before`` it."""
+    return Series.of(readings, keys, order).add(before=previous_row(order[0], "volume"))
+
+
+def _step_micros(time: str) -> Column:
+    return to_micros(F.col(time) - F.col("before")[time])
 
 
 def _micros_or_zero(interval: Column) -> Column:
@@ -48,16 +51,16 @@ def _stays_above(threshold: float) -> Column:
     return is_above(threshold) & is_above(threshold, "before.volume")
 
 
-def _breach_figures(threshold: float, time: str) -> list[Column]:
-    """Aggregates over steps. A breach's length is the sum of the steps inside it."""
-    inside = F.when(_stays_above(threshold), F.col(time) - F.col("before.time"))
-    length, span = _micros_or_zero(F.sum(inside)), _micros_or_zero(F.max(time) - F.min(time))
-    return [
-        F.count_if(starts_breach(threshold)).alias("breaches"),
-        length.alias("breach_us"),
-        span.alias("span_us"),
-        percent(length, span).alias("breach_pct"),
-    ]
+def _breach_terms(threshold: float, time: str, suffix: str = "") -> dict[str, Column]:
+    """What each step adds. A breach's length is the sum of the steps inside it."""
+    return {
+        f"breaches{suffix}": starts_breach(threshold).cast("int"),
+        f"breach_us{suffix}": F.when(_stays_above(threshold), _step_micros(time)),
+    }
+
+
+def _with_share_of_time(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("breach_pct", percent(F.col("breach_us"), F.col("span_us")))
 
 
 def breach_summary(
@@ -67,12 +70,10 @@ def breach_summary(
     order: Sequence[str] = BY_TIME,
 ) -> DataFrame:
     """Readings, breaches, their total length and its percent of the observed span, per series."""
-    return (
-        steps(readings, keys, order)
-        .to_df()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("readings"), *_breach_figures(threshold, order[0]))
-    )
+    time = order[0]
+    terms = {"readings": F.lit(1), **_breach_terms(threshold, time), "span_us": _step_micros(time)}
+    sums = Series.of(readings, keys, order).sum_steps([time, "volume"], **terms)
+    return _with_share_of_time(sums)
 
 
 def threshold_sweep(
@@ -82,12 +83,15 @@ def threshold_sweep(
     order: Sequence[str] = BY_TIME,
 ) -> DataFrame:
     """The breach figures of each series under every threshold, from a single sort."""
-    figures = (
-        F.struct(F.lit(threshold).alias("threshold"), *_breach_figures(threshold, order[0]))
-        for threshold in thresholds
-    )
-    swept = steps(readings, keys, order).to_df().groupBy(*keys).agg(F.array(*figures).alias("all"))
-    return swept.select(*keys, F.inline("all"))
+    time = order[0]
+    terms, figures = {"span_us": _step_micros(time)}, []
+    for index, threshold in enumerate(thresholds):
+        own_terms = _breach_terms(threshold, time, suffix=f"_{index}")
+        terms |= own_terms
+        figures += [F.lit(threshold), *own_terms]
+    sums = Series.of(readings, keys, order).sum_steps([time, "volume"], **terms)
+    stacked = F.stack(F.lit(len(thresholds)), *figures).alias("threshold", "breaches", "breach_us")
+    return _with_share_of_time(sums.select(*keys, stacked, "span_us"))
 
 
 def label_runs(
@@ -99,7 +103,7 @@ def label_runs(
     """Add ``is_above``, ``is_change`` (also true for a series' first reading) and ``run_no``."""
     changed = F.isnull("before") | (is_above(threshold) != is_above(threshold, "before.volume"))
     return (
-        steps(readings, keys, order)
+        _steps(readings, keys, order)
         .with_columns(is_above=is_above(threshold), is_change=changed)
         .add(run_no=running_sum(F.col("is_change").cast("int")))
         .to_df()
@@ -134,7 +138,7 @@ def _number_episodes(
 ) -> DataFrame:
     """Give each reading the number of the latest breach that began at or before it."""
     started = running_sum(starts_breach(threshold).cast("int"))
-    return steps(readings, keys, order).add(episode_no=started).to_df()
+    return _steps(readings, keys, order).add(episode_no=started).to_df()
 
 
 def daily_breach_summary(
@@ -176,15 +180,15 @@ def recording_gaps(
     order: Sequence[str] = BY_TIME,
 ) -> DataFrame:
     """Pauses between consecutive readings. One ``inside_breach`` was counted as breach time."""
-    start, end = F.col("before.time"), F.col(order[0])
+    time = order[0]
     return (
-        steps(readings, keys, order)
+        _steps(readings, keys, order)
         .to_df()
         .select(
             *keys,
-            start.alias("gap_start"),
-            end.alias("gap_end"),
-            to_micros(end - start).alias("gap_us"),
+            F.col("before")[time].alias("gap_start"),
+            F.col(time).alias("gap_end"),
+            _step_micros(time).alias("gap_us"),
             _stays_above(threshold).alias("inside_breach"),
         )
         .where(F.col("gap_us") > longer_than // timedelta(microseconds=1))

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyflow.operators.skew import SAMPLES_PER_SLICE, key_hash, slice_sample
+from tallyflow.functions.numbers import sum_or_zero
+from tallyflow.operators.skew import SAMPLES_PER_SLICE, inspect_sample, key_hash
 from tallyflow.session import MAX_SLICES, materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -211,7 +212,7 @@ class Series:
 
     def add(self, **measures: Measure) -> Series:
         """Add one column per measure. Later calls reuse the shuffle of the first."""
-        frames = Frames([*self.keys, _SLICE], self.order)
+        frames = self._frames()
         local = self.rows.withColumns({name: m.local(frames) for name, m in measures.items()})
         if not self.cuts:
             return replace(self, rows=local)
@@ -222,6 +223,30 @@ class Series:
         combined = {name: m.combine(F.col(name), carry[name]) for name, m in measures.items()}
         return replace(self, rows=rows.withColumns(combined).drop("_carry"))
 
+    def sum_steps(self, columns: Sequence[str], **terms: Column) -> DataFrame:
+        """Add up ``terms`` over each series; 0 where there is nothing to add.
+
+        A term may use ``columns`` of its row, and ``before``, as :func:`previous_row` gives it.
+        This needs no carry, and so no second scan: each slice sums all but its first row, which is
+        added once it has met the last row of the slice before.
+        """
+        frames, row, before = self._frames(), F.struct(*columns), F.col("before")
+        is_last = F.lead(F.lit(True)).over(frames.forward).isNull()
+        slices = (
+            self.rows.withColumns({"before": F.lag(row).over(frames.forward), "_is_last": is_last})
+            .groupBy(*frames.partition)
+            .agg(
+                F.max(F.when(before.isNull(), row)).alias("_first"),
+                F.max(F.when(F.col("_is_last"), row)).alias("_last"),
+                *(F.sum(F.when(before.isNotNull(), t)).alias(name) for name, t in terms.items()),
+            )
+        )
+        handed_over = F.lag("_last").over(Frames(self.keys, [_SLICE]).forward).alias("before")
+        firsts = slices.select(*self.keys, *terms, "_first.*", handed_over)
+        return firsts.groupBy(*self.keys).agg(
+            *((sum_or_zero(name) + sum_or_zero(t)).alias(name) for name, t in terms.items())
+        )
+
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns other than the keys and the order."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -236,8 +261,12 @@ class Series:
         return replace(self, rows=rows.sortWithinPartitions(_SLICE, *self.order))
 
     def to_df(self) -> DataFrame:
+        """The rows with the columns that have been added."""
         return self.rows.drop(_SLICE)
 
+    def _frames(self) -> Frames:
+        return Frames([*self.keys, _SLICE], self.order)
+
     def _carry_table(self, frames: Frames, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of the series that were cut."""
         rows = self.rows.where(key_hash(self.keys).isin(*self.cut_keys))
@@ -259,15 +288,13 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[tuple[int, s
 
     JSON carries values of any type back into a plan without a detour through Python's types.
     """
-    sample = slice_sample(positions)
-    if sample is None:
-        return []
-    points = (
-        sample.orderBy(*positions.columns)
-        .limit(SAMPLES_PER_SLICE * MAX_SLICES.of(positions.sparkSession))
-        .select(key_hash(keys), F.to_json(F.struct("*"), _EXACT_TIMES))
-        .collect()
-    )
+
+    def sorted_points(sample: DataFrame) -> DataFrame:
+        most = SAMPLES_PER_SLICE * MAX_SLICES.of(sample.sparkSession)
+        ordered = sample.orderBy(*sample.columns).limit(most)
+        return ordered.select(key_hash(keys), F.to_json(F.struct("*"), _EXACT_TIMES))
+
+    points = inspect_sample(positions, sorted_points)
     return [
         tuple(point)
         for _, series in itertools.groupby(points, key=operator.itemgetter(0))

@@ -7,16 +7,17 @@ found in a sample of bounded size. The sample only decides how work is divided,
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow.session import (
     MAX_BROADCAST_ROWS,
     MAX_SLICES,
     MIN_SLICE_ROWS,
+    cached,
     materialize,
     parallelism,
 )
@@ -25,18 +26,20 @@ SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
 
 
-def slice_sample(df: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows for each slice of ``df``; None if it all fits in one."""
+def inspect_sample(df: DataFrame, query: Callable[[DataFrame], DataFrame]) -> list[Row]:
+    """Run ``query`` on about ``SAMPLES_PER_SLICE`` rows for each slice of ``df``.
+
+    Gives no rows if ``df`` fits in one slice. One scan draws enough for the smallest slices. That
+    draw tells the size of ``df``, and is thinned to a bounded size on the executors.
+    """
     spark = df.sparkSession
-    rows = df.count()
-    slices = min(
-        rows / MIN_SLICE_ROWS.of(spark), _SLICES_PER_TASK * parallelism(spark), MAX_SLICES.of(spark)
-    )
-    if slices <= 1:
-        return None
-    # Drawing with replacement also serves slices that are smaller than their share of the sample.
-    fraction = SAMPLES_PER_SLICE * slices / rows
-    return df.sample(withReplacement=fraction > 1, fraction=fraction, seed=0)
+    fraction = SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark)
+    most = SAMPLES_PER_SLICE * min(_SLICES_PER_TASK * parallelism(spark), MAX_SLICES.of(spark))
+    with cached(df.sample(withReplacement=fraction > 1, fraction=fraction, seed=0)) as drawn:
+        size = drawn.count()
+        if size <= SAMPLES_PER_SLICE:
+            return []
+        return query(drawn.sample(min(1.0, most / size), seed=1)).collect()
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -70,11 +73,12 @@ class Salt:
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], column: str = "_salt") -> Salt:
         """Find the keys that fill more than a slice of ``df``: at most one per slice."""
-        sample = slice_sample(df.select(*keys))
-        if sample is None:
-            return cls(tuple(keys), column, {})
-        hot = sample.groupBy(key_hash(keys)).count().where(F.col("count") > SAMPLES_PER_SLICE)
-        ways = {key: math.ceil(count / SAMPLES_PER_SLICE) for key, count in hot.collect()}
+
+        def hot_keys(sample: DataFrame) -> DataFrame:
+            return sample.groupBy(key_hash(keys)).count().where(F.col("count") > SAMPLES_PER_SLICE)
+
+        counts = inspect_sample(df.select(*keys), hot_keys)
+        ways = {key: math.ceil(count / SAMPLES_PER_SLICE) for key, count in counts}
         return cls(tuple(keys), column, ways)
 
     @property

@@ -50,6 +50,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     assert "LessThanOrEqual(read_at" in plan_of(noise.noise_history_report(spark, data_dir), capsys)
 
 
+def test_a_breach_summary_reads_a_cut_series_once(spark, data_dir, capsys, tiny_slices):
+    plan = plan_of(noise.breach_summary_pooled(spark, data_dir), capsys)
+    assert nodes(plan, "Scan") == 1
+    assert "hashpartitioning(_slice" in plan
+
+
 def test_newest_rows_are_trimmed_before_the_shuffle(spark, data_dir, capsys):
     assert "60, Partial" in plan_of(traffic.last_n_per_sensor(spark, data_dir), capsys)
 
