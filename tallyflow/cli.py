@@ -37,6 +37,12 @@ _VIEWS = {
 }
 
 
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:<26}{query.__doc__.splitlines()[0]}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -127,6 +133,7 @@ def _topic(args: Namespace) -> Topic:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
+    "queries": (_queries, ""),
     "query": (_query, "name data_dir --output"),
     "ratings-report": (_ratings_report, "input output title"),
     "load-delivery": (_load_delivery, "input output"),
@@ -146,7 +153,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
 
 def _parser() -> argparse.ArgumentParser:
     details = {
-        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries"},
         "system": {"choices": _WRITERS},
         "view": {"choices": _VIEWS},
         "title": {"help": "the film whose yearly trend is reported"},
@@ -173,5 +180,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that ``argv`` names."""
     args = _parser().parse_args(argv)
     args.run(build_session(), args)

@@ -52,6 +52,7 @@ class Distribution:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Distribution:
+        """The distribution that a table of :func:`value_counts` describes."""
         counts = counts.withColumn("value", F.col("value").cast("double"))
         return cls(Series.of(materialize(counts), keys, ["value"]))
 

@@ -102,10 +102,8 @@ def rolling_mean(
 ) -> DataFrame:
     """Each valued reading with the mean of the last ``n`` of its sensor, in arrival order."""
     sensors = [*keys, "sensor_type"]
-    smoothed = (
-        Series.of(_sensor_values(readings), sensors, BY_ARRIVAL)
-        .add(recent=trailing_sum(F.col("value"), n))
-        .add(row_no=row_number())
+    smoothed = Series.of(_sensor_values(readings), sensors, BY_ARRIVAL).add(
+        row_no=row_number(), recent=trailing_sum(F.col("value"), n)
     )
     mean = (F.col("recent.total") / F.col("recent.rows")).alias("recent_mean")
     return smoothed.to_df().select(*sensors, "row_no", "event_ts", "value", mean)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyflow.functions.numbers import sum_or_zero
+from tallyflow.operators.ranking import newest_k
 from tallyflow.operators.skew import SAMPLES_PER_SLICE, inspect_sample, key_hash
 from tallyflow.session import MAX_SLICES, materialize
 
@@ -156,16 +157,17 @@ def trailing_sum(value: Column, length: int) -> Measure:
         return F.sort_array(entries, asc=False)["value"]
 
     def carry(summary: Column, slices: Frames) -> Column:
+        """The sums of the last 1, 2, 3 ... values before the slice."""
         earlier = F.collect_list(summary).over(slices.forward.rowsBetween(-length, -1))
-        return F.slice(F.flatten(F.reverse(earlier)), 1, length)
-
-    def combine(own: Column, earlier: Column) -> Column:
-        lacking = F.slice(earlier, 1, length - own["rows"])
-        completed = F.struct(
-            F.aggregate(lacking, own["total"], lambda total, item: total + item).alias("total"),
-            (own["rows"] + F.size(lacking)).alias("rows"),
+        values = F.slice(F.flatten(F.reverse(earlier)), 1, length)
+        return F.transform(
+            values, lambda _, i: F.aggregate(F.slice(values, 1, i + 1), F.lit(0.0), operator.add)
         )
-        return F.when((own["rows"] < length) & earlier.isNotNull(), completed).otherwise(own)
+
+    def combine(own: Column, sums: Column) -> Column:
+        borrowed = F.least(length - own["rows"], F.coalesce(F.array_size(sums), F.lit(0)))
+        total = own["total"] + F.coalesce(F.get(sums, borrowed - 1), F.lit(0.0))
+        return F.struct(total.alias("total"), (own["rows"] + borrowed).alias("rows"))
 
     return Measure(local, newest_first, carry, combine, reach=length)
 
@@ -186,7 +188,7 @@ class Series:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Count and sample the sort columns to choose the cuts.
+        """Sample the sort columns to choose the cuts.
 
         ``df`` is read more than once and must give the same rows each time. Materialize it first
         if it is costly to compute.
@@ -213,15 +215,18 @@ class Series:
     def add(self, **measures: Measure) -> Series:
         """Add one column per measure. Later calls reuse the shuffle of the first."""
         frames = self._frames()
-        local = self.rows.withColumns({name: m.local(frames) for name, m in measures.items()})
+        rows = self.rows.withColumns({name: m.local(frames) for name, m in measures.items()})
         if not self.cuts:
-            return replace(self, rows=local)
+            return replace(self, rows=rows)
 
         carry = F.col("_carry")
         same_slice = [F.col(name).eqNullSafe(carry[name]) for name in frames.partition]
-        rows = local.join(F.broadcast(self._carry_table(frames, measures)), same_slice, "left")
-        combined = {name: m.combine(F.col(name), carry[name]) for name, m in measures.items()}
-        return replace(self, rows=rows.withColumns(combined).drop("_carry"))
+        for reach in dict.fromkeys(measure.reach for measure in measures.values()):
+            alike = {name: m for name, m in measures.items() if m.reach == reach}
+            combined = {name: m.combine(F.col(name), carry[name]) for name, m in alike.items()}
+            rows = rows.join(F.broadcast(self._carry_table(alike, reach)), same_slice, "left")
+            rows = rows.withColumns(combined).drop("_carry")
+        return replace(self, rows=rows)
 
     def sum_steps(self, columns: Sequence[str], **terms: Column) -> DataFrame:
         """Add up ``terms`` over each series; 0 where there is nothing to add.
@@ -267,13 +272,12 @@ class Series:
     def _frames(self) -> Frames:
         return Frames([*self.keys, _SLICE], self.order)
 
-    def _carry_table(self, frames: Frames, measures: dict[str, Measure]) -> DataFrame:
+    def _carry_table(self, measures: dict[str, Measure], reach: int | None) -> DataFrame:
         """One row for each slice of the series that were cut."""
+        frames = self._frames()
         rows = self.rows.where(key_hash(self.keys).isin(*self.cut_keys))
-        reaches = [measure.reach for measure in measures.values()]
-        if all(reaches):
-            rows = rows.withColumn("_from_end", F.row_number().over(frames.backward))
-            rows = rows.where(F.col("_from_end") <= max(reaches))
+        if reach:
+            rows = newest_k(rows, frames.partition, self.order, reach)
         position = F.struct(*self.order)
         summaries = rows.groupBy(*frames.partition).agg(
             *(measure.summary(position).alias(name) for name, measure in measures.items())

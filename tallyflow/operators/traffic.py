@@ -292,6 +292,7 @@ class TrafficAnalysis:
     def of(
         cls, readings: DataFrame, floor: float = NOISE_FLOOR, keys: Sequence[str] = PER_DEVICE
     ) -> TrafficAnalysis:
+        """Analyse ``readings`` per key, or as one installation without keys."""
         counts = materialize(hourly_value_counts(readings, floor, keys))
         return cls(counts, pair_blocks(readings, keys=keys), floor, keys)
 

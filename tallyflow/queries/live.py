@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.session import work_folder
 from tallyflow.sources.tables import stream_table
-from tallyflow.sources.topics import sensor_topic, volume_topic
+from tallyflow.sources.topics import Topic, sensor_topic, volume_topic
 from tallyflow.streaming.aggregates import CurrentValues, MessageCounts, MinuteLevels
 from tallyflow.streaming.buffers import NoiseMonitor, TrafficMonitor, WideTrafficMonitor
 from tallyflow.streaming.correlation import LiveCorrelation
@@ -15,10 +17,11 @@ from tallyflow.streaming.fan_out import TrafficFanOut
 from tallyflow.streaming.refresh import RefreshedTrafficReport
 from tallyflow.streaming.runner import UNTIL_DRAINED, wait_for
 
+_View = TypeVar("_View")
 _POSITION = ("place", "kafka_partition", "kafka_offset")
 
 
-def _drained(spark: SparkSession, view_type, source):
+def _drained(spark: SparkSession, view_type: type[_View], source: Topic | DataFrame) -> _View:
     """A view with its default settings that has taken in all of ``source``."""
     view = view_type(spark, work_folder(spark, "live"))
     wait_for(view.start(source, UNTIL_DRAINED))

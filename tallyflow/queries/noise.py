@@ -13,6 +13,7 @@ from tallyflow.session import work_folder
 from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable, embedded_url
 from tallyflow.sources.tables import read_table, table_path
 
+# These queries fix the times that the jobs take as arguments, so their results are repeatable.
 NOW = datetime(2025, 4, 15)
 REPORT_WEEK = (datetime(2025, 4, 7), datetime(2025, 4, 14))
 HELD_OUT_FROM = datetime(2025, 4, 14)

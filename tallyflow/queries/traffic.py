@@ -13,6 +13,7 @@ from tallyflow.plans.traffic_history import run_traffic_report
 from tallyflow.session import work_folder
 from tallyflow.sources.tables import read_table, table_path
 
+# These queries fix the clock that the jobs take as an argument, so their results are repeatable.
 NOW = datetime(2025, 4, 15)
 NEWEST_ROWS = 50_000
 

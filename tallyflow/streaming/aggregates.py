@@ -22,6 +22,7 @@ class WordCounts(LiveTable):
         super().__init__(spark, folder, ["word"])
 
     def start(self, texts: DataFrame, period: Period = EVERY_SECOND) -> StreamingQuery:
+        """Follow a stream with a ``text`` column."""
         return self._follow(word_frequencies(texts), period)
 
 
@@ -45,6 +46,7 @@ class MessageCounts(LiveTable):
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
+        """Follow the sensor topic. Only the first start looks at ``start``; later ones resume."""
         readings = accepted(check_long_events(topic.subscribe(self.spark, self.checkpoint, start)))
         counts = readings.groupBy(*self.table.keys).agg(
             F.count("*").alias("message_count"), F.min("logged_at").alias("first_logged_at")
@@ -65,6 +67,7 @@ class CurrentValues(LiveTable):
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
+        """Follow the sensor topic."""
         checked = check_long_events(topic.subscribe(self.spark, self.checkpoint, start))
         sensor_type = F.when(F.isnull("reason"), F.col("sensor_type"))
         tallies = checked.withColumn("sensor_type", sensor_type).groupBy(*self.table.keys)

@@ -75,6 +75,7 @@ class BufferedView(LiveTable, ABC):
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
+        """Follow ``topic``. Rejected messages go to ``quarantine``, not into a buffer."""
         checked = self._check(topic.subscribe(self.spark, self.checkpoint, start))
         return consume(
             checked, self._advance, self._columns, self.quarantine, self.checkpoint, period

@@ -40,6 +40,7 @@ class LiveCorrelation(LiveTable):
         self._seen = Store(f"{folder}/seen", _SEEN, "bucket_start")
 
     def start(self, readings: DataFrame, period: Period = "10 seconds") -> StreamingQuery:
+        """Follow a stream of stored traffic readings."""
         self._seen.create(self.spark)
         paired = readings.where(F.col("sensor_type").isin(SOUND, DISTANCE))
         bucketed = in_buckets(paired, self.bucket).select(*self._seen.columns)

@@ -39,6 +39,7 @@ class BreachLog(LiveTable):
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
+        """Follow the volume topic. Rejected messages go to ``quarantine`` and end no breach."""
         self.ended.create(self.spark)
         messages = topic.subscribe(self.spark, self.checkpoint, start, ordered=True)
         checked = check_live_volumes(messages)

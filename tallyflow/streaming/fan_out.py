@@ -32,6 +32,7 @@ class TrafficFanOut:
     def start(
         self, period: Period = EVERY_SECOND, consumers: Sequence[str] = ("store", "live")
     ) -> dict[str, StreamingQuery]:
+        """Start or resume ``consumers``, and return their streams by name."""
         paths = (self.store.path, self.quarantine.path, self._store_checkpoint)
         starters = {
             "store": lambda: store_readings(self.spark, self.topic, *paths, period),

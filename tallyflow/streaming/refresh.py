@@ -56,6 +56,7 @@ class RefreshedTrafficReport:
         self._tables = {name: ResultTable(spark, f"{folder}/{name}") for name in SECTIONS}
 
     def start(self, readings: DataFrame, period: Period = "10 seconds") -> StreamingQuery:
+        """Follow a stream of traffic readings, refreshing whenever some have arrived."""
         self.store.create(self.spark)
         return for_each_batch(readings, self._refresh, self.checkpoint, period)
 

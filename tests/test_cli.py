@@ -12,6 +12,8 @@ def run(spark, monkeypatch):
 
 
 def test_a_query_is_printed_or_written(spark, run, data_dir, tmp_path, capsys):
+    run("queries")
+    assert "Genres ranked by mean rating." in capsys.readouterr().out
     run("query", "unique_counts", data_dir)
     assert "unique_users" in capsys.readouterr().out
     run("query", "top_movies", data_dir, "--output", tmp_path / "top")

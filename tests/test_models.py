@@ -87,6 +87,20 @@ def test_rating_predictions_beat_the_mean_and_ignore_held_out_ratings(spark, dat
     assert_same(*(rows(run["predictions"].drop("rating")) for run in (result, other)))
 
 
+def test_a_planted_taste_is_predicted_for_unseen_pairs(spark, tiny_slices, tmp_path):
+    rng = random.Random(7)
+    given = [
+        (2**40 + user, -movie, 4.5 if (user + movie) % 2 else 1.5, rng.randrange(100))
+        for user in range(60)
+        for movie in range(30)
+    ]
+    given += [(None, 0, 3.0, 99), (1, None, 3.0, 0), (1, 0, None, 99), (1, 0, 3.0, None)]
+    given += [(1, 0, 3.0, 0)] * 600
+    result = backtest_ratings(table(spark, "movie_ratings", given), 80, str(tmp_path))
+    _, model_error, plain_error = result["errors"].first()
+    assert model_error < plain_error / 4
+
+
 def test_recommendations_follow_taste_and_skip_what_was_rated(spark, tiny_slices):
     rng, listed = random.Random(4), range(2**35, 2**35 + 50)
     # Users like the movies whose id is even or odd as their own is.

@@ -14,6 +14,7 @@ from tallyflow.operators.series import (
     overall,
     previous_row,
     row_number,
+    running_max,
     running_sum,
     trailing_sum,
 )
@@ -44,6 +45,7 @@ def test_measures_equal_a_loop(spark, entries):
         .add(
             number=row_number(),
             so_far=running_sum(value),
+            highest_yet=running_max(value),
             highest=overall(F.max, value),
             before=previous_row("value"),
             last=last_known(value),
@@ -59,13 +61,25 @@ def test_measures_equal_a_loop(spark, entries):
             earlier = [v for _, _, v in series[: index + 1] if v is not None]
             later = [v for _, _, v in series[index:] if v is not None]
             recent = [position for _, position, _ in series[: index + 1]][-7:]
-            figures = (index + 1, sum(earlier), max(earlier + later, default=None))
+            highest = (max(values, default=None) for values in (earlier, earlier + later))
+            figures = (index + 1, sum(earlier), *highest)
             before = (series[index - 1][2],) if index else None
             nearest = (earlier[-1] if earlier else None, later[0] if later else None)
             expected.append((*record, *figures, before, *nearest, (sum(recent), len(recent))))
     assert_same(measured.to_df().collect(), expected)
 
 
+def test_steps_across_cuts_are_summed_once(spark):
+    squares = spark.range(1000).withColumn("value", F.col("id") * F.col("id"))
+    sums = Series.of(squares, [], ["id"]).sum_steps(
+        ["value"],
+        rows=F.lit(1),
+        firsts=F.isnull("before").cast("int"),
+        rise=F.col("value") - F.col("before.value"),
+    )
+    assert sums.first() == (1000, 1, 999**2)
+
+
 def test_a_burst_with_one_time_is_cut_by_the_rest_of_the_order(spark):
     burst = spark.range(4000).withColumns({"key": F.lit("hot"), "time": F.lit(7)})
     series = Series.of(burst, ["key"], ["time", "id"])
