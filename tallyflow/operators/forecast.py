@@ -45,6 +45,7 @@ class NoiseForecast:
     def fit(cls, hours: DataFrame) -> NoiseForecast:
         """Learn from :func:`hourly_volumes`. Every hour weighs the same."""
         totals, counts = np.zeros((2, _DAYS, _HOURS))
+        # One row per hour of the week, however many rooms and weeks there are.
         slots = hours.groupBy(F.weekday("hour_start"), F.hour("hour_start"))
         for day, hour, total, count in slots.agg(F.sum("actual_volume"), F.count("*")).collect():
             totals[day, hour], counts[day, hour] = total, count

@@ -53,7 +53,10 @@ MAX_BROADCAST_ROWS = Setting("spark.tallyflow.maxBroadcastRows", 200_000)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to spark-submit applies."""
+    """Get or create a session with ``RECOMMENDED_CONF``, which only ``conf`` overrides.
+
+    Without ``master``, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("tallyflow")
     if master:
         builder = builder.master(master)
