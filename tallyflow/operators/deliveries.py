@@ -100,24 +100,23 @@ def _require(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", F.when(missing, "missing_field")))
 
 
-def rating_candidates(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored ratings and delivered ones in one table; ``reason`` says why one cannot be used.
+def delivered_ratings(lines: DataFrame) -> DataFrame:
+    """The ratings of a delivery; ``reason`` says why one cannot be merged."""
+    checked = check_lines(lines.where(F.col("dataset") == "ratings"), ["ratings"]).drop("dataset")
+    return _require(checked.withColumnRenamed("epoch", "rating_epoch"), *PAIR, "rating")
 
-    Stored rows have no ``file_name``.
-    """
-    delivered = check_lines(lines.where(F.col("dataset") == "ratings"), ["ratings"])
+
+def check_stored_ratings(stored: DataFrame) -> DataFrame:
+    """Hold stored ratings to the same rules as delivered ones, adding a ``reason``."""
     off_scale = F.when(~F.col("rating").between(*RATING_SCALE), "bad_range")
-    candidates = stored.withColumn("reason", off_scale).unionByName(
-        delivered.withColumnRenamed("epoch", "rating_epoch").drop("dataset"),
-        allowMissingColumns=True,
-    )
-    return _require(candidates, *PAIR, "rating")
+    return _require(stored.withColumn("reason", off_scale), *PAIR, "rating")
 
 
 def merge_ratings(candidates: DataFrame) -> DataFrame:
     """The newest usable rating of each user and movie, the higher one on ties.
 
-    ``outcome`` tells whether that inserted, updated or kept the best stored rating.
+    Candidates without a ``file_name`` are the stored ones. ``outcome`` tells whether the best of
+    those was updated or kept, or the rating inserted.
     """
     version = F.struct("rating_epoch", "rating")
     versions = (
@@ -131,19 +130,17 @@ def merge_ratings(candidates: DataFrame) -> DataFrame:
     return versions.select(*PAIR, "new.rating", "new.rating_epoch", _outcome())
 
 
-def movie_candidates(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored movies and delivered ones in one table; ``reason`` says why one cannot be used.
-
-    Stored rows have no ``file_name``.
-    """
-    delivered = check_lines(lines.where(F.col("dataset") == "movies"), ["movies"]).drop("dataset")
-    return _require(stored.unionByName(delivered, allowMissingColumns=True), "movie_id")
+def delivered_movies(lines: DataFrame) -> DataFrame:
+    """The movies of a delivery; ``reason`` says why one cannot be merged."""
+    checked = check_lines(lines.where(F.col("dataset") == "movies"), ["movies"]).drop("dataset")
+    return _require(checked, "movie_id")
 
 
 def merge_movies(candidates: DataFrame) -> DataFrame:
     """Each movie as in its last usable line, by file name and line number, or else as stored.
 
-    ``outcome`` tells whether that inserted, updated or kept the stored movie.
+    Candidates without a ``file_name`` are the stored ones. ``outcome`` tells whether the movie was
+    inserted, updated or kept.
     """
     version = F.struct("title", "genres")
     versions = (

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tallyflow.operators.deliveries import (
     LAYOUTS,
     check_lines,
+    check_stored_ratings,
+    delivered_movies,
+    delivered_ratings,
     merge_movies,
     merge_ratings,
-    movie_candidates,
-    rating_candidates,
 )
 from tallyflow.operators.messages import accepted, rejected
+from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
 from tallyflow.session import cached, materialize, run_together
 from tallyflow.sources.results import ResultTable
@@ -69,28 +71,56 @@ def line_statuses(tables: dict[str, DataFrame]) -> DataFrame:
     return statuses
 
 
+def ratings_table(spark: SparkSession, path: str) -> ResultTable:
+    """The ratings that deliveries are merged into. Load it once, with ``replace``."""
+    return ResultTable(spark, path, PAIR)
+
+
+def movies_table(spark: SparkSession, path: str) -> ResultTable:
+    """The catalogue that deliveries are merged into. Load it once, with ``replace``."""
+    return ResultTable(spark, path, ["movie_id"])
+
+
 def upsert_ratings(table: ResultTable, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Merge delivered ratings into ``table``. Returns its new rows, each with its ``outcome``."""
-    return _merge(table, rating_candidates(table.read(), lines), merge_ratings, quarantine)
+    """Merge delivered ratings into ``table``. Returns all its rows, each with its ``outcome``.
+
+    The loaded ratings may be repeated or invalid, so the first merge cleans and rewrites them all.
+    Later ones write only what the delivery changes.
+    """
+    version, delivered = table.version() + 1, delivered_ratings(lines)
+    is_first = version == 1
+    stored = table.read() if is_first else table.lookup(accepted(delivered), before=version)
+    rejects = f"{quarantine}/version={version}"
+    merged = _merge(check_stored_ratings(stored), delivered, merge_ratings, rejects)
+    if not is_first:
+        return _apply_changes(table, merged, version)
+    table.replace(merged.drop("outcome"), version)
+    return merged
 
 
 def upsert_movies(table: ResultTable, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Merge delivered movies into ``table``. Returns its new rows, each with its ``outcome``."""
-    return _merge(table, movie_candidates(table.read(), lines), merge_movies, quarantine)
+    """Merge delivered movies into ``table``. Returns all its rows, each with its ``outcome``."""
+    version, delivered = table.version() + 1, delivered_movies(lines)
+    stored = table.lookup(accepted(delivered), before=version)
+    merged = _merge(stored, delivered, merge_movies, f"{quarantine}/version={version}")
+    return _apply_changes(table, merged, version)
 
 
 def _merge(
-    table: ResultTable,
-    candidates: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    quarantine: str,
+    stored: DataFrame, delivered: DataFrame, merge: Callable[[DataFrame], DataFrame], rejects: str
 ) -> DataFrame:
-    """Rejects are saved first, under the new version, so no stored row is dropped without trace."""
-    version = table.version() + 1
+    """Rejects are saved before the table changes, so no stored row is dropped without a trace."""
+    candidates = stored.unionByName(delivered, allowMissingColumns=True)
     merged, _ = run_together(
-        table.spark,
+        stored.sparkSession,
         lambda: materialize(merge(candidates)),
-        lambda: write_table(rejected(candidates), f"{quarantine}/version={version}"),
+        lambda: write_table(rejected(candidates), rejects),
     )
-    table.replace(merged.drop("outcome"), version)
     return merged
+
+
+def _apply_changes(table: ResultTable, merged: DataFrame, version: int) -> DataFrame:
+    changes = merged.where(F.col("outcome") != "kept")
+    table.upsert(changes.drop("outcome"), version)
+    outcomes = changes.select(*table.keys, "outcome")
+    return table.read(version).join(outcomes, table.keys, "left").fillna("kept", ["outcome"])

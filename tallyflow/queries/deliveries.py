@@ -1,13 +1,19 @@
-"""Queries over a CSV delivery of the film datasets."""
+"""Queries over a CSV delivery of the film datasets. Merges go into a copy of the stored table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.deliveries import infer_schemas
-from tallyflow.plans.deliveries import line_statuses, load_delivery, upsert_movies, upsert_ratings
+from tallyflow.plans.deliveries import (
+    line_statuses,
+    load_delivery,
+    movies_table,
+    ratings_table,
+    upsert_movies,
+    upsert_ratings,
+)
 from tallyflow.session import work_folder
-from tallyflow.sources.results import ResultTable
 from tallyflow.sources.tables import read_table
 
 
@@ -15,13 +21,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")
 
 
-def _writable_copy(spark: SparkSession, data_dir: str, name: str, folder: str) -> ResultTable:
-    """The data folder is never changed, so a merge goes into a copy of its table."""
-    table = ResultTable(spark, f"{folder}/{name}")
-    table.replace(read_table(spark, data_dir, name))
-    return table
-
-
 def csv_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line as loaded, or with the reason why it was set aside."""
     return line_statuses(load_delivery(_lines(spark, data_dir), work_folder(spark, "delivery")))
@@ -35,12 +34,14 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rating per user and movie once the delivery is merged in."""
     folder = work_folder(spark, "ratings-upsert")
-    table = _writable_copy(spark, data_dir, "movie_ratings", folder)
+    table = ratings_table(spark, f"{folder}/ratings")
+    table.replace(read_table(spark, data_dir, "movie_ratings"))
     return upsert_ratings(table, _lines(spark, data_dir), f"{folder}/quarantine")
 
 
 def movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue once the delivery's new and corrected movies are merged in."""
     folder = work_folder(spark, "movies-upsert")
-    table = _writable_copy(spark, data_dir, "movies", folder)
+    table = movies_table(spark, f"{folder}/movies")
+    table.replace(read_table(spark, data_dir, "movies"))
     return upsert_movies(table, _lines(spark, data_dir), f"{folder}/quarantine")

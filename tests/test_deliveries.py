@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.csv_fields import csv_fields
 from tallyflow.operators.deliveries import check_lines, infer_schemas
-from tallyflow.plans.deliveries import load_delivery, read_delivery, upsert_movies, upsert_ratings
+from tallyflow.plans.deliveries import (
+    load_delivery,
+    movies_table,
+    ratings_table,
+    read_delivery,
+    upsert_movies,
+    upsert_ratings,
+)
 from tallyflow.sources.files import Location
-from tallyflow.sources.results import ResultTable
 from tests.support import column, rows, settings, table
 
 
@@ -76,8 +82,8 @@ MERGED_RATINGS = [(1, 1, 3.5, 10), (1, 2, 3.0, 10), (1, 3, 1.0, -5), (1, 4, 2.0,
 
 
 @pytest.fixture
-def ratings_table(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path / "ratings"))
+def stored_ratings(spark, tmp_path):
+    stored = ratings_table(spark, str(tmp_path / "ratings"))
     stored.replace(table(spark, "movie_ratings", STORED_RATINGS))
     return stored
 
@@ -87,33 +93,42 @@ def rating_lines(spark):
     return delivery(spark, "ratings", "1,1,3.5,10", "1,2,5,9", "1,3,1,-5", "1,4,2,1", ",5,2,1")
 
 
-def test_merging_ratings_again_changes_nothing(spark, ratings_table, rating_lines, tmp_path):
+def test_merging_ratings_again_changes_nothing(spark, stored_ratings, rating_lines, tmp_path):
     quarantine = str(tmp_path / "quarantine")
-    merged = upsert_ratings(ratings_table, rating_lines, quarantine)
+    merged = upsert_ratings(stored_ratings, rating_lines, quarantine)
     assert column(merged, "outcome", by="movie_id") == ["updated", "kept", "updated", "inserted"]
     rejects = rows(spark.read.parquet(quarantine), "line", "reason")
     assert rejects == [(None, "bad_range"), (",5,2,1", "missing_field")]
-    assert rows(ratings_table.read()) == MERGED_RATINGS
+    assert rows(stored_ratings.read()) == MERGED_RATINGS
 
-    again = upsert_ratings(ratings_table, rating_lines, quarantine)
+    again = upsert_ratings(stored_ratings, rating_lines, quarantine)
     assert rows(again.select("outcome").distinct()) == [("kept",)]
-    assert rows(ratings_table.read()) == MERGED_RATINGS
+    assert rows(stored_ratings.read()) == MERGED_RATINGS
 
 
-def test_a_stopped_merge_leaves_the_old_table(ratings_table, rating_lines, tmp_path, monkeypatch):
+def test_a_later_delivery_writes_only_its_changes(spark, stored_ratings, rating_lines, tmp_path):
+    for lines in (rating_lines, delivery(spark, "ratings", "1,1,1,9", "1,2,1,11", "1,9,1,")):
+        merged = upsert_ratings(stored_ratings, lines, str(tmp_path / "quarantine"))
+    assert column(merged, "rating", by="movie_id") == [3.5, 1.0, 1.0, 2.0, 1.0]
+    outcomes = column(merged, "outcome", by="movie_id")
+    assert outcomes == ["kept", "updated", "kept", "kept", "inserted"]
+    assert spark.read.parquet(str(max((tmp_path / "ratings").iterdir()))).count() == 2
+
+
+def test_a_stopped_merge_leaves_the_old_table(stored_ratings, rating_lines, tmp_path, monkeypatch):
     def stop(location, text):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Location, "create_text", stop)
-        upsert_ratings(ratings_table, rating_lines, str(tmp_path / "quarantine"))
-    assert rows(ratings_table.read()) == STORED_RATINGS
-    upsert_ratings(ratings_table, rating_lines, str(tmp_path / "quarantine"))
-    assert rows(ratings_table.read()) == MERGED_RATINGS
+        upsert_ratings(stored_ratings, rating_lines, str(tmp_path / "quarantine"))
+    assert rows(stored_ratings.read()) == STORED_RATINGS
+    upsert_ratings(stored_ratings, rating_lines, str(tmp_path / "quarantine"))
+    assert rows(stored_ratings.read()) == MERGED_RATINGS
 
 
 def test_the_last_movie_line_wins_even_with_nulls(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path / "movies"))
+    stored = movies_table(spark, str(tmp_path / "movies"))
     stored.replace(table(spark, "movies", [(1, "A", "War"), (2, None, None), (3, "C", None)]))
     lines = delivery(spark, "movies", "1,Z,Drama", "1,,", "2,,", "4,D,", "4,broken")
     for outcomes in (["updated", "kept", "kept", "inserted"], ["kept"] * 4):
