@@ -18,6 +18,7 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
 
     Spark cuts each task's rows down to ``k`` per group before the shuffle, but only up to a
     threshold. For a larger ``k``, a first pass over hashed shares of each group does the same.
+    Without ``keys``, all rows are one group, which is trimmed in the same way.
     """
 
     def first_rows(rows: DataFrame, partition: Sequence[Column | str]) -> DataFrame:

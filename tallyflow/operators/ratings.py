@@ -41,18 +41,13 @@ def enrich_ratings(
     ratings: DataFrame, movies: DataFrame, tags: DataFrame, links: DataFrame
 ) -> DataFrame:
     """The wide table: ratings of listed movies with movie, link, tags and readable UTC times."""
-    # Tags multiply the rows, so they are joined last and the multiplied rows are never shuffled.
     listed = salted_join(ratings, catalogue(movies, links), ["movie_id"])
-    return many_to_many_join(listed, tags, PAIR, keep_unmatched=True, like=ratings).select(
-        *ratings.columns,
-        "title",
-        "genres",
-        "tag",
-        "tag_epoch",
-        "external_id",
-        epoch_text(F.col("rating_epoch")).alias("rating_time"),
-        epoch_text(F.col("tag_epoch")).alias("tag_time"),
-    )
+    listed = listed.withColumn("rating_time", epoch_text(F.col("rating_epoch")))
+    tags = tags.withColumn("tag_time", epoch_text(F.col("tag_epoch")))
+    # Tags multiply the rows, so they are joined last, when no shuffle or formatting is left to do.
+    wide = many_to_many_join(listed, tags, PAIR, keep_unmatched=True, like=ratings)
+    added = ("title", "genres", "tag", "tag_epoch", "external_id", "rating_time", "tag_time")
+    return wide.select(*ratings.columns, *added)
 
 
 def tag_weights(tags: DataFrame) -> DataFrame:

@@ -55,27 +55,26 @@ def stage_report(texts: DataFrame, key: str) -> DataFrame:
     in order of first appearance, and the sorted totals.
     """
 
-    def count_labels(text: Column) -> Column:
-        return F.transform(
-            tally(words(text)), lambda n: F.concat_ws(", ", n["item"], n["occurrences"])
-        )
+    def labels(counts: Column) -> Column:
+        return F.transform(counts, lambda n: F.concat_ws(", ", n["item"], n["occurrences"]))
 
     text = F.coalesce("text", F.lit(""))
-    repeats = F.transform(
-        tally_by_appearance(words(text)),
-        lambda n: F.array_repeat(n["item"], n["occurrences"].cast("int")),
-    )
+    counts = tally_by_appearance(words(text))
+    parts = computed_once(whole=text, pieces=sentences(text), counts=counts)
+    by_word = F.sort_array(F.transform("counts", lambda n: n.dropFields("first_position")))
+    repeats = F.transform("counts", lambda n: F.array_repeat(n.item, n.occurrences.cast("int")))
     lists = {
-        "input_text": F.array(text),
-        "sentence": sentences(text),
+        "input_text": F.array("whole"),
+        "sentence": F.col("pieces"),
         "sentence_counts": F.transform(
-            sentences(text), lambda sentence: F.array_join(count_labels(sentence), ", ")
+            "pieces", lambda sentence: F.array_join(labels(tally(words(sentence))), ", ")
         ),
         "occurrence": F.flatten(repeats),
-        "word_total": count_labels(text),
+        "word_total": labels(by_word),
     }
     zipped = F.arrays_zip(*(column.alias(name) for name, column in lists.items()))
-    return texts.select(key, F.posexplode(zipped).alias("index", "cells")).select(
+    cells = texts.select(key, parts).select(key, F.posexplode(zipped).alias("index", "cells"))
+    return cells.select(
         key,
         (F.col("index") + 1).cast("long").alias("row_no"),
         *(F.coalesce(F.col("cells")[name], F.lit("")).alias(name) for name in lists),
