@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.documents import fold, read_documents, text_or_empty
+from tallyflow.llm.documents import fold, read_documents, read_labels, text_or_empty
 from tallyflow.llm.exact_dedup import duplicate_groups
+from tallyflow.llm.jaccard import near_duplicate_classes
 from tallyflow.llm.language import fit_language_model, identify_languages
 from tallyflow.llm.mixing import schedule, tempered_mixture
+from tallyflow.llm.packing import best_fit, cut_pieces
 from tallyflow.llm.quality import quality_verdicts
 from tallyflow.llm.secret_scan import scan_secrets
+from tallyflow.llm.sharding import Shards, document_size, reshard
 from tallyflow.llm.token_counts import count_tokens
 from tallyflow.llm.tokenizing import tokenizer_file
+from tallyflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallyflow.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SHARDS = 16
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +32,17 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.select("doc_id", _flag(held_out).alias("held_out"), "lang_pred", "score")
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of ``CONTEXT_TOKENS``."""
+    return packing_plan(read_documents(spark, sf_dir, spread=True))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The placed pieces of ``docs``, with a checksum in place of their ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), CONTEXT_TOKENS)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
     base_kinds = ("assign", "access", "hex")
@@ -57,6 +74,11 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicate_groups(docs, keep="largest", text_sha256=F.sha2(text_or_empty(), 256))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's links and class, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_duplicate_classes(read_documents(spark, sf_dir, spread=True))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context."""
     counts = count_tokens(read_documents(spark, sf_dir, spread=True), tokenizer_file(TOKENIZER))
@@ -64,6 +86,29 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def evenly_resharded(old: Shards) -> DataFrame:
+    """Each document's place once a corpus has been moved into ``SHARDS`` shards of equal bytes."""
+    new = reshard(old, [1] * SHARDS, work_folder(old.spark, "shards"))
+    return new.read().select(
+        "doc_id",
+        document_size(),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the ``held_out`` fifth."""
+    held_out = fold(5) == 0
+    labels = read_labels(spark, sf_dir).where(~held_out)
+    model = fit_toxicity_model(read_documents(spark, sf_dir), labels)
+    scores = score_toxicity(read_documents(spark, sf_dir, spread=True), model)
+    return scores.select("doc_id", _flag(held_out).alias("held_out"), "score", "predicted")
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the thresholds of its language and source."""
     return quality_verdicts(read_documents(spark, sf_dir, spread=True))
