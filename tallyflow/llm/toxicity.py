@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +32,12 @@ THRESHOLD = 0.5
 # Longer runs of letters are scored in overlapping windows of this length.
 _LONGEST_WORD = 32
 _LEAST_SPACED_LETTERS = 3
-# A margin of 1 becomes a score of 0.95.
+# A word counts as a whole insult from this margin on, and as part of one below it.
+_SURE = 0.5
+# A text's margin of 1 becomes a score of 0.95.
 _STEEPNESS = 1.5
+# Small, so that a long text excuses an insult only where the labels clearly say so.
+_DENSITY_SCALE = 0.2
 
 _STEM_LENGTHS = (4, 5, 6, 8)
 # A stem is suspect only if it is this many times as frequent in toxic texts as in clean ones.
@@ -41,7 +46,8 @@ _MINING_PASSES = 3
 _HARMLESS_PER_PASS = 500
 _MOST_INSULTS = 1_000
 _DISGUISES_PER_INSULT = 4
-_POOLING_COST = 0.5
+_LONG_INSULT = 8
+_POOLING_COST = 3.0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,11 +82,11 @@ class Bags:
     def pooled(self, margins: np.ndarray) -> np.ndarray:
         """For each text, how bad its worst word is, and the number and the density of its insults."""
         hits = np.flatnonzero((margins > 0)[self.codes])
-        owners, weights = self.owners[hits], np.minimum(margins[self.codes[hits]], 1.0)
+        owners, weights = self.owners[hits], np.minimum(margins[self.codes[hits]] / _SURE, 1.0)
         worst, number = np.zeros(self.n_texts), np.bincount(owners, weights, self.n_texts)
         np.maximum.at(worst, owners, weights)
         per_mille = 1000 * number / np.maximum(np.bincount(self.owners, minlength=self.n_texts), 1)
-        return np.column_stack([worst, np.log1p(number), np.log1p(per_mille)])
+        return np.column_stack([worst, np.log1p(number), _DENSITY_SCALE * np.log1p(per_mille)])
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ def fit_toxicity_model(
     max_examples: int = 2_000,
     max_bytes: int = 4_000_000,
     landmarks: int = 384,
-    cost: float = 10.0,
+    cost: float = 20.0,
 ) -> ToxicityModel:
     """Learn from the sentences or documents whose ``toxic`` in ``labels`` is 0 or 1.
 
@@ -150,7 +156,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_on_texts(
-    texts: pa.Array, toxic: np.ndarray, landmarks: int = 384, cost: float = 10.0
+    texts: pa.Array, toxic: np.ndarray, landmarks: int = 384, cost: float = 20.0
 ) -> ToxicityModel:
     """Fit the machine a few times, adding the harmless words that it liked least each time."""
     bags = Bags.of(texts)
@@ -263,17 +269,22 @@ def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -
 
 
 def _fit_words(insults: list[str], others: list[str], landmarks: int, cost: float) -> Linear:
-    """One machine for both lists, whose first words are the landmarks."""
+    """One machine for both lists, whose first words are the landmarks.
+
+    It also learns that an insult with extra letters is one, and that half an insult is not.
+    """
     chosen = insults[: landmarks // 2]
     chosen += others[: landmarks - len(chosen)]
     basis = Landmarks(chosen)
     to_features = nystrom_map(basis.kernel(chosen))
 
     disguised = [form for word in insults for form in _disguises(word, "".join(chosen))]
-    sizes = [len(insults), len(disguised), len(others)]
-    signs = np.repeat([1.0, 1.0, -1.0], sizes)
-    costs = np.repeat([cost, cost / _DISGUISES_PER_INSULT, cost], sizes)
-    weights, bias = fit_svm(basis.kernel(insults + disguised + others) @ to_features, signs, costs)
+    halves = {half for w in insults for half in (w[: (len(w) + 1) // 2], w[len(w) // 2 :])}
+    groups = [insults, disguised, others, sorted(halves.difference(insults))]
+    sizes = list(map(len, groups))
+    signs = np.repeat([1.0, 1.0, -1.0, -1.0], sizes)
+    costs = np.repeat([cost, cost / _DISGUISES_PER_INSULT] * 2, sizes)
+    weights, bias = fit_svm(basis.kernel(sum(groups, [])) @ to_features, signs, costs)
     return Linear(basis.combined(to_features @ weights), bias)
 
 
@@ -287,8 +298,11 @@ def _fit_pooling(features: np.ndarray, toxic: np.ndarray) -> Linear:
         features = features * (weights > weights.min())
 
 
-def _disguises(word: str, alphabet: str) -> list[str]:
-    """Copies of a word with one letter inserted, so that the margin leaves room for such forms."""
+def _disguises(word: str, alphabet: str) -> Iterator[str]:
+    """Copies of a word with a letter inserted, or two if it is long; the same in every run."""
     chance = random.Random(word)
-    places = (chance.randrange(1, max(len(word), 2)) for _ in range(_DISGUISES_PER_INSULT))
-    return [word[:place] + chance.choice(alphabet) + word[place:] for place in places]
+    for number in range(_DISGUISES_PER_INSULT):
+        letters = list(word)
+        for _ in range(1 + (number % 2 and len(word) >= _LONG_INSULT)):
+            letters.insert(chance.randrange(1, max(len(letters), 2)), chance.choice(alphabet))
+        yield "".join(letters)
