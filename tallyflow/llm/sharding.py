@@ -174,7 +174,7 @@ def plan_moves(
             taken = _take(held[donor], amount + owed[receiver], slack)
             owed[receiver] += amount - sum(block.size for block in taken)
             held[receiver][:0] = taken
-    _even_out(held, capacities, weights)
+    _even_out(held, capacities, weights, 2 * slack)
     return [(block, shard) for shard, own in held.items() for block in own if block.shard != shard]
 
 
@@ -200,13 +200,15 @@ def _take(blocks: list[Block], wanted: int, slack: int) -> list[Block]:
     return taken
 
 
-def _even_out(held: Mapping[int, list[Block]], capacities: list[int], weights: list[int]) -> None:
+def _even_out(
+    held: Mapping[int, list[Block]], capacities: list[int], weights: list[int], slack: int
+) -> None:
     """Move what rounding has left in closed or overfull shards to those with the most room."""
     room = [limit - sum(block.size for block in held[i]) for i, limit in enumerate(capacities)]
     open_shards = [shard for shard, weight in enumerate(weights) if weight]
     for donor in sorted(range(len(room)), key=lambda shard: (weights[shard] > 0, room[shard])):
         for place in reversed(range(len(held[donor]))):
-            if room[donor] >= 0:
+            if weights[donor] and room[donor] >= -slack:
                 break
             receiver, size = max(open_shards, key=room.__getitem__), held[donor][place].size
             if not weights[donor] or size < room[receiver] - room[donor]:
