@@ -27,8 +27,12 @@ def joined(skewed):
 
 @pytest.mark.parametrize("operator", [numbered, joined])
 def test_recomputed_tasks_deal_their_rows_as_before(spark, tiny_slices, operator):
+    # The environment can override spark.local.dir, so ask the session where its own files are.
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
 
     key = F.when(F.col("id") % 3 == 0, 300).otherwise(F.col("id"))
     with settings(spark, MANY_TASKS):
@@ -38,6 +42,7 @@ def test_recomputed_tasks_deal_their_rows_as_before(spark, tiny_slices, operator
         partition_by_partition = result.toLocalIterator()
         first_half = list(itertools.islice(partition_by_partition, len(expected) // 2))
         lost = shuffle_files() - earlier
+        assert lost
         for file in lost:
             file.unlink()
         assert in_order([*first_half, *partition_by_partition]) == expected
