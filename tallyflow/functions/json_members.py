@@ -6,13 +6,15 @@ string from a number. The consumers' rules depend on both differences.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_payload"
+# A sender who knew this name could forge the end of a payload.
+_END = f"end_{uuid.uuid4().hex}"
 _JSON_SPACE = " \t\r\n"
 
 
@@ -29,7 +31,8 @@ def parse_document(text: Column, keys: Iterable[str]) -> Column:
 
 def is_object(document: Column) -> Column:
     """Whether the text was exactly one JSON object."""
-    return F.try_variant_get(document, f"$[1].{_END}", "variant").isNotNull()
+    mark, beyond = (F.try_variant_get(document, path, "variant") for path in (f"$[1].{_END}", "$[2]"))
+    return mark.isNotNull() & beyond.isNull()
 
 
 def member(document: Column, key: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -25,7 +25,7 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A decimal number with optional fraction and exponent; null for anything else."""
+    """ASCII digits with optional sign, point and exponent; null for anything else."""
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 

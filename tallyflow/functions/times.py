@@ -8,10 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO time as the boards send it. Some of them write the UTC suffix twice.
-ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d|\+00:00\+00:00)?\z"
-)
+_ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_BELOW_MICROSECONDS = r"(?:(?<=\.\d{6})\d++)?"
+_ISO_SUFFIX = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d|\+00:00\+00:00)?"
 
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_PER_DAY = 86_400
@@ -47,9 +46,13 @@ def iso_text(time: Column) -> Column:
     return F.rpad(F.rpad(text, F.greatest(F.length(text), F.lit(20)), "."), 26, "0")
 
 
-def iso_wall_clock(text: Column) -> Column:
-    """The time as written in an ISO string, ignoring its offset; null if it is not a real time."""
-    return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
+def iso_wall_clock(text: Column, long_fractions: bool = True) -> Column:
+    """The time as written in an ISO string, ignoring its offset; null if it is not a real time.
+
+    A fraction is cut to microseconds. Without ``long_fractions``, a longer one is no real time.
+    """
+    rest = _BELOW_MICROSECONDS if long_fractions else ""
+    return F.regexp_extract(text, rf"\A({_ISO_CLOCK}){rest}{_ISO_SUFFIX}\z", 1).try_cast("timestamp_ntz")
 
 
 def iso_offset(text: Column) -> Column:

@@ -112,7 +112,7 @@ def _unless_object() -> Column:
     return F.when(~is_object(F.col("_document")), _why_unreadable("not_object"))
 
 
-def _with_times(events: DataFrame, zone: str = "UTC") -> DataFrame:
+def _with_times(events: DataFrame, zone: str = "UTC", long_fractions: bool = True) -> DataFrame:
     """Read ``ts`` by both rules.
 
     The store keeps the sender's wall clock in whole seconds, and falls back on the time of arrival.
@@ -128,13 +128,16 @@ def _with_times(events: DataFrame, zone: str = "UTC") -> DataFrame:
     )
     return (
         events.withColumn("_ts", as_text(_member("ts")))
-        .withColumns({"_written": iso_wall_clock(text), "_offset": iso_offset(text)})
+        .withColumns({"_written": iso_wall_clock(text, long_fractions), "_offset": iso_offset(text)})
         .withColumns({"_stored_ts": stored, "_live_ts": live})
     )
 
 
 def event_times(messages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The form of each JSON object's ``ts``, and its time by the store's and the live rule."""
+    """The form of each JSON object's ``ts``, and its time by the store's and the live rule.
+
+    This audit is strict about the boards' format: a fraction of over six digits is ``bad``.
+    """
     form = (
         F.when(_member("ts").isNull(), "missing")
         .when(F.isnull("_written"), "bad")
@@ -142,7 +145,7 @@ def event_times(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         .otherwise("offset")
     )
     times = {"ts_form": form, "stored_ts": F.col("_stored_ts"), "live_ts": F.col("_live_ts")}
-    timed = _with_times(_decode(messages, "ts"), zone).withColumns(times)
+    timed = _with_times(_decode(messages, "ts"), zone, long_fractions=False).withColumns(times)
     return accepted(_decide(timed, _unless_object()))
 
 
@@ -152,12 +155,13 @@ def _with_value(events: DataFrame, name: str) -> DataFrame:
     return valued.withColumn(name, parse_finite(F.col("_value_text")))
 
 
-def check_stored_events(messages: DataFrame) -> DataFrame:
+def check_stored_events(messages: DataFrame, long_fractions: bool = True) -> DataFrame:
     """The traffic store's rule: any string ``type`` with a numeric ``value``.
 
-    Adds ``sensor_type``, ``value``, ``event_ts`` and ``received_at``.
+    Adds ``sensor_type``, ``value``, ``event_ts`` and ``received_at``. Without ``long_fractions``, a
+    ``ts`` with more than six digits of a second is not trusted.
     """
-    events = _with_times(_decode(messages, "type", "value", "ts"))
+    events = _with_times(_decode(messages, "type", "value", "ts"), long_fractions=long_fractions)
     typed = _with_value(events, "value").withColumns(
         {
             "sensor_type": as_string(_member("type")),

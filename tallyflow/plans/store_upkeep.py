@@ -15,7 +15,9 @@ from tallyflow.sources.tables import write_table
 from tallyflow.sources.topics import Topic
 
 
-def catch_up(spark: SparkSession, topic: Topic, table: str, quarantine: str) -> DataFrame:
+def catch_up(
+    spark: SparkSession, topic: Topic, table: str, quarantine: str, long_fractions: bool = True
+) -> DataFrame:
     """Add the retained messages that are neither stored nor quarantined yet.
 
     It goes by what the tables hold, not by saved offsets. So it also fills holes below the newest
@@ -25,7 +27,8 @@ def catch_up(spark: SparkSession, topic: Topic, table: str, quarantine: str) ->
     """
     store, rejects = sensor_store(table), message_quarantine(quarantine).create(spark)
     handled = store.read(spark).select(*MESSAGE_ID).union(rejects.read(spark).select(*MESSAGE_ID))
-    checked = materialize(check_stored_events(missing_messages(topic.read(spark), handled)))
+    missing = missing_messages(topic.read(spark), handled)
+    checked = materialize(check_stored_events(missing, long_fractions))
     label = f"catch-up-{uuid.uuid4().hex}"
     run_together(
         spark,

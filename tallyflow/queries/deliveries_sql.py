@@ -1,7 +1,7 @@
 """The delivery queries stated in DuckDB SQL."""
 
 INTEGER = "'[+-]?[0-9]+'"
-DECIMAL = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _SPLIT_LINES = f"""

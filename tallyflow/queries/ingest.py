@@ -120,7 +120,7 @@ def sensor_store_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     table, quarantine, _ = _writer_paths(spark)
     copy = stores.sensor_store(table).create(spark)
     copy.append(read_table(spark, data_dir, "sensor_readings"), "copy")
-    return catch_up(spark, sensor_topic(data_dir), table, quarantine)
+    return catch_up(spark, sensor_topic(data_dir), table, quarantine, long_fractions=False)
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

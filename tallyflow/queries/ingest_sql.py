@@ -35,12 +35,13 @@ def _has(key: str) -> str:
 VOLUMES = _with_volumes("volume_messages", "payload")
 _NOISE_LINES = f"SELECT * FROM ({_with_volumes('serial_lines', 'raw_line')}) WHERE board = 'noise'"
 
-_ISO_TIME = (
-    r"'^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$'"
-)
 
-_EVENTS = f"""
+def _events(fraction_digits: str) -> str:
+    iso_time = (
+        r"'^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d" rf"(?:\.\d{fraction_digits})?)"
+        r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$'"
+    )
+    return f"""
     WITH documents AS MATERIALIZED (
         SELECT *, CASE WHEN TRY(json_type(text)) = 'OBJECT' THEN text END AS doc
         FROM (SELECT *, TRY(decode(payload)) AS text FROM sensor_messages)
@@ -48,13 +49,13 @@ _EVENTS = f"""
     members AS (
         SELECT *, {_string_member("type")} AS type, {_number_member("value")} AS value,
             regexp_extract(
-                replace({_string_member("ts")}, '+00:00+00:00', '+00:00'), {_ISO_TIME},
+                replace({_string_member("ts")}, '+00:00+00:00', '+00:00'), {iso_time},
                 ['clock', 'sign', 'hours', 'minutes']
             ) AS ts
         FROM documents
     ),
     times AS (
-        SELECT *, TRY_CAST(ts.clock AS TIMESTAMP) AS wall_clock,
+        SELECT *, TRY_CAST(left(ts.clock, 26) AS TIMESTAMP) AS wall_clock,
             60 * TRY_CAST(ts.sign || ts.hours AS INT) + TRY_CAST(ts.sign || ts.minutes AS INT)
                 AS offset_minutes
         FROM members
@@ -66,6 +67,10 @@ _EVENTS = f"""
         END AS live_ts
     FROM times"""
 
+
+_EVENTS = _events("+")
+_MICROSECOND_EVENTS = _events("{1,6}")
+
 CALIBRATE_DISTANCE = """
 SELECT sample_id, device_id, sampled_at, distance_cm, distance_cm IS NOT NULL AS is_valid
 FROM (
@@ -119,12 +124,16 @@ FROM ({VOLUMES})
 GROUP BY device_id
 """
 
-SENSOR_STORE = f"""
-SELECT topic, kafka_partition, kafka_offset, device_id, type AS sensor_type, value,
-    stored_ts AS event_ts, date_trunc('second', logged_at) AS received_at
-FROM ({_EVENTS})
-WHERE type IS NOT NULL AND value IS NOT NULL
-"""
+
+def _stored(events: str) -> str:
+    return f"""
+    SELECT topic, kafka_partition, kafka_offset, device_id, type AS sensor_type, value,
+        stored_ts AS event_ts, date_trunc('second', logged_at) AS received_at
+    FROM ({events})
+    WHERE type IS NOT NULL AND value IS NOT NULL"""
+
+
+SENSOR_STORE = _stored(_EVENTS)
 
 SENSOR_REJECTS = f"""
 SELECT kafka_partition, kafka_offset, device_id, logged_at,
@@ -150,7 +159,7 @@ SELECT kafka_partition, kafka_offset, device_id,
         ELSE 'offset'
     END AS ts_form,
     stored_ts, live_ts
-FROM ({_EVENTS})
+FROM ({_MICROSECOND_EVENTS})
 WHERE doc IS NOT NULL
 """
 
@@ -189,7 +198,8 @@ NORMALIZE_WIDE = f"SELECT * EXCLUDE (logged_at, live_ts) FROM ({WIDE_EVENTS})"
 
 SENSOR_STORE_CATCH_UP = f"""
 SELECT *, true AS added
-FROM ({SENSOR_STORE}) ANTI JOIN sensor_readings USING (topic, kafka_partition, kafka_offset)
+FROM ({_stored(_MICROSECOND_EVENTS)})
+ANTI JOIN sensor_readings USING (topic, kafka_partition, kafka_offset)
 UNION ALL BY NAME
 SELECT *, false AS added FROM sensor_readings
 """

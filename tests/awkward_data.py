@@ -49,6 +49,7 @@ CSV_LINES = {
 }
 VOLUME_PAYLOADS = [None, b"", b" 1001\r\n", b"+1023", b"1000.9", b"1.01E3", b"-7.9", b"nan", b"7d"]
 VOLUME_PAYLOADS += [b"\xff36", b"2147483648", b"2147483647.5", b"1e999", "\u00a024".encode()]
+VOLUME_PAYLOADS += [b".5", b"1001."]
 SERIAL_LINES = [None, b"\r\n", b"DISTANCE,ERROR", b"SOUND,4.5", b"SOUND,1,2", b",3", b"booting"]
 SERIAL_LINES += [b"\xffSOUND,4\xf80\r\n", b" sound , +07 ", 'TILT"°\\,8'.encode(), b"A,9999999999"]
 MEMBERS = {
@@ -63,6 +64,7 @@ MEMBERS = {
 }
 MEMBERS["ts"] += ["2025-04-15T10:00:00Z", "2025-04-15T10:00:00.5+00:00+00:00", "", None, 17]
 MEMBERS["ts"] += ["2025-02-30T10:00:00", "2025-04-15 10:00:00", "2025-04-15T10:00:00+25:00"]
+MEMBERS["ts"] += ["2025-04-15T10:00:00.999999999Z"]
 BROKEN_JSON = [None, b"", b" ", b"null", b"[]", b'{"type"', b"\xff{}", b"{}{}", b"{'type': 'A'}"]
 
 

@@ -71,6 +71,11 @@ def test_the_store_takes_more_volumes_than_the_live_view(spark):
     assert outcomes(check_live_volumes(topic), "volume") == live
 
 
+def test_a_point_may_stand_before_or_after_the_digits(spark):
+    checked = check_stored_volumes(messages(spark, [".5", "5.", "-.5e1", "5.e1", ".", ".e1", "5.."]))
+    assert outcomes(checked, "volume") == [(0,), (5,), (-5,), (50,), *["bad_value"] * 3]
+
+
 def test_reasons_of_the_traffic_store(spark):
     cases = {
         None: "empty",
@@ -80,6 +85,7 @@ def test_reasons_of_the_traffic_store(spark):
         '{"type": "A", "value": 1} x': "not_object",
         '{"type": "A", "value": 1}, {}': "not_object",
         '{"type": "A", "value": 1}]': "not_object",
+        '{"type":"SOUND","value":1},{"end_of_payload":1}] junk': "not_object",
         "{'type': 'A', 'value': 1}": "not_object",
         '{"TYPE": "A", "sensor": "A", "value": 1}': "no_type",
         '{"type": 5, "value": 1}': "no_type",
@@ -115,6 +121,15 @@ def test_the_store_discards_an_offset_and_the_live_view_converts_it(spark):
     ]
 
 
+def test_a_time_with_nanoseconds_is_kept_by_the_consumers_and_flagged_by_the_audit(spark):
+    event = {"type": "SOUND", "value": 1, "ts": "2025-04-10T10:00:00.123456789+01:00"}
+    topic = messages(spark, [event])
+    assert outcomes(check_stored_events(topic), "event_ts") == [(datetime(2025, 4, 10, 10),)]
+    live = outcomes(check_wide_events(topic, timed=True), "event_ts")
+    assert live == [(datetime(2025, 4, 10, 9, 0, 0, 123_456),)]
+    assert rows(event_times(topic), "ts_form") == [("bad",)]
+
+
 def test_offsets_are_converted_to_the_local_zone(spark):
     topic = messages(spark, [{"ts": f"2025-07-01T10:00:00{suffix}"} for suffix in ("+00:00", "Z")])
     times = column(event_times(topic, "Europe/Berlin"), "live_ts", by="kafka_offset")
