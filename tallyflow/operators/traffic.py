@@ -35,6 +35,8 @@ from tallyflow.sensors import (
 from tallyflow.session import materialize
 
 _FIGURES = ("mean", "median", "stddev", "min", "max")
+# The relative error of a sum of some million doubles.
+_ROUNDING = 1e-10
 
 
 def _is_sound() -> Column:
@@ -227,15 +229,28 @@ def hourly_profile(
 
 
 def peak_and_quiet_hour(profile: DataFrame, keys: Sequence[str] = PER_DEVICE) -> DataFrame:
-    """The loudest and the quietest hour of an :func:`hourly_profile`; the earliest on ties."""
-    hour, mean = F.col("hour_of_day"), F.col("mean_sound")
-    return profile.groupBy(*keys).agg(
-        F.min_by(hour, F.struct(-mean, hour)).alias("peak_hour"),
+    """The loudest and the quietest hour of an :func:`hourly_profile`; the earliest on ties.
+
+    Means tie if they differ by no more than adding up their readings may have rounded them.
+    """
+    mean = F.col("mean_sound")
+    extremes = profile.groupBy(*keys).agg(
+        F.collect_list(F.struct("hour_of_day", mean)).alias("hours"),
         F.max(mean).alias("peak_mean"),
-        F.min_by(hour, F.struct(mean, hour)).alias("quiet_hour"),
         F.min(mean).alias("quiet_mean"),
     )
 
+    def earliest_at(level: str) -> Column:
+        def ties(hour: Column) -> Column:
+            return F.abs(hour["mean_sound"] - F.col(level)) <= _ROUNDING * F.abs(level)
+
+        return F.array_min(F.filter("hours", ties)["hour_of_day"])
+
+    peak, quiet = earliest_at("peak_mean"), earliest_at("quiet_mean")
+    return extremes.select(
+        *keys, peak.alias("peak_hour"), "peak_mean", quiet.alias("quiet_hour"), "quiet_mean"
+    )
+
 
 def _levels(value: Column) -> list[Column]:
     return [

@@ -175,3 +175,12 @@ def test_report_job_delivers_all_tables(spark, tmp_path):
 
     narrowed = run_traffic_report(spark, store, output, at(), hours=1, newest=2)
     assert rows(narrowed["summary"], "sound_count", "distance_count") == [(0, 2)]
+
+
+def test_all_hours_of_a_stuck_sensor_tie(spark):
+    stuck = readings(spark, [("SOUND", 60.1, 3600 * h) for h in range(7) for _ in range(1 + 3 * h)])
+    hours = traffic.peak_and_quiet_hour(traffic.hourly_profile(stuck, fleet=True))
+    assert_same(hours.collect(), [(device, 0, 60.1, 0, 60.1) for device in (None, "kerb")])
+    for keys in (["device_id"], []):
+        summary = traffic.TrafficAnalysis.of(stuck, keys=keys).summary()
+        assert rows(summary, "peak_hour", "quiet_hour") == [(0, 0)]
