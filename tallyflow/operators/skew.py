@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A *slice* is the number of rows that one task should get. Keys that fill more than a slice are
-found in a sample of bounded size. The sample only decides how work is divided, never a result.
+found in a sample of bounded size, or by counting where both sides repeat. That only decides how
+work is divided, never a result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tallyflow.session import (
 
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
+# Tiles reach their tasks by hash, so it takes this many per task to even them out.
+_TILES_PER_TASK = 64
 
 
 def inspect_sample(df: DataFrame, query: Callable[[DataFrame], DataFrame]) -> list[Row]:
@@ -92,6 +95,21 @@ class Salt:
             return df
         return df.withColumn(self.column, row_share(df, self._ways_of_row()))
 
+    def deal_in_turn(self, df: DataFrame) -> DataFrame:
+        """Like :meth:`deal`, but exactly even, also for identical rows. It costs a local sort.
+
+        The sort makes the deal the same when a lost task runs again on reordered input.
+        """
+        if not self.ways:
+            return df
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        ordered = df.sortWithinPartitions(key_hash(self.keys), *df.columns)
+        return ordered.withColumn(self.column, (turn % self._ways_of_row()).cast("int"))
+
+    def splits(self) -> Column:
+        """Whether a row's key is hot."""
+        return key_hash(self.keys).isin(*self.ways)
+
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         if not self.ways:
@@ -99,9 +117,8 @@ class Salt:
         return df.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._ways_of_row() - 1)))
 
     def _ways_of_row(self) -> Column:
-        key = key_hash(self.keys)
         ways = F.map_from_arrays(F.lit(list(self.ways)), F.lit(list(self.ways.values())))
-        return F.when(key.isin(*self.ways), ways[key]).otherwise(1)
+        return F.when(self.splits(), ways[key_hash(self.keys)]).otherwise(1)
 
 
 def salted_join(
@@ -138,27 +155,54 @@ def many_to_many_join(
     keep_unmatched: bool = False,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be hot on either side, or on both.
+    """An inner or left join in which a key may have many rows on either side, or on both.
 
-    ``like`` may stand in for ``left`` as in :func:`salted_join`.
+    A key whose *pairs* fill more than a slice is cut into a grid of tiles. ``like`` may stand in for
+    ``left`` as in :func:`salted_join`.
     """
     _require_same_key_types(left, right, keys)
-    left_salt = Salt.fit(left if like is None else like, keys, "_left_salt")
-    right_salt = Salt.fit(right, keys, "_right_salt")
-
-    def join(how: str) -> DataFrame:
-        salts = [*left_salt.columns, *right_salt.columns]
-        dealt_left = right_salt.replicate(left_salt.deal(left))
-        dealt_right = left_salt.replicate(right_salt.deal(right))
-        return dealt_left.join(dealt_right, [*keys, *salts], how).drop(*salts)
-
-    if not keep_unmatched:
-        return join("inner")
-    if not right_salt.ways:
-        return join("left")
-    # A replicated left row can miss under one salt and match under another.
-    unmatched = salted_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return join("inner").unionByName(unmatched, allowMissingColumns=True)
+    how = "left" if keep_unmatched else "inner"
+    left_salt, right_salt = _fit_grid(left if like is None else like, right, keys)
+    salts = [*left_salt.columns, *right_salt.columns]
+    if not salts:
+        return left.join(right, list(keys), how)
+
+    # A stated number of tasks keeps Spark from merging the tiles, which are small until joined.
+    tiles = (parallelism(left.sparkSession), *keys, *salts)
+    dealt_left = right_salt.replicate(left_salt.deal_in_turn(left)).repartition(*tiles)
+    dealt_right = left_salt.replicate(right_salt.deal_in_turn(right)).repartition(*tiles)
+    joined = dealt_left.join(dealt_right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
+    if keep_unmatched and right_salt.ways:
+        # A key that is split on the right has partners, even if one of its tiles has none.
+        joined = joined.where(F.isnotnull("_matched") | ~right_salt.splits())
+    return joined.drop("_matched", *salts)
+
+
+def _fit_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Salt, Salt]:
+    """Salts for both sides, from the rows of the keys with the most pairs."""
+    spark = left.sparkSession
+    most_tiles = min(_TILES_PER_TASK * parallelism(spark), MAX_SLICES.of(spark))
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_left").alias("_m"), F.count_if(~F.col("_left")).alias("_n")
+    )
+    matchable = ~F.array_contains(F.array(*map(F.isnull, keys)), True)
+    partners = F.greatest(F.when(matchable, F.col("_n")), F.lit(1)).alias("_n")
+    sizes = counts.select(key_hash(keys), F.greatest("_m", F.lit(1)).alias("_m"), partners)
+    pairs, least = F.col("_m").cast("double") * F.col("_n"), MIN_SLICE_ROWS.of(spark)
+    heaviest = sizes.where(pairs > least).orderBy(pairs.desc()).limit(most_tiles).collect()
+
+    tile = max(least, sum(m * n for _, m, n in heaviest) / most_tiles)
+    left_ways, right_ways = {}, {}
+    for key, m, n in heaviest:
+        # Square tiles need the fewest copies of rows.
+        tiles = math.ceil(m * n / tile)
+        left_ways[key] = max(1, min(round(math.sqrt(tiles * m / n)), tiles))
+        right_ways[key] = min(math.ceil(tiles / left_ways[key]), n)
+    return tuple(
+        Salt(tuple(keys), column, {key: count for key, count in ways.items() if count > 1})
+        for column, ways in (("_left_salt", left_ways), ("_right_salt", right_ways))
+    )
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators.correlation import align_sensors
 from tallyflow.operators.ranking import newest_k
+from tallyflow.operators.ratings import enrich_ratings
 from tallyflow.operators.skew import Salt, lookup_join, many_to_many_join, salted_join
-from tallyflow.session import MAX_BROADCAST_ROWS
-from tests.support import plan_of, rows, settings, table
+from tallyflow.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, parallelism
+from tests.support import plan_of, readings, rows, settings, table
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -35,6 +37,26 @@ def test_many_to_many_join(spark, facts, keep_unmatched):
     assert rows(many_to_many_join(facts, others, ["key"], keep_unmatched)) == rows(expected)
 
 
+def aligned(spark):
+    return align_sensors(readings(spark, [("SOUND", 60, 0), ("DISTANCE", 7, 0)] * 5000).coalesce(1))
+
+
+def enriched(spark):
+    ratings = table(spark, "movie_ratings", [(1, 1, 3.0, 0)] * 5000)
+    tags = table(spark, "movie_tags", [(1, 1, str(i), 0) for i in range(5000)])
+    movies, links = table(spark, "movies", [(1, "A", "War")]), table(spark, "movie_links", [])
+    return enrich_ratings(ratings, movies, tags, links)
+
+
+@pytest.mark.parametrize("operator", [aligned, enriched])
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_all_tasks(spark, operator):
+    with settings(spark, {MIN_SLICE_ROWS.key: MIN_SLICE_ROWS.default}):
+        by_task = operator(spark).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        written = [count for _, count in by_task.collect()]
+    assert sum(written) == 5000 * 5000
+    assert max(written) < 1.5 * sum(written) / parallelism(spark)
+
+
 def test_only_hot_keys_are_dealt_out(spark):
     key = F.when(F.col("id") < 3000, -1).otherwise(F.col("id"))
     skewed = spark.range(9000).withColumn("key", key)
