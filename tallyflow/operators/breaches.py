@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import percent
 from tallyflow.functions.times import to_micros
-from tallyflow.operators.series import Series, previous_row, running_sum
+from tallyflow.operators.series import Series, previous_row
 from tallyflow.sensors import BREACH_THRESHOLD, PER_DEVICE
 
 BY_TIME = ("read_at", "reading_id")
@@ -34,11 +34,6 @@ def starts_breach(threshold: float) -> Column:
     return is_above(threshold) & ~is_above(threshold, "before.volume")
 
 
-def _steps(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """The readings, each with the time and volume of the one ``before`` it."""
-    return Series.of(readings, keys, order).add(before=previous_row(order[0], "volume"))
-
-
 def _step_micros(time: str) -> Column:
     return to_micros(F.col(time) - F.col("before")[time])
 
@@ -68,11 +63,15 @@ def breach_summary(
     threshold: float = BREACH_THRESHOLD,
     keys: Sequence[str] = PER_DEVICE,
     order: Sequence[str] = BY_TIME,
+    short: bool = False,
 ) -> DataFrame:
-    """Readings, breaches, their total length and its percent of the observed span, per series."""
+    """Readings, breaches, their total length and its percent of the observed span, per series.
+
+    ``short`` says that every series fits in one task, which saves looking for long ones.
+    """
     time = order[0]
     terms = {"readings": F.lit(1), **_breach_terms(threshold, time), "span_us": _step_micros(time)}
-    sums = Series.of(readings, keys, order).sum_steps([time, "volume"], **terms)
+    sums = Series.of(readings, keys, order, short).sum_steps([time, "volume"], **terms)
     return _with_share_of_time(sums)
 
 
@@ -102,13 +101,9 @@ def label_runs(
 ) -> DataFrame:
     """Add ``is_above``, ``is_change`` (also true for a series' first reading) and ``run_no``."""
     changed = F.isnull("before") | (is_above(threshold) != is_above(threshold, "before.volume"))
-    return (
-        _steps(readings, keys, order)
-        .with_columns(is_above=is_above(threshold), is_change=changed)
-        .add(run_no=running_sum(F.col("is_change").cast("int")))
-        .to_df()
-        .drop("before")
-    )
+    runs = Series.of(readings, keys, order).add_steps(["volume"], run_no=changed.cast("int"))
+    flags = (is_above(threshold).alias("is_above"), changed.alias("is_change"))
+    return runs.to_df().select(*readings.columns, *flags, "run_no")
 
 
 def breach_episodes(
@@ -137,8 +132,8 @@ def _number_episodes(
     readings: DataFrame, threshold: float, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Give each reading the number of the latest breach that began at or before it."""
-    started = running_sum(starts_breach(threshold).cast("int"))
-    return _steps(readings, keys, order).add(episode_no=started).to_df()
+    started = starts_breach(threshold).cast("int")
+    return Series.of(readings, keys, order).add_steps(["volume"], episode_no=started).to_df()
 
 
 def daily_breach_summary(
@@ -182,7 +177,8 @@ def recording_gaps(
     """Pauses between consecutive readings. One ``inside_breach`` was counted as breach time."""
     time = order[0]
     return (
-        _steps(readings, keys, order)
+        Series.of(readings, keys, order)
+        .add(before=previous_row(time, "volume"))
         .to_df()
         .select(
             *keys,

@@ -57,10 +57,10 @@ def newest_rows(df: DataFrame, n: int, order: Sequence[str] = BY_EVENT_TIME) ->
     return numbered.select(place, *df.columns).where(F.col("place") <= n)
 
 
-def carry_channels(updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def carry_channels(updates: Series) -> DataFrame:
     """Fill each channel's nulls with its latest value, 0 at first, and add ``row_no``."""
     carried = {f"_{name}": last_known(F.col(name)) for name in CHANNELS}
-    rows = Series.of(updates, keys, order).add(row_no=row_number(), **carried).to_df()
+    rows = updates.add(row_no=row_number(), **carried).to_df()
     filled = {name: F.coalesce(f"_{name}", F.lit(0.0)) for name in CHANNELS}
     return rows.withColumns(filled).drop(*carried)
 
@@ -74,7 +74,8 @@ def forward_fill(readings: DataFrame, keys: Sequence[str] = PER_DEVICE) -> DataF
     updates = readings.where(F.isnotnull("value")).withColumns(
         {name: F.when(kind == sensor, F.col("value")) for name, sensor in CHANNELS.items()}
     )
-    return carry_channels(updates, keys, BY_ARRIVAL).select(*keys, "row_no", "event_ts", *CHANNELS)
+    filled = carry_channels(Series.of(updates, keys, BY_ARRIVAL))
+    return filled.select(*keys, "row_no", "event_ts", *CHANNELS)
 
 
 def last_per_sensor(

@@ -3,8 +3,9 @@
 A plain window sends all rows of a key to one task. Here, a series that fills more than a slice is
 cut at sampled points of its own sort order, so bursts and tied times are divided as evenly as a
 steady flow. Each measure is computed inside the slices and corrected by a *carry*: a summary of
-the other slices of the same series. The rows are shuffled once, and the carry table has at most
-two rows per cut, whatever the size of the data. Results equal those of the plain window.
+the other slices of the same series. All carries of one step come from a single further pass over
+the series that were cut, and their table has at most two rows per cut, whatever the size of the
+data. Results equal those of the plain window.
 
     Series.of(readings, ["device_id"], ["read_at", "reading_id"]).add(row_no=row_number()).to_df()
 """
@@ -12,6 +13,7 @@ two rows per cut, whatever the size of the data. Results equal those of the plai
 from __future__ import annotations
 
 import itertools
+import json
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -19,10 +21,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from tallyflow.functions.numbers import sum_or_zero
-from tallyflow.operators.ranking import newest_k
 from tallyflow.operators.skew import SAMPLES_PER_SLICE, inspect_sample, key_hash
 from tallyflow.session import MAX_SLICES, materialize
 
@@ -68,7 +69,7 @@ class Measure:
         summary: the aggregate that a slice passes on, given each row's position.
         carry: what a slice needs from the summaries of its series.
         combine: the final value from the local one and the carry, which may be null.
-        reach: if set, only that many rows at the end of a slice matter to the summary.
+        reach: if set, only that many rows at the end of a slice get a position; others get null.
     """
 
     local: Callable[[Frames], Column]
@@ -153,8 +154,8 @@ def trailing_sum(value: Column, length: int) -> Measure:
         return F.struct(total.cast("double").alias("total"), count.alias("rows"))
 
     def newest_first(position: Column) -> Column:
-        entries = F.collect_list(F.struct(position.alias("position"), value.alias("value")))
-        return F.sort_array(entries, asc=False)["value"]
+        entry = F.struct(position.alias("position"), value.alias("value"))
+        return F.sort_array(F.collect_list(F.when(position.isNotNull(), entry)), asc=False)["value"]
 
     def carry(summary: Column, slices: Frames) -> Column:
         """The sums of the last 1, 2, 3 ... values before the slice."""
@@ -185,17 +186,20 @@ class Series:
     order: tuple[str, ...]
     cut_keys: frozenset[int] = frozenset()
     cuts: int = 0
+    is_cut: Column | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Sample the sort columns to choose the cuts.
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], short: bool = False
+    ) -> Series:
+        """Sample the sort columns to choose the cuts, unless all series are known to be ``short``.
 
         ``df`` is read more than once and must give the same rows each time. Materialize it first
         if it is costly to compute.
         """
         keys, order = tuple(keys), tuple(order)
         positions = df.select(*keys, *order)
-        cuts = _choose_cuts(positions, keys)
+        cuts = [] if short else _choose_cuts(positions, keys)
         if not cuts:
             return cls(df.withColumn(_SLICE, F.lit(0)), keys, order)
 
@@ -210,7 +214,9 @@ class Series:
             rows = rows.withColumn(_SLICE, first + (F.rand() * (last - first + 1)).cast("int"))
         rows = rows.select(*df.columns, _SLICE)
         # Copies of one row are dealt out at random, and every later read must see the same deal.
-        return cls(materialize(rows) if has_long_tie else rows, keys, order, cut_keys, len(cuts))
+        rows = materialize(rows) if has_long_tie else rows
+        is_cut = key_hash(keys).isin(*cut_keys) & _has_key_values(df, keys, points)
+        return cls(rows, keys, order, cut_keys, len(cuts), is_cut)
 
     def add(self, **measures: Measure) -> Series:
         """Add one column per measure. Later calls reuse the shuffle of the first."""
@@ -220,13 +226,30 @@ class Series:
             return replace(self, rows=rows)
 
         carry = F.col("_carry")
-        same_slice = [F.col(name).eqNullSafe(carry[name]) for name in frames.partition]
-        for reach in dict.fromkeys(measure.reach for measure in measures.values()):
-            alike = {name: m for name, m in measures.items() if m.reach == reach}
-            combined = {name: m.combine(F.col(name), carry[name]) for name, m in alike.items()}
-            rows = rows.join(F.broadcast(self._carry_table(alike, reach)), same_slice, "left")
-            rows = rows.withColumns(combined).drop("_carry")
-        return replace(self, rows=rows)
+        combined = {name: m.combine(F.col(name), carry[name]) for name, m in measures.items()}
+        rows = self._with_carry(rows, self._carry_table(measures)).withColumns(combined)
+        return replace(self, rows=rows.drop("_carry"))
+
+    def add_steps(self, columns: Sequence[str], **terms: Column) -> Series:
+        """Add ``before`` and the running sum of each term, with terms as in :meth:`sum_steps`.
+
+        One carry serves both, where :func:`previous_row` and then :func:`running_sum` take two.
+        """
+        frames, rows = self._frames(), self.rows
+        before = F.lag(F.struct(*columns)).over(frames.forward)
+        sums = {name: running_sum(term).local(frames) for name, term in terms.items()}
+        if self.cuts:
+            earlier = Frames(self.keys, [_SLICE]).from_start(-1)
+            totals = (
+                F.sum(_or_zero(F.col(name)) + _or_zero(term)).over(earlier).alias(name)
+                for name, term in terms.items()
+            )
+            carries = self._first_steps(columns, terms, only_cut=True)
+            carries = carries.select(*frames.partition, "before", *totals)
+            rows, carry = self._with_carry(rows, carries), F.col("_carry")
+            before = F.coalesce(before, carry["before"])
+            sums = {name: local + _or_zero(carry[name]) for name, local in sums.items()}
+        return replace(self, rows=rows.withColumn("before", before).withColumns(sums).drop("_carry"))
 
     def sum_steps(self, columns: Sequence[str], **terms: Column) -> DataFrame:
         """Add up ``terms`` over each series; 0 where there is nothing to add.
@@ -235,19 +258,7 @@ class Series:
         This needs no carry, and so no second scan: each slice sums all but its first row, which is
         added once it has met the last row of the slice before.
         """
-        frames, row, before = self._frames(), F.struct(*columns), F.col("before")
-        is_last = F.lead(F.lit(True)).over(frames.forward).isNull()
-        slices = (
-            self.rows.withColumns({"before": F.lag(row).over(frames.forward), "_is_last": is_last})
-            .groupBy(*frames.partition)
-            .agg(
-                F.max(F.when(before.isNull(), row)).alias("_first"),
-                F.max(F.when(F.col("_is_last"), row)).alias("_last"),
-                *(F.sum(F.when(before.isNotNull(), t)).alias(name) for name, t in terms.items()),
-            )
-        )
-        handed_over = F.lag("_last").over(Frames(self.keys, [_SLICE]).forward).alias("before")
-        firsts = slices.select(*self.keys, *terms, "_first.*", handed_over)
+        firsts = self._first_steps(columns, terms)
         return firsts.groupBy(*self.keys).agg(
             *((sum_or_zero(name) + sum_or_zero(t)).alias(name) for name, t in terms.items())
         )
@@ -272,19 +283,62 @@ class Series:
     def _frames(self) -> Frames:
         return Frames([*self.keys, _SLICE], self.order)
 
-    def _carry_table(self, measures: dict[str, Measure], reach: int | None) -> DataFrame:
+    def _first_steps(
+        self, columns: Sequence[str], terms: dict[str, Column], only_cut: bool = False
+    ) -> DataFrame:
+        """Each slice's first row, the row ``before`` that, and the terms' sums over its other rows."""
+        frames, row, before = self._frames(), F.struct(*columns), F.col("before")
+        is_last = F.lead(F.lit(True)).over(frames.forward).isNull()
+        rows = self.rows.where(self.is_cut) if only_cut else self.rows
+        slices = (
+            rows.withColumns({"before": F.lag(row).over(frames.forward), "_is_last": is_last})
+            .groupBy(*frames.partition)
+            .agg(
+                F.max(F.when(before.isNull(), row)).alias("_first"),
+                F.max(F.when(F.col("_is_last"), row)).alias("_last"),
+                *(F.sum(F.when(before.isNotNull(), t)).alias(name) for name, t in terms.items()),
+            )
+        )
+        handed_over = F.lag("_last").over(Frames(self.keys, [_SLICE]).forward).alias("before")
+        return slices.select(*frames.partition, *terms, "_first.*", handed_over)
+
+    def _carry_table(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of the series that were cut."""
-        frames = self._frames()
-        rows = self.rows.where(key_hash(self.keys).isin(*self.cut_keys))
-        if reach:
-            rows = newest_k(rows, frames.partition, self.order, reach)
-        position = F.struct(*self.order)
+        frames, rows = self._frames(), self.rows.where(self.is_cut)
+        if any(measure.reach for measure in measures.values()):
+            rows = rows.withColumn("_from_end", F.row_number().over(frames.backward))
+
+        def summary(measure: Measure) -> Column:
+            position = F.struct(*self.order)
+            if measure.reach:
+                position = F.when(F.col("_from_end") <= measure.reach, position)
+            return measure.summary(position)
+
         summaries = rows.groupBy(*frames.partition).agg(
-            *(measure.summary(position).alias(name) for name, measure in measures.items())
+            *(summary(measure).alias(name) for name, measure in measures.items())
         )
         slices = Frames(self.keys, [_SLICE])
         carries = (m.carry(F.col(name), slices).alias(name) for name, m in measures.items())
-        return summaries.select(F.struct(*frames.partition, *carries).alias("_carry"))
+        return summaries.select(*frames.partition, *carries)
+
+    def _with_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        """Add each slice's row of ``carries`` as the struct ``_carry``."""
+        same_slice = [F.col(n).eqNullSafe(F.col("_carry")[n]) for n in self._frames().partition]
+        return rows.join(F.broadcast(carries.select(F.struct("*").alias("_carry"))), same_slice, "left")
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
+def _has_key_values(df: DataFrame, keys: Sequence[str], points: list[str]) -> Column:
+    """Whether a row's text and integer keys occur in ``points``: a test that a scan can apply."""
+    condition, positions = F.lit(True), list(map(json.loads, points))
+    for key in keys:
+        values = {position.get(key) for position in positions}
+        if isinstance(df.schema[key].dataType, StringType | IntegralType) and None not in values:
+            condition &= F.col(key).isin(*sorted(values))
+    return condition
 
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[tuple[int, str]]:

@@ -25,6 +25,7 @@ from tallyflow.operators.messages import (
     check_wide_events,
 )
 from tallyflow.operators.ranking import newest_k
+from tallyflow.operators.series import Series
 from tallyflow.sensors import (
     BREACH_THRESHOLD,
     CHANNELS,
@@ -128,7 +129,7 @@ class NoiseMonitor(BufferedView):
         return check_live_volumes(messages)
 
     def _view(self, buffers: DataFrame) -> DataFrame:
-        return breach_summary(buffers, self.threshold, order=ARRIVAL).drop("span_us")
+        return breach_summary(buffers, self.threshold, order=ARRIVAL, short=True).drop("span_us")
 
 
 class TrafficMonitor(BufferedView):
@@ -174,7 +175,7 @@ class WideTrafficMonitor(BufferedView):
         return check_wide_events(messages, timed=True, zone=self.zone).withColumns(lanes)
 
     def _view(self, buffers: DataFrame) -> DataFrame:
-        filled = carry_channels(buffers, PER_DEVICE, ARRIVAL)
+        filled = carry_channels(Series.of(buffers, PER_DEVICE, ARRIVAL, short=True))
         message_no = (F.col("message_count") - F.col("place") + 1).alias("message_no")
         visible = newest_k(filled, PER_DEVICE, ARRIVAL, self.size)
         return visible.select("device_id", message_no, "event_ts", *CHANNELS)

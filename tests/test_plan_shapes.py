@@ -6,8 +6,9 @@ import pytest
 
 from tallyflow.operators.text import sentence_word_counts, stage_report, text_word_counts
 from tallyflow.queries import ingest, noise, ratings, text, traffic
+from tallyflow.session import MIN_SLICE_ROWS
 from tallyflow.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def nodes(plan, name):
@@ -56,6 +57,14 @@ def test_a_breach_summary_reads_a_cut_series_once(spark, data_dir, capsys, tiny_
     assert "hashpartitioning(_slice" in plan
 
 
+@pytest.mark.parametrize("query", [noise.label_runs, noise.breach_episodes, traffic.rolling_mean])
+def test_a_cut_series_is_read_twice_and_only_the_cut_keys_again(spark, data_dir, capsys, query):
+    with settings(spark, {MIN_SLICE_ROWS.key: 64}):
+        plan = plan_of(query(spark, data_dir), capsys)
+    assert nodes(plan, "Scan parquet") == nodes(plan, "Scan") == 2
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(device_id", plan)
+
+
 def test_newest_rows_are_trimmed_before_the_shuffle(spark, data_dir, capsys):
     assert "60, Partial" in plan_of(traffic.last_n_per_sensor(spark, data_dir), capsys)
 

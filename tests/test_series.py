@@ -80,6 +80,14 @@ def test_steps_across_cuts_are_summed_once(spark):
     assert sums.first() == (1000, 1, 999**2)
 
 
+def test_running_sums_of_steps_cross_the_cuts(spark):
+    squares = spark.range(1000).withColumn("value", F.col("id") * F.col("id"))
+    key = F.when(F.col("id") >= 997, "short")
+    series = Series.of(squares.withColumn("key", key), ["key"], ["id"])
+    risen = series.add_steps(["value"], rise=F.col("value") - F.col("before.value")).to_df()
+    assert column(risen, "rise", by="id") == [i**2 - (997**2 if i >= 997 else 0) for i in range(1000)]
+
+
 def test_a_burst_with_one_time_is_cut_by_the_rest_of_the_order(spark):
     burst = spark.range(4000).withColumns({"key": F.lit("hot"), "time": F.lit(7)})
     series = Series.of(burst, ["key"], ["time", "id"])
