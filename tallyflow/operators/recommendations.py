@@ -1,13 +1,17 @@
-"""Recommendations by taste group.
+"""Each user's exact best unrated movies under a rating model, without scoring all of them.
 
-Users with similar factors form a group, and each group ranks the whole catalogue. A user gets the
-group's best movies among those the user has not rated. Someone who rated ``d`` movies finds ``k``
-such movies within the first ``d + k`` ranks, so the work grows with ratings plus movies, and never
-with users times movies.
+A user ranks movies by their *appeal*: ``(1, user factors) · (movie bias, movie factors)``. That is at
+most the product of the two vectors' lengths, so the catalogue is sorted once, by falling length
+(Teflioudi, Gemulla and Mykytiuk, 2015). The head of that list gives each user a k-th best appeal.
+The user then reads on only as far as a movie is long enough to beat it. Most movies have few
+ratings and so short vectors, and no user ever reaches them.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,72 +19,83 @@ from tallyflow.operators.ranking import top_k
 from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.skew import lookup_join, salted_join
 from tallyflow.session import materialize, parallelism
 
-# A third of a normal distribution lies within this many deviations of its mean.
-_MIDDLE_THIRD = 0.43
-# Tastes are low, middling or high on at most this many factors, which bounds the groups at 81.
-_GROUPING_FACTORS = 4
+# The head holds this many unrated movies for each one wanted. It affects only the work done.
+_HEAD_PER_PLACE = 16
+# Lengths are counted in this many shells, each this much wider than the one before.
+_SHELLS, _SHELL_RATIO, _SHORTEST = 256, 1.03, 0.01
 
 
 def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
-    """``k`` listed, unrated movies for every user in ``ratings``, or all that are left.
+    """The ``k`` listed, unrated movies that the model rates highest, for every user in ``ratings``.
 
-    ``place`` orders them by the user's own predicted rating.
+    ``place`` 1 is the best. A user with fewer unrated movies gets all of them.
     """
+    user_factors, movie_factors = (factor_names(side, model.rank) for side in ("user", "movie"))
     seen = materialize(ratings.select(*PAIR).where(F.isnotnull("user_id")).distinct())
-    raters = seen.groupBy("user_id").agg(F.count("movie_id").alias("rated"))
-    users = raters.join(model.users, "user_id", "left")
-    users = materialize(users.withColumn("taste", _taste_group(model)))
+    head = (F.count("movie_id") + _HEAD_PER_PLACE * k).alias("head")
+    users = seen.groupBy("user_id").agg(head).join(model.users, "user_id", "left")
+    users = materialize(users.select("user_id", "head", *user_factors).fillna(0.0))
+    catalogue = _longest_first(model, movies)
+
+    products = (F.col(u) * F.col(m) for u, m in zip(user_factors, movie_factors))
+    appeal = sum(products, F.col("movie_bias")).alias("appeal")
+
+    def offers(readers: DataFrame, first: Column, last: Column) -> DataFrame:
+        deepest = readers.agg(F.max(last)).scalar()
+        reached = catalogue.where(F.col("rank") <= deepest)
+        return lookup_join(_ranks(readers, first, last), reached, ["rank"]).select("*", appeal)
+
+    def unseen(scored: DataFrame) -> DataFrame:
+        return scored.select(*PAIR, "rank", "appeal").join(seen, list(PAIR), "left_anti")
+
+    order = [F.desc("appeal"), "rank"]
+    from_head = unseen(offers(users, F.lit(1), F.col("head")))
+    from_head = materialize(top_k(from_head, ["user_id"], order, k))
+    bars = from_head.where(F.col("place") == k).select("user_id", F.col("appeal").alias("bar"))
+    depth = _ranks_longer_than(catalogue, F.col("bar") / _length(F.lit(1.0), user_factors))
+    readers = materialize(users.join(bars, "user_id").withColumn("depth", depth).where("depth > head"))
+    from_tail = unseen(offers(readers, F.col("head") + 1, F.col("depth")).where("appeal > bar"))
+
+    best = top_k(from_head.drop("place").unionByName(from_tail), ["user_id"], order, k)
+    chosen = materialize(best.select(*PAIR, "place"))
+    titled = salted_join(model.predict(chosen), movies, ["movie_id"], like=chosen)
+    return titled.select("user_id", "place", "movie_id", "title", "predicted_rating")
 
-    wanted = _first_ranks(users, F.col("rated") + k)
-    offers = salted_join(wanted, _catalogue_ranks(model, users, movies), ["taste", "rank"])
-    unseen = offers.join(seen, list(PAIR), "left_anti")
-    chosen = materialize(top_k(unseen, ["user_id"], ["rank"], k).select(*PAIR, "rank"))
 
-    titled = salted_join(model.predict(chosen), movies, ["movie_id"], like=chosen)
-    placed = top_k(titled, ["user_id"], [F.desc("predicted_rating"), "rank"], k)
-    return placed.select("user_id", "place", "movie_id", "title", "predicted_rating")
-
-
-def _taste_group(model: RatingModel) -> Column:
-    """One base-3 digit per factor. Users without factors are middling on all."""
-    factors = factor_names("user", model.rank)[:_GROUPING_FACTORS]
-    spreads = model.users.select(*map(F.stddev_pop, factors)).first() or ()
-    group = F.lit(0)
-    for factor, spread in zip(map(F.col, factors), spreads):
-        edge = _MIDDLE_THIRD * (spread or 0.0)
-        group = 3 * group + F.when(factor < -edge, 0).when(factor > edge, 2).otherwise(1)
-    return group
-
-
-def _catalogue_ranks(model: RatingModel, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(taste, rank, movie_id)``: all movies, as each group's average user would rate them."""
-    columns = ["user_bias", *factor_names("user", model.rank)]
-    averages = users.groupBy("taste").agg(*(F.avg(name).alias(name) for name in columns))
-    groups = materialize(averages.agg(F.collect_list(F.struct("*"))))
-    listed = movies.select("movie_id").join(model.movies, "movie_id", "left")
-    scored = (
-        materialize(listed.repartition(parallelism(movies.sparkSession), "movie_id"))
-        .withColumn("groups", groups.scalar())
-        .select(*listed.columns, F.inline("groups"))
-        .select("taste", (-model.score()).alias("loss"), "movie_id")
-    )
-    ranked = Series.of(scored, ["taste"], ["loss", "movie_id"]).add(rank=row_number())
-    return ranked.to_df().drop("loss")
-
-
-def _first_ranks(users: DataFrame, count: Column, page: int = 10_000) -> DataFrame:
-    """``(user_id, taste, rank)`` for ranks 1 to ``count``. Long lists are dealt out in pages."""
-    first, last = F.col("first"), F.col("last")
-    pages = users.select(
-        "user_id",
-        "taste",
-        count.alias("last"),
-        F.explode(F.sequence(F.lit(1), count, F.lit(page))).alias("first"),
-    )
-    ranks = F.explode(F.sequence(first, F.least(first + page - 1, last))).alias("rank")
+def _length(first: Column, factors: list[str]) -> Column:
+    return F.sqrt(sum((F.col(factor) ** 2 for factor in factors), first**2))
+
+
+def _longest_first(model: RatingModel, movies: DataFrame) -> DataFrame:
+    """All listed movies with their parameters, ``length`` and ``rank``. A negative bias adds none."""
+    listed = movies.select("movie_id").join(model.movies, "movie_id", "left").fillna(0.0)
+    length = _length(F.greatest("movie_bias", F.lit(0.0)), factor_names("movie", model.rank))
+    listed = materialize(listed.withColumns({"length": length, "_shortness": -length}))
+    ranked = Series.of(listed, [], ["_shortness", "movie_id"]).add(rank=row_number())
+    return materialize(ranked.to_df().drop("_shortness"))
+
+
+def _ranks_longer_than(catalogue: DataFrame, length: Column) -> Column:
+    """A rank beyond which no movie is longer than ``length``, from the counts in the shells."""
+
+    def shell(of: Column) -> Column:
+        steps = F.log(F.greatest(of / _SHORTEST, F.lit(1.0))) / math.log(_SHELL_RATIO)
+        return F.when(of > 0, F.least(F.floor(steps) + 1, F.lit(_SHELLS))).otherwise(0).cast("int")
+
+    counts = dict(catalogue.groupBy(shell(F.col("length"))).count().collect())
+    outside_in = itertools.accumulate(counts.get(i, 0) for i in range(_SHELLS, -1, -1))
+    # Shell 0 holds the movies of length 0, which exceed only a negative length.
+    innermost = F.when(length == 0, 1).otherwise(shell(length))
+    return F.get(F.lit(list(outside_in)), _SHELLS - innermost).cast("long")
+
+
+def _ranks(users: DataFrame, first: Column, last: Column, page: int = 10_000) -> DataFrame:
+    """Each user with every ``rank`` from ``first`` to ``last``. Long lists are dealt out in pages."""
+    start = F.col("_start")
+    pages = users.withColumn("_start", F.explode(F.sequence(first, last, F.lit(page))))
     # A stated number of tasks keeps Spark from merging the pages, which are small until unfolded.
-    dealt = pages.repartition(parallelism(users.sparkSession), "user_id", "first")
-    return dealt.select("user_id", "taste", ranks)
+    dealt = pages.repartition(parallelism(users.sparkSession), "user_id", "_start")
+    return dealt.withColumn("rank", F.explode(F.sequence(start, F.least(start + page - 1, last))))

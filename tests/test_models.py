@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators.calibration import fit_intensity_bands, fit_noise_floor
-from tallyflow.operators.rating_model import RatingModel
+from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.recommendations import recommend
 from tallyflow.operators.regression import GroupedRidge
 from tallyflow.plans.backtests import backtest_noise, backtest_ratings
@@ -129,6 +129,30 @@ def test_recommendations_follow_taste_and_skip_what_was_rated(spark, tiny_slices
     assert statistics.mean(liked) > 0.95
 
 
+def test_recommendations_are_the_best_ten_of_a_model_with_six_factors(spark):
+    rng = np.random.default_rng(3)
+    users = rng.normal(0, 0.6, (40, 7))
+    films = rng.normal(0, 0.3, (2500, 7)) * rng.uniform(0, 1, (2500, 1))
+    appeal = films[:, 0] + users[:, 1:] @ films[:, 1:].T
+
+    def parameters(side, values):
+        columns = [f"{name} double" for name in (f"{side}_bias", *factor_names(side, 6))]
+        records = [(i, *row) for i, row in enumerate(values.tolist())]
+        return table(spark, ", ".join([f"{side}_id long", *columns]), records)
+
+    model = RatingModel(3.0, 6, parameters("user", users), parameters("movie", films))
+    # Each user has rated some favourites, and the last one all but a few movies that they dislike.
+    by_appeal, rated = np.argsort(-appeal).tolist(), [*range(1, 391, 10), 2300]
+    given = [(user, movie, 5.0, 0) for user in range(40) for movie in by_appeal[user][: rated[user]]]
+    movies = table(spark, "movies", [(movie, None, None) for movie in range(len(films))])
+    picks = recommend(model, table(spark, "movie_ratings", given), movies)
+    assert rows(picks, "user_id", "place", "movie_id") == [
+        (user, place + 1, by_appeal[user][rated[user] + place])
+        for user in range(40)
+        for place in range(10)
+    ]
+
+
 def test_noise_forecast_beats_the_mean_and_ignores_held_out_volumes(spark, data_dir, tmp_path):
     given = read_table(spark, data_dir, "volume_readings")
     given = given.union(volumes(spark, [(5, 2424), (6, None)], device="never seen"))
