@@ -11,24 +11,32 @@ from pyspark.sql import SparkSession
 
 from tallyflow import sensors
 from tallyflow.plans.deliveries import load_delivery, read_delivery
+from tallyflow.plans.film_system import FilmTables, run_film_system
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report
-from tallyflow.plans.ratings_report import run_ratings_report
-from tallyflow.plans.store_upkeep import catch_up, compact
+from tallyflow.plans.ratings_report import load_film_csv, run_ratings_report
+from tallyflow.plans.store_upkeep import TARGET_FILE_BYTES, catch_up, compact, merge_small_files
 from tallyflow.plans.text_reports import run_stage_report, run_word_counts
 from tallyflow.plans.traffic_history import run_traffic_report
 from tallyflow.queries.catalog import all_queries
 from tallyflow.session import build_session
 from tallyflow.sources.corpus import read_corpus
 from tallyflow.sources.csv_files import write_csv
+from tallyflow.sources.database import DatabaseTable
+from tallyflow.sources.history import Readings
+from tallyflow.sources.results import ResultTable
+from tallyflow.sources.stores import sensor_store, volume_store
 from tallyflow.sources.tables import SCHEMAS, stream_parquet
 from tallyflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyflow.streaming.buffers import NoiseMonitor, TrafficMonitor, WideTrafficMonitor
 from tallyflow.streaming.episodes import BreachLog
+from tallyflow.streaming.fan_out import TrafficFanOut
 from tallyflow.streaming.producers import publish_sensors, publish_volumes
-from tallyflow.streaming.runner import wait_for
+from tallyflow.streaming.refresh import REFRESH_PERIOD, SECTIONS, RefreshedTrafficReport
+from tallyflow.streaming.runner import UNTIL_DRAINED, wait_for
 from tallyflow.streaming.writers import store_readings, store_volumes
 
 _WRITERS = {"noise": store_volumes, "traffic": store_readings}
+_STORES = {"noise": volume_store, "traffic": sensor_store}
 _VIEWS = {
     "noise": NoiseMonitor,
     "breaches": BreachLog,
@@ -62,6 +70,19 @@ def _load_delivery(spark: SparkSession, args: Namespace) -> None:
     load_delivery(read_delivery(spark, args.input), args.output)
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files of ratings and of tags into typed tables, going by their headers."""
+    load_film_csv(spark, {"ratings": args.ratings, "tags": args.tags}, args.output)
+
+
+def _apply_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder of film CSV files into the tables in FOLDER, and rewrite the reports."""
+    tables = FilmTables(spark, args.folder)
+    if args.load:
+        tables.load(args.load)
+    run_film_system(read_delivery(spark, args.input), tables, args.output, args.title)
+
+
 def _text_report(spark: SparkSession, args: Namespace) -> None:
     """Show the stages of a word count for each text file."""
     run_stage_report(read_corpus(spark, args.input), "file", args.output)
@@ -74,20 +95,38 @@ def _word_counts(spark: SparkSession, args: Namespace) -> None:
 
 def _noise_report(spark: SparkSession, args: Namespace) -> None:
     """Summarise the threshold breaches in a time range."""
-    report = run_noise_report(spark, args.store, args.start, args.end, args.now, args.threshold)
+    bounds = (args.start, args.end, args.now)
+    report = run_noise_report(spark, _readings(args), *bounds, args.threshold)
     write_csv(report, f"{args.output}/breaches.csv")
 
 
 def _daily_breaches(spark: SparkSession, args: Namespace) -> None:
     """Recompute one day, or all days, of the daily breach table."""
-    run_daily_breaches(spark, args.store, args.table, args.day, args.threshold)
+    run_daily_breaches(spark, _readings(args), args.table, args.day, args.threshold)
 
 
 def _traffic_report(spark: SparkSession, args: Namespace) -> None:
     """Analyse the traffic readings of the last hours."""
-    run_traffic_report(
-        spark, args.store, args.output, args.now, args.hours, args.floor, args.newest
-    )
+    run_traffic_report(spark, _readings(args), args.output, args.now, args.hours, args.floor)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Keep the traffic analysis in FOLDER up to date with the readings that arrive in INPUT."""
+    readings = stream_parquet(spark, args.input, SCHEMAS["sensor_readings"])
+    report = RefreshedTrafficReport(spark, args.folder, args.hours, args.floor)
+    wait_for(report.start(readings, UNTIL_DRAINED if args.once else args.period))
+
+
+def _show_report(spark: SparkSession, args: Namespace) -> None:
+    """Print the settings and the first rows of a refreshed traffic analysis."""
+    report = RefreshedTrafficReport(spark, args.folder)
+    report.settings().show()
+    report.read(args.section).show(truncate=40)
+
+
+def _fan_out(spark: SparkSession, args: Namespace) -> None:
+    """Feed the traffic store and the live view independently from one topic."""
+    wait_for(*TrafficFanOut(spark, _topic(args), args.folder).start(args.every).values())
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -126,28 +165,53 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(spark, args.store, args.output)
 
 
+def _merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a store's dates before FIRST_OPEN."""
+    store = _STORES[args.system](args.store)
+    merge_small_files(spark, store, args.first_open, args.file_bytes).show(100)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store or a result table that are no longer read."""
+    merged = sensor_store(args.folder).superseded(spark)
+    for folder in merged + ResultTable(spark, args.folder, retained=args.retained).superseded():
+        print(folder)
+
+
+def _readings(args: Namespace) -> Readings:
+    return DatabaseTable(args.jdbc, args.store, [args.split_by]) if args.jdbc else args.store
+
+
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.topic, {"kafka.bootstrap.servers": args.brokers})
     return FolderTopic(args.topic, args.topic.rstrip("/").rpartition("/")[2])
 
 
+_SOURCE = "store --jdbc --split-by"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "queries": (_queries, ""),
     "query": (_query, "name data_dir --output"),
     "ratings-report": (_ratings_report, "input output title"),
     "load-delivery": (_load_delivery, "input output"),
+    "load-csv": (_load_csv, "ratings tags output"),
+    "apply-delivery": (_apply_delivery, "input folder output title --load"),
     "text-report": (_text_report, "input output"),
     "word-counts": (_word_counts, "input output"),
-    "noise-report": (_noise_report, "store output --start --end --now --threshold"),
-    "daily-breaches": (_daily_breaches, "store table --day --threshold"),
-    "traffic-report": (_traffic_report, "store output --now --hours --floor --newest"),
+    "noise-report": (_noise_report, f"{_SOURCE} output --start --end --now --threshold"),
+    "daily-breaches": (_daily_breaches, f"{_SOURCE} table --day --threshold"),
+    "traffic-report": (_traffic_report, f"{_SOURCE} output --now --hours --floor"),
+    "refresh": (_refresh, "input folder --hours --floor --period --once"),
+    "show-report": (_show_report, "folder --section"),
+    "fan-out": (_fan_out, "topic folder --brokers --every"),
     "publish": (_publish, "system input topic folder --brokers --every"),
     "store": (_store, "system topic folder --brokers --every"),
     "watch": (_watch, "view topic folder --brokers --every --offsets"),
     "show": (_show, "view folder"),
     "catch-up": (_catch_up, "topic folder --brokers"),
     "compact": (_compact, "store output"),
+    "merge-files": (_merge_files, "system store first_open --file-bytes"),
+    "superseded": (_superseded, "folder --retained"),
 }
 
 
@@ -165,7 +229,15 @@ def _parser() -> argparse.ArgumentParser:
         "--threshold": {"type": float, "default": sensors.BREACH_THRESHOLD},
         "--hours": {"type": float, "default": sensors.LOOKBACK_HOURS},
         "--floor": {"type": float, "default": sensors.NOISE_FLOOR},
-        "--newest": {"type": int, "help": "analyse only this many of the newest readings"},
+        "--jdbc": {"help": "the URL of a database in which STORE is a table"},
+        "--split-by": {"default": "kafka_offset", "help": "an integer column of that table"},
+        "--load": {"help": "a data folder from which to fill new tables first"},
+        "--period": {"default": REFRESH_PERIOD},
+        "--once": {"action": "store_true", "help": "stop when all input is processed"},
+        "--section": {"choices": SECTIONS, "default": "statistics"},
+        "first_open": {"type": date.fromisoformat, "help": "the first date to leave alone"},
+        "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES},
+        "--retained": {"type": int, "default": 30, "help": "past versions to keep readable"},
         "--every": {"help": "such as '1 second'; by default, stop when all input is processed"},
         "--offsets": {"choices": ("earliest", "latest"), "default": "earliest"},
     }

@@ -11,13 +11,17 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def csv_fields(line: Column) -> Column:
     """The untrimmed fields of a line, null where empty; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquote)
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    values = F.transform(written_fields(line), field_value)
+    return F.transform(values, lambda value: F.when(value != "", value))
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def written_fields(record: Column) -> Column:
+    """The fields of a record with their quotes; null if the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), quoted)
+
+
+def field_value(field: Column) -> Column:
+    """What a written field stands for: null if it is empty, but empty text if it is ``""``."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)

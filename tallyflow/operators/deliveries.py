@@ -102,8 +102,8 @@ def _require(rows: DataFrame, *fields: str) -> DataFrame:
 
 def delivered_ratings(lines: DataFrame) -> DataFrame:
     """The ratings of a delivery; ``reason`` says why one cannot be merged."""
-    checked = check_lines(lines.where(F.col("dataset") == "ratings"), ["ratings"]).drop("dataset")
-    return _require(checked.withColumnRenamed("epoch", "rating_epoch"), *PAIR, "rating")
+    checked = delivered(lines, "ratings").withColumnRenamed("epoch", "rating_epoch")
+    return _require(checked, *PAIR, "rating")
 
 
 def check_stored_ratings(stored: DataFrame) -> DataFrame:
@@ -130,19 +130,23 @@ def merge_ratings(candidates: DataFrame) -> DataFrame:
     return versions.select(*PAIR, "new.rating", "new.rating_epoch", _outcome())
 
 
-def delivered_movies(lines: DataFrame) -> DataFrame:
-    """The movies of a delivery; ``reason`` says why one cannot be merged."""
-    checked = check_lines(lines.where(F.col("dataset") == "movies"), ["movies"]).drop("dataset")
-    return _require(checked, "movie_id")
+def delivered(lines: DataFrame, dataset: str) -> DataFrame:
+    """The checked lines of one dataset."""
+    return check_lines(lines.where(F.col("dataset") == dataset), [dataset]).drop("dataset")
 
 
-def merge_movies(candidates: DataFrame) -> DataFrame:
-    """Each movie as in its last usable line, by file name and line number, or else as stored.
+def delivered_by_movie(lines: DataFrame, dataset: str) -> DataFrame:
+    """The ``movies`` or ``links`` of a delivery; ``reason`` says why one cannot be merged."""
+    return _require(delivered(lines, dataset), "movie_id")
 
-    Candidates without a ``file_name`` are the stored ones. ``outcome`` tells whether the movie was
+
+def merge_by_movie(candidates: DataFrame, dataset: str) -> DataFrame:
+    """Each movie's row as in its last usable line, by file name and line number, or as stored.
+
+    Candidates without a ``file_name`` are the stored ones. ``outcome`` tells whether the row was
     inserted, updated or kept.
     """
-    version = F.struct("title", "genres")
+    version = F.struct(*LAYOUTS[dataset][1:])
     versions = (
         candidates.where(F.isnull("reason"))
         .groupBy("movie_id")
@@ -151,7 +155,7 @@ def merge_movies(candidates: DataFrame) -> DataFrame:
             F.max(F.when(F.isnull("file_name"), version)).alias("old"),
         )
     )
-    return versions.select("movie_id", "new.title", "new.genres", _outcome())
+    return versions.select("movie_id", "new.*", _outcome())
 
 
 def _outcome() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from tallyflow.operators.deliveries import (
     LAYOUTS,
     check_lines,
     check_stored_ratings,
-    delivered_movies,
+    delivered,
+    delivered_by_movie,
     delivered_ratings,
-    merge_movies,
+    merge_by_movie,
     merge_ratings,
 )
 from tallyflow.operators.messages import accepted, rejected
@@ -22,9 +24,12 @@ from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
 from tallyflow.session import cached, materialize, run_together
 from tallyflow.sources.results import ResultTable
+from tallyflow.sources.stores import Store
 from tallyflow.sources.tables import write_table
 
 _LINEAGE = ("file_name", "line_no")
+# Saved with each version that a merge wrote, and so has one valid row per key.
+_CLEAN = {"clean": True}
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,45 +77,57 @@ def line_statuses(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def ratings_table(spark: SparkSession, path: str) -> ResultTable:
-    """The ratings that deliveries are merged into. Load it once, with ``replace``."""
+    """The ratings that deliveries are merged into. Load it with ``replace``."""
     return ResultTable(spark, path, PAIR)
 
 
 def movies_table(spark: SparkSession, path: str) -> ResultTable:
-    """The catalogue that deliveries are merged into. Load it once, with ``replace``."""
+    """The catalogue that deliveries are merged into. Load it with ``replace``."""
     return ResultTable(spark, path, ["movie_id"])
 
 
 def upsert_ratings(table: ResultTable, lines: DataFrame, quarantine: str) -> DataFrame:
     """Merge delivered ratings into ``table``. Returns all its rows, each with its ``outcome``.
 
-    The loaded ratings may be repeated or invalid, so the first merge cleans and rewrites them all.
-    Later ones write only what the delivery changes.
+    Loaded ratings may be repeated or invalid, so the first merge after any load cleans and rewrites
+    them all. Later ones write only what the delivery changes.
     """
-    version, delivered = table.version() + 1, delivered_ratings(lines)
-    is_first = version == 1
-    stored = table.read() if is_first else table.lookup(accepted(delivered), before=version)
+    version, fresh = table.version() + 1, delivered_ratings(lines)
+    is_clean = table.notes() == _CLEAN
+    stored = table.lookup(accepted(fresh), before=version) if is_clean else table.read()
     rejects = f"{quarantine}/version={version}"
-    merged = _merge(check_stored_ratings(stored), delivered, merge_ratings, rejects)
-    if not is_first:
+    merged = _merge(check_stored_ratings(stored), fresh, merge_ratings, rejects)
+    if is_clean:
         return _apply_changes(table, merged, version)
-    table.replace(merged.drop("outcome"), version)
+    table.replace(merged.drop("outcome"), version, _CLEAN)
     return merged
 
 
-def upsert_movies(table: ResultTable, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Merge delivered movies into ``table``. Returns all its rows, each with its ``outcome``."""
-    version, delivered = table.version() + 1, delivered_movies(lines)
-    stored = table.lookup(accepted(delivered), before=version)
-    merged = _merge(stored, delivered, merge_movies, f"{quarantine}/version={version}")
-    return _apply_changes(table, merged, version)
+def upsert_movies(
+    table: ResultTable, lines: DataFrame, quarantine: str, dataset: str = "movies"
+) -> DataFrame:
+    """Merge delivered ``movies`` or ``links``. Returns all rows, each with its ``outcome``."""
+    version, fresh = table.version() + 1, delivered_by_movie(lines, dataset)
+    stored = table.lookup(accepted(fresh), before=version)
+    merge = functools.partial(merge_by_movie, dataset=dataset)
+    return _apply_changes(table, _merge(stored, fresh, merge, f"{quarantine}/version={version}"), version)
+
+
+def add_tags(store: Store, lines: DataFrame, quarantine: str) -> None:
+    """Add each distinct delivered tag that ``store`` lacks. Nulls count as equal."""
+    checked, label = delivered(lines, "tags").withColumnRenamed("epoch", "tag_epoch"), uuid.uuid4().hex
+    write_table(rejected(checked), f"{quarantine}/batch={label}")
+    known = store.read(lines.sparkSession).withColumn("is_stored", F.lit(True))
+    candidates = accepted(checked).select(*store.columns, F.lit(False))
+    tags = known.union(candidates).groupBy(*store.columns).agg(F.max("is_stored").alias("is_stored"))
+    store.append(materialize(tags.where(~F.col("is_stored"))), label)
 
 
 def _merge(
-    stored: DataFrame, delivered: DataFrame, merge: Callable[[DataFrame], DataFrame], rejects: str
+    stored: DataFrame, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame], rejects: str
 ) -> DataFrame:
     """Rejects are saved before the table changes, so no stored row is dropped without a trace."""
-    candidates = stored.unionByName(delivered, allowMissingColumns=True)
+    candidates = stored.unionByName(fresh, allowMissingColumns=True)
     merged, _ = run_together(
         stored.sparkSession,
         lambda: materialize(merge(candidates)),
@@ -121,6 +138,6 @@ def _merge(
 
 def _apply_changes(table: ResultTable, merged: DataFrame, version: int) -> DataFrame:
     changes = merged.where(F.col("outcome") != "kept")
-    table.upsert(changes.drop("outcome"), version)
+    table.upsert(changes.drop("outcome"), version, _CLEAN)
     outcomes = changes.select(*table.keys, "outcome")
     return table.read(version).join(outcomes, table.keys, "left").fillna("kept", ["outcome"])

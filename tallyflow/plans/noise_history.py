@@ -1,4 +1,4 @@
-"""The historical noise jobs. ``store`` is the path of a Parquet table of noise readings."""
+"""The historical noise jobs. ``store`` is a store, a Parquet table or a database table."""
 
 from __future__ import annotations
 
@@ -8,46 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.breaches import breach_summary, daily_breach_summary
 from tallyflow.operators.noise import in_time_order, time_order
-from tallyflow.operators.time_ranges import between, resolve_range
+from tallyflow.operators.time_ranges import resolve_range
 from tallyflow.sensors import BREACH_THRESHOLD
 from tallyflow.sources.csv_files import write_csv
-from tallyflow.sources.stores import BATCH, EVENT_DATE
+from tallyflow.sources.history import Readings, read_period
+from tallyflow.sources.stores import volume_store
 from tallyflow.sources.tables import write_table
 
 
 def run_noise_report(
     spark: SparkSession,
-    store: str,
+    store: Readings,
     start: datetime | str | None,
     end: datetime | str | None,
     now: datetime,
     threshold: float = BREACH_THRESHOLD,
 ) -> DataFrame:
     """Each device's breaches in a range, or in the 24 hours up to ``now`` if a bound is bad."""
-    readings = between(spark.read.parquet(store), "read_at", *resolve_range(start, end, now))
+    readings = read_period(spark, store, volume_store, *resolve_range(start, end, now))
     return breach_summary(readings, threshold, order=time_order(readings))
 
 
 def run_range_export(
-    spark: SparkSession, store: str, start: datetime, end: datetime, output_folder: str
+    spark: SparkSession, store: Readings, start: datetime, end: datetime, output_folder: str
 ) -> DataFrame:
     """Write a range as one numbered series, oldest first, to ``readings.csv`` and return it."""
-    readings = between(spark.read.parquet(store), "read_at", start, end).drop(EVENT_DATE, BATCH)
+    readings = read_period(spark, store, volume_store, start, end)
     return write_csv(in_time_order(readings, time_order(readings)), f"{output_folder}/readings.csv")
 
 
 def run_daily_breaches(
     spark: SparkSession,
-    store: str,
+    store: Readings,
     table: str,
     day: date | None = None,
     threshold: float = BREACH_THRESHOLD,
 ) -> DataFrame:
     """Recompute one ``day`` of the daily breach table, or all days, and return the whole table."""
-    readings = spark.read.parquet(store)
-    if day is not None:
-        bounds = (datetime.combine(day, time.min), datetime.combine(day, time.max))
-        readings = between(readings, "read_at", *bounds)
+    bounds = [datetime.combine(day, edge) for edge in (time.min, time.max)] if day else []
+    readings = read_period(spark, store, volume_store, *bounds)
     summary = daily_breach_summary(readings, threshold, order=time_order(readings))
     if day is None:
         by_date = summary.hint("rebalance", "reading_date").write.partitionBy("reading_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallyflow.operators.ratings import (
 )
 from tallyflow.session import cached, materialize, run_together
 from tallyflow.sources.csv_files import read_csv, write_csv
-from tallyflow.sources.tables import SCHEMAS
+from tallyflow.sources.tables import SCHEMAS, write_table
 
 
 def run_ratings_report(
@@ -29,24 +30,63 @@ def run_ratings_report(
     ``input_folder`` holds ``movies.csv``, ``ratings.csv``, ``tags.csv`` and ``links.csv``, each a
     file or a folder of files with a header. ``title`` is the film whose yearly trend is wanted.
     """
-    movies = read_csv(spark, f"{input_folder}/movies.csv", SCHEMAS["movies"])
-    ratings = read_csv(spark, f"{input_folder}/ratings.csv", SCHEMAS["movie_ratings"])
-    tags = read_csv(spark, f"{input_folder}/tags.csv", SCHEMAS["movie_tags"])
-    # A link file may list further registers after the first.
-    links = read_csv(spark, f"{input_folder}/links.csv", SCHEMAS["movie_links"], strict=False)
+    movies, ratings, tags, links = run_together(
+        spark,
+        lambda: read_csv(spark, f"{input_folder}/movies.csv", SCHEMAS["movies"]),
+        lambda: read_film_csv(spark, f"{input_folder}/ratings.csv", "ratings"),
+        lambda: read_film_csv(spark, f"{input_folder}/tags.csv", "tags"),
+        # Link files name their registers as they like, and no report shows those.
+        lambda: read_csv(spark, f"{input_folder}/links.csv", "movie_id long"),
+    )
+    # Two reports need the ratings and the movies, which are parsed only once.
+    with cached(ratings), cached(movies):
+        return write_reports(ratings, movies, tags, links, output_folder, title)
+
+
+def read_film_csv(
+    spark: SparkSession, path: str, dataset: str, header_column: str | None = None
+) -> DataFrame:
+    """The ``ratings`` or ``tags`` in a CSV file or folder, whose epoch may be called timestamp."""
+    epochs = dict.fromkeys(("rating_epoch", "tag_epoch"), "timestamp")
+    return read_csv(spark, path, SCHEMAS[f"movie_{dataset}"], epochs, header_column)
+
+
+def load_film_csv(
+    spark: SparkSession, paths: Mapping[str, str], output_folder: str
+) -> dict[str, DataFrame]:
+    """Write a typed table of the CSV files of ``ratings`` and of ``tags``, and return each.
+
+    Every row keeps the ``header`` of its file.
+    """
+
+    def load(dataset: str) -> DataFrame:
+        rows = read_film_csv(spark, paths[dataset], dataset, "header")
+        return write_table(rows, f"{output_folder}/{dataset}")
+
+    return dict(zip(paths, run_together(spark, *(functools.partial(load, name) for name in paths))))
+
+
+def write_reports(
+    ratings: DataFrame,
+    movies: DataFrame,
+    tags: DataFrame,
+    links: DataFrame,
+    output_folder: str,
+    title: str,
+) -> dict[str, DataFrame]:
+    """Write the five reports of four tables, and return each by name as it was written."""
+    spark = ratings.sparkSession
 
     def write(name: str, report: DataFrame, single_file: bool) -> DataFrame:
         renamed = report.withColumnsRenamed({"movie_id": "movieId", "rating_year": "year"})
         return write_csv(renamed, f"{output_folder}/{name}.csv", single_file)
 
-    # The ratings are parsed once, and the four reports of means share one table of totals.
-    listed = catalogue(movies, links)
-    with cached(ratings):
-        counts, totals = run_together(
-            spark,
-            lambda: write("unique_counts", unique_counts(ratings, movies), single_file=True),
-            lambda: materialize(rating_totals(ratings, listed, tags, by_year=True)),
-        )
+    # The four reports of means share one table of totals.
+    counts, totals = run_together(
+        spark,
+        lambda: write("unique_counts", unique_counts(ratings, movies), single_file=True),
+        lambda: materialize(rating_totals(ratings, catalogue(movies, links), tags, by_year=True)),
+    )
     figure = ("movie_id", "title", "avg_rating")
     trend = title_trends(totals.where(F.col("title") == title))
     genres = genre_means(totals).orderBy(F.desc_nulls_last("avg_rating"), "genre")

@@ -1,8 +1,10 @@
-"""Jobs that repair the traffic store."""
+"""Jobs that repair the stores and keep them fast to read."""
 
 from __future__ import annotations
 
+import math
 import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,20 @@ from pyspark.sql import functions as F
 from tallyflow.operators.messages import accepted, check_stored_events, rejected
 from tallyflow.operators.store_health import MESSAGE_ID, first_copies, missing_messages
 from tallyflow.session import materialize, run_together
-from tallyflow.sources.stores import BATCH, EVENT_DATE, message_quarantine, sensor_store
-from tallyflow.sources.tables import write_table
+from tallyflow.sources.stores import (
+    BATCH,
+    EVENT_DATE,
+    GENERATION,
+    Store,
+    message_quarantine,
+    sensor_store,
+)
+from tallyflow.sources.tables import literal_table, write_table
 from tallyflow.sources.topics import Topic
 
+TARGET_FILE_BYTES = 128 * 2**20
+_MERGE_REPORT = "event_date date, rows_before long, files_before long, rows_after long, files_after long"
+
 
 def catch_up(
     spark: SparkSession, topic: Topic, table: str, quarantine: str, long_fractions: bool = True
@@ -48,3 +60,46 @@ def compact(spark: SparkSession, store: str, output_folder: str) -> DataFrame:
     # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
     balanced = dated.hint("rebalance", EVENT_DATE)
     return write_table(balanced, f"{output_folder}/compacted", EVENT_DATE).drop(EVENT_DATE)
+
+
+def merge_small_files(
+    spark: SparkSession, store: Store, first_open: date, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge each date before ``first_open`` into files of about ``target_bytes``, in the store.
+
+    No row changes, and writers may go on, also with late rows for merged dates. Dates that have had
+    no batch since their last merge are left alone. Each date takes effect on its own, once its
+    written rows are counted, so a stopped run can simply be repeated. Only one merge may run at a
+    time. Returns each merged date's rows and files, before and after.
+    """
+    closed = store.days(spark, last=first_open - timedelta(days=1))
+    loose = {day: batches for day in closed if (batches := day.loose_batches(spark))}
+    if not loose:
+        return literal_table(spark, [], _MERGE_REPORT)
+
+    def census(rows: DataFrame) -> dict[date, tuple[int, int, int]]:
+        files = rows.groupBy(EVENT_DATE, "file_path", "file_size").count()
+        totals = files.groupBy(EVENT_DATE).agg(F.sum("count"), F.count("*"), F.sum("file_size"))
+        return {row[0]: row[1:] for row in totals.collect()}
+
+    about_file = (F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+    folders = [f"{day.folder}/{batch}" for day, batches in loose.items() for batch in batches]
+    rows = store.scan_folders(spark, list(loose), folders, *about_file)
+    before, generation = census(rows), 1 + max(day.generation or 0 for day in loose)
+
+    wanted = ((day, math.ceil(size / target_bytes)) for day, (*_, size) in before.items())
+    file_no = F.pmod(F.xxhash64(*store.columns, BATCH), F.col("files"))
+    store.write_merges(
+        rows.join(F.broadcast(literal_table(spark, wanted, "event_date date, files int")), EVENT_DATE)
+        .repartition(EVENT_DATE, file_no)
+        .select(*store.columns, BATCH, EVENT_DATE, F.lit(generation).alias(GENERATION))
+        .sortWithinPartitions(EVENT_DATE, GENERATION, store.time_column)
+    )
+    written = [day.merged(generation, batches) for day, batches in loose.items()]
+    after = census(store.scan_folders(spark, written, [], *about_file))
+    for day in written:
+        if after[day.date][0] != before[day.date][0]:
+            raise RuntimeError(f"the merge of {day.folder} has another number of rows")
+        day.commit(spark)
+    figures = ((day, *before[day][:2], *after[day][:2]) for day in sorted(before))
+    return literal_table(spark, figures, _MERGE_REPORT)

@@ -3,35 +3,33 @@
 from __future__ import annotations
 
 import functools
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators.history import newest_rows, sensor_series
-from tallyflow.operators.time_ranges import last_hours
+from tallyflow.operators.history import sensor_series
 from tallyflow.operators.traffic import TrafficAnalysis
 from tallyflow.sensors import LOOKBACK_HOURS, NOISE_FLOOR
-from tallyflow.session import materialize, run_together
+from tallyflow.session import run_together
+from tallyflow.sources.history import Readings, read_period
+from tallyflow.sources.stores import sensor_store
 from tallyflow.sources.tables import write_table
 
 
 def run_traffic_report(
     spark: SparkSession,
-    store: str,
+    store: Readings,
     output_folder: str,
     now: datetime,
     hours: float = LOOKBACK_HOURS,
     floor: float = NOISE_FLOOR,
-    newest: int | None = None,
 ) -> dict[str, DataFrame]:
     """Write the tables ``summary``, ``hourly_profile``, ``histograms`` and ``series``.
 
-    ``store`` is the path of a Parquet table of traffic readings. The whole look-back is analysed
-    unless ``newest`` narrows it to that many rows. Returns each table by name as it was written.
+    ``store`` is a store, a Parquet table or a database table. All its readings from ``hours`` before
+    ``now`` on are analysed. Returns each table by name as it was written.
     """
-    readings = last_hours(spark.read.parquet(store), now, hours)
-    if newest is not None:
-        readings = materialize(newest_rows(readings, newest))
+    readings = read_period(spark, store, sensor_store, now - timedelta(hours=hours))
     analysis = TrafficAnalysis.of(readings, floor)
     sections = {
         "summary": analysis.summary,

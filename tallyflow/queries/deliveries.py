@@ -13,9 +13,12 @@ from tallyflow.plans.deliveries import (
     upsert_movies,
     upsert_ratings,
 )
+from tallyflow.plans.film_system import FilmTables, run_film_system
 from tallyflow.session import work_folder
 from tallyflow.sources.tables import read_table
 
+TREND_TITLE = "Lanterns of Quorvel (1996)"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")
@@ -45,3 +48,11 @@ def movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = movies_table(spark, f"{folder}/movies")
     table.replace(read_table(spark, data_dir, "movies"))
     return upsert_movies(table, _lines(spark, data_dir), f"{folder}/quarantine")
+
+
+def ratings_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie's link and ratings once the delivery is merged into all four tables."""
+    folder = work_folder(spark, "film-system")
+    tables = FilmTables(spark, f"{folder}/tables").load(data_dir)
+    run_film_system(_lines(spark, data_dir), tables, f"{folder}/reports", TREND_TITLE)
+    return tables.overview()

@@ -118,3 +118,28 @@ FROM delivered LEFT JOIN movies ON movies.movie_id = delivered.movie_id
 UNION ALL
 SELECT movie_id, title, genres, 'kept' FROM movies ANTI JOIN delivered USING (movie_id)
 """
+
+RATINGS_END_TO_END = f"""
+WITH delivered AS MATERIALIZED (FROM ({CSV_DELIVERY_LOAD}) WHERE status = 'ok'),
+links AS (
+    SELECT movie_id, external_id
+    FROM (FROM delivered WHERE dataset = 'links' UNION ALL BY NAME FROM movie_links)
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id ORDER BY file_name DESC NULLS LAST, line_no DESC
+    ) = 1
+),
+tags AS (
+    FROM movie_tags
+    UNION ALL (
+        SELECT user_id, movie_id, tag, epoch FROM delivered WHERE dataset = 'tags'
+        EXCEPT FROM movie_tags
+    )
+),
+means AS (
+    SELECT movie_id, count(DISTINCT user_id) AS ratings, avg(rating) AS avg_rating
+    FROM ({RATINGS_UPSERT}) LEFT JOIN tags USING (user_id, movie_id)
+    GROUP BY movie_id
+)
+SELECT movie_id, title, external_id, coalesce(ratings, 0) AS ratings, avg_rating
+FROM ({MOVIES_UPSERT}) LEFT JOIN links USING (movie_id) LEFT JOIN means USING (movie_id)
+"""

@@ -21,10 +21,12 @@ _View = TypeVar("_View")
 _POSITION = ("place", "kafka_partition", "kafka_offset")
 
 
-def _drained(spark: SparkSession, view_type: type[_View], source: Topic | DataFrame) -> _View:
+def _drained(
+    spark: SparkSession, view_type: type[_View], source: Topic | DataFrame, **options: bool
+) -> _View:
     """A view with its default settings that has taken in all of ``source``."""
     view = view_type(spark, work_folder(spark, "live"))
-    wait_for(view.start(source, UNTIL_DRAINED))
+    wait_for(view.start(source, UNTIL_DRAINED, **options))
     return view
 
 
@@ -39,7 +41,7 @@ def noise_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_volume_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's last 500 volumes."""
-    buffers = _drained(spark, NoiseMonitor, volume_topic(data_dir)).buffers()
+    buffers = _drained(spark, NoiseMonitor, volume_topic(data_dir), buffers_only=True).buffers()
     return buffers.select("device_id", *_POSITION, "logged_at", "volume")
 
 
@@ -55,7 +57,7 @@ def traffic_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_sensor_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 60 readings of each sensor of each device."""
-    buffers = _drained(spark, TrafficMonitor, sensor_topic(data_dir)).buffers()
+    buffers = _drained(spark, TrafficMonitor, sensor_topic(data_dir), buffers_only=True).buffers()
     return buffers.select("device_id", "sensor_type", *_POSITION, "value")
 
 

@@ -10,7 +10,7 @@ from tallyflow.operators import breaches, noise
 from tallyflow.plans.backtests import backtest_noise
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report, run_range_export
 from tallyflow.session import work_folder
-from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable, embedded_url
+from tallyflow.sources.database import VOLUME_READINGS_COLUMNS, DatabaseTable, embedded_url
 from tallyflow.sources.tables import read_table, table_path
 
 # These queries fix the times that the jobs take as arguments, so their results are repeatable.
@@ -57,7 +57,7 @@ def readings_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
         # More writers than this only contend for an embedded database's locks.
         url = embedded_url(spark, work_folder(spark, "database"))
         table = DatabaseTable(url, "volume_readings", ["reading_id"], connections=2)
-    table.create(spark, VOLUME_READINGS_DDL)
+    table.create(spark, VOLUME_READINGS_COLUMNS)
     table.append(_readings(spark, data_dir))
     return table.read_between(spark, "read_at", *REPORT_WEEK)
 

@@ -50,6 +50,8 @@ MIN_SLICE_ROWS = Setting("spark.tallyflow.minSliceRows", 50_000)
 MAX_SLICES = Setting("spark.tallyflow.maxSlices", 16_384)
 # A lookup table with more rows than this is shuffled, not broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.tallyflow.maxBroadcastRows", 200_000)
+# What a stream takes in one step, per task, where it can choose.
+BATCH_ROWS_PER_TASK = Setting("spark.tallyflow.batchRowsPerTask", 2_000_000)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

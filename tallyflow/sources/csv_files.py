@@ -5,8 +5,17 @@ Quotes are doubled, edge spaces stay, null is an empty field and empty text is `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+import csv
+import itertools
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyflow.functions.arrays import computed_once
+from tallyflow.functions.csv_fields import field_value, written_fields
+from tallyflow.sources.tables import literal_table
 
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE = {
@@ -16,7 +25,9 @@ _WRITE = {
 }
 # Spark reads both an empty field and the text that equals nullValue as null. Naming a Unicode
 # noncharacter there keeps "" apart from null.
-_READ = {"nullValue": "\uffff"}
+_READ = {"nullValue": "\uffff", "multiLine": True, "mode": "FAILFAST"}
+# A quote that stays open for longer than this is taken for a stray one.
+_LONGEST_RECORD_BYTES = 64 * 2**20
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -27,29 +38,111 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """
     rows = df.coalesce(1) if single_file else df
     rows.write.mode("overwrite").options(**_DIALECT, **_WRITE).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    return df.sparkSession.read.options(**_DIALECT, **_READ).csv(path, df.schema)
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    line_breaks: bool | None = None,
-    strict: bool = True,
+    aliases: Mapping[str, str] | None = None,
+    header_column: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder. Columns are matched by position.
+    """Read a CSV file or folder. A malformed record fails the job.
+
+    Given a ``schema``, its columns are found by name in each file's own header, regardless of case,
+    underscores and order, and other columns are ignored. A header that lacks or repeats a needed
+    name raises ValueError. Large files are read by many tasks, even if fields span lines.
+
+    Without a schema, Spark infers names and types, which takes an extra pass and one task per file.
 
     Args:
-        schema: the declared columns. Without it, an extra pass infers names and types.
-        line_breaks: whether a field may span lines, which keeps Spark from splitting a file over
-            tasks. By default that is assumed where there are text columns.
-        strict: fail on a malformed record. Otherwise bad fields are null and extra ones ignored.
+        aliases: for some columns, another name under which a header may list them.
+        header_column: a column to add, with the first line of each row's file.
     """
+    if schema is None:
+        return spark.read.options(**_DIALECT, **_READ).csv(path, inferSchema=True)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    if line_breaks is None:
-        line_breaks = schema is None or any(isinstance(f.dataType, StringType) for f in schema)
-    reader = spark.read.options(
-        **_DIALECT, **_READ, multiLine=line_breaks, mode="FAILFAST" if strict else "PERMISSIVE"
+
+    line = F.col("line")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        (quotes % 2).alias("toggles"),
     )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    # One row for each split of the files, of which Spark itself keeps a list as long.
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("toggles").alias("toggles"),
+        F.sum(F.octet_length(line) + 1).alias("size"),
+        F.min("place").alias("first_place"),
+        F.when(F.col("block") == 0, _without_return(F.min_by(line, "place"))).alias("header"),
+    )
+    found = sorted(blocks.collect())
+
+    described = "file string, block long, header string, header_place long, toggled long, width int"
+    layouts = literal_table(
+        spark, list(_layouts(found, schema.names, aliases or {})), f"{described}, columns array<int>"
+    )
+    records = lines.join(F.broadcast(layouts), ["file", "block"]).where("place != header_place")
+    if any(block.toggles for block in found):
+        records = _rejoined(records)
+    header = [F.col("header").alias(header_column)] if header_column else []
+    return (
+        records.withColumn("line", _without_return(line))
+        .where(line != "")
+        .select("*", computed_once(fields=written_fields(line)))
+        .select(*header, *(_typed(schema, index) for index in range(len(schema))))
+    )
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _layouts(blocks: list[Row], names: list[str], aliases: Mapping[str, str]) -> Iterator[tuple]:
+    """For each block, its file's header and columns, and how often quoting toggled before it."""
+
+    def plain(name: str) -> str:
+        return name.replace("_", "").casefold()
+
+    for file, (first, *others) in itertools.groupby(blocks, key=lambda block: block.file):
+        listed, columns = [plain(name) for name in next(csv.reader([first.header]))], []
+        for name in names:
+            spellings = {plain(name), plain(aliases.get(name, name))}
+            places = [place for place, entry in enumerate(listed) if entry in spellings]
+            if len(places) != 1:
+                raise ValueError(f"the header of {file} {'repeats' if places else 'lacks'} {name}")
+            columns += places
+        toggled = quoted_bytes = 0
+        for block in (first, *others):
+            yield file, block.block, first.header, first.first_place, toggled, len(listed), columns
+            quoted_bytes = quoted_bytes + block.size if toggled % 2 and not block.toggles else 0
+            toggled += block.toggles
+            if quoted_bytes > _LONGEST_RECORD_BYTES:
+                break
+        if toggled % 2:
+            raise ValueError(f"{file} has a quote that is not closed")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines from each that opens a quote to the one that closes it."""
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    before = F.col("toggled") + F.sum("toggles").over(in_block) - F.col("toggles")
+    is_part = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
+    lines, layout = lines.withColumn("before", before), ("file", "header", "width", "columns")
+    parts = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    broken = lines.where(is_part).groupBy(*layout, F.shiftright("before", 1))
+    mended = broken.agg(F.array_join(parts, "\n").alias("line"))
+    return lines.where(~is_part).select(*layout, "line").union(mended.select(*layout, "line"))
+
+
+def _typed(schema: StructType, index: int) -> Column:
+    text = field_value(F.get("fields", F.col("columns")[index]))
+    value = text.try_cast(schema[index].dataType)
+    is_sound = (F.size("fields") == F.col("width")) & (value.isNotNull() | text.isNull())
+    fault = F.format_string("MALFORMED_RECORD in %s: %.200s", "file", "line")
+    return F.when(is_sound, value).otherwise(F.raise_error(fault)).alias(schema[index].name)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Parquet readers skip pages by their statistics. Small pages let a look-up read little else.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 
 class Location:
     """A path, reached through the session's Hadoop configuration."""
@@ -22,7 +25,9 @@ class Location:
         return self._files.getFileStatus(self._path).getLen()
 
     def children(self) -> list[str]:
-        """The names of the files and folders directly inside."""
+        """The names of the files and folders directly inside; none if the path is missing."""
+        if not self.exists():
+            return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def folders_holding(self, file_name: str) -> list[str]:

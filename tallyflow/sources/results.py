@@ -3,22 +3,27 @@
 Each write goes to a folder of its own and counts only once its schema file exists. Readers see the
 old table or the new one, never a mix, and a version that is written again is skipped. A table has
 one writer at a time.
+
+Files are sorted by a hash of the key, so looking up a few keys reads a few pages of each.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.files import Location
+from tallyflow.sources.files import SMALL_PAGES, Location
 
 _MARKER = "_schema.json"
 _COMMIT = "commit"
+_KEY_HASH = "_key_hash"
+# Beyond this many keys, a look-up reads the whole table and joins.
+_MOST_LISTED_KEYS = 512
 
 
 class _Commit(NamedTuple):
@@ -37,8 +42,8 @@ class ResultTable:
 
     Args:
         keys: the columns by which :meth:`upsert` replaces rows.
-        retained: how many past versions stay readable. Older folders are removed, but only
-            those that this object wrote.
+        retained: how many past versions stay readable. Older folders are removed if this
+            object wrote them; :meth:`superseded` lists the others.
     """
 
     def __init__(
@@ -58,23 +63,44 @@ class ResultTable:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return self._newest_per_key(self._scan(commits), len(commits))
 
+    def notes(self, version: int | None = None) -> dict:
+        """What the writer of the current or a past ``version`` saved with it."""
+        commits = _making_up(self._commits(), version)
+        return self._marker(commits[0])["notes"] if commits else {}
+
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """The rows that the keys in ``wanted`` had before a version; None if there was no table."""
         commits = _making_up(self._commits(), before - 1)
         if not commits:
             return None
-        keys = wanted.select(*self.keys).distinct()
-        rows = self._scan(commits).join(keys, self.keys, "left_semi")
+        rows = self._scan(commits)
+        keys = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+        keys = keys.dropna().distinct()
+        listed = keys.select(F.xxhash64(*self.keys)).limit(_MOST_LISTED_KEYS + 1).collect()
+        if len(listed) > _MOST_LISTED_KEYS:
+            rows = rows.join(keys, self.keys, "left_semi")
+        else:
+            # Unlike a long IN list, single comparisons are each held against the page statistics.
+            rows = rows.where(" OR ".join(f"{_KEY_HASH} = {key}L" for (key,) in listed) or "false")
         return self._newest_per_key(rows, len(commits))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def superseded(self) -> list[str]:
+        """The folders that no retained version needs, which their owner may delete.
+
+        This is what earlier runs have left: a table removes only what it wrote itself.
+        """
+        return [self._folder(commit) for commit in self._expired(self._commits())]
+
+    def replace(
+        self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None
+    ) -> None:
         """Make ``rows`` the whole table, by default as the next version."""
         if version is None:
             newest = self.version()
             version = 0 if newest is None else newest + 1
-        self._commit(rows, _Commit(version, 0))
+        self._commit(rows, _Commit(version, 0), notes)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
+    def upsert(self, changes: DataFrame, version: int, notes: Mapping | None = None) -> None:
         """Replace all rows of each key that occurs in ``changes``.
 
         Every second version absorbs the one before it, every fourth the three before it, and so
@@ -86,26 +112,30 @@ class ResultTable:
         commit = _Commit(version, min([first, *(c.first for c in absorbed)]))
         if absorbed:
             newest = changes.withColumn(_COMMIT, F.lit(commit.name))
-            layers = newest.unionByName(self._scan(absorbed))
+            layers = newest.unionByName(self._scan(absorbed).drop(_KEY_HASH))
             changes = self._newest_per_key(layers, len(absorbed) + 1)
-        self._commit(changes, commit)
+        self._commit(changes, commit, notes)
 
-    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
+    def _commit(self, rows: DataFrame, commit: _Commit, notes: Mapping | None) -> None:
         commits = self._commits()
         if commits and commits[0].last > commit.last:
             raise ValueError(f"{self.path} is already past version {commit.last}")
         if commits and commits[0].last == commit.last:
             return
-        rows.write.parquet(self._folder(commit), mode="overwrite")
-        Location(self.spark, f"{self._folder(commit)}/{_MARKER}").create_text(rows.schema.json())
+        marker = json.dumps({**rows.schema.jsonValue(), "notes": notes or {}})
+        if self.keys:
+            rows = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys)).sortWithinPartitions(_KEY_HASH)
+        rows.write.options(**SMALL_PAGES).parquet(self._folder(commit), mode="overwrite")
+        Location(self.spark, f"{self._folder(commit)}/{_MARKER}").create_text(marker)
         self._written.add(commit)
-        self._expire([commit, *commits], commit.last - self.retained)
+        for expired in self._written.intersection(self._expired([commit, *commits])):
+            Location(self.spark, self._folder(expired)).remove()
+            self._written.remove(expired)
 
-    def _expire(self, commits: list[_Commit], oldest: int) -> None:
+    def _expired(self, commits: list[_Commit]) -> list[_Commit]:
+        oldest = commits[0].last - self.retained if commits else 0
         needed = _making_up(commits, oldest)
-        for commit in [c for c in self._written if c.last < oldest and c not in needed]:
-            Location(self.spark, self._folder(commit)).remove()
-            self._written.remove(commit)
+        return [commit for commit in commits if commit.last < oldest and commit not in needed]
 
     def _commits(self) -> list[_Commit]:
         names = Location(self.spark, self.path).folders_holding(_MARKER)
@@ -115,9 +145,12 @@ class ResultTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{_COMMIT}={commit.name}"
 
+    def _marker(self, commit: _Commit) -> dict:
+        return json.loads(Location(self.spark, f"{self._folder(commit)}/{_MARKER}").read_text())
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        saved = Location(self.spark, f"{self._folder(commits[0])}/{_MARKER}").read_text()
-        schema = StructType.fromJson(json.loads(saved)).add(_COMMIT, "string")
+        schema = StructType.fromJson(self._marker(commits[0]))
+        schema.add(_KEY_HASH, "long").add(_COMMIT, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
@@ -126,7 +159,7 @@ class ResultTable:
         if layers > 1:
             newness = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
             rows = rows.withColumn(_COMMIT, newness).where(F.col(_COMMIT) == 1)
-        return rows.drop(_COMMIT)
+        return rows.drop(_COMMIT, _KEY_HASH)
 
 
 def _making_up(commits: list[_Commit], version: int | None) -> list[_Commit]:

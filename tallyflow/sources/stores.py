@@ -2,29 +2,77 @@
 
 A store is divided by date and, below that, by the batch that wrote the rows. Writing a batch again
 replaces its own folders and nothing else, so a replay after a failure adds no duplicates. Any
-Parquet reader can use a store.
+Parquet reader can use those folders.
+
+The many small files of a date can be merged into a few under ``_merged``. A merge counts once the
+list of the batches it holds is written. From then on :class:`Store` reads it in their place, so a
+batch that is replayed after a merge still counts once. A store never deletes a merged batch;
+:meth:`Store.superseded` tells its owner what can go.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.files import Location
+from tallyflow.functions.times import iso_text
+from tallyflow.sources.files import SMALL_PAGES, Location
 from tallyflow.sources.tables import MESSAGES, SCHEMAS
 
 BATCH = "batch"
 EVENT_DATE = "event_date"
+GENERATION = "generation"
+_MERGED, _MERGED_BATCHES = "_merged", "_batches.json"
+_EVENT_HOUR, _DEVICE_BUCKET = "event_hour", "device_bucket"
+_DEVICE_BUCKETS = 2**16
+# A look-up lists at most this many hours, and as many devices in each, for the scan to skip by.
+_MOST_LISTED = 48
 
 STORED_VOLUMES = (
     "kafka_partition long, kafka_offset long, device_id string, read_at timestamp_ntz, volume int"
 )
 
 
+@dataclass(frozen=True)
+class StoredDay:
+    """One date of a store: its newest merge, if any, and the batch folders that this holds."""
+
+    root: str
+    name: str
+    generation: int | None
+    absorbed: frozenset[str]
+
+    @property
+    def date(self) -> date:
+        return date.fromisoformat(self.name.partition("=")[2])
+
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    def merge_folder(self, generation: int) -> str:
+        return f"{self.root}/{_MERGED}/{self.name}/{GENERATION}={generation}"
+
+    def loose_batches(self, spark: SparkSession) -> list[str]:
+        """The names of the batch folders that no merge holds yet."""
+        return sorted(set(Location(spark, self.folder).children()) - self.absorbed)
+
+    def merged(self, generation: int, batches: Iterable[str]) -> StoredDay:
+        """This date after a further merge that also holds ``batches``."""
+        return StoredDay(self.root, self.name, generation, self.absorbed.union(batches))
+
+    def commit(self, spark: SparkSession) -> None:
+        """Make this date's merge, which must have been written, the one that readers use."""
+        marker = Location(spark, f"{self.merge_folder(self.generation)}/{_MERGED_BATCHES}")
+        marker.create_text(json.dumps(sorted(self.absorbed)))
+
+
 @dataclass(frozen=True)
 class Store:
     """A table at ``path``, divided by the date of ``time_column`` if there is one."""
@@ -42,41 +90,160 @@ class Store:
         Location(spark, self.path).make_folder()
         return self
 
+    @staticmethod
+    def is_laid_out(names: Sequence[str]) -> bool:
+        """Whether a folder with these entries is divided by date, or has no data at all."""
+        return all(name.startswith((f"{EVENT_DATE}=", "_", ".")) for name in names)
+
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add ``rows`` under the label ``batch``, replacing an earlier attempt at that batch."""
         dated = {EVENT_DATE: F.col(self.time_column).cast("date")} if self.time_column else {}
         folders = {**dated, BATCH: F.lit(str(batch))}
-        (
-            rows.select(*self.columns)
-            .withColumns(folders)
-            .write.partitionBy(*folders)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+        _replace_folders(rows.select(*self.columns).withColumns(folders), self.path, *folders)
+
+    def write_merges(self, rows: DataFrame) -> None:
+        """Write rows with an ``event_date`` and a ``generation``, as yet unseen by readers."""
+        _replace_folders(rows, f"{self.path}/{_MERGED}", EVENT_DATE, GENERATION)
+
+    def days(
+        self, spark: SparkSession, first: date = date.min, last: date = date.max
+    ) -> list[StoredDay]:
+        """The dates from ``first`` to ``last`` that have rows."""
+        roots = (self.path, f"{self.path}/{_MERGED}")
+        appended, merged = (set(Location(spark, root).children()) for root in roots)
+
+        def day(name: str) -> StoredDay:
+            newest = max(self._generations(spark, name), default=None) if name in merged else None
+            found = StoredDay(self.path, name, newest, frozenset())
+            if newest is None:
+                return found
+            marker = Location(spark, f"{found.merge_folder(newest)}/{_MERGED_BATCHES}")
+            return found.merged(newest, json.loads(marker.read_text()))
+
+        names = sorted(appended | merged)
+        return [day(n) for n in names if f"{EVENT_DATE}={first}" <= n <= f"{EVENT_DATE}={last}"]
 
     def scan(
         self, spark: SparkSession, first: date | None = None, last: date = date.max
     ) -> DataFrame:
         """The rows with their ``event_date`` and ``batch``.
 
-        Given a range of dates, the files of other dates are not even listed, so a stream's batches
-        do not slow down as the store grows.
+        Given a range of dates, the files of other dates are not even listed, so a job does not
+        slow down as the store grows.
         """
-        dated = f"{EVENT_DATE} date, " if self.time_column else ""
-        reader = spark.read.schema(f"{self.schema}, {dated}{BATCH} string")
-        if first is None:
-            return reader.parquet(self.path)
-        wanted = (
-            f"{self.path}/{name}"
-            for name in Location(spark, self.path).children()
-            if f"{EVENT_DATE}={first}" <= name <= f"{EVENT_DATE}={last}"
-        )
-        return reader.option("basePath", self.path).parquet(*wanted)
+        if first is None and not Location(spark, f"{self.path}/{_MERGED}").exists():
+            return spark.read.schema(self._layout).parquet(self.path)
+        days, appended = self.days(spark, first or date.min, last), []
+        for day in days:
+            loose = day.loose_batches(spark) if day.absorbed else [""]
+            appended += (f"{day.folder}/{batch}" for batch in loose)
+        return self.scan_folders(spark, days, appended)
+
+    def scan_folders(
+        self, spark: SparkSession, days: Sequence[StoredDay], appended: Sequence[str], *more: Column
+    ) -> DataFrame:
+        """The merges of ``days`` and the folders ``appended``, with ``more`` columns of each scan."""
+        merges = [day.merge_folder(day.generation) for day in days if day.absorbed]
+
+        def read(base: str, folders: Sequence[str]) -> DataFrame:
+            rows = spark.read.schema(self._layout).option("basePath", base).parquet(*folders)
+            return rows.select(*self.columns, EVENT_DATE, BATCH, *more)
+
+        loose = read(self.path, appended)
+        return loose.union(read(f"{self.path}/{_MERGED}", merges)) if merges else loose
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they were appended. A missing store is an error, not an empty table."""
         return self.scan(spark).select(*self.columns)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders whose rows a merge holds. Once they are deleted, only this class sees those."""
+        folders = []
+        for day in self.days(spark):
+            batches = day.absorbed.intersection(Location(spark, day.folder).children())
+            folders += (f"{day.folder}/{batch}" for batch in sorted(batches))
+            folders += map(day.merge_folder, sorted(self._generations(spark, day.name))[:-1])
+        return folders
+
+    @property
+    def _layout(self) -> str:
+        dated = f"{EVENT_DATE} date, " if self.time_column else ""
+        return f"{self.schema}, {dated}{BATCH} string"
+
+    def _generations(self, spark: SparkSession, day: str) -> list[int]:
+        names = Location(spark, f"{self.path}/{_MERGED}/{day}").folders_holding(_MERGED_BATCHES)
+        return [int(name.partition("=")[2]) for name in names]
+
+
+@dataclass(frozen=True)
+class HourlyStore:
+    """A store that a stream looks back into, by ``device_id`` and ``time_column``.
+
+    It is divided by hour and batch, and its files are sorted by a hash bucket of the device. A
+    look-up lists only its own hours, and skips the pages of other devices and times.
+    """
+
+    path: str
+    schema: str
+    time_column: str
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add ``rows`` under the number ``batch``, replacing an earlier attempt at that batch."""
+        order = {_EVENT_HOUR: _hour(self.time_column), BATCH: F.lit(batch), _DEVICE_BUCKET: _bucket()}
+        placed = rows.select(*self.columns).withColumns(order)
+        placed = placed.sortWithinPartitions(*order, self.time_column)
+        _replace_folders(placed, self.path, _EVENT_HOUR, BATCH, **SMALL_PAGES)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows as they were appended."""
+        return self.scan(spark).select(*self.columns)
+
+    def scan(
+        self, spark: SparkSession, first: datetime = datetime.min, last: datetime = datetime.max
+    ) -> DataFrame:
+        """The rows, with their ``batch``, of the hours that hold ``first`` to ``last``."""
+        low, high = (f"{_EVENT_HOUR}={time.isoformat(timespec='hours')}" for time in (first, last))
+        names = Location(spark, self.path).children()
+        return self._read_hours(spark, [name for name in names if low <= name <= high])
+
+    def scan_around(self, spans: DataFrame) -> DataFrame:
+        """The rows of each ``device_id`` in ``spans`` from ``first`` to ``last``, and few others."""
+        spark, buckets = spans.sparkSession, F.collect_set(_bucket())
+        hours = spans.groupBy(_hour("first")).agg(
+            F.min("first"), F.max("last"), F.when(F.size(buckets) <= _MOST_LISTED, buckets)
+        )
+        stored, wanted = set(Location(spark, self.path).children()), {}
+        for hour, first, last, listed in hours.collect():
+            devices = " OR ".join(f"{_DEVICE_BUCKET} = {bucket}" for bucket in listed or ())
+            times = f"{self.time_column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+            wanted[f"{_EVENT_HOUR}={hour}"] = f"{times} AND ({devices or 'true'})"
+        rows = self._read_hours(spark, sorted(stored.intersection(wanted)))
+        return rows.where(" OR ".join(wanted.values())) if 0 < len(wanted) <= _MOST_LISTED else rows
+
+    def _read_hours(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        layout = f"{self.schema}, {_DEVICE_BUCKET} int, {_EVENT_HOUR} string, {BATCH} long"
+        reader = spark.read.schema(layout)
+        if names:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+
+def _hour(time: str) -> Column:
+    return F.left(iso_text(F.col(time)), F.lit(len("yyyy-MM-ddTHH")))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_BUCKETS)).cast("int")
+
+
+def _replace_folders(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **options)
+    writer.parquet(path, mode="overwrite")
+
 
 def volume_store(path: str) -> Store:
     """Noise readings, identified by the partition and offset of their message."""

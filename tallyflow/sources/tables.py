@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.session import parallelism
 from tallyflow.sources.files import Location
@@ -67,7 +72,7 @@ def stream_parquet(
 
     If ``bounded``, a large backlog is worked off in batches that the cluster can cache.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif bounded:
@@ -88,6 +93,14 @@ def spread_file(df: DataFrame, path: str) -> DataFrame:
     return df if size is None or size >= cores * _ROW_GROUP_BYTES else df.repartition(cores)
 
 
+def literal_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table of tuples. Unlike ``createDataFrame``, it runs no Python on the executors."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, record)) for record in records], default=str)
+    rows = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the written table."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

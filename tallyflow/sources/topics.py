@@ -12,19 +12,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyflow.session import BATCH_ROWS_PER_TASK, parallelism
 from tallyflow.sources.files import Location
 from tallyflow.sources.tables import MESSAGES, spread_file, stream_parquet, table_path
 
 Start = Literal["earliest", "latest"]
+_KAFKA_BATCH_BOUND = "maxOffsetsPerTrigger"
 
 
 class Topic(Protocol):
     """What producers and consumers need from a topic."""
 
+    # How many partitions it has, if that is known.
+    partitions: int | None
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages, as a table."""
 
@@ -33,7 +38,8 @@ class Topic(Protocol):
     ) -> DataFrame:
         """The messages as a stream. ``start`` applies only while ``checkpoint`` is new.
 
-        ``ordered`` asks that a backlog not be cut into batches against a device's arrival order.
+        Batches are of a bounded size, and a topic cuts them without regard to time. With ``ordered``,
+        each has all that has arrived instead, for a consumer that cuts it by time itself.
         """
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -60,11 +66,11 @@ class FolderTopic:
         self, spark: SparkSession, checkpoint: str, start: Start, ordered: bool = False
     ) -> DataFrame:
         _check_start(start)
-        # Files that were written together are in no order, so only the whole backlog is sure to be.
-        messages = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch, not ordered)
-        backlog = self._backlog(spark, checkpoint, start)
-        if backlog:
-            messages = messages.where(~F.col("_metadata.file_name").isin(backlog))
+        files_per_batch = None if ordered else self.files_per_batch
+        messages = stream_parquet(spark, self.path, MESSAGES, files_per_batch, bounded=not ordered)
+        ends = self._backlog_ends(spark, checkpoint, start)
+        if json.loads(ends):
+            messages = messages.where(_is_beyond(ends))
         return spread_file(messages, self.path)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -78,13 +84,17 @@ class FolderTopic:
         )
         return logged.writeStream.format("parquet").option("path", self.path)
 
-    def _backlog(self, spark: SparkSession, checkpoint: str, start: Start) -> list[str]:
-        """The files that this consumer skips unread, fixed when it first subscribes."""
-        saved = Location(spark, f"{checkpoint}/backlog.json")
+    def _backlog_ends(self, spark: SparkSession, checkpoint: str, start: Start) -> str:
+        """JSON of the last offset and time to skip in each partition, fixed on first subscribing."""
+        saved = Location(spark, f"{checkpoint}/start-offsets.json")
         if not saved.exists():
-            files = self.read(spark).inputFiles() if start == "latest" else []
-            saved.create_text(json.dumps([file.rpartition("/")[2] for file in files]))
-        return json.loads(saved.read_text())
+            found = []
+            if start == "latest":
+                partitions = self.read(spark).groupBy("kafka_partition")
+                found = partitions.agg(F.max("kafka_offset"), F.max("logged_at")).collect()
+            ends = {key: {"offset": offset, "time": time.isoformat()} for key, offset, time in found}
+            saved.create_text(json.dumps(ends))
+        return saved.read_text()
 
 
 @dataclass(frozen=True)
@@ -94,11 +104,13 @@ class KafkaTopic:
     Attributes:
         options: connector options, such as ``kafka.bootstrap.servers``.
         zone: the local zone, in which times of arrival are given.
+        partitions: their number, which lets a consumer tell when all have passed some time.
     """
 
     name: str
     options: Mapping[str, str]
     zone: str = "UTC"
+    partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.options, subscribe=self.name)
@@ -109,6 +121,10 @@ class KafkaTopic:
     ) -> DataFrame:
         _check_start(start)
         options = {**self.options, "subscribe": self.name, "startingOffsets": start}
+        if ordered:
+            options.pop(_KAFKA_BATCH_BOUND, None)
+        elif _KAFKA_BATCH_BOUND not in options:
+            options[_KAFKA_BATCH_BOUND] = str(BATCH_ROWS_PER_TASK.of(spark) * parallelism(spark))
         return from_kafka_records(spark.readStream.load(format="kafka", **options), self.zone)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -146,6 +162,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("device_id").alias("key"), F.col("payload").alias("value"))
 
 
+def _is_beyond(ends: str) -> Column:
+    """Whether a message is new. A folder's offsets need not rise with time, so either shows it."""
+    by_partition = F.from_json(F.lit(ends), "map<string, struct<offset: long, time: timestamp_ntz>>")
+    end = F.try_element_at(by_partition, F.col("kafka_partition").cast("string"))
+    return end.isNull() | (F.col("kafka_offset") > end["offset"]) | (F.col("logged_at") > end["time"])
+
+
 def _check_start(start: str) -> None:
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")

@@ -4,7 +4,8 @@ The buffers hold a number of rows, not a stretch of time, in order of arrival. T
 result table, where dashboards can read them and restarts find them. A batch is merged in by a
 top-k that trims every task's rows before the shuffle, so a device that floods the topic does not
 end up in one task, as it would with a per-key state function. The merge gives the same buffers
-however the messages are divided into batches, and in whatever order the batches come.
+however the messages are divided into batches, and in whatever order the batches come. A batch
+reads and writes only the buffers of its own devices.
 """
 
 from __future__ import annotations
@@ -74,19 +75,28 @@ class BufferedView(LiveTable, ABC):
         """The view of some devices, from their buffered rows and ``message_count``."""
 
     def start(
-        self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
+        self,
+        topic: Topic,
+        period: Period = EVERY_SECOND,
+        start: Start = "earliest",
+        buffers_only: bool = False,
     ) -> StreamingQuery:
-        """Follow ``topic``. Rejected messages go to ``quarantine``, not into a buffer."""
+        """Follow ``topic``. Rejected messages go to ``quarantine``, not into a buffer.
+
+        A folder that is only ever read through :meth:`buffers` can do with ``buffers_only``.
+        """
         checked = self._check(topic.subscribe(self.spark, self.checkpoint, start))
-        return consume(
-            checked, self._advance, self._columns, self.quarantine, self.checkpoint, period
-        )
+        advance = self._advance_buffers if buffers_only else self._advance
+        return consume(checked, advance, self._columns, self.quarantine, self.checkpoint, period)
 
     def buffers(self) -> DataFrame:
         """The buffered messages; ``place`` 1 is the oldest one kept."""
         place = F.row_number().over(Window.partitionBy(*self._buffer_keys).orderBy(*ARRIVAL))
         return self._buffers.read().select(place.alias("place"), *self._columns)
 
+    def _advance_buffers(self, fresh: DataFrame, batch_id: int) -> None:
+        self._buffers.upsert(self._merge(fresh, batch_id), batch_id)
+
     def _advance(self, fresh: DataFrame, batch_id: int) -> None:
         with cached(self._merge(fresh, batch_id)) as buffers:
             run_together(
@@ -97,7 +107,7 @@ class BufferedView(LiveTable, ABC):
 
     def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         counts = rows.groupBy("device_id").agg(F.count("*").alias("message_count"))
-        earlier = self._buffers.lookup(counts, before=batch_id)
+        earlier = self._buffers.lookup(rows, before=batch_id)
         if earlier is not None:
             rows = rows.union(earlier.select(*rows.columns))
             counts = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.functions.times import moment
 from tallyflow.operators.correlation import (
     block_of,
     group_blocks,
@@ -15,21 +14,21 @@ from tallyflow.operators.correlation import (
     moments,
     pearson,
 )
-from tallyflow.operators.skew import salted_join
 from tallyflow.sensors import DISTANCE, MIN_PAIRS, PER_DEVICE, SOUND
 from tallyflow.session import cached
-from tallyflow.sources.stores import BATCH, EVENT_DATE, Store
+from tallyflow.sources.stores import BATCH, HourlyStore
 from tallyflow.streaming.runner import LiveTable, Period, for_each_batch
 
 _BUCKET = ["device_id", "bucket_start"]
-_SEEN = "device_id string, bucket_start timestamp_ntz, sensor_type string, value double"
+_MOMENTS = "struct<rows: long, known: long, mean: double, variance: double>"
+_SEEN = f"device_id string, bucket_start timestamp_ntz, sound {_MOMENTS}, distance {_MOMENTS}"
 
 
 class LiveCorrelation(LiveTable):
     """Adds the pairs that each batch completes to one running block per device.
 
-    A partner may arrive any time later, so past readings are kept, in a store and not in memory.
-    A batch reads only the dates that it has readings for.
+    A partner may arrive any time later, so each batch leaves the moments of its readings per device
+    and bucket in a store. A later batch reads back only those around its own devices and times.
     """
 
     def __init__(
@@ -37,13 +36,12 @@ class LiveCorrelation(LiveTable):
     ) -> None:
         super().__init__(spark, folder, PER_DEVICE)
         self.bucket, self.min_pairs = bucket, min_pairs
-        self._seen = Store(f"{folder}/seen", _SEEN, "bucket_start")
+        self._seen = HourlyStore(f"{folder}/seen", _SEEN, "bucket_start")
 
     def start(self, readings: DataFrame, period: Period = "10 seconds") -> StreamingQuery:
         """Follow a stream of stored traffic readings."""
-        self._seen.create(self.spark)
         paired = readings.where(F.col("sensor_type").isin(SOUND, DISTANCE))
-        bucketed = in_buckets(paired, self.bucket).select(*self._seen.columns)
+        bucketed = in_buckets(paired, self.bucket).select(*_BUCKET, "sensor_type", "value")
         return for_each_batch(bucketed, self._advance, self.checkpoint, period)
 
     def read(self) -> DataFrame:
@@ -51,37 +49,22 @@ class LiveCorrelation(LiveTable):
         return pearson(self.table.read(), PER_DEVICE, self.min_pairs)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.append(batch, batch_id)
-        with cached(self._new_blocks(batch, batch_id)) as blocks:
-            earlier = self.table.lookup(blocks, before=batch_id)
+        is_sound = F.col("sensor_type") == SOUND
+        sides = (moments(is_sound).alias("sound"), moments(~is_sound).alias("distance"))
+        with cached(batch.groupBy(*_BUCKET).agg(*sides)) as new:
+            self._seen.append(new, batch_id)
+            blocks, earlier = self._new_blocks(new, batch_id), self.table.lookup(new, before=batch_id)
             all_blocks = blocks if earlier is None else blocks.unionByName(earlier)
             self.table.upsert(merge_blocks(all_blocks, PER_DEVICE), batch_id)
 
-    def _new_blocks(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """New sounds pair with all distances of their bucket, and old sounds with the new ones."""
-        rows = batch.withColumn("is_new", F.lit(True))
-        if batch_id > 0 and not batch.isEmpty():
-            partners = self._partners(batch, batch_id)
-            rows = rows.unionByName(partners.withColumn("is_new", F.lit(False)))
-        new, sound = F.col("is_new"), F.col("sensor_type") == SOUND
-        completed = F.array(
-            block_of(moments(sound & new), moments(~sound)),
-            block_of(moments(sound & ~new), moments(~sound & new)),
-        )
-        buckets = rows.groupBy(*_BUCKET).agg(completed.alias("blocks"))
-        blocks = buckets.select("device_id", F.inline("blocks")).where(F.col("pairs") > 0)
-        return group_blocks(blocks, PER_DEVICE)
-
-    def _partners(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The readings of earlier batches that share a bucket with this one."""
-        start = F.col("bucket_start")
-        dates, first, last = batch.agg(
-            F.collect_set(start.cast("date")), F.min(start), F.max(start)
-        ).first()
-        earlier = self._seen.scan(batch.sparkSession, first.date(), last.date()).where(
-            F.col(EVENT_DATE).isin(dates)
-            & start.between(moment(first), moment(last))
-            & (F.col(BATCH).cast("long") < batch_id)
-        )
-        buckets = batch.select(*_BUCKET).distinct()
-        return salted_join(earlier.select(*batch.columns), buckets, _BUCKET, "left_semi")
+    def _new_blocks(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """A bucket's new readings pair with each other, and with those of every earlier batch."""
+        sound, distance, start = F.col("sound"), F.col("distance"), F.col("bucket_start")
+        blocks = new.select("device_id", F.inline(F.array(block_of(sound, distance))))
+        if batch_id > 0:
+            spans = new.select("device_id", start.alias("first"), start.alias("last"))
+            seen = self._seen.scan_around(spans).where(F.col(BATCH) < batch_id)
+            met = new.join(seen.select(*_BUCKET, F.struct(sound, distance).alias("old")), _BUCKET)
+            crossed = (block_of(sound, F.col("old.distance")), block_of(F.col("old.sound"), distance))
+            blocks = blocks.union(met.select("device_id", F.inline(F.array(*crossed))))
+        return group_blocks(blocks.where(F.col("pairs") > 0), PER_DEVICE)

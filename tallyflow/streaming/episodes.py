@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.functions.times import moment
 from tallyflow.operators.breaches import is_above, starts_breach
 from tallyflow.operators.messages import ARRIVAL, check_live_volumes
 from tallyflow.operators.ranking import newest_k
-from tallyflow.operators.series import Series, previous_row, running_sum
+from tallyflow.operators.series import Series
 from tallyflow.sensors import BREACH_THRESHOLD, PER_DEVICE
-from tallyflow.session import cached
+from tallyflow.session import BATCH_ROWS_PER_TASK, cached, parallelism
+from tallyflow.sources.results import ResultTable
 from tallyflow.sources.stores import BATCH, Store, message_quarantine
 from tallyflow.sources.topics import Start, Topic
 from tallyflow.streaming.runner import EVERY_SECOND, LiveTable, Period, consume
@@ -22,44 +27,93 @@ EPISODES = (
 )
 
 
+# A point in the order of arrival: a time, and the last partition that has passed it, or all.
+_Cut = tuple[datetime | None, int | None]
+
+
 class BreachLog(LiveTable):
     """Appends each ended breach to the store ``ended``. Its state is each device's latest breach.
 
-    Batches are taken as they come. A topic keyed by device delivers them in arrival order.
+    A device's messages may lie in several partitions. So messages are first written to a table, and
+    held there until all partitions have passed them or they are ``patience`` older than the newest.
+    What is due is worked off in steps of a bounded size, cut by time of arrival. A message that
+    turns up later still counts as if it had arrived then.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: float = BREACH_THRESHOLD
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: float = BREACH_THRESHOLD,
+        patience: timedelta = timedelta(minutes=1),
     ) -> None:
         super().__init__(spark, folder, PER_DEVICE)
-        self.threshold = threshold
+        self.threshold, self.patience = threshold, patience
         self.ended = Store(f"{folder}/ended", EPISODES)
         self.quarantine = message_quarantine(f"{folder}/quarantine")
+        self._held = ResultTable(spark, f"{folder}/held")
 
     def start(
         self, topic: Topic, period: Period = EVERY_SECOND, start: Start = "earliest"
     ) -> StreamingQuery:
         """Follow the volume topic. Rejected messages go to ``quarantine`` and end no breach."""
         self.ended.create(self.spark)
-        messages = topic.subscribe(self.spark, self.checkpoint, start, ordered=True)
-        checked = check_live_volumes(messages)
+        checked = check_live_volumes(topic.subscribe(self.spark, self.checkpoint, start, ordered=True))
+
+        def advance(fresh: DataFrame, batch_id: int) -> None:
+            self._hold(fresh, batch_id)
+            for cut in self._cuts(self._waiting(batch_id), topic.partitions):
+                self._settle(batch_id, cut)
+
         columns = ["device_id", *ARRIVAL, "volume"]
-        return consume(checked, self._advance, columns, self.quarantine, self.checkpoint, period)
+        return consume(checked, advance, columns, self.quarantine, self.checkpoint, period, cache=False)
 
     def read(self) -> DataFrame:
-        """All breaches so far, the ended ones and those still open."""
+        """All breaches so far, ended or open, as if no earlier message were still to come."""
         version = self.table.version()
+        latest = self.table.read(version)
+        waiting = self._waiting(self.table.notes(version)["batch"], version)
         ended = self.ended.scan(self.spark).where(F.col(BATCH).cast("long") <= F.lit(version))
-        return ended.drop(BATCH).unionByName(self.table.read(version).where("is_open"))
+        return ended.drop(BATCH).unionByName(self._episodes(waiting, latest))
 
-    def _advance(self, fresh: DataFrame, batch_id: int) -> None:
-        with cached(self._episodes(fresh, batch_id)) as episodes:
-            self.ended.append(episodes.where(~F.col("is_open")), batch_id)
+    def _hold(self, fresh: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and self._held.version() != batch_id:
+            fresh = fresh.union(self._waiting(batch_id - 1))
+        self._held.replace(fresh.sortWithinPartitions("logged_at"), batch_id)
+
+    def _waiting(self, batch_id: int, version: int | None = None) -> DataFrame:
+        """The messages held as of a batch that a ``version`` of the state does not cover."""
+        held, done = self._held.read(batch_id), self.table.notes(version)
+        if done.get("batch") != batch_id or done["time"] is None:
+            return held
+        return held.where(~_up_to((datetime.fromisoformat(done["time"]), done["partition"])))
+
+    def _cuts(self, waiting: DataFrame, partitions: int | None) -> list[_Cut]:
+        """Where each step ends. Later messages than the last cut stay held."""
+        found = waiting.groupBy("kafka_partition").agg(F.max("logged_at"), F.count("*")).collect()
+        if not found:
+            return [(None, None)]
+        reached = [(time, partition) for partition, time, _ in found]
+        last = (max(reached)[0] - self.patience, None)
+        if partitions and len(found) >= partitions and min(reached)[0] > last[0]:
+            last = min(reached)
+        step_rows = BATCH_ROWS_PER_TASK.of(self.spark) * parallelism(self.spark)
+        steps = math.ceil(sum(count for *_, count in found) / step_rows)
+        shares = [step / steps for step in range(1, steps)]
+        times = waiting.agg(F.percentile_approx("logged_at", shares)).first()[0] if shares else []
+        return [*((time, None) for time in sorted(set(times)) if time < last[0]), last]
+
+    def _settle(self, batch_id: int, cut: _Cut) -> None:
+        newest, due = self.table.version(), self._waiting(batch_id).where(_up_to(cut))
+        version = 0 if newest is None else newest + 1
+        done = {"batch": batch_id, "time": cut[0] and cut[0].isoformat(), "partition": cut[1]}
+        with cached(self._episodes(due, self.table.lookup(due, before=version))) as episodes:
+            self.ended.append(episodes.where(~F.col("is_open")), version)
             latest = newest_k(episodes, PER_DEVICE, ["episode_no"], 1).drop("place")
-            self.table.upsert(latest, batch_id)
+            self.table.upsert(latest, version, done)
 
-    def _episodes(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The breaches that this batch begins, extends or ends."""
+    def _episodes(self, fresh: DataFrame, latest: DataFrame | None) -> DataFrame:
+        """The breaches that ``fresh`` messages begin, extend or end, after the ``latest`` ones."""
         rows = fresh.select(
             "device_id",
             *ARRIVAL,
@@ -69,7 +123,6 @@ class BreachLog(LiveTable):
             F.lit(1).alias("readings"),
             F.lit(0).alias("ended_before"),
         )
-        latest = self.table.lookup(fresh, before=batch_id)
         if latest is not None:
             # One row stands for a device's past. Having no arrival time, it sorts first.
             past = latest.withColumns(
@@ -81,10 +134,8 @@ class BreachLog(LiveTable):
             rows = rows.unionByName(past, allowMissingColumns=True).select(*rows.columns)
 
         began = starts_breach(self.threshold).cast("int") + F.col("ended_before")
-        numbered = (
-            Series.of(rows, PER_DEVICE, ARRIVAL)
-            .add(before=previous_row("volume"))
-            .add(episode_no=running_sum(began))
+        numbered = Series.of(rows, PER_DEVICE, ARRIVAL).add_steps(
+            ["volume", "ended_before"], episode_no=began
         )
         above = is_above(self.threshold)
         episodes = numbered.to_df().groupBy("device_id", "episode_no")
@@ -95,3 +146,9 @@ class BreachLog(LiveTable):
             F.max("volume").alias("peak_volume"),
             F.bool_and(above).alias("is_open"),
         ).where(F.isnotnull("readings"))
+
+
+def _up_to(cut: _Cut) -> Column:
+    time, partition = cut
+    passed = F.lit(True) if partition is None else F.col("kafka_partition") <= partition
+    return (F.col("logged_at") < moment(time)) | ((F.col("logged_at") == moment(time)) & passed)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import functools
-import operator
+import threading
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +15,13 @@ from tallyflow.operators.correlation import group_blocks, pair_blocks
 from tallyflow.operators.distributions import pool_counts
 from tallyflow.operators.traffic import TrafficAnalysis, hourly_value_counts
 from tallyflow.sensors import LOOKBACK_HOURS, NOISE_FLOOR, PER_DEVICE
-from tallyflow.session import run_together
+from tallyflow.session import cached, run_together
 from tallyflow.sources.results import ResultTable
-from tallyflow.sources.stores import BATCH, sensor_store
+from tallyflow.sources.stores import BATCH, HourlyStore
+from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.runner import Period, for_each_batch
 
+REFRESH_PERIOD = "10 seconds"
 SECTIONS = {
     "statistics": TrafficAnalysis.statistics,
     "histograms": TrafficAnalysis.histograms,
@@ -28,7 +30,9 @@ SECTIONS = {
     "correlation": TrafficAnalysis.correlation,
 }
 
-_HOUR = timedelta(hours=1)
+# Pairs are kept per device and stretch of this many minutes, which must divide an hour.
+_STRETCH_MINUTES = 5
+_STRETCH = ["device_id", "stretch_start"]
 
 
 class RefreshedTrafficReport:
@@ -36,8 +40,11 @@ class RefreshedTrafficReport:
 
     The clock is the latest ``received_at`` so far, given as ``as_of`` in every table, so a replay
     gives the same report. A refresh does not read the whole look-back again. Its value counts gain
-    the readings that arrive and lose those that age out, and its pairs are found anew only for the
-    clock hours that changed. Keep ``hours`` and ``floor`` the same for the life of a folder.
+    the readings that arrive and lose those that age out, and a device's pairs are found anew only
+    for the few minutes around those readings.
+
+    A refresh counts once its :meth:`settings` are written, after all sections. If a report is
+    started with other settings than the saved ones, it is first rebuilt from the store.
     """
 
     def __init__(
@@ -47,95 +54,116 @@ class RefreshedTrafficReport:
         hours: float = LOOKBACK_HOURS,
         floor: float = NOISE_FLOOR,
     ) -> None:
-        self.spark, self.lookback, self.floor = spark, hours * _HOUR, floor
+        self.spark, self.hours, self.floor = spark, hours, floor
         self.checkpoint = f"{folder}/checkpoint"
-        self.store = sensor_store(f"{folder}/readings")
-        self._clock = ResultTable(spark, f"{folder}/state/clock")
+        self.store = HourlyStore(f"{folder}/readings", SCHEMAS["sensor_readings"], "event_ts")
+        self._settings = ResultTable(spark, f"{folder}/settings")
         self._counts = ResultTable(spark, f"{folder}/state/counts")
         self._blocks = ResultTable(spark, f"{folder}/state/blocks")
         self._tables = {name: ResultTable(spark, f"{folder}/{name}") for name in SECTIONS}
+        self._one_at_a_time = threading.Lock()
 
-    def start(self, readings: DataFrame, period: Period = "10 seconds") -> StreamingQuery:
+    def start(self, readings: DataFrame, period: Period = REFRESH_PERIOD) -> StreamingQuery:
         """Follow a stream of traffic readings, refreshing whenever some have arrived."""
-        self.store.create(self.spark)
-        return for_each_batch(readings, self._refresh, self.checkpoint, period)
+        self.retune(self.hours, self.floor)
+        stream = readings.select(*self.store.columns)
+        return for_each_batch(stream, self._refresh, self.checkpoint, period)
+
+    def retune(self, hours: float, floor: float) -> None:
+        """Go on with these settings, and apply them to all that is stored. The stream may run."""
+        with self._one_at_a_time:
+            self.hours, self.floor, last = hours, floor, self._last()
+            if last and (last.hours, last.floor) != (hours, floor):
+                stored = self.store.scan(self.spark, self._oldest(last.as_of) or datetime.max)
+                readings = stored.where(F.col(BATCH) <= last.batch)
+                self._publish(*self._summaries(readings, last.as_of), last.as_of, last.batch)
 
     def read(self, section: str = "statistics") -> DataFrame:
-        """One of ``SECTIONS``, as of its last refresh."""
-        return self._tables[section].read()
+        """One of ``SECTIONS``, as of the last finished refresh."""
+        version = self._settings.version()
+        return self._tables[section].read(-1 if version is None else version)
 
-    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = self._clock.read(batch_id - 1).first()[0] if batch_id > 0 else None
-        now, _ = run_together(
-            spark,
-            lambda: batch.agg(F.greatest(F.max("received_at"), moment(before))).first()[0],
-            lambda: self.store.append(batch, batch_id),
-        )
-        run_together(
-            spark,
-            lambda: self._clock.replace(spark.range(1).select(moment(now).alias("now")), batch_id),
-            lambda: self._counts.replace(self._next_counts(batch, batch_id, before, now), batch_id),
-            lambda: self._blocks.replace(self._next_blocks(batch, batch_id, before, now), batch_id),
-        )
-        blocks = group_blocks(self._blocks.read(batch_id), PER_DEVICE)
-        analysis = TrafficAnalysis(self._counts.read(batch_id), blocks, self.floor)
+    def settings(self) -> DataFrame:
+        """One row: the report's ``hours``, ``floor`` and ``as_of``, and its last ``batch``."""
+        return self._settings.read()
 
-        def replace(name: str) -> None:
-            section = SECTIONS[name](analysis).withColumn("as_of", moment(now))
-            self._tables[name].replace(section, batch_id)
+    def _last(self) -> Row | None:
+        return None if self._settings.version() is None else self.settings().first()
 
-        run_together(spark, *(functools.partial(replace, name) for name in SECTIONS))
+    def _oldest(self, now: datetime | None) -> datetime | None:
+        """The start of the look-back. Before the first reading, there is no clock and no start."""
+        return now and now - timedelta(hours=self.hours)
 
     def _covered(self, now: datetime | None) -> Column:
-        """The readings in the look-back. Before the first one, there is no clock and none is."""
-        return F.col("event_ts") >= moment(now) - self.lookback
-
-    def _next_counts(
-        self, batch: DataFrame, batch_id: int, before: datetime | None, now: datetime | None
-    ) -> DataFrame:
-        gained = hourly_value_counts(batch.where(self._covered(now)), self.floor)
-        if before is None:
-            return gained
-        dates = ((before - self.lookback).date(), (now - self.lookback).date())
-        aged_out = self.store.scan(self.spark, *dates).where(
-            self._covered(before) & ~self._covered(now) & (F.col(BATCH).cast("long") < batch_id)
+        return F.col("event_ts") >= moment(self._oldest(now))
+
+    def _summaries(self, readings: DataFrame, now: datetime | None) -> tuple[DataFrame, DataFrame]:
+        covered = readings.where(self._covered(now))
+        return hourly_value_counts(covered, self.floor), _blocks_by_stretch(covered)
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        with self._one_at_a_time:
+            last = self._last()
+            if last and last.batch >= batch_id:
+                return
+            before = last and last.as_of
+            now, _ = run_together(
+                batch.sparkSession,
+                lambda: batch.agg(F.greatest(F.max("received_at"), moment(before))).first()[0],
+                lambda: self.store.append(batch, batch_id),
+            )
+            if before is None:
+                self._publish(*self._summaries(batch, now), now, batch_id)
+            else:
+                self._slide(batch.where(self._covered(now)), batch_id, before, now)
+
+    def _slide(self, arrived: DataFrame, batch_id: int, before: datetime, now: datetime) -> None:
+        version, stretch = self._settings.version(), timedelta(minutes=_STRETCH_MINUTES)
+        aged_out = (
+            self.store.scan(self.spark, self._oldest(before), self._oldest(now))
+            .where(self._covered(before) & ~self._covered(now) & (F.col(BATCH) < batch_id))
+            .select(*arrived.columns)
         )
-        lost = hourly_value_counts(aged_out, self.floor).withColumn("n", -F.col("n"))
-        changes = self._counts.read(batch_id - 1).union(gained).union(lost)
-        return pool_counts(changes, ["device_id", "sensor_type", "hour_of_day"]).where("n > 0")
-
-    def _next_blocks(
-        self, batch: DataFrame, batch_id: int, before: datetime | None, now: datetime | None
-    ) -> DataFrame:
-        arrived = batch.where(self._covered(now))
-        if before is None:
-            return _blocks_by_hour(arrived)
-
-        # The present and the future always count as changed, so the look-back bounds this list.
-        oldest, present = _hour_of(now - self.lookback), _hour_of(now)
-        past_hours = _with_hour(arrived).where(F.col("hour_start") < moment(present))
-        changed = {oldest, *past_hours.agg(F.collect_set("hour_start")).first()[0]}
-
-        def has_changed(time: Column) -> Column:
-            within = ((time >= moment(hour)) & (time < moment(hour + _HOUR)) for hour in changed)
-            return functools.reduce(operator.or_, within, time >= moment(present))
-
-        hour_start = F.col("hour_start")
-        kept = self._blocks.read(batch_id - 1).where(
-            (hour_start > moment(oldest)) & ~has_changed(hour_start)
+        gained, lost = (hourly_value_counts(rows, self.floor) for rows in (arrived, aged_out))
+        changes = self._counts.read(version).union(gained).union(lost.withColumn("n", -F.col("n")))
+        counts = pool_counts(changes, ["device_id", "sensor_type", "hour_of_day"]).where("n > 0")
+
+        start = F.col("stretch_start")
+        with cached(_with_stretch(arrived.union(aged_out)).select(*_STRETCH).distinct()) as changed:
+            spans = changed.select("device_id", start.alias("first"), (start + stretch).alias("last"))
+            redone = _blocks_by_stretch(self.store.scan_around(spans).where(self._covered(now)))
+            kept = self._blocks.read(version).join(changed, _STRETCH, "left_anti")
+            self._publish(counts, kept.union(redone.join(changed, _STRETCH)), now, batch_id)
+
+    def _publish(
+        self, counts: DataFrame, blocks: DataFrame, now: datetime | None, batch_id: int
+    ) -> None:
+        # A refresh that was stopped may have left some tables ahead, and with other settings.
+        tables = (self._counts, self._blocks)
+        version = 1 + max((v for table in tables if (v := table.version()) is not None), default=-1)
+        run_together(
+            self.spark,
+            lambda: self._counts.replace(counts, version),
+            lambda: self._blocks.replace(blocks, version),
         )
-        covered = self.store.scan(self.spark, oldest.date()).where(self._covered(now))
-        return kept.union(_blocks_by_hour(covered.where(has_changed(F.col("event_ts")))))
+        per_device = group_blocks(self._blocks.read(version), PER_DEVICE)
+        analysis = TrafficAnalysis(self._counts.read(version), per_device, self.floor)
 
+        def replace(name: str) -> None:
+            section = SECTIONS[name](analysis).withColumn("as_of", moment(now))
+            self._tables[name].replace(section, version)
 
-def _hour_of(time: datetime) -> datetime:
-    return time.replace(minute=0, second=0, microsecond=0)
+        run_together(self.spark, *(functools.partial(replace, name) for name in SECTIONS))
+        values = {"hours": float(self.hours), "floor": float(self.floor), "batch": batch_id}
+        columns = (F.lit(value).alias(name) for name, value in values.items())
+        settings = self.spark.range(1, numPartitions=1).select(*columns, moment(now).alias("as_of"))
+        self._settings.replace(settings, version)
 
 
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("hour_start", bucket_start(F.col("event_ts"), "1 hour"))
+def _with_stretch(readings: DataFrame) -> DataFrame:
+    start = bucket_start(F.col("event_ts"), f"{_STRETCH_MINUTES} minutes")
+    return readings.withColumn("stretch_start", start)
 
 
-def _blocks_by_hour(readings: DataFrame) -> DataFrame:
-    return pair_blocks(_with_hour(readings), keys=["device_id", "hour_start"])
+def _blocks_by_stretch(readings: DataFrame) -> DataFrame:
+    return pair_blocks(_with_stretch(readings), keys=_STRETCH)

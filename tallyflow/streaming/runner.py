@@ -8,6 +8,7 @@ starting it again resumes from there.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,11 @@ def consume(
     quarantine: Store,
     checkpoint: str,
     period: Period,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Hand the ``columns`` of each batch's accepted messages to ``handle``; quarantine the others.
 
-    The batch is cached in between, so each message is fetched and parsed once.
+    With ``cache``, which suits batches of a bounded size, each message is fetched and parsed once.
     """
     quarantine.create(checked.sparkSession)
     only_for_rejects = (
@@ -72,7 +74,7 @@ def consume(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             run_together(
                 batch.sparkSession,
                 lambda: handle(accepted(batch).select(*columns), batch_id),

@@ -6,12 +6,14 @@ store is a Parquet folder, or a database table keyed by partition and offset.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.messages import check_stored_events, check_stored_volumes
-from tallyflow.sources.database import SENSOR_STORE_DDL, VOLUME_STORE_DDL, DatabaseTable
+from tallyflow.sources.database import SENSOR_STORE_COLUMNS, VOLUME_STORE_COLUMNS, DatabaseTable
 from tallyflow.sources.stores import Store, message_quarantine, sensor_store, volume_store
 from tallyflow.sources.tables import MESSAGES
 from tallyflow.sources.topics import Topic
@@ -30,7 +32,7 @@ def store_volumes(
     checked = check_stored_volumes(topic.subscribe(spark, checkpoint, "earliest"))
     readings = checked.withColumn("read_at", F.col("logged_at"))
     if isinstance(table, DatabaseTable):
-        return _into_database(readings, table, VOLUME_STORE_DDL, quarantine, checkpoint, period)
+        return _into_database(readings, table, VOLUME_STORE_COLUMNS, quarantine, checkpoint, period)
     return _into_store(readings, volume_store(table), quarantine, checkpoint, period)
 
 
@@ -45,7 +47,7 @@ def store_readings(
     """Append every typed, valued event to the traffic store, however late it is."""
     readings = check_stored_events(topic.subscribe(spark, checkpoint, "earliest"))
     if isinstance(table, DatabaseTable):
-        return _into_database(readings, table, SENSOR_STORE_DDL, quarantine, checkpoint, period)
+        return _into_database(readings, table, SENSOR_STORE_COLUMNS, quarantine, checkpoint, period)
     return _into_store(readings, sensor_store(table), quarantine, checkpoint, period)
 
 
@@ -75,7 +77,7 @@ def _into_store(
 def _into_database(
     checked: DataFrame,
     table: DatabaseTable,
-    columns_ddl: str,
+    column_types: Mapping[str, str],
     quarantine: str,
     checkpoint: str,
     period: Period,
@@ -83,6 +85,6 @@ def _into_database(
     def append(rows: DataFrame, batch_id: int) -> None:
         table.append(rows)
 
-    table.create(checked.sparkSession, columns_ddl)
+    table.create(checked.sparkSession, column_types)
     columns = table.read(checked.sparkSession).columns
     return consume(checked, append, columns, message_quarantine(quarantine), checkpoint, period)

@@ -1,5 +1,6 @@
 """Small builders and comparisons that the tests share."""
 
+import itertools
 import json
 import os
 from contextlib import contextmanager
@@ -73,10 +74,10 @@ def messages(spark, payloads):
 class Feed:
     """A folder in which files arrive one after another."""
 
-    def __init__(self, folder, schema=MESSAGES):
+    def __init__(self, folder, schema=MESSAGES, partitions=6):
         self.folder, self.schema, self.files, self.sent = Path(folder), schema, 0, 0
         self.folder.mkdir()
-        self.topic = FolderTopic(str(folder), "sensors", files_per_batch=1)
+        self.topic = FolderTopic(str(folder), "sensors", partitions, files_per_batch=1)
 
     def add(self, records):
         file = self.folder / f"{self.files:04d}.parquet"
@@ -118,6 +119,23 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def rows_read(spark, action):
+    """How many input rows the tasks of ``action`` read."""
+
+    def by_stage():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    before, _ = next(by_stage())
+    action()
+    return sum(read for _, read in itertools.takewhile(lambda stage: stage[0] > before, by_stage()))
+
+
 def in_order(records):
     """Sort tuples with nulls first, by their exact values before their floats."""
 

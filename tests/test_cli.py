@@ -51,3 +51,15 @@ def test_traffic_commands_work_together(spark, run, tmp_path):
     run("traffic-report", tmp_path / "compacted", tmp_path, "--now", at(9))
     summary = spark.read.parquet(f"{tmp_path}/summary")
     assert rows(summary, "sound_mean", "distance_mean") == [(90.0, 7.0)]
+
+
+def test_fan_out_feeds_a_refreshed_report_and_its_store_is_merged(run, tmp_path, capsys):
+    feed, store = Feed(tmp_path / "sensors"), tmp_path / "out" / "store" / "readings"
+    feed.send([{"type": "SOUND", "value": 45}], device="corner")
+    run("fan-out", feed.folder, tmp_path / "out")
+    run("refresh", store, tmp_path / "report", "--floor", 40, "--once")
+    run("show-report", tmp_path / "report")
+    assert "corner" in capsys.readouterr().out
+    run("merge-files", "traffic", store, "2030-01-01")
+    run("superseded", store)
+    assert f"{store}/event_date=2025-04-14/batch=" in capsys.readouterr().out

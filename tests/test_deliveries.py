@@ -15,7 +15,9 @@ from tallyflow.plans.deliveries import (
     upsert_movies,
     upsert_ratings,
 )
+from tallyflow.plans.film_system import FilmTables, run_film_system
 from tallyflow.sources.files import Location
+from tests.awkward_data import write_tables
 from tests.support import column, rows, settings, table
 
 
@@ -106,6 +108,13 @@ def test_merging_ratings_again_changes_nothing(spark, stored_ratings, rating_lin
     assert rows(stored_ratings.read()) == MERGED_RATINGS
 
 
+def test_a_table_that_was_loaded_twice_is_still_cleaned(spark, stored_ratings, rating_lines, tmp_path):
+    dirty = [*STORED_RATINGS, (2, 1, 1.0, 1), (2, 1, 2.0, 2), (None, 1, 3.0, 1), (3, 1, 9.0, 1)]
+    stored_ratings.replace(table(spark, "movie_ratings", dirty))
+    upsert_ratings(stored_ratings, rating_lines, str(tmp_path / "quarantine"))
+    assert rows(stored_ratings.read()) == [*MERGED_RATINGS, (2, 1, 2.0, 2)]
+
+
 def test_a_later_delivery_writes_only_its_changes(spark, stored_ratings, rating_lines, tmp_path):
     for lines in (rating_lines, delivery(spark, "ratings", "1,1,1,9", "1,2,1,11", "1,9,1,")):
         merged = upsert_ratings(stored_ratings, lines, str(tmp_path / "quarantine"))
@@ -135,3 +144,25 @@ def test_the_last_movie_line_wins_even_with_nulls(spark, tmp_path):
         merged = upsert_movies(stored, lines, str(tmp_path / "quarantine"))
         assert column(merged, "outcome", by="movie_id") == outcomes
         assert column(stored.read(), "title", by="movie_id") == [None, None, "C", "D"]
+
+
+def test_a_whole_delivery_reaches_the_reports_once(spark, tmp_path):
+    stored = {
+        "movies": [(1, "A", "War")],
+        "movie_ratings": [(1, 1, 1.0, 0), (2, 1, 2.0, 0)],
+        "movie_tags": [(1, 1, None, 5)] * 2,
+        "movie_links": [(1, "0000001")],
+    }
+    tables = FilmTables(spark, str(tmp_path / "tables")).load(write_tables(tmp_path, stored))
+    lines = (
+        delivery(spark, "movies", "2,B,")
+        .union(delivery(spark, "links", "1,0000009", ",7"))
+        .union(delivery(spark, "ratings", "1,1,4,1"))
+        .union(delivery(spark, "tags", "1,1,,5", "1,1,new,5", "1,1,new,5"))
+        .union(delivery(spark, "posters", "1"))
+    )
+    for _ in range(2):
+        reports = run_film_system(lines, tables, str(tmp_path / "reports"), "A")
+        assert rows(tables.overview()) == [(1, "A", "0000009", 2, 3.5), (2, "B", None, 0, None)]
+        assert rows(reports["yearly_trend"]) == [(1970, 3.5)]
+    assert rows(spark.read.parquet(f"{tables.quarantine}/unknown"), "dataset") == [("posters",)]

@@ -3,11 +3,15 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyflow.operators.time_ranges import last_hours
 from tallyflow.operators.traffic import TrafficAnalysis
 from tallyflow.queries import live_sql, ratings_sql, text_sql
+from tallyflow.session import BATCH_ROWS_PER_TASK, parallelism
+from tallyflow.sources.results import ResultTable
 from tallyflow.sources.tables import read_table
+from tallyflow.sources.topics import FolderTopic
 from tallyflow.streaming.aggregates import MessageCounts, MinuteLevels, MovieMeans, WordCounts
 from tallyflow.streaming.buffers import NoiseMonitor, TrafficMonitor, WideTrafficMonitor
 from tallyflow.streaming.correlation import LiveCorrelation
@@ -15,7 +19,17 @@ from tallyflow.streaming.episodes import BreachLog
 from tallyflow.streaming.refresh import SECTIONS, RefreshedTrafficReport
 from tallyflow.streaming.runner import UNTIL_DRAINED, wait_for
 from tests.awkward_data import awkward_tables, write_tables
-from tests.support import Feed, assert_same, at, lose_last_commit, reading_records, rows, run_sql
+from tests.support import (
+    Feed,
+    assert_same,
+    at,
+    lose_last_commit,
+    message_records,
+    reading_records,
+    rows,
+    run_sql,
+    settings,
+)
 
 TABLES = awkward_tables(seed=1)
 
@@ -78,7 +92,7 @@ def test_breach_log_across_batches_and_a_replay(spark, whole_dir, tmp_path, tiny
 
 
 def test_an_open_breach_survives_restarts_and_is_logged_when_it_ends(spark, tmp_path):
-    feed, log = Feed(tmp_path / "in"), BreachLog(spark, str(tmp_path / "view"))
+    feed, log = Feed(tmp_path / "in", partitions=1), BreachLog(spark, str(tmp_path / "view"))
 
     def send(*payloads):
         feed.send(payloads)
@@ -91,6 +105,38 @@ def test_an_open_breach_survives_restarts_and_is_logged_when_it_ends(spark, tmp_
     assert rows(log.ended.read(spark), "started_at", "ended_at") == [(at(1), at(3))]
 
 
+def test_messages_are_held_until_every_partition_has_passed_them(spark, tmp_path):
+    feed, log = Feed(tmp_path / "in", partitions=2), BreachLog(spark, str(tmp_path / "view"))
+
+    def send(partition, volumes):
+        feed.add([("volumes", partition, s, "room", at(s), b"%d" % v) for s, v in volumes.items()])
+        wait_for(log.start(feed.topic, UNTIL_DRAINED))
+        return rows(log.read(), "episode_no", "readings", "is_open")
+
+    assert send(0, {0: 1010, 2: 1010}) == [(1, 2, True)]
+    assert send(1, {1: 24}) == [(1, 1, False), (2, 1, True)]
+    assert rows(log.ended.read(spark), "episode_no") == [(1,)]
+
+
+def test_a_backlog_in_no_order_is_worked_off_in_steps(spark, whole_dir, tmp_path, monkeypatch):
+    feed, log = Feed(tmp_path / "in"), BreachLog(spark, str(tmp_path / "view"))
+    for first in range(4):
+        feed.add(TABLES["volume_messages"][first::4])
+    settle = log._settle
+
+    def fail_on_the_second_step(*step):
+        assert log.table.version() is None
+        settle(*step)
+
+    with settings(spark, {BATCH_ROWS_PER_TASK.key: 450 // parallelism(spark)}):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(log, "_settle", fail_on_the_second_step)
+            wait_for(log.start(feed.topic, UNTIL_DRAINED))
+        wait_for(log.start(feed.topic, UNTIL_DRAINED))
+    assert log.table.version() == 2
+    assert_shows(log.read(), whole_dir, live_sql.LIVE_BREACH_EPISODES)
+
+
 def test_noise_figures_cover_only_the_buffer_and_refresh_while_running(spark, tmp_path):
     feed, monitor = Feed(tmp_path / "in"), NoiseMonitor(spark, str(tmp_path / "view"), size=3)
     query = monitor.start(feed.topic, "50 milliseconds")
@@ -124,6 +170,41 @@ def test_latest_skips_the_backlog_but_not_what_arrives_during_a_stop(spark, tmp_
         assert rows(counts.read(), "message_count", "first_logged_at") == expected
 
 
+def test_latest_goes_by_offsets_and_not_by_file_names(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    topic, counts = FolderTopic(str(tmp_path / "in"), "sensors"), MessageCounts(spark, str(tmp_path / "view"))
+    for day in (1, 2):
+        messages = message_records([{"type": "SOUND", "value": 1}] * 3, first_offset=3 * day)
+        Feed(tmp_path / "in" / f"day={day}").add(messages)
+        wait_for(counts.start(topic, UNTIL_DRAINED, start="latest"))
+    assert rows(counts.read(), "message_count", "first_logged_at") == [(3, at(6))]
+
+
+def test_new_settings_apply_to_all_that_is_stored_or_to_nothing(spark, tmp_path, monkeypatch):
+    feed, folder = Feed(tmp_path / "in", "sensor_readings"), str(tmp_path / "view")
+    feed.add(reading_records([("SOUND", 40, 0), ("SOUND", 60, 0), ("SOUND", 80, -7000)]))
+
+    def restart(hours, floor):
+        report = RefreshedTrafficReport(spark, folder, hours, floor)
+        wait_for(report.start(feed.stream(spark), UNTIL_DRAINED))
+        return report
+
+    def stop_before_the_last_write(table, *rows_and_version):
+        if table.path.endswith("settings"):
+            raise InterruptedError
+        replace(table, *rows_and_version)
+
+    report, replace = restart(1, 50), ResultTable.replace
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ResultTable, "replace", stop_before_the_last_write)
+        restart(1, 0)
+    assert rows(report.read(), "readings", "mean_value") == [(1, 60.0)]
+    restart(2, 55)
+    assert rows(report.settings(), "hours", "floor") == [(2.0, 55.0)]
+    assert rows(report.read(), "readings", "mean_value") == [(2, 70.0)]
+    assert rows(report.read("band_shares"), "low_pct", "medium_pct") == [(50.0, 50.0)]
+
+
 def test_a_silent_device_leaves_every_section_of_the_report(spark, tmp_path):
     feed = Feed(tmp_path / "in", "sensor_readings")
     report = RefreshedTrafficReport(spark, str(tmp_path / "view"), hours=1)

@@ -5,16 +5,19 @@ from unittest.mock import MagicMock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyflow.operators.time_ranges import between
+from tallyflow.plans.ratings_report import read_film_csv
 from tallyflow.session import CHECKPOINT_DIR, materialize, shared_folder, work_folder
 from tallyflow.sources.csv_files import read_csv, write_csv
-from tallyflow.sources.database import VOLUME_READINGS_DDL, DatabaseTable
+from tallyflow.sources.database import VOLUME_READINGS_COLUMNS, DatabaseTable
 from tallyflow.sources.results import ResultTable
 from tallyflow.sources.stores import Store
+from tallyflow.sources.tables import SCHEMAS
 from tallyflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from tests.support import at, in_order, plan_of, rows, table
+from tests.support import at, in_order, plan_of, rows, settings, table
 
 
 def test_work_goes_to_the_configured_shared_folder(spark):
@@ -36,6 +39,40 @@ def test_csv_round_trip(spark, tmp_path):
     records = [(text, 2**62, 0.1 + 0.2, at(microseconds=1), text) for text in texts] + [(None,) * 5]
     given = table(spark, "a string, n long, x double, t timestamp_ntz, b string", records)
     assert rows(write_csv(given, str(tmp_path / "out"))) == in_order(records)
+    assert rows(read_csv(spark, str(tmp_path / "out"), given.schema)) == in_order(records)
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    tags = ["plain", 'a\n"b"\n\nc', "\r\n", '1,2,"x",3\n' * 400, '"', "", None]
+    records = [(i, i % 7, tags[i % 7] if i % 5 else "plain", i) for i in range(300)]
+    path = str(tmp_path / "tags.csv")
+    write_csv(table(spark, "movie_tags", records), path, single_file=True)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": 2500,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, small_tasks):
+        loaded = read_csv(spark, path, SCHEMAS["movie_tags"]).select("*", F.spark_partition_id())
+        found = loaded.collect()
+    assert in_order(row[:4] for row in found) == records
+    assert len({row[4] for row in found}) >= 8
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfuserId,movieId,rating,timestamp\r\n1,2,3.5,4\r\n")
+    (tmp_path / "b.csv").write_text('MOVIEID,"x,y",timestamp,rating,user_id\n20,z,40,,10\n\n,,,,')
+    loaded = read_film_csv(spark, str(tmp_path), "ratings")
+    assert rows(loaded) == [(None,) * 4, (1, 2, 3.5, 4), (10, 20, None, 40)]
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [("a,c\n1,2", "lacks b"), ("a,b,B\n1,2,3", "repeats b"), ('a,b\n1,5" disk\n2,x', "has a quote")],
+)
+def test_a_file_that_cannot_be_read_safely_is_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "in.csv").write_text(content)
+    with pytest.raises(ValueError, match=f"in.csv {complaint}"):
+        read_csv(spark, str(tmp_path), "a int, b string")
 
 
 def test_csv_types_can_be_inferred_and_declared_ones_are_enforced(spark, tmp_path):
@@ -44,7 +81,7 @@ def test_csv_types_can_be_inferred_and_declared_ones_are_enforced(spark, tmp_pat
     inferred = read_csv(spark, str(file))
     assert inferred.dtypes == [("id", "int"), ("score", "double"), ("name", "string")]
     assert rows(inferred) == [(1, 2.5, 'a "b"')]
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="MALFORMED_RECORD"):
         read_csv(spark, str(file), "id int, score int, name string").collect()
 
 
@@ -114,6 +151,12 @@ def test_a_kafka_subscription_passes_the_callers_options_on(spark):
     )
 
 
+def test_a_kafka_backlog_is_taken_in_bounded_batches_by_default(spark):
+    session = MagicMock(conf=spark.conf, sparkContext=spark.sparkContext)
+    KafkaTopic("sensors", {}).subscribe(session, "unused", "earliest")
+    assert int(session.readStream.load.call_args.kwargs["maxOffsetsPerTrigger"]) > 0
+
+
 def test_an_unknown_start_position_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         FolderTopic(str(tmp_path), "t").subscribe(spark, str(tmp_path), "yesterday")
@@ -131,7 +174,7 @@ READINGS = [
 @pytest.fixture
 def database(spark, database_url):
     readings = DatabaseTable(database_url, f"readings_{uuid.uuid4().hex}", ["reading_id"])
-    readings.create(spark, VOLUME_READINGS_DDL)
+    readings.create(spark, VOLUME_READINGS_COLUMNS)
     return readings
 
 
@@ -147,7 +190,7 @@ def machine_zone(spark, request):
 def test_database_round_trip_adds_each_row_once(spark, database, machine_zone, capsys):
     assert rows(database.read(spark)) == []
     for records in (READINGS[:2], READINGS, READINGS, []):
-        database.create(spark, VOLUME_READINGS_DDL)
+        database.create(spark, VOLUME_READINGS_COLUMNS)
         database.append(table(spark, "volume_readings", records))
     assert rows(database.read(spark)) == READINGS
     in_range = database.read_between(spark, "read_at", READINGS[2][2], READINGS[3][2])

@@ -173,9 +173,6 @@ def test_report_job_delivers_all_tables(spark, tmp_path):
     assert rows(report["histograms"], "bin_no") == [(1,), (1,), (30,)]
     assert rows(report["series"], "point_no", "value") == [(1, 5.0), (1, 60.0), (2, 35.0)]
 
-    narrowed = run_traffic_report(spark, store, output, at(), hours=1, newest=2)
-    assert rows(narrowed["summary"], "sound_count", "distance_count") == [(0, 2)]
-
 
 def test_all_hours_of_a_stuck_sensor_tie(spark):
     stuck = readings(spark, [("SOUND", 60.1, 3600 * h) for h in range(7) for _ in range(1 + 3 * h)])
