@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ _LONGEST_REMEMBERED_BYTES = 40
 _TEXTS_PER_CALL = 512
 # Every kind of ASCII white space, next to letters, digits, marks and punctuation.
 _PROBE = " It's  a\ttest,\n\nwith 12 345 .\r\n's \u0301e\x0b(ΟΔΟΣ)\x0c— ! ! of the 漢 字 "
+# A plain word is made of Latin-1 letters and may end in punctuation.
+_LETTERS = "".join(c for c in map(chr, (*range(65, 123), *range(192, 256))) if c.isalpha())
+_STOPS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_STOPS}]*$"
+_PLAIN_PROBE = [f"A{letter}{stop * n}" for letter in _LETTERS for stop in _STOPS for n in (1, 3)]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +51,8 @@ class Encoder:
 
     If a tokenizer drops white space and no token reaches across it, the ids of a text are those of
     its words in turn. The library then sees each distinct word once, which is several times as
-    fast. The first ``_REMEMBERED_WORDS`` words are kept for later batches.
+    fast. If it also ignores case and parts letters from punctuation, ``Word,`` is looked up as
+    ``word`` and ``,``. The first ``_REMEMBERED_WORDS`` words are kept for later batches.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,6 +66,10 @@ class Encoder:
         self.goes_by_words = all(token.split() == [token] for token in added) and (
             self._encode([_PROBE]).values == self._encode(_PROBE.split()).values
         )
+        simplified = strings(_simplified(pa.array(_PLAIN_PROBE)))
+        self._simplifies = not any(re.fullmatch(f"[{_LETTERS}{_STOPS}]+", t) for t in added) and (
+            self._encode(_PLAIN_PROBE) == self._encode(simplified)
+        )
 
     def with_offsets(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -69,8 +80,13 @@ class Encoder:
             lists = self._encode(strings(texts))
             return lists.values.to_numpy(), lists.offsets.to_numpy()
         words = Words.split(texts)
-        lists = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets]
+        vocabulary = words.vocabulary.cast(pa.string())
+        if self._simplifies:
+            parts = Words.split(_simplified(vocabulary))
+            lists = _joined(_joined(self._look_up(parts.vocabulary), parts), words)
+        else:
+            lists = _joined(self._look_up(vocabulary), words)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words."""
@@ -97,3 +113,17 @@ class Encoder:
                 lengths.append(len(encoding))
         offsets = offsets_of(np.array(lengths, np.int64)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in ASCII lower case with a space before their punctuation; others as they are."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems, stops = pc.ascii_rtrim(words, _STOPS), pc.utf8_ltrim(words, _LETTERS)
+    parted = pc.binary_join_element_wise(pc.ascii_lower(stems), stops, " ")
+    return pc.if_else(is_plain, parted, words)
+
+
+def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """The ids of each text of ``words``, given those of its vocabulary."""
+    in_turn = ids.take(words.codes)
+    return pa.ListArray.from_arrays(in_turn.offsets.take(words.offsets), in_turn.values)
