@@ -11,28 +11,30 @@ few steps, each of them a handful of shuffles of narrow rows:
 4. Gaps shrink by what they took, and pieces without a gap wait for the next step.
 
 A gap with room for several of the longest pieces bids once for each, so short pieces take no more
-steps than long ones. Only counts per size are collected: two per possible size at most.
+steps than long ones. Only counts are collected, a few per possible size and per task. A size that
+many pieces or gaps have is sorted in several ranges.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import local_table, map_texts, offsets_of, readable_text
 from tallyflow.llm.documents import whole_row
 from tallyflow.llm.tokenizing import encoder_for, share_tokenizer
-from tallyflow.operators.series import Series, running_sum
-from tallyflow.session import materialize
+from tallyflow.session import materialize, parallelism
 
 TOKEN_TYPE = np.dtype("<u4")
 # While at most this many of the longest pieces fit in a sequence, only their like may open one.
 _FEW_PER_SEQUENCE = 2
+_RANGES_PER_TASK = 4
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -75,7 +77,7 @@ def best_fit(
         pieces.drop("sequence_id", "offset").select(
             whole_row(),
             F.monotonically_increasing_id().alias("id"),
-            F.xxhash64(*tie_break).alias("tie"),
+            _tie(*tie_break),
             F.col("length").cast("long").alias("size"),
         )
     )
@@ -84,11 +86,13 @@ def best_fit(
     placed, opened = [local_table(spark, [], "id long, sequence_id long, offset long")], 0
     while (counts := _counts_by_size(state, capacity))[1].any():
         gaps, waiting = counts
-        shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
         needed = sequences_needed(waiting, gaps)
-        new = spark.range(opened, opened + needed).select(F.lit(False), "id", "id", F.lit(capacity))
+        new = spark.range(opened, opened + needed)
+        new = new.select(F.lit(False), "id", _tie("id"), F.lit(capacity))
         opened += needed
-        step = materialize(_step(state.where(F.col("size") >= shortest).union(new), longest, capacity))
+        gaps[capacity] += needed
+        usable = state.where(F.col("size") >= int(np.flatnonzero(waiting)[0]))
+        step = materialize(_step(usable.union(new), waiting, gaps))
         placed.append(step.where(F.isnotnull("offset")).select("id", "sequence_id", "offset"))
         state = step.where(F.isnull("offset")).select(*state.columns)
 
@@ -101,7 +105,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = placed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
+    lengths = F.col("parts.length").alias("lengths")
+    return sequences.select("sequence_id", joined.alias("ids"), lengths)
 
 
 def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
@@ -134,16 +139,40 @@ def _counts_by_size(state: DataFrame, capacity: int) -> np.ndarray:
         counts[int(is_piece), found] = count
     if counts[1, 0]:
         raise ValueError(f"{counts[1, 0]} pieces have no length from 1 to {capacity}")
+    counts[0, 0] = 0
     return counts
 
 
-def _step(state: DataFrame, longest: int, capacity: int) -> DataFrame:
+def _tie(*columns: str) -> Column:
+    """A repeatable number from 0 up to 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 16) / 2**48).alias("tie")
+
+
+def _with_depth(entries: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Add the gaps less the pieces up to each entry, given about how many there are of each bid."""
+    spark = entries.sparkSession
+    ways = np.ceil(counts * _RANGES_PER_TASK * parallelism(spark) / counts.sum()).astype(int)
+    ways = F.get(F.from_json(F.lit(str(ways.tolist())), "array<int>"), F.col("bid").cast("int"))
+    ranged = entries.withColumn("part", F.floor(F.col("tie") * ways))
+    keys, sign = ["order", "is_piece", "part"], F.when(F.col("is_piece"), -1).otherwise(1)
+
+    totals = sorted(ranged.groupBy(*keys).agg(F.sum(sign)).collect())
+    depths = itertools.accumulate((row[-1] for row in totals), initial=0)
+    starts = ((*row[:-1], depth) for row, depth in zip(totals, depths))
+    starts = local_table(spark, starts, "order long, is_piece boolean, part long, start long")
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy("tie", "id"))
+    depth = F.col("start") + sign * inside
+    return ranged.join(F.broadcast(starts), keys).withColumn("depth", depth)
+
+
+def _step(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
     """The state after one sweep, with ``sequence_id`` and ``offset`` on the pieces it placed."""
+    capacity, longest = len(waiting) - 1, int(np.flatnonzero(waiting)[-1])
     is_piece, size, room = F.col("is_piece"), F.col("size"), F.col("gap.size")
     bids = F.sequence(size, F.least(size, F.lit(longest)), F.lit(-longest))
     entries = state.withColumn("bid", F.explode(bids)).withColumn("order", -F.col("bid"))
-    ranked = Series.of(entries, [], ["order", "is_piece", "tie", "id"])
-    swept = ranked.add(depth=running_sum(F.when(is_piece, -1).otherwise(1))).to_df()
+    offered = [gaps[bid::longest].sum() if bid >= longest else n for bid, n in enumerate(gaps)]
+    swept = _with_depth(entries, np.maximum(waiting, offered))
 
     # At one depth gaps and pieces alternate, and there is at most one of each per size.
     level = Window.partitionBy(F.col("depth") + is_piece.cast("int")).orderBy("order", "is_piece")
