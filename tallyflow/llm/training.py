@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,14 @@ _NEWTON_STEPS = 30
 def stratified_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each non-null label, numbered from 1 in ``place``.
 
-    Rows are drawn by a hash of their id, so the sample does not depend on the partitioning. A first
-    pass over ids and labels finds the cut-off, and the other columns are shuffled only within it.
+    Rows are drawn by a hash of their id, so the sample does not depend on the partitioning.
+    Counting the labels gives a cut-off that a few more than enough rows pass, and only those are
+    shuffled.
     """
-    rows = rows.where(F.isnotnull(label)).withColumn("_draw", F.xxhash64("doc_id"))
-    drawn = top_k(rows.select(label, "_draw"), [label], ["_draw"], per_label)
-    cutoffs = drawn.groupBy(label).agg(F.max("_draw").alias("_cutoff"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    rows = rows.where(F.isnotnull(label)).withColumn("_draw", draw)
+    enough = per_label + 6 * math.sqrt(per_label) + 20
+    cutoffs = rows.groupBy(label).agg((enough / F.count_distinct("_draw")).alias("_cutoff"))
     within = lookup_join(rows, cutoffs, [label]).where(F.col("_draw") <= F.col("_cutoff"))
     order = ["_draw", F.xxhash64(*rows.columns)]
     return top_k(within, [label], order, per_label).drop("_draw", "_cutoff")
