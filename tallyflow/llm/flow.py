@@ -18,8 +18,9 @@ def cheapest_transfers(
 ) -> dict[tuple[int, int], int]:
     """Bytes per ``(old shard, new shard)`` that place all ``sizes`` at the least total cost.
 
-    ``distance(old, new shards)`` is the whole-number cost of a byte. By default it is 0 for one that
-    stays and 1 for one that moves, so the fewest bytes move. Raises ValueError if they do not fit.
+    ``distance(old, new shards)`` is the whole-number cost of a byte. By default it is 0 for one
+    that stays and 1 for one that moves, so the fewest bytes move. Raises ValueError if they do not
+    fit.
     """
     if sum(sizes) > sum(capacities):
         raise ValueError(f"{sum(sizes)} bytes do not fit into {sum(capacities)}")
@@ -29,7 +30,7 @@ def cheapest_transfers(
     prices = np.zeros(len(shards))
 
     def shortest_path(old: int) -> list[tuple[int, int | None, int]]:
-        """Moves ``(owner, out of, into)`` that make room for ``old``, the one into free room first."""
+        """Moves ``(owner, out of, into)`` that make room for ``old``, the last one first."""
         reach = distance(old, shards) + prices
         owner, before = np.full(len(shards), old), np.full(len(shards), -1)
         unsettled = np.ones(len(shards), bool)

@@ -93,7 +93,7 @@ class JaccardJoin:
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
     def classes(self) -> DataFrame:
-        """One row per input row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``copy_of``.
+        """Each input row's ``doc_id``, ``class_id``, ``n_links``, ``class_size`` and ``copy_of``.
 
         ``n_links`` counts the other rows that are similar to this one, copies included. A class is
         all that links connect, directly or not, and is named after its smallest id.
@@ -138,7 +138,8 @@ class JaccardJoin:
         places = self.jobs.select("job", F.posexplode("nodes").alias("place", "node"))
         described = self.nodes.select("node", "copies", "first.doc_id", "first.key")
         wanted = materialize(described.join(places.select("node").distinct(), "node"))
-        texts = BloomFilter.of(wanted, "key").hits(self.docs.select(document_key(), readable_text()))
+        keyed = self.docs.select(document_key(), readable_text())
+        texts = BloomFilter.of(wanted, "key").hits(keyed)
         member = F.struct("place", "node", "copies", "doc_id", "text")
         loaded = (
             places.join(wanted.join(texts.dropDuplicates(["key"]), "key"), "node")
@@ -151,7 +152,8 @@ class JaccardJoin:
         def verify(batch: pa.RecordBatch) -> Iterator[dict]:
             for members, packed in zip(batch["members"], batch["pairs"]):
                 pairs = np.frombuffer(packed.as_buffer(), _PAIR_TYPE).reshape(2, -1)
-                jaccard = exact_jaccard(similarity.shingle_sets(members.values.field("text")), pairs)
+                sets = similarity.shingle_sets(members.values.field("text"))
+                jaccard = exact_jaccard(sets, pairs)
                 if (linked := jaccard >= similarity.threshold).any():
                     yield report(_Verified(members.values, pairs[:, linked], jaccard[linked]))
 
@@ -186,7 +188,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``band`` and the ``members`` of blocks ``low`` and ``high``, for all block pairs of a bucket."""
+    """``band`` and the ``members`` of each two blocks, ``low`` and ``high``, of a bucket."""
     spark, band_bytes = nodes.sparkSession, similarity.band_rows * VALUE_TYPE.itemsize
     band, bucket, blocks = F.col("band"), F.col("bucket"), F.col("blocks")
     values = F.substring("signature", band * band_bytes + 1, band_bytes)
@@ -207,7 +209,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     member = F.struct("block", "node", "first.n_bytes", "signature")
     return (
-        distinct_blocks.select("bucket", "band", "blocks", "block", F.explode("nodes").alias("node"))
+        distinct_blocks.select(bucket, band, blocks, "block", F.explode("nodes").alias("node"))
         .join(nodes, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -235,7 +237,8 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 yield _jobs(nodes, sizes, pairs, run_bytes)
 
     across = (F.col("low") < F.col("high")).alias("across")
-    return map_batches(tiles.select("band", "members", across), prune, "nodes array<long>, pairs binary")
+    schema = "nodes array<long>, pairs binary"
+    return map_batches(tiles.select("band", "members", across), prune, schema)
 
 
 def _jobs(nodes: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, run_bytes: int) -> dict:

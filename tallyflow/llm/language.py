@@ -1,9 +1,9 @@
 """Language identification by kernel ridge regression on a blended-spectrum presence kernel.
 
 The kernel of two texts is the number of distinct character n-grams, of every length up to
-``LONGEST_GRAM``, that both contain, scaled so that a text has kernel 1 with itself. Case is ignored,
-and whatever is not a letter counts as a space. N-grams are hashed into ``DIMENSION`` bins, so a text
-of any length takes the same room.
+``LONGEST_GRAM``, that both contain, scaled so that a text has kernel 1 with itself. Case is
+ignored, and whatever is not a letter counts as a space. N-grams are hashed into ``DIMENSION`` bins,
+so a text of any length takes the same room.
 
 Some training texts serve as Nyström landmarks. Executors add up the normal equations of one
 regression per language against all others, which are then solved once. Scoring needs no shuffle.

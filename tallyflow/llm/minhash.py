@@ -85,7 +85,8 @@ class Similarity:
         for start in range(0, self.n_values, _VALUES_PER_STEP):
             values = signatures[:, start : start + _VALUES_PER_STEP]
             matches += (values[pairs[0]] == values[pairs[1]]).sum(axis=1)
-            alive = matches >= least_matches(start + values.shape[1], self.threshold, self.tolerance)
+            compared = start + values.shape[1]
+            alive = matches >= least_matches(compared, self.threshold, self.tolerance)
             pairs, matches = pairs[:, alive], matches[alive]
         return pairs
 

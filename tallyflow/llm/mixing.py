@@ -1,10 +1,10 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source is shuffled and cut into blocks, and the mixture is a row of slots that take one block
-each. Block ``i`` of a source with share ``w`` is released at slot ``floor(i / w)`` and is due before
-slot ``ceil((i + 1) / w)``. Giving each slot to the released block with the earliest deadline keeps
-every source less than one block from its share, in every prefix of the mixture (Baruah, Cohen,
-Plaxton and Varvel, 1996).
+each. Block ``i`` of a source with share ``w`` is released at slot ``floor(i / w)`` and is due
+before slot ``ceil((i + 1) / w)``. Giving each slot to the released block with the earliest deadline
+keeps every source less than one block from its share, in every prefix of the mixture (Baruah,
+Cohen, Plaxton and Varvel, 1996).
 
 With whole-number weights the schedule repeats. One period is worked out and broadcast, and every
 document finds its slot from its rank in its source. Ranks are counted in hash ranges, so a large
@@ -44,8 +44,8 @@ class Mixture:
         slots: the length of the mixture in blocks. By default it ends when a source runs out. In a
             longer one, that source's slots stay empty and the others keep their proportions.
         block_size: documents per block, or units of ``size_column``.
-        size_column: a column of whole numbers, such as tokens, in which weights are meant. A null or
-            negative size counts as 0. A document belongs to the block in which it starts.
+        size_column: a column of whole numbers, such as tokens, in which weights are meant. A null
+            or negative size counts as 0. A document belongs to the block in which it starts.
     """
 
     weights: Mapping[str | None, int]
@@ -116,9 +116,9 @@ def tempered_mixture(
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """One row per input row, with its place in the mixture.
 
-    The columns are ``doc_id``, ``source``, ``share`` (the source's target), ``block`` (from 0 within
-    the source), ``release``, ``deadline``, ``slot`` and ``in_mix``, which says that the slot lies
-    before the mixture's end. Documents of a source without weight have no place.
+    The columns are ``doc_id``, ``source``, ``share`` (the source's target), ``block`` (from 0
+    within the source), ``release``, ``deadline``, ``slot`` and ``in_mix``, which says that the slot
+    lies before the mixture's end. Documents of a source without weight have no place.
     """
     placed = _place(docs, F.struct("doc_id", "source").alias("row"), mixture, seed)
     return placed.select("row.*", "share", "block", "release", "deadline", "slot", "in_mix")
@@ -139,7 +139,8 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
     rows = (
         docs.select(row, "source", mixture.size(), draw)
         .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")), "left")
-        .withColumns({"stream": F.coalesce("stream", F.lit(-1)), "range": _div("draw", range_width)})
+        .withColumn("stream", F.coalesce("stream", F.lit(-1)))
+        .withColumn("range", _div("draw", range_width))
     )
 
     ranges = materialize(rows.groupBy("stream", "range").agg(F.sum("size").alias("size")))

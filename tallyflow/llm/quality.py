@@ -152,7 +152,7 @@ def adaptive_quartiles(sketches: DataFrame, min_group: int = 50) -> DataFrame:
 def quality_verdicts(
     docs: DataFrame, fence: float = 3.0, min_group: int = 50, signals: Sequence[Signal] = SIGNALS
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept``, ``faults``.
+    """Each input row's ``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept`` and ``faults``.
 
     ``faults`` names the signals that lie more than ``fence`` interquartile ranges outside the
     quartiles of the document's group; a value on the fence passes. A document is kept if it passes

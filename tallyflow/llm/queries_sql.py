@@ -21,7 +21,8 @@ placed AS (
     SELECT row_no, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
 ),
 windows AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS gram
+    SELECT row_no, place,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS gram
     FROM placed
     WINDOW own AS (PARTITION BY row_no ORDER BY place)
 ),

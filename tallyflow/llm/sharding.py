@@ -92,7 +92,7 @@ class Shards:
         stored = self.spark.read.schema(self.schema).parquet(*(unquote(f.uri) for f in files))
         origin = stored.metadataColumn("_metadata")
         rows = stored.select(
-            whole_row(), document_size(), _text_hash(), origin.file_path.alias("uri"), origin.row_index
+            whole_row(), document_size(), _text_hash(), origin.file_path, origin.row_index
         ).toDF("row", "size", "hash", "uri", "row_index")
         slot = F.col("first_slot") + F.col("row_index")
         return rows.join(F.broadcast(manifest), "uri").withColumn("slot", slot)
@@ -163,13 +163,15 @@ def plan_moves(
     count = max(len(weights), max(held, default=0) + 1)
     sizes = [sum(block.size for block in held[shard]) for shard in range(count)]
     weights = [*weights, *[0] * (count - len(weights))]
-    bounds = [sum(sizes) * part // sum(weights) for part in itertools.accumulate(weights, initial=0)]
+    total, parts = sum(sizes), sum(weights)
+    bounds = [total * part // parts for part in itertools.accumulate(weights, initial=0)]
     capacities = [high - low for low, high in itertools.pairwise(bounds)]
 
     # Whole blocks leave an error at each transfer, which the receiver's next one takes up.
     usual_block = sorted(block.size for block in blocks)[len(blocks) // 2] if blocks else 0
     slack, owed = min(usual_block // 2, max(capacities) // 200), [0] * count
-    for (donor, receiver), amount in sorted(cheapest_transfers(sizes, capacities, distance).items()):
+    transfers = cheapest_transfers(sizes, capacities, distance)
+    for (donor, receiver), amount in sorted(transfers.items()):
         if donor != receiver:
             taken = _take(held[donor], amount + owed[receiver], slack)
             owed[receiver] += amount - sum(block.size for block in taken)

@@ -3,7 +3,8 @@
 A word has a feature for every way to pick ``LENGTH`` of its characters in order, with weight
 ``DECAY`` to the power of the number skipped, up to ``MAX_GAP``. The word's two ends count as
 characters. The kernel is the cosine of two such vectors, so an inserted letter weakens the features
-that span it, where it would destroy contiguous n-grams. Features are hashed into ``DIMENSION`` bins.
+that span it, where it would destroy contiguous n-grams. Features are hashed into ``DIMENSION``
+bins.
 """
 
 from __future__ import annotations

@@ -91,7 +91,8 @@ def stable_words(encoding: Encoding, shift: int, low: int, high: int) -> list[tu
 def _count_single_chunks(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
         _, offsets = encoder_for(tokenizer.value).ids(batch["text"])
-        return {"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": np.diff(offsets)}
+        described = {name: batch[name] for name in ("doc_id", "n_bytes")}
+        return described | {"n_tokens": np.diff(offsets)}
 
     counts = map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
     return counts.withColumn("n_chunks", F.lit(1))

@@ -80,7 +80,7 @@ class Bags:
         return cls(len(texts), words, codes, np.append(owners, spaced_owners).astype(np.int64))
 
     def pooled(self, margins: np.ndarray) -> np.ndarray:
-        """For each text, how bad its worst word is, and the number and the density of its insults."""
+        """For each text: how bad its worst word is, and the number and density of insults."""
         hits = np.flatnonzero((margins > 0)[self.codes])
         owners, weights = self.owners[hits], np.minimum(margins[self.codes[hits]] / _SURE, 1.0)
         worst, number = np.zeros(self.n_texts), np.bincount(owners, weights, self.n_texts)
@@ -118,10 +118,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the sentences or documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    Of each class, at most ``max_examples`` texts with ``max_bytes`` in all are collected and fitted.
-    A text that would take over a tenth of those bytes is passed over. Null labels and labels without
-    a document are ignored, and a document labelled both ways is toxic. Without examples of both
-    classes, the model finds nothing toxic.
+    Of each class, at most ``max_examples`` texts with ``max_bytes`` in all are collected and
+    fitted. A text that would take over a tenth of those bytes is passed over. Null labels and
+    labels without a document are ignored, and a document labelled both ways is toxic. Without
+    examples of both classes, the model finds nothing toxic.
     """
     rated = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     chosen = stratified_sample(rated.agg(F.max("toxic").alias("toxic")), "toxic", max_examples)
@@ -211,13 +211,15 @@ def _top(numbers: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 def _texts_per_word(bags: Bags, toxic: np.ndarray) -> list[np.ndarray]:
     """In how many toxic and in how many clean texts each word occurs.
 
-    Texts that mostly repeat earlier ones are not counted, or their rare words would pass for evidence.
+    Texts that mostly repeat earlier ones are not counted, or their rare words would pass for
+    evidence.
     """
     phrases = np.zeros(len(bags.codes), np.uint64)
     for back in range(4):
         phrases = (phrases + np.roll(bags.codes, back).astype(np.uint64)) * _MIX
     _, firsts = np.unique(phrases, return_index=True)
-    new, total = (np.bincount(o, minlength=bags.n_texts) for o in (bags.owners[firsts], bags.owners))
+    new = np.bincount(bags.owners[firsts], minlength=bags.n_texts)
+    total = np.bincount(bags.owners, minlength=bags.n_texts)
     uses = np.sort((bags.codes * bags.n_texts + bags.owners)[(2 * new >= total)[bags.owners]])
     codes, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], bags.n_texts)
     return [np.bincount(codes[toxic[owners] == side], minlength=len(bags.words)) for side in (1, 0)]

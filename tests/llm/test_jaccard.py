@@ -73,7 +73,9 @@ def tiled(spark):
 
 def test_pairs_equal_those_of_a_loop(tiled):
     expected = {
-        (*sorted((COPY_OF[i], COPY_OF[j])), jaccard) for (i, j), jaccard in LINKS.items() if jaccard < 1
+        (*sorted((COPY_OF[i], COPY_OF[j])), jaccard)
+        for (i, j), jaccard in LINKS.items()
+        if jaccard < 1
     }
     assert 0.8 in LINKS.values()
     assert_same(tiled.pairs().collect(), expected)

@@ -69,7 +69,8 @@ def test_few_landmarks_tell_unseen_short_texts_apart(spark):
 def test_texts_without_letters_are_undetermined(spark, model):
     found = rows(identify_languages(documents(spark, ODD), model))
     assert len(found) == len(ODD) and all(0 <= score <= 1 for *_, score in found)
-    assert [row for row in found if row[1] == "und"] == [(i, "und", 0) for i in (1, 2, 3, 2**63 - 1)]
+    undetermined = [(doc_id, score) for doc_id, lang, score in found if lang == "und"]
+    assert undetermined == [(doc_id, 0) for doc_id in (1, 2, 3, 2**63 - 1)]
     assert rows(identify_languages(documents(spark, []), model)) == []
 
 
@@ -80,7 +81,8 @@ def test_without_examples_everything_is_undetermined(spark):
 
 def test_a_sample_is_bounded_even_if_ids_repeat(spark):
     records = [(1, f"text {i}", "hot", "web") for i in range(50)] + EXAMPLES[:2]
-    sample = stratified_sample(documents(spark, records).select("doc_id", "text", "lang"), "lang", 3)
+    labelled = documents(spark, records).select("doc_id", "text", "lang")
+    sample = stratified_sample(labelled, "lang", 3)
     assert rows(sample.groupBy("lang").count()) == [("aa", 2), ("hot", 3)]
 
 

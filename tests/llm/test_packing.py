@@ -65,7 +65,8 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_path):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 9]
         for piece, part in enumerate(itertools.batched(ids, 5)):
             expected.append((doc_id, piece, 5 * piece, len(part), np.array(part, "<u4").tobytes()))
-    assert rows(cut_pieces(documents(spark, ODD), tokenizer_path, 5, end_id=9)) == in_order(expected)
+    pieces = cut_pieces(documents(spark, ODD), tokenizer_path, 5, end_id=9)
+    assert rows(pieces) == in_order(expected)
 
 
 def test_every_piece_is_found_in_its_assembled_sequence(spark):

@@ -52,13 +52,15 @@ def test_held_out_toxicity_is_recognised_and_never_learned(spark, corpus_dir, tm
     read_documents(spark, corpus_dir).write.parquet(f"{tmp_path}/documents.parquet")
     scores = queries.toxicity_scores(spark, corpus_dir)
     assert_same(scores.collect(), queries.toxicity_scores(spark, str(tmp_path)).collect())
-    toxic, predicted = np.array(rows(scores.where("held_out").join(labels, "doc_id"), "toxic", "predicted")).T
+    unseen = scores.where("held_out").join(labels, "doc_id")
+    toxic, predicted = np.array(rows(unseen, "toxic", "predicted")).T
     assert predicted[toxic == 1].mean() >= 0.8 and predicted[toxic == 0].mean() <= 0.03
 
 
 def test_quality_rules_keep_good_documents_and_drop_junk(spark, corpus_dir):
     judged = queries.quality_rules(spark, corpus_dir).where("NOT base_failed")
-    quality, kept = np.array(rows(judged.join(read_labels(spark, corpus_dir), "doc_id"), "quality", "kept")).T
+    labelled = judged.join(read_labels(spark, corpus_dir), "doc_id")
+    quality, kept = np.array(rows(labelled, "quality", "kept")).T
     assert kept[quality == 1].mean() >= 0.99 and kept[quality == 0].mean() <= 0.1
 
 
@@ -76,7 +78,7 @@ def test_resharded_documents_fill_all_shards_evenly(spark, corpus_dir, tmp_path)
     docs = read_documents(spark, corpus_dir)
     placed = queries.evenly_resharded(write_shards(docs, 5, str(tmp_path))).collect()
     texts = {row.doc_id: row.text.encode() for row in docs.collect()}
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(i, len(text) + 1, zlib.crc32(text), "bytes") for i, text in texts.items()]
     assert_same((row[:4] for row in placed), expected)
     sizes = np.bincount([row.shard for row in placed], [row.size for row in placed])
     assert sizes == pytest.approx([sizes.mean()] * queries.SHARDS, rel=0.01)
@@ -106,7 +108,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind(spark, tmp_path):
     [("toxicity", 15), ("exact_dedup", 10), ("near_dedup", 9), ("mixing", 12), ("packing", 15)],
 )
 def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, from_odd_rows):
-    stage, folder = dict(corpus_pipeline.STAGES)[name], write_corpus(tmp_path, ODD, [(4, 0), (1, 1)])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    folder = write_corpus(tmp_path, ODD, [(4, 0), (1, 1)])
     for records, expected in ((ODD, from_odd_rows), ([], 0)):
         result = stage(spark, documents(spark, records), folder)
         found = rows(result.where("piece = 0")) if name == "packing" else own_rows(result)

@@ -57,7 +57,8 @@ def test_each_pattern_is_recognised(value, kinds):
 
 
 def test_base_spans_equal_plain_searches(spark):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    keys = "(password|passwd|secret|token|api_?key)"
+    assignment = rf"""{keys}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     searches = [("assign", f"(?ai){assignment}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     searches.append(("hex", "[0-9a-f]+", 0, 24))
     pieces = ["token", "API_KEY", "Secret", "ſecret", "toKen", "=", ":", ": ", '"', " ", "\t"]
@@ -82,7 +83,7 @@ def test_base_spans_equal_plain_searches(spark):
 
 def test_only_values_that_are_hard_to_guess_are_credentials(spark):
     secret = "k7Qz9vLp2xWm"
-    contexts = ["🙂 pwd := '{}'", "my password is {}.", "Authorization: Bearer {}", "db://me:{}@host"]
+    contexts = ["🙂 pwd := '{}'", "my password is {}.", "Authorization: Bearer {}", "db://me:{}@h"]
     cheap = ["changeme", "xxxxxxxxxxxxxxxx", "qwertyuiop", "Summer2024", "brillig" + "slithy"]
     texts = [context.format(value) for value in (secret, *cheap) for context in contexts]
     texts += [f"no context for {secret}", "Brillig and slithy, twice brillig."]

@@ -42,7 +42,7 @@ def test_no_other_flow_is_cheaper(seed):
     st.lists(st.integers(0, 3), min_size=1, max_size=6).filter(any),
 )
 def test_planned_sizes_are_within_one_document_of_their_capacity(old, weights):
-    blocks = [Block(i, j, size, j, j + 1) for i, own in enumerate(old) for j, size in enumerate(own)]
+    blocks = [Block(i, j, n, j, j + 1) for i, own in enumerate(old) for j, n in enumerate(own)]
     sizes = Counter({shard: sum(own) for shard, own in enumerate(old)})
     for block, target in plan_moves(blocks, weights):
         sizes[block.shard] -= block.size

@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 from tokenizers import Tokenizer
 
 from tallyflow.llm import tokenizing

@@ -25,7 +25,8 @@ def sentence(seed, extra=""):
 def model(spark):
     texts = [sentence(i, random.Random(i).choice(INSULTS) * (i % 4 == 0)) for i in range(240)]
     labels = [(i, int(i % 4 == 0)) for i in range(240)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    return fit_toxicity_model(documents(spark, texts), table(spark, "doc_id long, toxic int", labels))
+    rated = table(spark, "doc_id long, toxic int", labels)
+    return fit_toxicity_model(documents(spark, texts), rated)
 
 
 def test_the_kernel_equals_a_sum_over_all_subsequences():
