@@ -2,8 +2,8 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 
-``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage is written to the shared folder
-and read again by the next, so a lost executor costs at most part of one stage.
+``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage is written to the shared
+folder and read again by the next, so a lost executor costs at most part of one stage.
 
 All stages but the last return their input's columns, whatever they are called. A null text counts
 as an empty one, texts of any length are taken whole, and an empty input gives an empty output.
