@@ -18,7 +18,8 @@ def csv_fields(line: Column) -> Column:
 def written_fields(record: Column) -> Column:
     """The fields of a record with their quotes; null if the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), quoted)
+    unquoted = F.when(~record.contains('"'), F.split(record, ","))
+    return unquoted.when(record.rlike(_WELL_QUOTED), quoted)
 
 
 def field_value(field: Column) -> Column:

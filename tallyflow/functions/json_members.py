@@ -31,7 +31,8 @@ def parse_document(text: Column, keys: Iterable[str]) -> Column:
 
 def is_object(document: Column) -> Column:
     """Whether the text was exactly one JSON object."""
-    mark, beyond = (F.try_variant_get(document, path, "variant") for path in (f"$[1].{_END}", "$[2]"))
+    mark = F.try_variant_get(document, f"$[1].{_END}", "variant")
+    beyond = F.try_variant_get(document, "$[2]", "variant")
     return mark.isNotNull() & beyond.isNull()
 
 

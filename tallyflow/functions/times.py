@@ -52,7 +52,8 @@ def iso_wall_clock(text: Column, long_fractions: bool = True) -> Column:
     A fraction is cut to microseconds. Without ``long_fractions``, a longer one is no real time.
     """
     rest = _BELOW_MICROSECONDS if long_fractions else ""
-    return F.regexp_extract(text, rf"\A({_ISO_CLOCK}){rest}{_ISO_SUFFIX}\z", 1).try_cast("timestamp_ntz")
+    clock = F.regexp_extract(text, rf"\A({_ISO_CLOCK}){rest}{_ISO_SUFFIX}\z", 1)
+    return clock.try_cast("timestamp_ntz")
 
 
 def iso_offset(text: Column) -> Column:

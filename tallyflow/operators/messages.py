@@ -128,7 +128,8 @@ def _with_times(events: DataFrame, zone: str = "UTC", long_fractions: bool = Tru
     )
     return (
         events.withColumn("_ts", as_text(_member("ts")))
-        .withColumns({"_written": iso_wall_clock(text, long_fractions), "_offset": iso_offset(text)})
+        .withColumn("_written", iso_wall_clock(text, long_fractions))
+        .withColumn("_offset", iso_offset(text))
         .withColumns({"_stored_ts": stored, "_live_ts": live})
     )
 

@@ -1,7 +1,7 @@
 """Each user's exact best unrated movies under a rating model, without scoring all of them.
 
-A user ranks movies by their *appeal*: ``(1, user factors) · (movie bias, movie factors)``. That is at
-most the product of the two vectors' lengths, so the catalogue is sorted once, by falling length
+A user ranks movies by their *appeal*: ``(1, user factors) · (movie bias, movie factors)``. That is
+at most the product of the two vectors' lengths, so the catalogue is sorted once, by falling length
 (Teflioudi, Gemulla and Mykytiuk, 2015). The head of that list gives each user a k-th best appeal.
 The user then reads on only as far as a movie is long enough to beat it. Most movies have few
 ratings and so short vectors, and no user ever reaches them.
@@ -56,7 +56,8 @@ def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int
     from_head = materialize(top_k(from_head, ["user_id"], order, k))
     bars = from_head.where(F.col("place") == k).select("user_id", F.col("appeal").alias("bar"))
     depth = _ranks_longer_than(catalogue, F.col("bar") / _length(F.lit(1.0), user_factors))
-    readers = materialize(users.join(bars, "user_id").withColumn("depth", depth).where("depth > head"))
+    readers = users.join(bars, "user_id").withColumn("depth", depth)
+    readers = materialize(readers.where("depth > head"))
     from_tail = unseen(offers(readers, F.col("head") + 1, F.col("depth")).where("appeal > bar"))
 
     best = top_k(from_head.drop("place").unionByName(from_tail), ["user_id"], order, k)
@@ -70,7 +71,7 @@ def _length(first: Column, factors: list[str]) -> Column:
 
 
 def _longest_first(model: RatingModel, movies: DataFrame) -> DataFrame:
-    """All listed movies with their parameters, ``length`` and ``rank``. A negative bias adds none."""
+    """All listed movies with their ``rank`` and ``length``, to which a negative bias adds 0."""
     listed = movies.select("movie_id").join(model.movies, "movie_id", "left").fillna(0.0)
     length = _length(F.greatest("movie_bias", F.lit(0.0)), factor_names("movie", model.rank))
     listed = materialize(listed.withColumns({"length": length, "_shortness": -length}))
@@ -93,7 +94,7 @@ def _ranks_longer_than(catalogue: DataFrame, length: Column) -> Column:
 
 
 def _ranks(users: DataFrame, first: Column, last: Column, page: int = 10_000) -> DataFrame:
-    """Each user with every ``rank`` from ``first`` to ``last``. Long lists are dealt out in pages."""
+    """Each user with every ``rank`` from ``first`` to ``last``, dealt out in pages."""
     start = F.col("_start")
     pages = users.withColumn("_start", F.explode(F.sequence(first, last, F.lit(page))))
     # A stated number of tasks keeps Spark from merging the pages, which are small until unfolded.

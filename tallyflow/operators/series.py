@@ -249,7 +249,8 @@ class Series:
             rows, carry = self._with_carry(rows, carries), F.col("_carry")
             before = F.coalesce(before, carry["before"])
             sums = {name: local + _or_zero(carry[name]) for name, local in sums.items()}
-        return replace(self, rows=rows.withColumn("before", before).withColumns(sums).drop("_carry"))
+        summed = rows.withColumn("before", before).withColumns(sums)
+        return replace(self, rows=summed.drop("_carry"))
 
     def sum_steps(self, columns: Sequence[str], **terms: Column) -> DataFrame:
         """Add up ``terms`` over each series; 0 where there is nothing to add.
@@ -286,7 +287,7 @@ class Series:
     def _first_steps(
         self, columns: Sequence[str], terms: dict[str, Column], only_cut: bool = False
     ) -> DataFrame:
-        """Each slice's first row, the row ``before`` that, and the terms' sums over its other rows."""
+        """Each slice's first row, the row ``before`` that, and the sums over its other rows."""
         frames, row, before = self._frames(), F.struct(*columns), F.col("before")
         is_last = F.lead(F.lit(True)).over(frames.forward).isNull()
         rows = self.rows.where(self.is_cut) if only_cut else self.rows
@@ -324,7 +325,8 @@ class Series:
     def _with_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         """Add each slice's row of ``carries`` as the struct ``_carry``."""
         same_slice = [F.col(n).eqNullSafe(F.col("_carry")[n]) for n in self._frames().partition]
-        return rows.join(F.broadcast(carries.select(F.struct("*").alias("_carry"))), same_slice, "left")
+        packed = carries.select(F.struct("*").alias("_carry"))
+        return rows.join(F.broadcast(packed), same_slice, "left")
 
 
 def _or_zero(value: Column) -> Column:

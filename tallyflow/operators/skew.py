@@ -157,8 +157,8 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner or left join in which a key may have many rows on either side, or on both.
 
-    A key whose *pairs* fill more than a slice is cut into a grid of tiles. ``like`` may stand in for
-    ``left`` as in :func:`salted_join`.
+    A key whose *pairs* fill more than a slice is cut into a grid of tiles. ``like`` may stand in
+    for ``left`` as in :func:`salted_join`.
     """
     _require_same_key_types(left, right, keys)
     how = "left" if keep_unmatched else "inner"

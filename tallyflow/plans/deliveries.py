@@ -110,16 +110,19 @@ def upsert_movies(
     version, fresh = table.version() + 1, delivered_by_movie(lines, dataset)
     stored = table.lookup(accepted(fresh), before=version)
     merge = functools.partial(merge_by_movie, dataset=dataset)
-    return _apply_changes(table, _merge(stored, fresh, merge, f"{quarantine}/version={version}"), version)
+    merged = _merge(stored, fresh, merge, f"{quarantine}/version={version}")
+    return _apply_changes(table, merged, version)
 
 
 def add_tags(store: Store, lines: DataFrame, quarantine: str) -> None:
     """Add each distinct delivered tag that ``store`` lacks. Nulls count as equal."""
-    checked, label = delivered(lines, "tags").withColumnRenamed("epoch", "tag_epoch"), uuid.uuid4().hex
+    checked = delivered(lines, "tags").withColumnRenamed("epoch", "tag_epoch")
+    label = uuid.uuid4().hex
     write_table(rejected(checked), f"{quarantine}/batch={label}")
     known = store.read(lines.sparkSession).withColumn("is_stored", F.lit(True))
     candidates = accepted(checked).select(*store.columns, F.lit(False))
-    tags = known.union(candidates).groupBy(*store.columns).agg(F.max("is_stored").alias("is_stored"))
+    is_stored = F.max("is_stored").alias("is_stored")
+    tags = known.union(candidates).groupBy(*store.columns).agg(is_stored)
     store.append(materialize(tags.where(~F.col("is_stored"))), label)
 
 

@@ -38,7 +38,7 @@ class FilmTables:
             lambda: self.movies.replace(read_table(spark, data_dir, "movies")),
             lambda: self.links.replace(read_table(spark, data_dir, "movie_links")),
             lambda: self.ratings.replace(read_table(spark, data_dir, "movie_ratings")),
-            lambda: self.tags.create(spark).append(read_table(spark, data_dir, "movie_tags"), "load"),
+            lambda: self.tags.create(spark).append(read_table(spark, data_dir, "movie_tags"), 0),
         )
         return self
 
@@ -69,5 +69,10 @@ def run_film_system(
         lambda: add_tags(tables.tags, lines, f"{quarantine}/tags"),
         lambda: write_table(unknown.select(*lines.columns, "reason"), f"{quarantine}/unknown"),
     )
-    stored = (tables.ratings.read(), tables.movies.read(), tables.tags.read(spark), tables.links.read())
+    stored = (
+        tables.ratings.read(),
+        tables.movies.read(),
+        tables.tags.read(spark),
+        tables.links.read(),
+    )
     return write_reports(*stored, report_folder, title)

@@ -24,7 +24,9 @@ from tallyflow.sources.tables import literal_table, write_table
 from tallyflow.sources.topics import Topic
 
 TARGET_FILE_BYTES = 128 * 2**20
-_MERGE_REPORT = "event_date date, rows_before long, files_before long, rows_after long, files_after long"
+_MERGE_REPORT = (
+    "event_date date, rows_before long, files_before long, rows_after long, files_after long"
+)
 
 
 def catch_up(
@@ -88,9 +90,10 @@ def merge_small_files(
     before, generation = census(rows), 1 + max(day.generation or 0 for day in loose)
 
     wanted = ((day, math.ceil(size / target_bytes)) for day, (*_, size) in before.items())
+    files_per_date = literal_table(spark, wanted, "event_date date, files int")
     file_no = F.pmod(F.xxhash64(*store.columns, BATCH), F.col("files"))
     store.write_merges(
-        rows.join(F.broadcast(literal_table(spark, wanted, "event_date date, files int")), EVENT_DATE)
+        rows.join(F.broadcast(files_per_date), EVENT_DATE)
         .repartition(EVENT_DATE, file_no)
         .select(*store.columns, BATCH, EVENT_DATE, F.lit(generation).alias(GENERATION))
         .sortWithinPartitions(EVENT_DATE, GENERATION, store.time_column)

@@ -26,8 +26,8 @@ def run_traffic_report(
 ) -> dict[str, DataFrame]:
     """Write the tables ``summary``, ``hourly_profile``, ``histograms`` and ``series``.
 
-    ``store`` is a store, a Parquet table or a database table. All its readings from ``hours`` before
-    ``now`` on are analysed. Returns each table by name as it was written.
+    ``store`` is a store, a Parquet table or a database table. All its readings from ``hours``
+    before ``now`` on are analysed. Returns each table by name as it was written.
     """
     readings = read_period(spark, store, sensor_store, now - timedelta(hours=hours))
     analysis = TrafficAnalysis.of(readings, floor)

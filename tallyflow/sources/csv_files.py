@@ -85,7 +85,7 @@ def read_csv(
 
     described = "file string, block long, header string, header_place long, toggled long, width int"
     layouts = literal_table(
-        spark, list(_layouts(found, schema.names, aliases or {})), f"{described}, columns array<int>"
+        spark, _layouts(found, schema.names, aliases or {}), f"{described}, columns array<int>"
     )
     records = lines.join(F.broadcast(layouts), ["file", "block"]).where("place != header_place")
     if any(block.toggles for block in found):

@@ -124,7 +124,8 @@ class ResultTable:
             return
         marker = json.dumps({**rows.schema.jsonValue(), "notes": notes or {}})
         if self.keys:
-            rows = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys)).sortWithinPartitions(_KEY_HASH)
+            hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+            rows = hashed.sortWithinPartitions(_KEY_HASH)
         rows.write.options(**SMALL_PAGES).parquet(self._folder(commit), mode="overwrite")
         Location(self.spark, f"{self._folder(commit)}/{_MARKER}").create_text(marker)
         self._written.add(commit)

@@ -142,7 +142,7 @@ class Store:
     def scan_folders(
         self, spark: SparkSession, days: Sequence[StoredDay], appended: Sequence[str], *more: Column
     ) -> DataFrame:
-        """The merges of ``days`` and the folders ``appended``, with ``more`` columns of each scan."""
+        """The merges of ``days`` and the folders ``appended``, with ``more`` columns of each."""
         merges = [day.merge_folder(day.generation) for day in days if day.absorbed]
 
         def read(base: str, folders: Sequence[str]) -> DataFrame:
@@ -157,7 +157,7 @@ class Store:
         return self.scan(spark).select(*self.columns)
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders whose rows a merge holds. Once they are deleted, only this class sees those."""
+        """The folders whose rows a merge holds. Plain Parquet readers still need them."""
         folders = []
         for day in self.days(spark):
             batches = day.absorbed.intersection(Location(spark, day.folder).children())
@@ -193,7 +193,8 @@ class HourlyStore:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` under the number ``batch``, replacing an earlier attempt at that batch."""
-        order = {_EVENT_HOUR: _hour(self.time_column), BATCH: F.lit(batch), _DEVICE_BUCKET: _bucket()}
+        hour = _hour(self.time_column)
+        order = {_EVENT_HOUR: hour, BATCH: F.lit(batch), _DEVICE_BUCKET: _bucket()}
         placed = rows.select(*self.columns).withColumns(order)
         placed = placed.sortWithinPartitions(*order, self.time_column)
         _replace_folders(placed, self.path, _EVENT_HOUR, BATCH, **SMALL_PAGES)
@@ -211,7 +212,10 @@ class HourlyStore:
         return self._read_hours(spark, [name for name in names if low <= name <= high])
 
     def scan_around(self, spans: DataFrame) -> DataFrame:
-        """The rows of each ``device_id`` in ``spans`` from ``first`` to ``last``, and few others."""
+        """The rows of each ``device_id`` in ``spans`` from ``first`` to ``last``, and a few more.
+
+        A span ends with the hour in which it starts.
+        """
         spark, buckets = spans.sparkSession, F.collect_set(_bucket())
         hours = spans.groupBy(_hour("first")).agg(
             F.min("first"), F.max("last"), F.when(F.size(buckets) <= _MOST_LISTED, buckets)
@@ -241,8 +245,8 @@ def _bucket() -> Column:
 
 
 def _replace_folders(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
-    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **options)
-    writer.parquet(path, mode="overwrite")
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **options)
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 
 def volume_store(path: str) -> Store:

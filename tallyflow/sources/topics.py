@@ -38,8 +38,9 @@ class Topic(Protocol):
     ) -> DataFrame:
         """The messages as a stream. ``start`` applies only while ``checkpoint`` is new.
 
-        Batches are of a bounded size, and a topic cuts them without regard to time. With ``ordered``,
-        each has all that has arrived instead, for a consumer that cuts it by time itself.
+        Batches are of a bounded size, and a topic cuts them without regard to time. With
+        ``ordered``, each has all that has arrived instead, for a consumer that cuts it by time
+        itself.
         """
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -85,14 +86,14 @@ class FolderTopic:
         return logged.writeStream.format("parquet").option("path", self.path)
 
     def _backlog_ends(self, spark: SparkSession, checkpoint: str, start: Start) -> str:
-        """JSON of the last offset and time to skip in each partition, fixed on first subscribing."""
+        """JSON of each partition's last offset and time to skip, fixed on first subscribing."""
         saved = Location(spark, f"{checkpoint}/start-offsets.json")
         if not saved.exists():
             found = []
             if start == "latest":
                 partitions = self.read(spark).groupBy("kafka_partition")
                 found = partitions.agg(F.max("kafka_offset"), F.max("logged_at")).collect()
-            ends = {key: {"offset": offset, "time": time.isoformat()} for key, offset, time in found}
+            ends = {key: {"offset": last, "time": time.isoformat()} for key, last, time in found}
             saved.create_text(json.dumps(ends))
         return saved.read_text()
 
@@ -164,9 +165,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 def _is_beyond(ends: str) -> Column:
     """Whether a message is new. A folder's offsets need not rise with time, so either shows it."""
-    by_partition = F.from_json(F.lit(ends), "map<string, struct<offset: long, time: timestamp_ntz>>")
+    by_partition = F.from_json(F.lit(ends), "map<string, struct<offset long, time timestamp_ntz>>")
     end = F.try_element_at(by_partition, F.col("kafka_partition").cast("string"))
-    return end.isNull() | (F.col("kafka_offset") > end["offset"]) | (F.col("logged_at") > end["time"])
+    is_later = (F.col("kafka_offset") > end["offset"]) | (F.col("logged_at") > end["time"])
+    return end.isNull() | is_later
 
 
 def _check_start(start: str) -> None:

@@ -53,7 +53,8 @@ class LiveCorrelation(LiveTable):
         sides = (moments(is_sound).alias("sound"), moments(~is_sound).alias("distance"))
         with cached(batch.groupBy(*_BUCKET).agg(*sides)) as new:
             self._seen.append(new, batch_id)
-            blocks, earlier = self._new_blocks(new, batch_id), self.table.lookup(new, before=batch_id)
+            blocks = self._new_blocks(new, batch_id)
+            earlier = self.table.lookup(new, before=batch_id)
             all_blocks = blocks if earlier is None else blocks.unionByName(earlier)
             self.table.upsert(merge_blocks(all_blocks, PER_DEVICE), batch_id)
 
@@ -65,6 +66,7 @@ class LiveCorrelation(LiveTable):
             spans = new.select("device_id", start.alias("first"), start.alias("last"))
             seen = self._seen.scan_around(spans).where(F.col(BATCH) < batch_id)
             met = new.join(seen.select(*_BUCKET, F.struct(sound, distance).alias("old")), _BUCKET)
-            crossed = (block_of(sound, F.col("old.distance")), block_of(F.col("old.sound"), distance))
+            old = F.col("old")
+            crossed = (block_of(sound, old["distance"]), block_of(old["sound"], distance))
             blocks = blocks.union(met.select("device_id", F.inline(F.array(*crossed))))
         return group_blocks(blocks.where(F.col("pairs") > 0), PER_DEVICE)

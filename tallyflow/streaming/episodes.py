@@ -58,7 +58,8 @@ class BreachLog(LiveTable):
     ) -> StreamingQuery:
         """Follow the volume topic. Rejected messages go to ``quarantine`` and end no breach."""
         self.ended.create(self.spark)
-        checked = check_live_volumes(topic.subscribe(self.spark, self.checkpoint, start, ordered=True))
+        messages = topic.subscribe(self.spark, self.checkpoint, start, ordered=True)
+        checked = check_live_volumes(messages)
 
         def advance(fresh: DataFrame, batch_id: int) -> None:
             self._hold(fresh, batch_id)
@@ -66,7 +67,9 @@ class BreachLog(LiveTable):
                 self._settle(batch_id, cut)
 
         columns = ["device_id", *ARRIVAL, "volume"]
-        return consume(checked, advance, columns, self.quarantine, self.checkpoint, period, cache=False)
+        return consume(
+            checked, advance, columns, self.quarantine, self.checkpoint, period, cache=False
+        )
 
     def read(self) -> DataFrame:
         """All breaches so far, ended or open, as if no earlier message were still to come."""

@@ -130,7 +130,7 @@ class RefreshedTrafficReport:
 
         start = F.col("stretch_start")
         with cached(_with_stretch(arrived.union(aged_out)).select(*_STRETCH).distinct()) as changed:
-            spans = changed.select("device_id", start.alias("first"), (start + stretch).alias("last"))
+            spans = changed.withColumns({"first": start, "last": start + stretch})
             redone = _blocks_by_stretch(self.store.scan_around(spans).where(self._covered(now)))
             kept = self._blocks.read(version).join(changed, _STRETCH, "left_anti")
             self._publish(counts, kept.union(redone.join(changed, _STRETCH)), now, batch_id)

@@ -126,7 +126,8 @@ def rows_read(spark, action):
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        newest_first = stages.iterator()
         while newest_first.hasNext():
             stage = newest_first.next()
             yield stage.stageId(), stage.inputRecords()

@@ -108,7 +108,7 @@ def test_merging_ratings_again_changes_nothing(spark, stored_ratings, rating_lin
     assert rows(stored_ratings.read()) == MERGED_RATINGS
 
 
-def test_a_table_that_was_loaded_twice_is_still_cleaned(spark, stored_ratings, rating_lines, tmp_path):
+def test_a_table_loaded_twice_is_still_cleaned(spark, stored_ratings, rating_lines, tmp_path):
     dirty = [*STORED_RATINGS, (2, 1, 1.0, 1), (2, 1, 2.0, 2), (None, 1, 3.0, 1), (3, 1, 9.0, 1)]
     stored_ratings.replace(table(spark, "movie_ratings", dirty))
     upsert_ratings(stored_ratings, rating_lines, str(tmp_path / "quarantine"))

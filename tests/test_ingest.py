@@ -72,7 +72,8 @@ def test_the_store_takes_more_volumes_than_the_live_view(spark):
 
 
 def test_a_point_may_stand_before_or_after_the_digits(spark):
-    checked = check_stored_volumes(messages(spark, [".5", "5.", "-.5e1", "5.e1", ".", ".e1", "5.."]))
+    payloads = [".5", "5.", "-.5e1", "5.e1", ".", ".e1", "5.."]
+    checked = check_stored_volumes(messages(spark, payloads))
     assert outcomes(checked, "volume") == [(0,), (5,), (-5,), (50,), *["bad_value"] * 3]
 
 

@@ -172,7 +172,8 @@ def test_latest_skips_the_backlog_but_not_what_arrives_during_a_stop(spark, tmp_
 
 def test_latest_goes_by_offsets_and_not_by_file_names(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    topic, counts = FolderTopic(str(tmp_path / "in"), "sensors"), MessageCounts(spark, str(tmp_path / "view"))
+    topic = FolderTopic(str(tmp_path / "in"), "sensors")
+    counts = MessageCounts(spark, str(tmp_path / "view"))
     for day in (1, 2):
         messages = message_records([{"type": "SOUND", "value": 1}] * 3, first_offset=3 * day)
         Feed(tmp_path / "in" / f"day={day}").add(messages)

@@ -143,7 +143,7 @@ def test_recommendations_are_the_best_ten_of_a_model_with_six_factors(spark):
     model = RatingModel(3.0, 6, parameters("user", users), parameters("movie", films))
     # Each user has rated some favourites, and the last one all but a few movies that they dislike.
     by_appeal, rated = np.argsort(-appeal).tolist(), [*range(1, 391, 10), 2300]
-    given = [(user, movie, 5.0, 0) for user in range(40) for movie in by_appeal[user][: rated[user]]]
+    given = [(u, movie, 5.0, 0) for u in range(40) for movie in by_appeal[u][: rated[u]]]
     movies = table(spark, "movies", [(movie, None, None) for movie in range(len(films))])
     picks = recommend(model, table(spark, "movie_ratings", given), movies)
     assert rows(picks, "user_id", "place", "movie_id") == [

@@ -85,7 +85,7 @@ def test_running_sums_of_steps_cross_the_cuts(spark):
     key = F.when(F.col("id") >= 997, "short")
     series = Series.of(squares.withColumn("key", key), ["key"], ["id"])
     risen = series.add_steps(["value"], rise=F.col("value") - F.col("before.value")).to_df()
-    assert column(risen, "rise", by="id") == [i**2 - (997**2 if i >= 997 else 0) for i in range(1000)]
+    assert column(risen, "rise", by="id") == [i**2 - 997**2 * (i >= 997) for i in range(1000)]
 
 
 def test_a_burst_with_one_time_is_cut_by_the_rest_of_the_order(spark):

@@ -51,7 +51,8 @@ def enriched(spark):
 @pytest.mark.parametrize("operator", [aligned, enriched])
 def test_a_key_with_few_rows_but_many_pairs_is_spread_over_all_tasks(spark, operator):
     with settings(spark, {MIN_SLICE_ROWS.key: MIN_SLICE_ROWS.default}):
-        by_task = operator(spark).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        tasks = operator(spark).select(F.spark_partition_id().alias("task"))
+        by_task = tasks.groupBy("task").count()
         written = [count for _, count in by_task.collect()]
     assert sum(written) == 5000 * 5000
     assert max(written) < 1.5 * sum(written) / parallelism(spark)

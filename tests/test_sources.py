@@ -59,7 +59,7 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfuserId,movieId,rating,timestamp\r\n1,2,3.5,4\r\n")
+    (tmp_path / "a.csv").write_text("userId,movieId,rating,timestamp\r\n1,2,3.5,4\r\n", "utf-8-sig")
     (tmp_path / "b.csv").write_text('MOVIEID,"x,y",timestamp,rating,user_id\n20,z,40,,10\n\n,,,,')
     loaded = read_film_csv(spark, str(tmp_path), "ratings")
     assert rows(loaded) == [(None,) * 4, (1, 2, 3.5, 4), (10, 20, None, 40)]
@@ -67,7 +67,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content, complaint",
-    [("a,c\n1,2", "lacks b"), ("a,b,B\n1,2,3", "repeats b"), ('a,b\n1,5" disk\n2,x', "has a quote")],
+    [("a,c\n1,2", "lacks b"), ("a,b,B\n1,2,3", "repeats b"), ('a,b\n1,5" disk\n', "has a quote")],
 )
 def test_a_file_that_cannot_be_read_safely_is_refused(spark, tmp_path, content, complaint):
     (tmp_path / "in.csv").write_text(content)

@@ -1,4 +1,4 @@
-"""Stores stay right and cheap to read through merges, and history jobs read them wherever they are."""
+"""Stores stay right through merges, and history jobs read them wherever they are."""
 
 import shutil
 from datetime import date
@@ -27,7 +27,7 @@ def paths(tmp_path):
 
 
 def append_to_days(spark, store, batch, days):
-    records = [(batch, day, "room", at(days=day), volume) for day in days for volume in (None, 24, 24)]
+    records = [(batch, day, "room", at(days=day), v) for day in days for v in (None, 24, 24)]
     store.append(table(spark, store.schema, records).coalesce(1), batch)
 
 
@@ -63,7 +63,9 @@ def test_only_closed_dates_with_new_batches_are_merged(spark, paths, monkeypatch
     "writer, store_at, payload",
     [(store_volumes, volume_store, "7"), (store_readings, sensor_store, {"type": "A", "value": 7})],
 )
-def test_a_writer_goes_on_after_a_merge_even_with_a_replay(spark, tmp_path, paths, writer, store_at, payload):
+def test_a_writer_replays_and_goes_on_after_a_merge(
+    spark, tmp_path, paths, writer, store_at, payload
+):
     feed, store = Feed(tmp_path / "topic"), store_at(paths[0])
     feed.send([payload])
     wait_for(writer(spark, feed.topic, *paths, UNTIL_DRAINED))
@@ -92,8 +94,8 @@ def test_an_empty_store_gives_empty_reports_but_a_missing_one_raises(spark, path
     assert rows(run_traffic_report(spark, paths[0], output, at())["summary"]) == []
 
 
-def test_the_noise_report_reads_what_its_writer_put_in_a_database(spark, paths, tmp_path, database_url):
-    feed, stored = Feed(tmp_path / "topic"), DatabaseTable(database_url, "noise_history", BY_MESSAGE)
+def test_the_noise_report_reads_its_writers_database(spark, paths, tmp_path, database_url):
+    feed, stored = Feed(tmp_path / "topic"), DatabaseTable(database_url, "noise", BY_MESSAGE)
     feed.send([1023, 1001, 1002, 24])
     wait_for(store_volumes(spark, feed.topic, stored, *paths[1:], UNTIL_DRAINED))
     report = run_noise_report(spark, stored, at(1), at(3), at())
@@ -104,7 +106,7 @@ def test_a_traffic_database_with_the_callers_column_types(spark, paths, tmp_path
     any_length, feed = {"sensor_type": "CLOB"}, Feed(tmp_path / "topic")
     # Derby cannot compare text of this type.
     options = {"pushDownPredicate": "false"}
-    stored = DatabaseTable(database_url, "traffic_history", BY_MESSAGE, options, column_types=any_length)
+    stored = DatabaseTable(database_url, "traffic", BY_MESSAGE, options, column_types=any_length)
     feed.send([{"type": "X" * 40_000, "value": 1}, {"type": "SOUND", "value": 60}])
     wait_for(store_readings(spark, feed.topic, stored, *paths[1:], UNTIL_DRAINED))
     assert rows(stored.read(spark), "sensor_type") == [("SOUND",), ("X" * 40_000,)]

@@ -21,7 +21,12 @@ FILMS = {
         (7, 99, 1.0, IN_2020),
         (7, None, 1.0, IN_2020),
     ],
-    "movie_tags": [(7, 1, "Grim, grim", 0), (7, 1, None, 0), (None, 2, "grim tale", 0), (7, 99, "x", 0)],
+    "movie_tags": [
+        (7, 1, "Grim, grim", 0),
+        (7, 1, None, 0),
+        (None, 2, "grim tale", 0),
+        (7, 99, "x", 0),
+    ],
     "movie_links": [(1, None)],
 }
 
@@ -58,7 +63,7 @@ def test_genre_tag_words(run):
 
 
 def test_genre_yearly_trends(run):
-    # War ends in 2020, which leaves out its 2009. Two tags and the doubled genre make a weight of 4.
+    # War ends in 2020, which leaves out its 2009. Two tags and the doubled genre weigh 4.
     assert rows(run(ratings.genre_yearly_trends, **FILMS)) == [
         ("Noir", 2009, 1, 3.5, None),
         ("Noir", 2010, 1, 4.5, 3.5),
@@ -92,9 +97,11 @@ def test_top_words_per_language(run):
 
 
 def test_store_reconciliation(run):
-    stored = [("sensors", p, o, "kerb", "SOUND", 1.0, at(), at()) for p, o in [(0, 3), (0, 11), (0, 11), (1, 0)]]
+    places = [(0, 3), (0, 11), (0, 11), (1, 0)]
+    stored = [("sensors", *place, "kerb", "SOUND", 1.0, at(), at()) for place in places]
     retained = [*message_records(["x"] * 4, first_offset=10), ("sensors", 2, 0, "kerb", at(), None)]
-    assert rows(run(ingest.store_reconciliation, sensor_readings=stored, sensor_messages=retained)) == [
+    counts = run(ingest.store_reconciliation, sensor_readings=stored, sensor_messages=retained)
+    assert rows(counts) == [
         ("sensors", 0, 3, 1, 11, 4, 1, 1, 2),
         ("sensors", 1, 1, 0, 0, 0, 0, 0, 0),
         ("sensors", 2, 0, 0, None, 1, 0, 0, 1),
@@ -128,7 +135,8 @@ def test_volume_chart_series(run):
 
 def test_breach_threshold_sweep(run):
     given = volume_rows([(0, 1020), (1, 700), (4, 901), (5, 950), (6, None), (10, 600)])
-    figures = {500: (2, 5), 600: (1, 5), 700: (2, 1), 800: (2, 1), 900: (2, 1), 1000: (1, 0), 1020: (0, 0)}
+    figures = {500: (2, 5), 600: (1, 5), 700: (2, 1), 800: (2, 1), 900: (2, 1)}
+    figures |= {1000: (1, 0), 1020: (0, 0)}
     assert rows(run(noise.breach_threshold_sweep, volume_readings=given)) == [
         ("room", threshold, breaches, seconds * SECOND, 10.0 * seconds)
         for threshold, (breaches, seconds) in figures.items()
@@ -146,23 +154,26 @@ def test_lookback_preset_stats(run):
 
 
 def test_noise_floor_sweep(run):
-    given = reading_records([("SOUND", value, 0) for value in (None, -4, 3, 10)] + [("DISTANCE", 99, 0)])
+    given = reading_records([*(("SOUND", v, 0) for v in (None, -4, 3, 10)), ("DISTANCE", 99, 0)])
     expected = [("kerb", 0, 4, 3.0, 3.0, 7.0, -4.0, 10.0)]
     expected += [("kerb", floor, 1, 10.0, 10.0, None, 10.0, 10.0) for floor in (5, 10)]
     assert_same(run(traffic.noise_floor_sweep, sensor_readings=given).collect(), expected)
 
 
 def test_latest_values(run):
-    given = reading_records([("SOUND", 70, 9), ("SOUND", 5, -9), ("SOUND", None, 10), ("distance", 3, 0)])
-    assert rows(run(traffic.latest_values, sensor_readings=given)) == [("kerb", 5.0, at(-9), 0.0, None)]
+    entries = [("SOUND", 70, 9), ("SOUND", 5, -9), ("SOUND", None, 10), ("distance", 3, 0)]
+    latest = run(traffic.latest_values, sensor_readings=reading_records(entries))
+    assert rows(latest) == [("kerb", 5.0, at(-9), 0.0, None)]
 
 
 # Sounds 1 to 62 arrive in turn, each with an older event time than the one before.
-COUNTING = reading_records([*(("SOUND", n, -n) for n in range(1, 63)), ("SOUND", None, 0), ("DISTANCE", 8, 0)])
+COUNTING = reading_records(
+    [*(("SOUND", n, -n) for n in range(1, 63)), ("SOUND", None, 0), ("DISTANCE", 8, 0)]
+)
 
 
 def test_rolling_mean(run):
-    found = run(traffic.rolling_mean, sensor_readings=COUNTING).where("row_no IN (1, 2, 60, 61, 62, 63)")
+    found = run(traffic.rolling_mean, sensor_readings=COUNTING).where("row_no < 3 OR row_no >= 60")
     sounds = [("SOUND", *pair) for pair in [(1, 1.0), (2, 1.5), (60, 30.5), (61, 31.5), (62, 32.5)]]
     assert rows(found, "sensor_type", "row_no", "recent_mean") == [("DISTANCE", 1, 8.0), *sounds]
 
@@ -181,11 +192,13 @@ def test_last_n_per_sensor(run):
 
 def test_volume_payload_audit(run):
     given = message_records(["1023", " -7\n", "1000.9", "1.001e3", "512.0", "nan", "", None, "3e9"])
-    assert rows(run(ingest.volume_payload_audit, volume_messages=given)) == [("board", 9, 2, 3, 4, 1)]
+    audit = run(ingest.volume_payload_audit, volume_messages=given)
+    assert rows(audit) == [("board", 9, 2, 3, 4, 1)]
 
 
 def test_live_minute_levels(run):
-    entries = [("SOUND", 9, 100 * HOUR), ("SOUND", 1, 0), ("SOUND", 4, 59), ("SOUND", None, 60), ("x", 1, 0)]
+    entries = [("SOUND", 9, 100 * HOUR), ("SOUND", 1, 0), ("SOUND", 4, 59)]
+    entries += [("SOUND", None, 60), ("x", 1, 0)]
     assert rows(run(live.live_minute_levels, sensor_readings=reading_records(entries))) == [
         ("kerb", "SOUND", at(0), 2, 2.5, 1.0, 4.0),
         ("kerb", "SOUND", at(hours=100), 1, 9.0, 9.0, 9.0),
@@ -196,7 +209,9 @@ def test_fleet_traffic_report(run):
     # One device hears and another measures. Their twelve pairs lie on a falling line.
     sounds = [("SOUND", value, hour * HOUR) for hour, value in enumerate([60, 75, 90])]
     distances = [("DISTANCE", value, hour * HOUR) for hour, value in enumerate([40, 25, 10])] * 4
-    given = reading_records([*sounds, ("SOUND", 999, -1)], "ear") + reading_records(distances, "eye")
+    given = reading_records([*sounds, ("SOUND", 999, -1)], "ear")
+    given += reading_records(distances, "eye")
     (report,) = run(traffic.fleet_traffic_report, sensor_readings=given).collect()
-    sound, distance = (3, 75.0, 75.0, 15.0, 60.0, 90.0), (12, 25.0, 25.0, (1800 / 11) ** 0.5, 10.0, 40.0)
+    sound = (3, 75.0, 75.0, 15.0, 60.0, 90.0)
+    distance = (12, 25.0, 25.0, (1800 / 11) ** 0.5, 10.0, 40.0)
     assert_same([report], [(*sound, *distance, *[100 / 3] * 6, 2, 0, -1.0)])
