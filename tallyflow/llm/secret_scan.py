@@ -9,6 +9,7 @@ corpus's own most frequent words.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator, Mapping
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_texts, readable_text
 from tallyflow.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_segments, total_cost
+from tallyflow.session import cached
 
 KINDS = ("assign", "access", "hex", "credential")
 # Common passwords and placeholders, roughly in the order an attacker would try them.
@@ -38,7 +40,7 @@ _BASE = {
     "access": ("(AKIA[A-Z0-9]{16,})", 20),
     "hex": ("([0-9a-f]{24,})", 24),
 }
-_KEY = "(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+_KEY = "(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret).?key)"
 # Credential contexts: a quoted or a bare assignment, a sentence, an HTTP header and a URL.
 _CONTEXTS = (
     rf"""{_KEY}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^"\s]+)"|'([^'\s]+)'|["']?([^\s"',;]+))""",
@@ -60,12 +62,19 @@ def corpus_dictionary(docs: DataFrame, size: int = 30_000) -> dict[str, int]:
         tokens, counts = pc.ascii_split_whitespace(batch["text"]).values.value_counts().flatten()
         words = pc.ascii_lower(pc.utf8_trim(tokens, ".,;:!?\"'()"))
         length = pc.utf8_length(words).to_numpy()
-        usable = pc.and_(pc.utf8_is_alpha(words), (length >= SHORTEST_WORD) & (length <= LONGEST_WORD))
+        fits = (length >= SHORTEST_WORD) & (length <= LONGEST_WORD)
+        usable = pc.and_(pc.utf8_is_alpha(words), fits)
         return {"word": words.filter(usable), "uses": counts.filter(usable)}
 
     counts = map_texts(docs.select(readable_text()), count, "word string, uses long")
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    frequent = totals.orderBy(F.desc("uses"), "word").limit(size).select("word").collect()
+    with cached(counts.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
+        # Each task would send its own top words. Counting by powers of two rules out most of them.
+        level = F.floor(F.log2("uses"))
+        levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+        reached = itertools.accumulate(words for _, words in levels)
+        least = next((found for (found, _), words in zip(levels, reached) if words >= size), 0)
+        candidates = totals.where(level >= least)
+        frequent = candidates.orderBy(F.desc("uses"), "word").limit(size).collect()
     words = dict.fromkeys([*COMMON_WORDS, *(row.word for row in frequent)])
     return {word: rank for rank, word in enumerate(words, 1)}
 
@@ -77,8 +86,8 @@ def scan_secrets(
 
     A span has a ``kind``, and ``start`` and ``end`` in code points, end excluded. It covers the
     secret without its key. Spans of one kind do not overlap. A ``credential`` also has its cost,
-    ``guesses_log10``, and the kinds of the ``parts`` of its cheapest segmentation. An empty text has
-    no spans. ``ranks`` is the attacker's dictionary; by default, :func:`corpus_dictionary`.
+    ``guesses_log10``, and the kinds of the ``parts`` of its cheapest segmentation. An empty text
+    has no spans. ``ranks`` is the attacker's dictionary; by default, :func:`corpus_dictionary`.
     """
     dictionary = corpus_dictionary(docs) if ranks is None else dict(ranks)
     shared = docs.sparkSession.sparkContext.broadcast(dictionary)
