@@ -63,7 +63,7 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_path):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path), []
     for doc_id, text, *_ in ODD:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 9]
-        for piece, part in enumerate(itertools.batched(ids, 5)):
+        for piece, part in enumerate(ids[start : start + 5] for start in range(0, len(ids), 5)):
             expected.append((doc_id, piece, 5 * piece, len(part), np.array(part, "<u4").tobytes()))
     pieces = cut_pieces(documents(spark, ODD), tokenizer_path, 5, end_id=9)
     assert rows(pieces) == in_order(expected)
