@@ -8,8 +8,11 @@
 4. The survivors form *jobs* with a bounded amount of text. Only their texts are shuffled, and their
    similarity is computed exactly.
 
-Pairs exist only as arrays inside a task. A job returns a row per node, so the rows of a group of
-near copies grow with its tiles and not with its pairs. No bucket or partner list is capped.
+Pairs exist only as arrays, and a job returns a row per node. No bucket or partner list is capped.
+
+A huge group of near copies would still mean many tiles. So each node of a large bucket is first
+compared with one typical node. Jaccard distance is a metric: all that are within half the allowed
+distance of the same node form a *clique*, whose links are counted without comparing any pair.
 
 Texts without words, null ones included, are all copies of each other.
 """
@@ -26,20 +29,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_batches, map_texts, readable_text
+from tallyflow.llm.batches import local_table, map_batches, map_texts, readable_text
 from tallyflow.llm.bloom import BloomFilter
+from tallyflow.llm.candidates import PAIR_TYPE, crowded, pair_jobs, pivot_jobs, shared_buckets
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.documents import document_key, row_order, whole_row
-from tallyflow.llm.minhash import VALUE_TYPE, Similarity, exact_jaccard
-from tallyflow.operators.skew import salted_join
-from tallyflow.session import Setting, materialize, parallelism
-
-# A tile compares two blocks of about this many nodes.
-BLOCK_NODES = Setting("spark.tallyflow.llm.blockNodes", 768)
-# A job compares two runs of texts with about this many bytes.
-RUN_BYTES = Setting("spark.tallyflow.llm.runBytes", 2**20)
-_PAIRS_AT_ONCE = 2**16
-_PAIR_TYPE = np.dtype("<u2")
+from tallyflow.llm.minhash import Similarity, exact_jaccard
+from tallyflow.operators.skew import lookup_join, salted_join
+from tallyflow.session import materialize, parallelism
 
 
 @dataclass(frozen=True)
@@ -53,13 +50,13 @@ class _Verified:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The candidates of one corpus, from which its links and its classes can be taken."""
+    """One corpus with its buckets, from which its links and its classes can be taken."""
 
     docs: DataFrame
     similarity: Similarity
     rows: DataFrame
     nodes: DataFrame
-    jobs: DataFrame
+    buckets: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
@@ -74,9 +71,8 @@ class JaccardJoin:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        jobs = _prune(_tiles(nodes, similarity), similarity)
-        jobs = materialize(jobs.withColumn("job", F.monotonically_increasing_id()))
-        return cls(docs, similarity, rows.select("doc_id", "key", "digest"), nodes, jobs)
+        buckets = shared_buckets(nodes, similarity)
+        return cls(docs, similarity, rows.select("doc_id", "key", "digest"), nodes, buckets)
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` for each linked pair of different shingle sets.
@@ -88,7 +84,10 @@ class JaccardJoin:
             left, right = (found.members.field("doc_id").take(side) for side in found.pairs)
             return {"a": left, "b": right, "jaccard": pa.array(found.jaccard)}
 
-        links = self._verify(listed, "a long, b long, jaccard double")
+        crowd, cliques = crowded(self.buckets), self._cliques(None)
+        jobs = pair_jobs(self.buckets, crowd, self.nodes, cliques, self.similarity)
+        schema = "a long, b long, jaccard double"
+        links = self._verify(jobs, self.similarity.threshold, listed, schema)
         ids = F.sort_array(F.array("a", "b"))
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
@@ -111,7 +110,7 @@ class JaccardJoin:
         return involved.misses(rows).select("row.*").union(kept.select("row.*"))
 
     def _classes(self) -> DataFrame:
-        found = materialize(self._verify(_summarise, "node long, root long, links long"))
+        found = self._links()
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = materialize(
             self.nodes.drop("signature")
@@ -132,29 +131,60 @@ class JaccardJoin:
             (F.col("key") == F.col("leader.key")).alias("stays"),
         )
 
-    def _verify(self, report: Callable[[_Verified], dict], schema: str) -> DataFrame:
-        """Bring each job its texts, and ``report`` the pairs that reach the threshold."""
+    def _cliques(self, crowd: DataFrame | None) -> DataFrame:
+        """``node`` and ``clique``, for the crowded nodes that are close to their pivot."""
+
+        def by_pivot(found: _Verified) -> dict:
+            pivots, nodes = found.members.field("node").to_numpy()[found.pairs]
+            return {"node": nodes, "clique": pivots}
+
+        schema, halfway = "node long, clique long", (1 + self.similarity.threshold) / 2
+        if crowd is None:
+            return local_table(self.docs.sparkSession, [], schema)
+        return materialize(self._verify(pivot_jobs(crowd, self.nodes), halfway, by_pivot, schema))
+
+    def _links(self) -> DataFrame:
+        """Rows that each connect a ``node`` to a ``root`` and add to its number of ``links``."""
+        crowd = crowded(self.buckets)
+        cliques = self._cliques(crowd)
+        jobs = pair_jobs(self.buckets, crowd, self.nodes, cliques, self.similarity)
+        schema = "node long, root long, links long"
+        found = self._verify(jobs, self.similarity.threshold, _summarise, schema)
+        if crowd is not None:
+            members = cliques.join(self.nodes.select("node", "copies"), "node")
+            totals = members.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+            members = lookup_join(members, totals.toDF("clique", "root", "total"), ["clique"])
+            found = found.union(members.select("node", "root", F.col("total") - F.col("copies")))
+        return materialize(found)
+
+    def _verify(
+        self, jobs: DataFrame, least: float, report: Callable[[_Verified], dict], schema: str
+    ) -> DataFrame:
+        """Bring each job its texts, and ``report`` the pairs with at ``least`` that similarity."""
         similarity = self.similarity
-        places = self.jobs.select("job", F.posexplode("nodes").alias("place", "node"))
+        places = jobs.select("job", F.posexplode("nodes").alias("place", "node"))
         described = self.nodes.select("node", "copies", "first.doc_id", "first.key")
         wanted = materialize(described.join(places.select("node").distinct(), "node"))
         keyed = self.docs.select(document_key(), readable_text())
         texts = BloomFilter.of(wanted, "key").hits(keyed)
         member = F.struct("place", "node", "copies", "doc_id", "text")
         loaded = (
-            places.join(wanted.join(texts.dropDuplicates(["key"]), "key"), "node")
+            salted_join(places, wanted.join(texts.dropDuplicates(["key"]), "key"), ["node"])
             .repartition(parallelism(self.docs.sparkSession), "job")
             .groupBy("job")
             .agg(F.sort_array(F.collect_list(member)).alias("members"))
-            .join(self.jobs.select("job", "pairs"), "job")
+            .join(jobs.select("job", "pairs"), "job")
         )
 
         def verify(batch: pa.RecordBatch) -> Iterator[dict]:
             for members, packed in zip(batch["members"], batch["pairs"]):
-                pairs = np.frombuffer(packed.as_buffer(), _PAIR_TYPE).reshape(2, -1)
                 sets = similarity.shingle_sets(members.values.field("text"))
+                if packed.is_valid:
+                    pairs = np.frombuffer(packed.as_buffer(), PAIR_TYPE).reshape(2, -1)
+                else:
+                    pairs = np.outer([0, 1], np.arange(1, len(sets)))
                 jaccard = exact_jaccard(sets, pairs)
-                if (linked := jaccard >= similarity.threshold).any():
+                if (linked := jaccard >= least).any():
                     yield report(_Verified(members.values, pairs[:, linked], jaccard[linked]))
 
         return map_batches(loaded, verify, schema)
@@ -187,74 +217,6 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(docs.select("doc_id", document_key(), readable_text()), sign, schema)
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``band`` and the ``members`` of each two blocks, ``low`` and ``high``, of a bucket."""
-    spark, band_bytes = nodes.sparkSession, similarity.band_rows * VALUE_TYPE.itemsize
-    band, bucket, blocks = F.col("band"), F.col("bucket"), F.col("blocks")
-    values = F.substring("signature", band * band_bytes + 1, band_bytes)
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    banded = banded.select("node", "band", F.xxhash64(band, values).alias("bucket"))
-
-    sizes = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    n_blocks = F.ceil(F.col("count") / BLOCK_NODES.of(spark)).alias("blocks")
-    shared = materialize(sizes.select("bucket", n_blocks))
-    candidates = materialize(BloomFilter.of(shared, "bucket").hits(banded))
-    distinct_blocks = (
-        salted_join(candidates, shared, ["bucket"])
-        .groupBy("bucket", "band", "blocks", F.pmod(F.xxhash64("node"), blocks).alias("block"))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        # A small bucket tends to recur in many bands. Its first occurrence covers all its pairs.
-        .groupBy("nodes", "blocks", "block", F.when(blocks > 1, bucket))
-        .agg(F.min("band").alias("band"), F.min_by(bucket, band).alias("bucket"))
-    )
-    member = F.struct("block", "node", "first.n_bytes", "signature")
-    return (
-        distinct_blocks.select(bucket, band, blocks, "block", F.explode("nodes").alias("node"))
-        .join(nodes, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("bucket", "band", "low", "high", member.alias("member"))
-        .repartition(parallelism(spark), "bucket", "low", "high")
-        .groupBy("bucket", "band", "low", "high")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-    )
-
-
-def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Jobs: some ``nodes``, and the plausible ``pairs`` of places among them."""
-    run_bytes = RUN_BYTES.of(tiles.sparkSession)
-
-    def prune(batch: pa.RecordBatch) -> Iterator[dict]:
-        for band, members, across in zip(batch["band"], batch["members"], batch["across"]):
-            blocks, nodes, sizes, signatures = map(np.asarray, members.values.flatten())
-            signatures = np.frombuffer(b"".join(signatures), VALUE_TYPE).reshape(len(nodes), -1)
-            order = blocks if across.as_py() else nodes
-            pairs = np.array(np.nonzero(order[:, None] < order))
-            parts = np.hsplit(pairs, range(_PAIRS_AT_ONCE, pairs.shape[1], _PAIRS_AT_ONCE))
-            new = (similarity.first_met_in(band.as_py(), signatures, part) for part in parts)
-            pairs = np.hstack([similarity.plausible(signatures, part) for part in new])
-            if pairs.size:
-                yield _jobs(nodes, sizes, pairs, run_bytes)
-
-    across = (F.col("low") < F.col("high")).alias("across")
-    schema = "nodes array<long>, pairs binary"
-    return map_batches(tiles.select("band", "members", across), prune, schema)
-
-
-def _jobs(nodes: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, run_bytes: int) -> dict:
-    """Divide the pairs of a tile so that each job needs two runs of its texts at most."""
-    needed = np.where(np.bincount(pairs.ravel(), minlength=len(nodes)) > 0, sizes, 0)
-    runs = (np.cumsum(needed, dtype=np.int64) - needed) // run_bytes
-    job_of_pair = runs[pairs[0]] * (runs[-1] + 1) + runs[pairs[1]]
-    order = np.argsort(job_of_pair, kind="stable")
-    jobs = {"nodes": [], "pairs": []}
-    for own in np.hsplit(pairs[:, order], np.flatnonzero(np.diff(job_of_pair[order])) + 1):
-        is_member = np.bincount(own.ravel(), minlength=len(nodes)) > 0
-        jobs["nodes"].append(nodes[is_member])
-        jobs["pairs"].append((np.cumsum(is_member) - 1)[own].astype(_PAIR_TYPE).tobytes())
-    return jobs
-
-
 def _summarise(found: _Verified) -> dict:
     """For each linked node, the rows it is linked to and the least node it reaches in this job."""
     nodes, copies = (found.members.field(name).to_numpy() for name in ("node", "copies"))

@@ -5,8 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyflow.llm import jaccard
+from tallyflow.llm.candidates import BLOCK_NODES, PAIR_TYPE, RUN_BYTES
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.jaccard import BLOCK_NODES, RUN_BYTES, JaccardJoin
+from tallyflow.llm.jaccard import JaccardJoin
 from tallyflow.llm.minhash import VALUE_TYPE, Similarity, least_matches
 from tallyflow.session import MIN_SLICE_ROWS
 from tests.llm.corpus import ODD, documents, own_rows, prose
@@ -64,18 +66,18 @@ def components(nodes, links):
     return members
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def tiled(spark):
     """The join, with every large bucket in several tiles and every tile in several jobs."""
     with settings(spark, {BLOCK_NODES.key: 12, RUN_BYTES.key: 6000, MIN_SLICE_ROWS.key: 10}):
-        return JaccardJoin.of(documents(spark, RECORDS))
+        yield JaccardJoin.of(documents(spark, RECORDS))
 
 
 def test_pairs_equal_those_of_a_loop(tiled):
     expected = {
-        (*sorted((COPY_OF[i], COPY_OF[j])), jaccard)
-        for (i, j), jaccard in LINKS.items()
-        if jaccard < 1
+        (*sorted((COPY_OF[i], COPY_OF[j])), similarity)
+        for (i, j), similarity in LINKS.items()
+        if similarity < 1
     }
     assert 0.8 in LINKS.values()
     assert_same(tiled.pairs().collect(), expected)
@@ -91,6 +93,21 @@ def test_classes_and_link_counts_equal_those_of_a_loop(tiled):
     assert rows(tiled.classes()) == in_order(expected)
 
 
+def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    planned, plan = [], jaccard.pair_jobs
+
+    def recorded(*arguments):
+        planned.append(plan(*arguments))
+        return planned[-1]
+
+    monkeypatch.setattr(jaccard, "pair_jobs", recorded)
+    # The last text is linked to all others, but too far from them to be in their clique.
+    texts = [f"{numbered('w', 0, 100)} visitor{i}" for i in range(3000)] + [numbered("w", 0, 86)]
+    classes = JaccardJoin.of(documents(spark, texts)).classes()
+    assert rows(classes.groupBy("class_id", "n_links").count()) == [(0, 3000, 3001)]
+    assert sum(len(job.pairs) for job in planned[0].collect()) == 3000 * 2 * PAIR_TYPE.itemsize
+
+
 def test_one_row_of_each_class_survives(spark):
     classes = {frozenset(members) for members in components(range(len(RECORDS)), LINKS).values()}
     survivors = own_rows(JaccardJoin.of(documents(spark, RECORDS)).survivors())
