@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.times import iso_text
+from tallyflow.session import parallelism
 from tallyflow.sources.files import SMALL_PAGES, Location
 from tallyflow.sources.tables import MESSAGES, SCHEMAS
 
@@ -196,6 +197,8 @@ class HourlyStore:
         hour = _hour(self.time_column)
         order = {_EVENT_HOUR: hour, BATCH: F.lit(batch), _DEVICE_BUCKET: _bucket()}
         placed = rows.select(*self.columns).withColumns(order)
+        # Each hour of a backlog gets about one file, while a busy hour is shared by all tasks.
+        placed = placed.repartitionByRange(parallelism(rows.sparkSession), *order, self.time_column)
         placed = placed.sortWithinPartitions(*order, self.time_column)
         _replace_folders(placed, self.path, _EVENT_HOUR, BATCH, **SMALL_PAGES)
 
