@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.arrays import computed_once
 from tallyflow.functions.csv_fields import field_value, written_fields
+from tallyflow.session import materialize
 from tallyflow.sources.tables import literal_table
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -28,6 +29,7 @@ _WRITE = {
 _READ = {"nullValue": "\uffff", "multiLine": True, "mode": "FAILFAST"}
 # A quote that stays open for longer than this is taken for a stray one.
 _LONGEST_RECORD_BYTES = 64 * 2**20
+_LAYOUT = "file string, block long, header string, toggled long, width int, columns array<int>"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -52,7 +54,8 @@ def read_csv(
 
     Given a ``schema``, its columns are found by name in each file's own header, regardless of case,
     underscores and order, and other columns are ignored. A header that lacks or repeats a needed
-    name raises ValueError. Large files are read by many tasks, even if fields span lines.
+    name raises ValueError, and records that equal the header are skipped. Large files are read by
+    many tasks, even if fields span lines.
 
     Without a schema, Spark infers names and types, which takes an extra pass and one task per file.
 
@@ -74,26 +77,22 @@ def read_csv(
         F.col("value").alias("line"),
         (quotes % 2).alias("toggles"),
     )
-    # One row for each split of the files, of which Spark itself keeps a list as long.
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("toggles").alias("toggles"),
-        F.sum(F.octet_length(line) + 1).alias("size"),
-        F.min("place").alias("first_place"),
-        F.when(F.col("block") == 0, _without_return(F.min_by(line, "place"))).alias("header"),
-    )
-    found = sorted(blocks.collect())
+    blocks = _blocks(lines)
+    spans_lines = any(block.toggles for block in blocks)
+    if spans_lines:
+        # Another scan may split the files elsewhere, for instance after an executor is lost.
+        lines = materialize(lines)
+        blocks = _blocks(lines)
+    layouts = literal_table(spark, _layouts(blocks, schema.names, aliases or {}), _LAYOUT)
+    if spans_lines:
+        records = _rejoined(lines.join(F.broadcast(layouts), ["file", "block"]))
+    else:
+        records = lines.join(F.broadcast(layouts.where("block = 0").drop("block")), "file")
 
-    described = "file string, block long, header string, header_place long, toggled long, width int"
-    layouts = literal_table(
-        spark, _layouts(found, schema.names, aliases or {}), f"{described}, columns array<int>"
-    )
-    records = lines.join(F.broadcast(layouts), ["file", "block"]).where("place != header_place")
-    if any(block.toggles for block in found):
-        records = _rejoined(records)
     header = [F.col("header").alias(header_column)] if header_column else []
     return (
         records.withColumn("line", _without_return(line))
-        .where(line != "")
+        .where((line != "") & (line != F.col("header")))
         .select("*", computed_once(fields=written_fields(line)))
         .select(*header, *(_typed(schema, index) for index in range(len(schema))))
     )
@@ -103,6 +102,17 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _blocks(lines: DataFrame) -> list[Row]:
+    """A summary of each split of the files, of which Spark itself keeps a list as long."""
+    first_line = _without_return(F.min_by("line", "place"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("toggles").alias("toggles"),
+        F.sum(F.octet_length("line") + 1).alias("size"),
+        F.when(F.col("block") == 0, first_line).alias("header"),
+    )
+    return sorted(blocks.collect())
+
+
 def _layouts(blocks: list[Row], names: list[str], aliases: Mapping[str, str]) -> Iterator[tuple]:
     """For each block, its file's header and columns, and how often quoting toggled before it."""
 
@@ -119,7 +129,7 @@ def _layouts(blocks: list[Row], names: list[str], aliases: Mapping[str, str]) ->
             columns += places
         toggled = quoted_bytes = 0
         for block in (first, *others):
-            yield file, block.block, first.header, first.first_place, toggled, len(listed), columns
+            yield file, block.block, first.header, toggled, len(listed), columns
             quoted_bytes = quoted_bytes + block.size if toggled % 2 and not block.toggles else 0
             toggled += block.toggles
             if quoted_bytes > _LONGEST_RECORD_BYTES:
@@ -134,7 +144,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     before = F.col("toggled") + F.sum("toggles").over(in_block) - F.col("toggles")
     is_part = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
     lines, layout = lines.withColumn("before", before), ("file", "header", "width", "columns")
-    parts = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
     broken = lines.where(is_part).groupBy(*layout, F.shiftright("before", 1))
     mended = broken.agg(F.array_join(parts, "\n").alias("line"))
     return lines.where(~is_part).select(*layout, "line").union(mended.select(*layout, "line"))

@@ -56,6 +56,8 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
         found = loaded.collect()
     assert in_order(row[:4] for row in found) == records
     assert len({row[4] for row in found}) >= 8
+    # By now the file would be split otherwise.
+    assert rows(loaded, *loaded.columns[:4]) == records
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
