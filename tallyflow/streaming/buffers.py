@@ -106,15 +106,13 @@ class BufferedView(LiveTable, ABC):
             )
 
     def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        counts = rows.groupBy("device_id").agg(F.count("*").alias("message_count"))
+        tallies = rows.select("device_id", F.lit(0).alias("before"), F.lit(1).alias("added"))
         earlier = self._buffers.lookup(rows, before=batch_id)
         if earlier is not None:
             rows = rows.union(earlier.select(*rows.columns))
-            counts = (
-                counts.union(earlier.select(*counts.columns).distinct())
-                .groupBy("device_id")
-                .agg(F.sum("message_count").alias("message_count"))
-            )
+            tallies = tallies.union(earlier.select("device_id", "message_count", F.lit(0)))
+        total = (F.max("before") + F.sum("added")).alias("message_count")
+        counts = tallies.groupBy("device_id").agg(total)
         kept = newest_k(rows, self._buffer_keys, ARRIVAL, self._depth).drop("place")
         return kept.join(counts, "device_id")
 
