@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tallyflow.llm.documents import text_or_empty
 
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable_text() -> Column:
@@ -30,13 +31,14 @@ def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Replace each Arrow batch by the batches that ``function`` yields as dicts of columns."""
-    _share_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in function(batch):
                 yield pa.RecordBatch.from_pydict(columns, fields)
+            release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -50,10 +52,12 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
 
 def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind``, which ``function`` computes from slices of the texts."""
-    _share_package(spark)
+    _prepare_workers(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        values = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        release_memory()
+        return values
 
     return F.arrow_udf(run, kind)(readable_text())
 
@@ -65,6 +69,11 @@ def local_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(pa.table(dict(zip(fields.names, columns)), fields), schema)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would otherwise keep that from NumPy and the tokenizer."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array) -> list[slice]:
     return runs_of_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
@@ -111,11 +120,13 @@ class Words:
 
     def owners(self) -> np.ndarray:
         """The number of the text that each entry of ``codes`` belongs to."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from where this process found it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ask for small batches, unless the user chose a size, and tell workers where this code is."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
