@@ -18,12 +18,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import Words, of_text, readable_text, strings
+from tallyflow.llm.batches import Words, of_text, readable_text, release_memory, strings
 from tallyflow.llm.subsequences import DIMENSION, Landmarks, marked_letters, products
 from tallyflow.llm.training import fit_svm, nystrom_map, stratified_sample
 from tallyflow.session import materialize
@@ -76,8 +77,8 @@ class Bags:
             windows = _windows("".join(words[code] for code in codes[first : last + 1]))
             words += windows
             spaced_owners += [owners[first]] * len(windows)
-        codes = np.concatenate([codes, np.arange(n_plain, len(words))])
-        return cls(len(texts), words, codes, np.append(owners, spaced_owners).astype(np.int64))
+        codes = np.append(codes, np.arange(n_plain, len(words), dtype=codes.dtype))
+        return cls(len(texts), words, codes, np.append(owners, np.array(spaced_owners, np.int32)))
 
     def pooled(self, margins: np.ndarray) -> np.ndarray:
         """For each text: how bad its worst word is, and the number and density of insults."""
@@ -160,6 +161,7 @@ def fit_on_texts(
 ) -> ToxicityModel:
     """Fit the machine a few times, adding the harmless words that it liked least each time."""
     bags = Bags.of(texts)
+    release_memory()
     in_toxic, in_clean = _texts_per_word(bags, toxic)
     suspect = _has_suspect_stem(bags.words, in_toxic, in_clean)
     insults = _top(np.flatnonzero(suspect & (in_toxic > in_clean)), in_toxic, _MOST_INSULTS)
@@ -217,10 +219,10 @@ def _texts_per_word(bags: Bags, toxic: np.ndarray) -> list[np.ndarray]:
     phrases = np.zeros(len(bags.codes), np.uint64)
     for back in range(4):
         phrases = (phrases + np.roll(bags.codes, back).astype(np.uint64)) * _MIX
-    _, firsts = np.unique(phrases, return_index=True)
-    new = np.bincount(bags.owners[firsts], minlength=bags.n_texts)
+    new = np.bincount(bags.owners[~pd.Index(phrases).duplicated()], minlength=bags.n_texts)
     total = np.bincount(bags.owners, minlength=bags.n_texts)
-    uses = np.sort((bags.codes * bags.n_texts + bags.owners)[(2 * new >= total)[bags.owners]])
+    counted = (2 * new >= total)[bags.owners]
+    uses = np.sort(bags.codes[counted].astype(np.int64) * bags.n_texts + bags.owners[counted])
     codes, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], bags.n_texts)
     return [np.bincount(codes[toxic[owners] == side], minlength=len(bags.words)) for side in (1, 0)]
 
@@ -235,33 +237,46 @@ def _has_suspect_stem(words: list[str], in_toxic: np.ndarray, in_clean: np.ndarr
     if not (in_toxic.any() and in_clean.any()):
         return suspect
     chance = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
-    owners, stems = _stems(words)
-    bar = math.log(2 + np.count_nonzero(np.bincount(stems, in_toxic[owners]) > 1))
-    while len(stems):
+
+    def weigh(owners: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, int]:
+        """The evidence against each stem, and how many stems had a chance to gather some."""
         support, against = (np.bincount(stems, counts[owners]) for counts in (in_toxic, in_clean))
         lifted = support * (1 - chance) >= _LEAST_LIFT * against * chance
         evidence = _log_likelihood_ratio(support, against, chance) * lifted
+        return evidence, np.count_nonzero(support > 1)
+
+    # The bar only rises, so stems that miss it early need not be kept.
+    kept, trials, numbered = [], 2, 0
+    for owners, stems in _stems(words):
+        evidence, tried = weigh(owners, stems)
+        trials += tried
+        passes = (evidence >= math.log(trials))[stems]
+        kept.append(np.array([owners[passes], stems[passes] + numbered]))
+        numbered += len(evidence)
+
+    (owners, stems), bar = np.hstack(kept), math.log(trials)
+    while len(stems):
+        stems = np.unique(stems, return_inverse=True)[1]
+        evidence, _ = weigh(owners, stems)
         if evidence.max() >= bar:
             suspect[owners[stems == evidence.argmax()]] = True
         undecided = ~suspect[owners] & (evidence >= bar)[stems]
-        owners, stems = owners[undecided], np.unique(stems[undecided], return_inverse=True)[1]
+        owners, stems = owners[undecided], stems[undecided]
     return suspect
 
 
-def _stems(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the word and of the stem, for all substrings of the ``_STEM_LENGTHS``."""
+def _stems(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ``_STEM_LENGTHS``, the numbers of the word and the stem of all substrings."""
     letters, offsets = marked_letters(words)
     word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
-    room = offsets[1:][word_at] - np.arange(len(letters))
-    hashes, owners, stems, seen = np.zeros(len(letters), np.uint64), [], [], 0
-    for length in range(1, max(_STEM_LENGTHS) + 1):
-        hashes = (hashes + np.roll(letters, 1 - length)) * _MIX
-        if length in _STEM_LENGTHS:
-            distinct, numbers = np.unique(hashes[room >= length], return_inverse=True)
-            owners.append(word_at[room >= length])
-            stems.append((numbers + seen).astype(np.int32))
-            seen += len(distinct)
-    return np.concatenate(owners), np.concatenate(stems)
+    hashes = np.zeros(len(letters), np.uint64)
+    for last in range(min(max(_STEM_LENGTHS), len(letters))):
+        hashes = hashes[: len(letters) - last]
+        hashes += letters[last:]
+        hashes *= _MIX
+        if last + 1 in _STEM_LENGTHS:
+            in_one_word = word_at[: len(hashes)] == word_at[last:]
+            yield word_at[last:][in_one_word], pd.factorize(hashes[in_one_word])[0]
 
 
 def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:
