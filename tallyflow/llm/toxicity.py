@@ -8,6 +8,9 @@ make a text of a given length toxic is learned from the same labels.
 
 The kernel tolerates inserted and doubled letters. Words are also tried with their punctuation and
 digits removed, and letters that are spaced out are tried as one word.
+
+Every row is scored on its whole text, whatever its id and however often it is repeated. A null text
+is empty and so not toxic. No rows give no scores, and the filter returns all columns untouched.
 """
 
 from __future__ import annotations
@@ -121,20 +124,20 @@ def fit_toxicity_model(
 
     Of each class, at most ``max_examples`` texts with ``max_bytes`` in all are collected and
     fitted. A text that would take over a tenth of those bytes is passed over. Null labels and
-    labels without a document are ignored, and a document labelled both ways is toxic. Without
-    examples of both classes, the model finds nothing toxic.
+    labels without a document are ignored, a document labelled both ways is toxic, and a repeated id
+    gives one text. Without examples of both classes, the model finds nothing toxic.
     """
     rated = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     chosen = stratified_sample(rated.agg(F.max("toxic").alias("toxic")), "toxic", max_examples)
     size = F.octet_length("text")
-    in_turn = Window.partitionBy("toxic").orderBy("place", "text")
     sample = (
         docs.select("doc_id", readable_text())
         .join(F.broadcast(materialize(chosen)), "doc_id")
         .where(10 * size <= max_bytes)
-        .withColumn("used", F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("place", F.row_number().over(in_turn))
-        .where((F.col("used") <= max_bytes) & (F.col("place") <= max_examples))
+        .groupBy("toxic", "place")
+        .agg(F.max("text").alias("text"))
+        .withColumn("used", F.sum(size).over(Window.partitionBy("toxic").orderBy("place")))
+        .where(F.col("used") <= max_bytes)
     )
     examples = sample.toArrow().sort_by([("place", "ascending"), ("toxic", "ascending")])
     toxic = examples["toxic"].to_numpy() == 1
@@ -308,11 +311,13 @@ def _fit_words(insults: list[str], others: list[str], landmarks: int, cost: floa
 def _fit_pooling(features: np.ndarray, toxic: np.ndarray) -> Linear:
     """A machine without negative weights, so that one more insult never lowers a score."""
     signs, costs = np.where(toxic, 1.0, -1.0), np.full(len(toxic), _POOLING_COST)
-    while True:
+    for _ in range(features.shape[1]):
         weights, bias = fit_svm(features, signs, costs)
         if weights.min() >= 0:
-            return Linear(weights, min(bias, -0.5))
+            break
         features = features * (weights > weights.min())
+    # However common toxic texts are, one without any insult stays below the threshold.
+    return Linear(np.maximum(weights, 0), min(bias, -0.5))
 
 
 def _disguises(word: str, alphabet: str) -> Iterator[str]:
