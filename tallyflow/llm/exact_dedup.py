@@ -5,7 +5,8 @@ by their bytes, so a hash collision never merges different texts. Both steps com
 side, and a huge group of copies costs one row per task.
 
 Texts are equal if their bytes are; a null text equals an empty one. A row without an id stays only
-if its group has no row with one.
+if its group has no row with one. Whole texts are compared, however long. Of rows that tie in id and
+text, the filter keeps one, the same in every run, with all its columns. No rows give no result.
 """
 
 from __future__ import annotations

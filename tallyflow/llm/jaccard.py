@@ -14,7 +14,9 @@ A huge group of near copies would still mean many tiles. So each node of a large
 compared with one typical node. Jaccard distance is a metric: all that are within half the allowed
 distance of the same node form a *clique*, whose links are counted without comparing any pair.
 
-Texts without words, null ones included, are all copies of each other.
+Texts without words, null ones included, are all copies of each other, and so are repeated rows.
+A pair exactly at the threshold is linked, and texts of any length count whole. A class without any
+id has a null name. No rows give no result, and the filter returns all columns untouched.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ so a text of any length takes the same room.
 
 Some training texts serve as Nyström landmarks. Executors add up the normal equations of one
 regression per language against all others, which are then solved once. Scoring needs no shuffle.
+
+Every row gets a prediction from its whole text, whatever its id and however often it is repeated.
+No rows give no predictions. Other columns are not read.
 """
 
 from __future__ import annotations

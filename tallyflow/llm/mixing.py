@@ -12,6 +12,8 @@ source is spread over all tasks.
 
 A null source is a source like any other, with the key ``None``. Repeated rows take a place each.
 Of blocks with the same deadline, that of the source which comes first in the weights goes first.
+Ids and texts, null or not and of any length, only seed the shuffle. No rows give an empty mixture,
+and the mixture has all the input's columns, whatever their names.
 """
 
 from __future__ import annotations

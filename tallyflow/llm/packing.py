@@ -13,6 +13,9 @@ few steps, each of them a handful of shuffles of narrow rows:
 A gap with room for several of the longest pieces bids once for each, so short pieces take no more
 steps than long ones. Only counts are collected, a few per possible size and per task. A size that
 many pieces or gaps have is sorted in several ranges.
+
+Every row is packed whole, whatever its id and however often it is repeated. A null text is empty.
+No rows give no pieces. Other columns of the documents are not read, and those of pieces are kept.
 """
 
 from __future__ import annotations

@@ -7,7 +7,9 @@ document is dropped if a signal lies beyond its group's Tukey fence. Unlike a fi
 fence drops nothing from a group that has no outliers.
 
 A word is a run of characters other than ASCII white space. A null language or source is a group
-like any other. Repeated rows count each time.
+like any other. Repeated rows count each time, whatever their ids. A null text is empty and fails
+the base rules, and a long one is measured whole. No rows give no result. Other columns are not
+read.
 """
 
 from __future__ import annotations

@@ -5,6 +5,9 @@ Three base kinds go by shape alone: ``assign`` (the value given to a key such as
 looks at many more contexts, which would drown in placeholders and prose if shape decided. A value
 there counts only if guessing it is costly for an attacker who knows common passwords and the
 corpus's own most frequent words.
+
+Every row is scanned whole, whatever its id and however often it is repeated. A null text is empty.
+No rows give no result. Other columns are not read.
 """
 
 from __future__ import annotations

@@ -7,7 +7,9 @@ with blocks from the donor's end, and rewrites only the files that lose a block.
 points to all other files where they are. Nothing is deleted, and the old manifest stays valid.
 
 A document's size is its text's UTF-8 bytes plus 1, so a null text has size 1. Repeated rows are all
-kept. A group of equal texts is parted only if the sizes cannot be evened out otherwise.
+kept. A group of equal texts is parted only if the sizes cannot be evened out otherwise, and a
+text is never parted, however long. Ids may be null. No rows give empty shards. All columns are
+stored, though reading replaces any named ``shard`` or ``slot``.
 """
 
 from __future__ import annotations

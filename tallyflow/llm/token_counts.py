@@ -8,6 +8,9 @@ each pre-token alone. The left chunk is right from its own splice up to its last
 stable word is one of the whole text. From a true word boundary on, the right chunk sees what the
 whole text shows, and is right in turn. Where two neighbours share no stable word, the document is
 cut again with wider overlaps, if need be until it is a single chunk.
+
+Every row is counted, whatever its id and however often it is repeated. A null text is empty. No
+rows give no counts. Other columns are not read.
 """
 
 from __future__ import annotations
