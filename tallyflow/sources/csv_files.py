@@ -77,17 +77,18 @@ def read_csv(
         F.col("value").alias("line"),
         (quotes % 2).alias("toggles"),
     )
-    blocks = _blocks(lines)
+    blocks, unit = _blocks(lines), ["file"]
     spans_lines = any(block.toggles for block in blocks)
-    if spans_lines:
+    if spans_lines and any(block.block for block in blocks):
         # Another scan may split the files elsewhere, for instance after an executor is lost.
         lines = materialize(lines)
-        blocks = _blocks(lines)
+        blocks, unit = _blocks(lines), ["file", "block"]
     layouts = literal_table(spark, _layouts(blocks, schema.names, aliases or {}), _LAYOUT)
+    if unit == ["file"]:
+        layouts = layouts.where(F.col("block") == 0).drop("block")
+    records = lines.join(F.broadcast(layouts), unit)
     if spans_lines:
-        records = _rejoined(lines.join(F.broadcast(layouts), ["file", "block"]))
-    else:
-        records = lines.join(F.broadcast(layouts.where("block = 0").drop("block")), "file")
+        records = _rejoined(records, unit)
 
     header = [F.col("header").alias(header_column)] if header_column else []
     return (
@@ -138,10 +139,10 @@ def _layouts(blocks: list[Row], names: list[str], aliases: Mapping[str, str]) ->
             raise ValueError(f"{file} has a quote that is not closed")
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
+def _rejoined(lines: DataFrame, unit: list[str]) -> DataFrame:
     """Join the lines from each that opens a quote to the one that closes it."""
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    before = F.col("toggled") + F.sum("toggles").over(in_block) - F.col("toggles")
+    in_turn = Window.partitionBy(*unit).orderBy("block", "place")
+    before = F.col("toggled") + F.sum("toggles").over(in_turn) - F.col("toggles")
     is_part = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
     lines, layout = lines.withColumn("before", before), ("file", "header", "width", "columns")
     parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
