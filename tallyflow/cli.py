@@ -5,16 +5,23 @@ from __future__ import annotations
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tallyflow import sensors
+from tallyflow.operators.replays import GREATEST_STEP, LEAST_LENGTH
 from tallyflow.plans.deliveries import load_delivery, read_delivery
 from tallyflow.plans.film_system import FilmTables, run_film_system
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report
 from tallyflow.plans.ratings_report import load_film_csv, run_ratings_report
-from tallyflow.plans.store_upkeep import TARGET_FILE_BYTES, catch_up, compact, merge_small_files
+from tallyflow.plans.store_upkeep import (
+    TARGET_FILE_BYTES,
+    catch_up,
+    compact,
+    merge_small_files,
+    remove_replays,
+)
 from tallyflow.plans.text_reports import run_stage_report, run_word_counts
 from tallyflow.plans.traffic_history import run_traffic_report
 from tallyflow.queries.catalog import all_queries
@@ -165,6 +172,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(spark, args.store, args.output)
 
 
+def _remove_replays(spark: SparkSession, args: Namespace) -> None:
+    """Copy the noise readings, setting aside those that a restarted writer stored again."""
+    remove_replays(spark, _readings(args), args.output, args.step_ms, args.least_length)
+
+
 def _merge_files(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a store's dates before FIRST_OPEN."""
     store = _STORES[args.system](args.store)
@@ -182,6 +194,10 @@ def _readings(args: Namespace) -> Readings:
     return DatabaseTable(args.jdbc, args.store, [args.split_by]) if args.jdbc else args.store
 
 
+def _milliseconds(text: str) -> timedelta:
+    return timedelta(milliseconds=float(text))
+
+
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.topic, {"kafka.bootstrap.servers": args.brokers})
@@ -210,6 +226,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "show": (_show, "view folder"),
     "catch-up": (_catch_up, "topic folder --brokers"),
     "compact": (_compact, "store output"),
+    "remove-replays": (_remove_replays, f"{_SOURCE} output --step-ms --least-length"),
     "merge-files": (_merge_files, "system store first_open --file-bytes"),
     "superseded": (_superseded, "folder --retained"),
 }
@@ -236,6 +253,8 @@ def _parser() -> argparse.ArgumentParser:
         "--once": {"action": "store_true", "help": "stop when all input is processed"},
         "--section": {"choices": SECTIONS, "default": "statistics"},
         "first_open": {"type": date.fromisoformat, "help": "the first date to leave alone"},
+        "--step-ms": {"type": _milliseconds, "default": GREATEST_STEP, "help": "most in a burst"},
+        "--least-length": {"type": int, "default": LEAST_LENGTH, "help": "readings in a replay"},
         "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES},
         "--retained": {"type": int, "default": 30, "help": "past versions to keep readable"},
         "--every": {"help": "such as '1 second'; by default, stop when all input is processed"},

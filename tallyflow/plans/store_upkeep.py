@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.messages import accepted, check_stored_events, rejected
+from tallyflow.operators.replays import GREATEST_STEP, LEAST_LENGTH, mark_replays
 from tallyflow.operators.store_health import MESSAGE_ID, first_copies, missing_messages
 from tallyflow.session import materialize, run_together
+from tallyflow.sources.history import Readings, read_period
 from tallyflow.sources.stores import (
     BATCH,
     EVENT_DATE,
@@ -19,6 +21,7 @@ from tallyflow.sources.stores import (
     Store,
     message_quarantine,
     sensor_store,
+    volume_store,
 )
 from tallyflow.sources.tables import literal_table, write_table
 from tallyflow.sources.topics import Topic
@@ -64,6 +67,30 @@ def compact(spark: SparkSession, store: str, output_folder: str) -> DataFrame:
     return write_table(balanced, f"{output_folder}/compacted", EVENT_DATE).drop(EVENT_DATE)
 
 
+def remove_replays(
+    spark: SparkSession,
+    store: Readings,
+    output_folder: str,
+    greatest_step: timedelta = GREATEST_STEP,
+    least_length: int = LEAST_LENGTH,
+) -> DataFrame:
+    """Divide the noise readings into the tables ``clean`` and ``replayed``.
+
+    Readings that a restarted writer stored again would count as further breaches. They go to
+    ``replayed``, with the reading that each repeats in ``replay_of``. An earlier result is
+    replaced, and ``store`` is left as it is. Returns the rows of both written tables.
+    """
+    readings = read_period(spark, store, volume_store)
+    marked = materialize(mark_replays(readings, greatest_step, least_length))
+    is_new = F.isnull("replay_of")
+    clean, replayed = run_together(
+        spark,
+        lambda: write_table(marked.where(is_new).drop("replay_of"), f"{output_folder}/clean"),
+        lambda: write_table(marked.where(~is_new), f"{output_folder}/replayed"),
+    )
+    return clean.unionByName(replayed, allowMissingColumns=True)
+
+
 def merge_small_files(
     spark: SparkSession, store: Store, first_open: date, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

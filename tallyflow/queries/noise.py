@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators import breaches, noise
 from tallyflow.plans.backtests import backtest_noise
 from tallyflow.plans.noise_history import run_daily_breaches, run_noise_report, run_range_export
+from tallyflow.plans.store_upkeep import remove_replays
 from tallyflow.session import work_folder
 from tallyflow.sources.database import VOLUME_READINGS_COLUMNS, DatabaseTable, embedded_url
 from tallyflow.sources.tables import read_table, table_path
@@ -62,6 +63,11 @@ def readings_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_between(spark, "read_at", *REPORT_WEEK)
 
 
+def volume_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, with the one that it repeats if a restarted writer stored it again."""
+    return remove_replays(spark, _store(data_dir), work_folder(spark, "replays"))
+
+
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading flagged as above the threshold or not, with crossings and run numbers."""
     return breaches.label_runs(_readings(spark, data_dir)).drop("read_at", "volume")

@@ -108,3 +108,31 @@ FROM volume_readings
 WHERE volume IS NOT NULL
 GROUP BY ALL
 """
+
+VOLUME_REPLAY_CLEANUP = f"""
+WITH stepped AS (
+    SELECT *, row_number() OVER series AS place,
+        epoch_us(read_at) - epoch_us(lag(read_at) OVER series) <= 10000 AS goes_on
+    FROM volume_readings
+    WINDOW series AS (PARTITION BY device_id ORDER BY {_BY_TIME})
+), numbered AS (
+    SELECT *, max(if(goes_on, 0, place)) OVER (PARTITION BY device_id ORDER BY place) AS start
+    FROM stepped
+), bursts AS (
+    FROM numbered QUALIFY count(*) OVER (PARTITION BY device_id, start) >= 20
+), stretches AS (
+    SELECT b.device_id, b.start, o.place - (b.place - b.start) AS source,
+        coalesce(min(b.place - b.start) FILTER (b.volume <> o.volume), count(*)) AS matched
+    FROM bursts b JOIN numbered o ON o.device_id = b.device_id AND o.place < b.start
+    WHERE o.place > b.place - b.start
+    GROUP BY ALL
+), best AS (
+    FROM stretches WHERE matched >= 20
+    QUALIFY row_number() OVER (PARTITION BY device_id, start ORDER BY matched DESC, source) = 1
+), traced AS (
+    SELECT n.*, if(place - start < matched, source + place - start, NULL) AS origin
+    FROM numbered n LEFT JOIN best USING (device_id, start)
+)
+SELECT t.reading_id, t.device_id, t.read_at, t.volume, o.reading_id AS replay_of
+FROM traced t LEFT JOIN numbered o ON o.device_id = t.device_id AND o.place = t.origin
+"""
