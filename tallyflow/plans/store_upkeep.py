@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from datetime import date, timedelta
+from posixpath import normpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,15 +79,19 @@ def remove_replays(
 
     Readings that a restarted writer stored again would count as further breaches. They go to
     ``replayed``, with the reading that each repeats in ``replay_of``. An earlier result is
-    replaced, and ``store`` is left as it is. Returns the rows of both written tables.
+    replaced, and ``store`` is left as it is. Returns the rows of both written tables. Raises
+    ValueError if ``store`` is one of them.
     """
+    clean_path, replayed_path = f"{output_folder}/clean", f"{output_folder}/replayed"
+    if isinstance(store, str) and normpath(store) in map(normpath, (clean_path, replayed_path)):
+        raise ValueError(f"{store} would be replaced; choose another output folder")
     readings = read_period(spark, store, volume_store)
     marked = materialize(mark_replays(readings, greatest_step, least_length))
     is_new = F.isnull("replay_of")
     clean, replayed = run_together(
         spark,
-        lambda: write_table(marked.where(is_new).drop("replay_of"), f"{output_folder}/clean"),
-        lambda: write_table(marked.where(~is_new), f"{output_folder}/replayed"),
+        lambda: write_table(marked.where(is_new).drop("replay_of"), clean_path),
+        lambda: write_table(marked.where(~is_new), replayed_path),
     )
     return clean.unionByName(replayed, allowMissingColumns=True)
 

@@ -108,3 +108,5 @@ def test_the_command_divides_a_store_and_can_be_repeated(spark, tmp_path, monkey
         assert rows(clean, "kafka_offset") == [(0,), (1,), (2,), (5,)]
         assert rows(replayed, "kafka_offset", "replay_of.kafka_offset") == [(3, 1), (4, 2)]
     assert store.read(spark).count() == 6
+    with pytest.raises(ValueError, match="would be replaced"):
+        main(["remove-replays", f"{tmp_path}/clean/", str(tmp_path)])
