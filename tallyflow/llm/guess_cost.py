@@ -3,21 +3,25 @@
 The value is cut into words, dates, repeats, keyboard walks and brute-force spans, and dynamic
 programming finds the cheapest way to cut it. Costs are base-10 logarithms of guesses, so they add
 up. Patterns have a bounded length or period, which keeps the work linear in the value's length.
+They are found as the search reaches them, which keeps only a few bytes for each character.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import string
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator, Mapping
+from operator import attrgetter
 from typing import NamedTuple
 
 LONGEST_WORD = 20
 SHORTEST_WORD = 3
-# Each further segment could have been of any of the five kinds.
-SEGMENT_COST = math.log10(5)
+SEGMENT_KINDS = ("word", "date", "repeat", "walk", "brute")
+# Each further segment could have been of any kind.
+SEGMENT_COST = math.log10(len(SEGMENT_KINDS))
 
 # Characters that are commonly typed in place of letters.
 _LOOK_ALIKES = str.maketrans(
@@ -45,7 +49,7 @@ _DATE_GUESSES = {
         for first, second, third in _DATE_ORDERS
     },
 }
-_REPEATS = (re.compile(r"(.{1,16}?)\1+", re.DOTALL), re.compile(r"(.{1,16})\1+", re.DOTALL))
+_REPEATS = (re.compile(r"(.{1,16}?)\1++", re.DOTALL), re.compile(r"(.{1,16})\1++", re.DOTALL))
 
 
 class Segment(NamedTuple):
@@ -60,28 +64,34 @@ def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
 
     ``ranks`` gives each lower-case word its place, from 1, in the attacker's dictionary.
     """
-    ending_at = defaultdict(list)
-    for segment in pattern_segments(value, ranks):
-        ending_at[segment.end].append(segment)
-
-    # best[i] is the least cost of value[:i], and last[i] the final segment of that cover.
-    best, last = [0.0], [None]
+    # best[i] is the least cost of value[:i]. The other arrays hold that cover's last segment.
+    best = array("d", [0]) + array("d", [math.inf]) * len(value)
+    kinds, starts, costs = (array(code, [0]) * len(best) for code in "BId")
 
     def total(segment: Segment) -> float:
         return best[segment.start] + segment.cost + SEGMENT_COST
 
-    brute = Segment("brute", 0, 0, 0.0)
+    def offer(segment: Segment) -> None:
+        kind, start, end, cost = segment
+        if (offered := total(segment)) < best[end]:
+            best[end], starts[end], costs[end] = offered, start, cost
+            kinds[end] = SEGMENT_KINDS.index(kind)
+
+    patterns = pattern_segments(value, ranks)
+    pattern, brute = next(patterns, None), Segment("brute", 0, 0, 0.0)
     for end, character in enumerate(value, 1):
+        while pattern and pattern.start < end:
+            offer(pattern)
+            pattern = next(patterns, None)
         cost = character_cost(character)
         longer = Segment("brute", brute.start, end, brute.cost + cost)
         brute = min(longer, Segment("brute", end - 1, end, cost), key=total)
-        last.append(min([brute, *ending_at.pop(end, ())], key=total))
-        best.append(total(last[end]))
+        offer(brute)
 
     segments, end = [], len(value)
     while end:
-        segments.append(last[end])
-        end = last[end].start
+        segments.append(Segment(SEGMENT_KINDS[kinds[end]], starts[end], end, costs[end]))
+        end = starts[end]
     return segments[::-1]
 
 
@@ -95,14 +105,21 @@ def character_cost(character: str) -> float:
 
 
 def pattern_segments(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every word, date, keyboard walk and repeat in ``value``."""
-    yield from _words(value, ranks)
-    yield from _walks(value)
-    for pattern, guesses in _DATE_GUESSES.items():
-        for date in pattern.finditer(value):
-            yield Segment("date", *date.span(1), math.log10(guesses))
-    repeats = {(*found.span(), found[1]) for form in _REPEATS for found in form.finditer(value)}
-    for start, end, unit in sorted(repeats):
+    """Every word, date, keyboard walk and repeat in ``value``, in the order of their starts."""
+    dates = (_dates(value, form, guesses) for form, guesses in _DATE_GUESSES.items())
+    repeats = (_repeats(value, form, ranks) for form in _REPEATS)
+    kinds = (_words(value, ranks), _walks(value), *dates, *repeats)
+    return heapq.merge(*kinds, key=attrgetter("start"))
+
+
+def _dates(value: str, form: re.Pattern, guesses: int) -> Iterator[Segment]:
+    return (Segment("date", *date.span(1), math.log10(guesses)) for date in form.finditer(value))
+
+
+def _repeats(value: str, form: re.Pattern, ranks: Mapping[str, int]) -> Iterator[Segment]:
+    """A repeat is guessed by its unit and the number of times that it occurs."""
+    for found in form.finditer(value):
+        (start, end), unit = found.span(), found[1]
         cost = total_cost(cheapest_segments(unit, ranks)) + math.log10((end - start) / len(unit))
         yield Segment("repeat", start, end, cost)
 

@@ -3,6 +3,7 @@
 import functools
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -56,6 +57,19 @@ def test_each_pattern_is_recognised(value, kinds):
     assert [segment.kind for segment in cheapest_segments(value, RANKS)] == kinds
 
 
+def test_memory_does_not_grow_with_the_patterns_in_a_long_value():
+    # Over twenty keyboard walks start at each character.
+    value = "12" * 2_000
+    tracemalloc.start()
+    try:
+        segments = cheapest_segments(value, RANKS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [segment[:3] for segment in segments] == [("repeat", 0, len(value))]
+    assert peak < 200_000
+
+
 def test_base_spans_equal_plain_searches(spark):
     keys = "(password|passwd|secret|token|api_?key)"
     assignment = rf"""{keys}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
