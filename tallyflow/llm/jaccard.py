@@ -13,6 +13,7 @@ Pairs exist only as arrays, and a job returns a row per node. No bucket or partn
 A huge group of near copies would still mean many tiles. So each node of a large bucket is first
 compared with one typical node. Jaccard distance is a metric: all that are within half the allowed
 distance of the same node form a *clique*, whose links are counted without comparing any pair.
+The filter counts no links, so there a clique takes in all that are linked to the same node.
 
 Texts without words, null ones included, are all copies of each other, and so are repeated rows.
 A pair exactly at the threshold is linked, and texts of any length count whole. A class without any
@@ -86,7 +87,7 @@ class JaccardJoin:
             left, right = (found.members.field("doc_id").take(side) for side in found.pairs)
             return {"a": left, "b": right, "jaccard": pa.array(found.jaccard)}
 
-        crowd, cliques = crowded(self.buckets), self._cliques(None)
+        crowd, cliques = crowded(self.buckets), self._cliques(None, closeness=1)
         jobs = pair_jobs(self.buckets, crowd, self.nodes, cliques, self.similarity)
         schema = "a long, b long, jaccard double"
         links = self._verify(jobs, self.similarity.threshold, listed, schema)
@@ -99,20 +100,25 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar to this one, copies included. A class is
         all that links connect, directly or not, and is named after its smallest id.
         """
-        return self._classes().select("doc_id", "class_id", "n_links", "class_size", "copy_of")
+        classes = self._classes(closeness=(1 + self.similarity.threshold) / 2)
+        return classes.select("doc_id", "class_id", "n_links", "class_size", "copy_of")
 
     def survivors(self) -> DataFrame:
         """Exactly one row of the corpus for each class: one with its smallest id, if it has ids."""
-        verdicts = self._classes().where(F.col("class_size") > 1).select("key", "stays").distinct()
-        verdicts = materialize(verdicts)
+        shared = self._classes(closeness=self.similarity.threshold).where(F.col("class_size") > 1)
+        verdicts = materialize(shared.select("key", "stays").distinct())
         involved = BloomFilter.of(verdicts, "key")
         rows = self.docs.select(whole_row(), document_key())
         once = involved.hits(rows).groupBy("key").agg(F.min_by("row", row_order()).alias("row"))
         kept = once.join(verdicts.where(~F.col("stays")), "key", "left_anti")
         return involved.misses(rows).select("row.*").union(kept.select("row.*"))
 
-    def _classes(self) -> DataFrame:
-        found = self._links()
+    def _classes(self, closeness: float) -> DataFrame:
+        """Each row's class, which is right for any ``closeness`` from the threshold up.
+
+        ``n_links`` is right only if ``closeness`` is at least halfway from the threshold to 1.
+        """
+        found = self._links(closeness)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = materialize(
             self.nodes.drop("signature")
@@ -133,22 +139,22 @@ class JaccardJoin:
             (F.col("key") == F.col("leader.key")).alias("stays"),
         )
 
-    def _cliques(self, crowd: DataFrame | None) -> DataFrame:
-        """``node`` and ``clique``, for the crowded nodes that are close to their pivot."""
+    def _cliques(self, crowd: DataFrame | None, closeness: float) -> DataFrame:
+        """``node`` and ``clique``, for the crowded nodes at least that similar to their pivot."""
 
         def by_pivot(found: _Verified) -> dict:
             pivots, nodes = found.members.field("node").to_numpy()[found.pairs]
             return {"node": nodes, "clique": pivots}
 
-        schema, halfway = "node long, clique long", (1 + self.similarity.threshold) / 2
+        schema = "node long, clique long"
         if crowd is None:
             return local_table(self.docs.sparkSession, [], schema)
-        return materialize(self._verify(pivot_jobs(crowd, self.nodes), halfway, by_pivot, schema))
+        return materialize(self._verify(pivot_jobs(crowd, self.nodes), closeness, by_pivot, schema))
 
-    def _links(self) -> DataFrame:
+    def _links(self, closeness: float) -> DataFrame:
         """Rows that each connect a ``node`` to a ``root`` and add to its number of ``links``."""
         crowd = crowded(self.buckets)
-        cliques = self._cliques(crowd)
+        cliques = self._cliques(crowd, closeness)
         jobs = pair_jobs(self.buckets, crowd, self.nodes, cliques, self.similarity)
         schema = "node long, root long, links long"
         found = self._verify(jobs, self.similarity.threshold, _summarise, schema)

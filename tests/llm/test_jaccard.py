@@ -93,14 +93,20 @@ def test_classes_and_link_counts_equal_those_of_a_loop(tiled):
     assert rows(tiled.classes()) == in_order(expected)
 
 
-def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    planned, plan = [], jaccard.pair_jobs
+@pytest.fixture
+def planned(monkeypatch):
+    """The tables of jobs whose pairs the join goes on to verify."""
+    tables, plan = [], jaccard.pair_jobs
 
     def recorded(*arguments):
-        planned.append(plan(*arguments))
-        return planned[-1]
+        tables.append(plan(*arguments))
+        return tables[-1]
 
     monkeypatch.setattr(jaccard, "pair_jobs", recorded)
+    return tables
+
+
+def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, planned):
     # The last text is linked to all others, but too far from them to be in their clique.
     texts = [f"{numbered('w', 0, 100)} visitor{i}" for i in range(3000)] + [numbered("w", 0, 86)]
     classes = JaccardJoin.of(documents(spark, texts)).classes()
@@ -108,9 +114,19 @@ def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, monkeypatc
     assert sum(len(job.pairs) for job in planned[0].collect()) == 3000 * 2 * PAIR_TYPE.itemsize
 
 
-def test_one_row_of_each_class_survives(spark):
+def test_the_filter_compares_no_pairs_in_a_huge_group_of_loose_copies(spark, planned):
+    # Each copy has a similarity of 0.86 to the original, but only of 0.75 to any other copy.
+    original = numbered("w", 0, 100)
+    texts = [f"{original} {numbered(f'visitor{i}x', 0, 16)}" for i in range(3000)] + [original]
+    assert rows(JaccardJoin.of(documents(spark, texts)).survivors(), "doc_id") == [(0,)]
+    assert sum(len(job.pairs) for job in planned[0].collect()) // (2 * PAIR_TYPE.itemsize) == 0
+
+
+@pytest.mark.parametrize("block_nodes", [BLOCK_NODES.default, 3], ids=["whole", "crowded"])
+def test_one_row_of_each_class_survives(spark, block_nodes):
     classes = {frozenset(members) for members in components(range(len(RECORDS)), LINKS).values()}
-    survivors = own_rows(JaccardJoin.of(documents(spark, RECORDS)).survivors())
+    with settings(spark, {BLOCK_NODES.key: block_nodes}):
+        survivors = own_rows(JaccardJoin.of(documents(spark, RECORDS)).survivors())
     assert len(survivors) == len(classes)
     for members in classes:
         (kept,) = {RECORDS[i] for i in members} & set(survivors)
