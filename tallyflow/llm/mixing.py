@@ -8,7 +8,7 @@ Cohen, Plaxton and Varvel, 1996).
 
 With whole-number weights the schedule repeats. One period is worked out and broadcast, and every
 document finds its slot from its rank in its source. Ranks are counted in hash ranges, so a large
-source is spread over all tasks.
+source is spread over all tasks. A range that is swollen by repeats of one row is cut further.
 
 A null source is a source like any other, with the key ``None``. Repeated rows take a place each.
 Of blocks with the same deadline, that of the source which comes first in the weights goes first.
@@ -24,12 +24,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import local_table
 from tallyflow.llm.documents import whole_row
-from tallyflow.session import materialize, parallelism
+from tallyflow.operators.series import Series, running_sum
+from tallyflow.operators.skew import lookup_join
+from tallyflow.session import MIN_SLICE_ROWS, materialize, parallelism
 
 MAX_SOURCES = 50_000
 MAX_PERIOD = 2 * MAX_SOURCES
@@ -145,8 +147,14 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
         .withColumn("range", _div("draw", range_width))
     )
 
-    ranges = materialize(rows.groupBy("stream", "range").agg(F.sum("size").alias("size")))
-    totals = dict(ranges.where(F.col("stream") >= 0).groupBy("stream").sum("size").collect())
+    contents = (F.sum("size").alias("size"), F.count("*").alias("rows"))
+    ranges = materialize(rows.groupBy("stream", "range").agg(*contents))
+    sums = (F.sum(name).alias(name) for name in ("size", "rows"))
+    found = ranges.groupBy("stream").agg(*sums, F.max("rows").alias("fullest")).collect()
+    task_rows = max(sum(s.rows for s in found) / parallelism(spark), MIN_SLICE_ROWS.of(spark))
+    rows = _with_start(rows, ranges, even=all(s.fullest <= task_rows for s in found))
+
+    totals = {s.stream: s.size for s in found if s.stream >= 0}
     parts = {stream: weighted[stream][1] for stream in sorted(totals)}
     period, streams = sum(parts.values()), list(parts)
     turns = [t._replace(stream=streams[t.stream]) for t in pfair_period(list(parts.values()))]
@@ -155,17 +163,13 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
         blocks = {stream: -(-size // mixture.block_size) for stream, size in totals.items()}
         end = _first_empty_slot(turns, parts, blocks)
 
-    earlier = _size_before(Window.partitionBy("stream").orderBy("range")).alias("earlier")
-    start = F.col("earlier") + _size_before(Window.partitionBy("stream", "range").orderBy("draw"))
     part_table = local_table(spark, parts.items(), "stream int, parts long")
     turn_table = local_table(
         spark, turns, "stream int, turn long, release long, deadline long, slot long"
     )
     period_start = _div("block", F.col("parts")) * period
     return (
-        rows.join(ranges.select("stream", "range", earlier), ["stream", "range"])
-        .withColumn("start", start)
-        .join(F.broadcast(part_table), "stream", "left")
+        rows.join(F.broadcast(part_table), "stream", "left")
         .withColumn("block", F.when(F.isnotnull("parts"), _div("start", mixture.block_size)))
         .withColumn("turn", F.col("block") % F.col("parts"))
         .join(F.broadcast(turn_table), ["stream", "turn"], "left")
@@ -182,9 +186,14 @@ def _first_empty_slot(turns: list[Turn], parts: dict[int, int], blocks: dict[int
     return min(slots, default=0)
 
 
-def _size_before(order: WindowSpec) -> Column:
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("size").over(running) - F.col("size")
+def _with_start(rows: DataFrame, ranges: DataFrame, even: bool) -> DataFrame:
+    """Add the size of all that precedes a row in its stream. If ``even``, no range is cut."""
+    keys, size = ["stream", "range"], F.col("size")
+    earlier = F.sum(size).over(Window.partitionBy("stream").orderBy("range")) - size
+    starts = ranges.select(*keys, earlier.alias("earlier"))
+    joined = rows.join(starts, keys) if even else lookup_join(rows, starts, keys)
+    summed = Series.of(joined, keys, ["draw"], short=even).add(inside=running_sum(size))
+    return summed.to_df().withColumn("start", F.col("earlier") + F.col("inside") - size)
 
 
 def _div(column: str, divisor: Column | int) -> Column:

@@ -77,6 +77,15 @@ def test_every_row_takes_a_place_of_its_own(spark, records):
     assert in_order(own_rows(mix(docs, mixture))) == in_order(records)
 
 
+def test_repeats_of_one_row_are_ranked_by_many_tasks(spark, tiny_slices):
+    docs = documents(spark, [(None, "again", "en", "web")] * 900 + [f"t{i}" for i in range(300)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = schedule(docs, Mixture({"web": 1})).select("slot", F.spark_partition_id())
+        slots, tasks = zip(*placed.collect())
+    assert sorted(slots) == list(range(1200))
+    assert max(Counter(tasks).values()) < 450
+
+
 @pytest.mark.parametrize("weight", [-1, 0.5, 10**9])
 def test_unusable_weights_are_refused(weight):
     with pytest.raises(ValueError, match="weights must"):
