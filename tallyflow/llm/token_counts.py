@@ -30,7 +30,7 @@ from tokenizers import Encoding
 from tallyflow.llm.batches import map_batches, map_texts, readable_text, strings
 from tallyflow.llm.bloom import BloomFilter
 from tallyflow.llm.documents import document_key
-from tallyflow.llm.tokenizing import encoder_for, share_tokenizer
+from tallyflow.llm.tokenizing import PieceEncoding, encoder_for, share_tokenizer
 from tallyflow.session import materialize, parallelism
 
 _WIDENING = 8
@@ -74,7 +74,9 @@ def count_tokens(
         chunk_chars = max(chunk_chars, 4 * overlap_chars)
 
 
-def stable_words(encoding: Encoding, shift: int, low: int, high: int) -> list[tuple[int, int]]:
+def stable_words(
+    encoding: Encoding | PieceEncoding, shift: int, low: int, high: int
+) -> list[tuple[int, int]]:
     """``(fingerprint, tokens before it)`` of the words that lie between two offsets of a text.
 
     The chunk starts at ``shift`` in that text. A fingerprint covers a word's offsets and ids.

@@ -1,16 +1,18 @@
-"""Encoding texts on the executors with a tokenizer file of the ``tokenizers`` library."""
+"""Encoding texts on the executors: ``.model`` files by SentencePiece, others by ``tokenizers``."""
 
 from __future__ import annotations
 
 import functools
 import os
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Encoding, Tokenizer
 
 from tallyflow.llm.batches import Words, offsets_of, strings
@@ -18,6 +20,8 @@ from tallyflow.llm.batches import Words, offsets_of, strings
 _REMEMBERED_WORDS = 750_000
 _LONGEST_REMEMBERED_BYTES = 40
 _TEXTS_PER_CALL = 512
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
 # Every kind of ASCII white space, next to letters, digits, marks and punctuation.
 _PROBE = " It's  a\ttest,\n\nwith 12 345 .\r\n's \u0301e\x0b(ΟΔΟΣ)\x0c— ! ! of the 漢 字 "
 # A plain word is made of Latin-1 letters and may end in punctuation.
@@ -34,16 +38,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's definition to the executors, which then need no copy of the file."""
-    with open(path, encoding="utf-8") as file:
+    with open(path, "rb") if path.endswith(".model") else open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
 @functools.lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str | bytes) -> Encoder | PieceEncoder:
     """One encoder per worker process, so that what it remembers outlasts a task."""
     # Spark already runs a worker on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return PieceEncoder(definition) if isinstance(definition, bytes) else Encoder(definition)
+
+
+@dataclass(frozen=True)
+class PieceEncoding:
+    """The parts of an ``Encoding`` that splicing needs."""
+
+    ids: list[int]
+    offsets: list[tuple[int, int]]
+    word_ids: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.ids)
+
+
+class PieceEncoder:
+    """Like :class:`Encoder`, for a SentencePiece model.
+
+    It has no pre-tokenizer. But if no piece has a space after another character, no token reaches
+    across the start of a run of spaces, and a word is what lies between two such starts. With any
+    other model, a whole text is one word.
+    """
+
+    longest_added_token = 0
+
+    def __init__(self, definition: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=definition, num_threads=1)
+        pieces = map(self._model.id_to_piece, range(len(self._model)))
+        self._has_words = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+
+    def with_offsets(self, text: str) -> PieceEncoding:
+        found = self._model.encode(text, out_type="offset_mapping")
+        starts = [
+            self._has_words and piece.startswith(_SPACE_MARK) and not before.endswith(_SPACE_MARK)
+            for before, piece in zip(["", *found["pieces"]], found["pieces"])
+        ]
+        return PieceEncoding(found["ids"], found["offsets"], np.cumsum(starts))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = pa.array(map(self._model.encode, strings(texts)), pa.list_(pa.uint32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
 class Encoder:

@@ -11,6 +11,6 @@ def corpus_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def tokenizer_path(request):
     return tokenizer_file(request.param)

@@ -4,6 +4,8 @@ import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.support import arrow_table, table
 
@@ -57,3 +59,11 @@ def write_corpus(folder, records, labels=()):
     pq.write_table(arrow_table(DOCUMENTS, records), f"{folder}/documents.parquet")
     pq.write_table(arrow_table("doc_id long, toxic int", labels), f"{folder}/labels.parquet")
     return str(folder)
+
+
+def library_ids(path, texts):
+    """The ids that a tokenizer's own library gives for whole texts."""
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode(texts)
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]

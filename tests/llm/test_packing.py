@@ -5,12 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 from tallyflow.llm import packing
 from tallyflow.llm.packing import assemble_sequences, best_fit, cut_pieces
 from tallyflow.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import ODD, documents
+from tests.llm.corpus import ODD, documents, library_ids
 from tests.support import in_order, rows, table
 
 
@@ -60,9 +59,9 @@ def test_many_tiny_pieces_need_one_step(spark, tiny_slices, monkeypatch):
 
 
 def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_path):
-    tokenizer, expected = Tokenizer.from_file(tokenizer_path), []
-    for doc_id, text, *_ in ODD:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 9]
+    encoded, expected = library_ids(tokenizer_path, [text or "" for _, text, *_ in ODD]), []
+    for (doc_id, *_), own in zip(ODD, encoded):
+        ids = [*own, 9]
         for piece, part in enumerate(ids[start : start + 5] for start in range(0, len(ids), 5)):
             expected.append((doc_id, piece, 5 * piece, len(part), np.array(part, "<u4").tobytes()))
     pieces = cut_pieces(documents(spark, ODD), tokenizer_path, 5, end_id=9)

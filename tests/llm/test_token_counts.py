@@ -1,12 +1,12 @@
 import random
 
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pytest
 
 from tallyflow.llm import tokenizing
 from tallyflow.llm.token_counts import count_tokens
 from tallyflow.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD, documents, prose
+from tests.llm.corpus import ODD, documents, library_ids, prose
 from tests.support import in_order, rows
 
 # Text that is tokenized differently when it is cut: made up for the tests.
@@ -19,12 +19,9 @@ def tricky_texts(count, pieces):
     return ["".join(rng.choices(TRAPS, k=pieces)) for _ in range(count)]
 
 
-def library_ids(path, texts):
-    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
-def test_remembering_words_changes_no_id(tokenizer_path, monkeypatch):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_remembering_words_changes_no_id(name, monkeypatch):
+    tokenizer_path = tokenizing.tokenizer_file(name)
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 900)
     with open(tokenizer_path, encoding="utf-8") as file:
         encoder = Encoder(file.read())
