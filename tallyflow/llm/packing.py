@@ -12,7 +12,7 @@ few steps, each of them a handful of shuffles of narrow rows:
 
 A gap with room for several of the longest pieces bids once for each, so short pieces take no more
 steps than long ones. Only counts are collected, a few per possible size and per task. A size that
-many pieces or gaps have is sorted in several ranges.
+many pieces or gaps have is sorted in several ranges, even if all those pieces have one id or none.
 
 Every row is packed whole, whatever its id and however often it is repeated. A null text is empty.
 No rows give no pieces. Other columns of the documents are not read, and those of pieces are kept.
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm.batches import local_table, map_texts, offsets_of, readable_text
 from tallyflow.llm.documents import whole_row
 from tallyflow.llm.tokenizing import encoder_for, share_tokenizer
+from tallyflow.operators.skew import Salt
 from tallyflow.session import materialize, parallelism
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -84,8 +85,10 @@ def best_fit(
             F.col("length").cast("long").alias("size"),
         )
     )
+    # Ranges are cut by tie, so pieces that share theirs with a slice's worth of others draw anew.
+    tie = F.when(Salt.fit(numbered, ["tie"]).splits(), _tie("id")).otherwise(F.col("tie"))
     # Waiting pieces and open gaps. A gap has its sequence's id.
-    state = numbered.select(F.lit(True).alias("is_piece"), "id", "tie", "size")
+    state = numbered.select(F.lit(True).alias("is_piece"), "id", tie.alias("tie"), "size")
     placed, opened = [local_table(spark, [], "id long, sequence_id long, offset long")], 0
     while (counts := _counts_by_size(state, capacity))[1].any():
         gaps, waiting = counts

@@ -58,6 +58,20 @@ def test_many_tiny_pieces_need_one_step(spark, tiny_slices, monkeypatch):
     assert len(steps) == 1
 
 
+def test_pieces_without_ids_are_sorted_in_many_ranges(spark, tiny_slices, monkeypatch):
+    sweeps, sweep = [], packing._with_depth
+
+    def recorded(*arguments):
+        sweeps.append(sweep(*arguments))
+        return sweeps[-1]
+
+    monkeypatch.setattr(packing, "_with_depth", recorded)
+    pieces = table(spark, "doc_id long, piece int, length long", [(None, 0, 4)] * 2000)
+    assert count_valid_sequences(best_fit(pieces, 64).collect(), 64) == 125
+    ranges = sweeps[0].where("is_piece").groupBy("part").count()
+    assert max(count for _, count in ranges.collect()) < 200
+
+
 def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_path):
     encoded, expected = library_ids(tokenizer_path, [text or "" for _, text, *_ in ODD]), []
     for (doc_id, *_), own in zip(ODD, encoded):
