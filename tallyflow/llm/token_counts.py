@@ -21,21 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
 from tallyflow.llm.batches import map_batches, map_texts, readable_text, strings
 from tallyflow.llm.bloom import BloomFilter
 from tallyflow.llm.documents import document_key
-from tallyflow.llm.tokenizing import PieceEncoding, encoder_for, share_tokenizer
+from tallyflow.llm.tokenizing import encoder_for, share_tokenizer, stable_words
 from tallyflow.session import materialize, parallelism
 
 _WIDENING = 8
-# Cutting a text can change this many pre-tokens at either end of a chunk.
-_UNSTABLE_WORDS = 2
 _DOCUMENT = ("key", "doc_id", "n_bytes")
 _DOCUMENT_SCHEMA = "key binary, doc_id long, n_bytes long"
 
@@ -74,25 +70,6 @@ def count_tokens(
         chunk_chars = max(chunk_chars, 4 * overlap_chars)
 
 
-def stable_words(
-    encoding: Encoding | PieceEncoding, shift: int, low: int, high: int
-) -> list[tuple[int, int]]:
-    """``(fingerprint, tokens before it)`` of the words that lie between two offsets of a text.
-
-    The chunk starts at ``shift`` in that text. A fingerprint covers a word's offsets and ids.
-    """
-    word_ids, spans, ids = np.array(encoding.word_ids), encoding.offsets, encoding.ids
-    firsts = np.flatnonzero(np.diff(word_ids, prepend=-1)).tolist()
-    found = []
-    for first, stop in itertools.pairwise(firsts[_UNSTABLE_WORDS : 1 - _UNSTABLE_WORDS]):
-        start, end = spans[first][0] + shift, spans[stop - 1][1] + shift
-        # One character can be normalised into several words, which offsets cannot tell apart.
-        if low <= start and end <= high and spans[first - 1][1] <= spans[first][0]:
-            digest = xxhash.xxh32_intdigest(repr((end, ids[first:stop])).encode())
-            found.append((start << 32 | digest, first))
-    return found
-
-
 def _count_single_chunks(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
         _, offsets = encoder_for(tokenizer.value).ids(batch["text"])

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -20,6 +24,11 @@ from tallyflow.llm.batches import Words, offsets_of, strings
 _REMEMBERED_WORDS = 750_000
 _LONGEST_REMEMBERED_BYTES = 40
 _TEXTS_PER_CALL = 512
+# The libraries need over 100 bytes per character, so they see a longer text a chunk at a time.
+_CHUNK_CHARS = 2**16
+_OVERLAP_CHARS = 256
+# Cutting a text can change this many pre-tokens at either end of a chunk.
+_UNSTABLE_WORDS = 2
 # How SentencePiece writes a space.
 _SPACE_MARK = "\u2581"
 # Every kind of ASCII white space, next to letters, digits, marks and punctuation.
@@ -85,8 +94,11 @@ class PieceEncoder:
         ]
         return PieceEncoding(found["ids"], found["offsets"], np.cumsum(starts))
 
+    def at_once(self, texts: list[str]) -> Iterable[list[int]]:
+        return map(self._model.encode, texts)
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pa.array(map(self._model.encode, strings(texts)), pa.list_(pa.uint32()))
+        lists = _encode(self, strings(texts))
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
@@ -108,20 +120,25 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.longest_added_token = max(map(len, added), default=0)
         self.goes_by_words = all(token.split() == [token] for token in added) and (
-            self._encode([_PROBE]).values == self._encode(_PROBE.split()).values
+            _encode(self, [_PROBE]).values == _encode(self, _PROBE.split()).values
         )
         simplified = strings(_simplified(pa.array(_PLAIN_PROBE)))
         self._simplifies = not any(re.fullmatch(f"[{_LETTERS}{_STOPS}]+", t) for t in added) and (
-            self._encode(_PLAIN_PROBE) == self._encode(simplified)
+            _encode(self, _PLAIN_PROBE) == _encode(self, simplified)
         )
 
     def with_offsets(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
+    def at_once(self, texts: list[str]) -> Iterable[list[int]]:
+        """The ids of each of a few short texts."""
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (encoding.ids for encoding in encodings)
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's ids start."""
         if not self.goes_by_words:
-            lists = self._encode(strings(texts))
+            lists = _encode(self, strings(texts))
             return lists.values.to_numpy(), lists.offsets.to_numpy()
         words = Words.split(texts)
         vocabulary = words.vocabulary.cast(pa.string())
@@ -139,7 +156,7 @@ class Encoder:
         known = places.filter(remembered).to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        new_ids = self._encode(strings(new_words))
+        new_ids = _encode(self, strings(new_words))
         found = pa.concat_arrays([self._word_ids.filter(remembered), new_ids])
 
         if room := _REMEMBERED_WORDS - len(self._words):
@@ -148,15 +165,56 @@ class Encoder:
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids.filter(short)[:room]])
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        offsets = offsets_of(np.array(lengths, np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+def stable_words(
+    encoding: Encoding | PieceEncoding, shift: int, low: int, high: int
+) -> list[tuple[int, int]]:
+    """``(fingerprint, tokens before it)`` of the words that lie between two offsets of a text.
+
+    The chunk starts at ``shift`` in that text. A fingerprint covers a word's offsets and ids.
+    """
+    word_ids, spans, ids = np.array(encoding.word_ids), encoding.offsets, encoding.ids
+    firsts = np.flatnonzero(np.diff(word_ids, prepend=-1)).tolist()
+    found = []
+    for first, stop in itertools.pairwise(firsts[_UNSTABLE_WORDS : 1 - _UNSTABLE_WORDS]):
+        start, end = spans[first][0] + shift, spans[stop - 1][1] + shift
+        # One character can be normalised into several words, which offsets cannot tell apart.
+        if low <= start and end <= high and spans[first - 1][1] <= spans[first][0]:
+            digest = xxhash.xxh32_intdigest(repr((end, ids[first:stop])).encode())
+            found.append((start << 32 | digest, first))
+    return found
+
+
+def _encode(encoder: Encoder | PieceEncoder, texts: list[str]) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for is_long, alike in itertools.groupby(texts, lambda text: len(text) > _CHUNK_CHARS):
+        while some := list(itertools.islice(alike, 1 if is_long else _TEXTS_PER_CALL)):
+            for own in [_spliced_ids(encoder, *some)] if is_long else encoder.at_once(some):
+                ids.extend(own)
+                offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.asarray(ids))
+
+
+def _spliced_ids(encoder: Encoder | PieceEncoder, text: str) -> Iterator[int]:
+    """The ids of a long text, from overlapping chunks that are joined at a stable word.
+
+    A chunk that shares no such word with the next one's beginning is made twice as long. So a
+    single huge word is encoded whole, as it must be, but only once.
+    """
+    reach = _OVERLAP_CHARS - encoder.longest_added_token
+    # The left chunk starts at ``shift``, and its first ids were ``given`` by the chunk before.
+    shift, given, cut = 0, 0, _CHUNK_CHARS
+    while (stop := cut + _OVERLAP_CHARS) < len(text):
+        start, seam = cut - _OVERLAP_CHARS, (cut - reach, cut + reach)
+        if in_right := dict(stable_words(encoder.with_offsets(text[start:stop]), start, *seam)):
+            left = encoder.with_offsets(text[shift:stop])
+            in_left = dict(stable_words(left, shift, *seam))
+            if common := in_left.keys() & in_right.keys():
+                yield from left.ids[given : in_left[min(common)]]
+                shift, given = start, in_right[min(common)]
+        cut += max(_CHUNK_CHARS, cut - shift)
+    (last,) = encoder.at_once([text[shift:]])
+    yield from itertools.islice(last, given, None)
 
 
 def _simplified(words: pa.Array) -> pa.Array:

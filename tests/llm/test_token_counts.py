@@ -1,11 +1,12 @@
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tallyflow.llm import tokenizing
 from tallyflow.llm.token_counts import count_tokens
-from tallyflow.llm.tokenizing import Encoder
+from tallyflow.llm.tokenizing import Encoder, PieceEncoder
 from tests.llm.corpus import ODD, documents, library_ids, prose
 from tests.support import in_order, rows
 
@@ -33,6 +34,25 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected[:stop]
 
 
+def test_long_texts_reach_the_library_in_chunks_and_keep_their_ids(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CHUNK_CHARS", 128)
+    monkeypatch.setattr(tokenizing, "_OVERLAP_CHARS", 64)
+    definition = Path(tokenizer_path).read_bytes()
+    is_model = tokenizer_path.endswith(".model")
+    encoder = PieceEncoder(definition) if is_model else Encoder(definition.decode())
+    texts = tricky_texts(40, 600)
+    texts += ["".join(text.split()) for text in texts]
+    texts += ["", "short", "y" * 3000, f"a{' ' * 900}b", *("z," * n for n in (64, 65, 96, 97))]
+    ids, offsets = encoder.ids(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    assert found == library_ids(tokenizer_path, texts)
+
+    seen, encode = [], encoder.with_offsets
+    monkeypatch.setattr(encoder, "with_offsets", lambda text: seen.append(text) or encode(text))
+    encoder.ids(pa.array([prose(0, 2000).replace(" ", " " if is_model else "/")]))
+    assert len(seen) > 50 and max(map(len, seen)) == 128 + 2 * 64
+
+
 def test_spliced_counts_equal_those_of_whole_texts(spark, tokenizer_path):
     texts = [*tricky_texts(60, 400), prose(0, 900), f"{prose(1, 99)} {'y' * 700} {prose(2, 3000)}"]
     texts += [f"a{' ' * 2000}b", "e" + "̣́" * 600, *("z " * n for n in (128, 129, 161))]
