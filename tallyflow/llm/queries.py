@@ -10,7 +10,7 @@ from tallyflow.llm.exact_dedup import duplicate_groups
 from tallyflow.llm.jaccard import near_duplicate_classes
 from tallyflow.llm.language import fit_language_model, identify_languages
 from tallyflow.llm.mixing import schedule, tempered_mixture
-from tallyflow.llm.packing import best_fit, cut_pieces
+from tallyflow.llm.packing import assemble_sequences, best_fit, cut_pieces
 from tallyflow.llm.quality import quality_verdicts
 from tallyflow.llm.secret_scan import scan_secrets
 from tallyflow.llm.sharding import Shards, document_size, reshard
@@ -43,6 +43,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The sequences of :func:`packing_plan`, as :func:`assemble_sequences` gives them."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), CONTEXT_TOKENS)
+    return assemble_sequences(best_fit(pieces, CONTEXT_TOKENS))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
     base_kinds = ("assign", "access", "hex")
