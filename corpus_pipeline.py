@@ -1,9 +1,10 @@
 """From a raw corpus to packed training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT
+    python corpus_pipeline.py DATA_DIR OUTPUT [--tokens]
 
 ``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage is written to the shared
-folder and read again by the next, so a lost executor costs at most part of one stage.
+folder and read again by the next, so a lost executor costs at most part of one stage. The output
+says where each piece of text lies; with ``--tokens``, it holds the sequences of ids themselves.
 
 All stages but the last return their input's columns, whatever they are called. A null text counts
 as an empty one, texts of any length are taken whole, and an empty input gives an empty output.
@@ -19,7 +20,7 @@ from tallyflow.llm.documents import read_documents, read_labels
 from tallyflow.llm.exact_dedup import drop_duplicates
 from tallyflow.llm.jaccard import drop_near_duplicates
 from tallyflow.llm.mixing import mix, tempered_mixture
-from tallyflow.llm.queries import packing_plan
+from tallyflow.llm.queries import packed_tokens, packing_plan
 from tallyflow.llm.toxicity import drop_toxic, fit_toxicity_model
 from tallyflow.session import build_session, work_folder
 
@@ -64,9 +65,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, and return where each remaining piece of text lies."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`run` plans, one in each row, with their token ids."""
+    return packed_tokens(_through(STAGES[:-1], spark, sf_dir))
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir, spread=True)
-    for name, stage in STAGES:
+    for name, stage in stages:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
@@ -76,5 +86,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir")
     parser.add_argument("output")
+    parser.add_argument("--tokens", action="store_true", help="write the sequences of token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    job = training_sequences if arguments.tokens else run
+    job(build_session(), arguments.data_dir).write.parquet(arguments.output)
