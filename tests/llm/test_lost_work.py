@@ -1,9 +1,11 @@
 """The corpus operators give the same rows after losing all that the executors held for them."""
 
+import zlib
 from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
 from tallyflow.llm import queries
 from tallyflow.session import MAX_BROADCAST_ROWS
 from tests.support import rows, settings
@@ -11,6 +13,22 @@ from tests.support import rows, settings
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS.key: 0}
 
 
+def shuffle_files(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = map(Path, disks.localDirsString())
+    return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+
+def lose_work(spark, earlier):
+    """Drop this session's cached blocks and its shuffle files but the ``earlier`` ones."""
+    lost = shuffle_files(spark) - earlier
+    for file in lost:
+        file.unlink(missing_ok=True)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    return lost
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -23,21 +41,30 @@ SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS
     ],
 )
 def test_lost_shuffle_files_and_cached_blocks_are_rebuilt(spark, data_dir, query):
-    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    folders = [Path(folder) for folder in disks.localDirsString()]
-
-    def shuffle_files():
-        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
-
-    earlier = shuffle_files()
+    earlier = shuffle_files(spark)
     with settings(spark, SHUFFLED_JOINS):
         result = query(spark, data_dir)
         expected = rows(result)
-        lost = shuffle_files() - earlier
+        lost = lose_work(spark, earlier)
         assert expected and lost
-        for file in lost:
-            file.unlink(missing_ok=True)
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
         assert rows(result) == expected
-        assert shuffle_files() - earlier - lost
+        assert shuffle_files(spark) - earlier - lost
+
+
+def test_sequences_follow_the_plan_though_work_is_lost_at_every_step(spark, data_dir, monkeypatch):
+    planned = corpus_pipeline.run(spark, data_dir)
+    pieces, earlier, losses = planned.collect(), shuffle_files(spark), []
+    checkpoint = type(planned).checkpoint
+
+    def after_a_loss(df):
+        losses.append(lose_work(spark, earlier))
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(planned), "checkpoint", after_a_loss)
+    sequences = corpus_pipeline.training_sequences(spark, data_dir)
+    ids = dict(sequences.select("sequence_id", "ids").collect())
+    assert sum(map(bool, losses)) >= 10
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        own = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(own) == piece.ids_crc32
