@@ -6,8 +6,9 @@ before slot ``ceil((i + 1) / w)``. Giving each slot to the released block with t
 keeps every source less than one block from its share, in every prefix of the mixture (Baruah,
 Cohen, Plaxton and Varvel, 1996).
 
-With whole-number weights the schedule repeats. One period is worked out and broadcast, and every
-document finds its slot from its rank in its source. Ranks are counted in hash ranges, so a large
+With whole-number weights the schedule repeats. One period is worked out, and every document finds
+its slot from its rank in its source. A short period is broadcast. A long one is worked out by the
+executors in spans of slots, with the same result. Ranks are counted in hash ranges, so a large
 source is spread over all tasks. A range that is swollen by repeats of one row is cut further.
 
 A null source is a source like any other, with the key ``None``. Repeated rows take a place each.
@@ -19,23 +20,30 @@ and the mixture has all the input's columns, whatever their names.
 from __future__ import annotations
 
 import heapq
-import math
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import local_table
+from tallyflow.llm.batches import local_table, map_batches
 from tallyflow.llm.documents import whole_row
 from tallyflow.operators.series import Series, running_sum
 from tallyflow.operators.skew import lookup_join
 from tallyflow.session import MIN_SLICE_ROWS, materialize, parallelism
 
 MAX_SOURCES = 50_000
+# The longest period that is worked out in one piece and broadcast.
 MAX_PERIOD = 2 * MAX_SOURCES
 _RANGES_PER_TASK = 4
+# A span hands on one number per stream at most, which this keeps small beside the span itself.
+_SPAN_SLOTS_PER_STREAM = 64
+_TURNS_AT_ONCE = 20_000
+_TURNS = "stream int, turn long, release long, deadline long, slot long"
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,9 @@ class Mixture:
     """What to mix.
 
     Attributes:
-        weights: whole-number parts per source, adding up to ``MAX_PERIOD`` at most. Sources without
-            parts are left out, and parts of sources without documents are ignored.
+        weights: whole-number parts per source, adding up to ``MAX_PERIOD`` or ``slots`` at most,
+            whichever is more. Sources without parts are left out, and parts of sources without
+            documents are ignored.
         slots: the length of the mixture in blocks. By default it ends when a source runs out. In a
             longer one, that source's slots stay empty and the others keep their proportions.
         block_size: documents per block, or units of ``size_column``.
@@ -61,8 +70,8 @@ class Mixture:
         parts = self.weights.values()
         if not all(isinstance(part, int) and part >= 0 for part in parts):
             raise ValueError("weights must be whole numbers, 0 or more")
-        if sum(parts) > MAX_PERIOD:
-            raise ValueError(f"weights must add up to {MAX_PERIOD} at most")
+        if sum(parts) > (most := max(MAX_PERIOD, self.slots or 0)):
+            raise ValueError(f"weights must add up to {most} at most")
 
     def size(self) -> Column:
         size = F.greatest(self.size_column, F.lit(0)) if self.size_column else F.lit(1)
@@ -81,17 +90,103 @@ class Turn(NamedTuple):
 
 def pfair_period(parts: Sequence[int]) -> list[Turn]:
     """One period of the earliest-deadline-first schedule, in the order of its slots."""
-    period, turns, ready = sum(parts), [], []
-    waiting = [(0, stream, 0) for stream in range(len(parts))]
-    for slot in range(period):
+    return list(_pfair_span(parts, range(sum(parts)), ()))
+
+
+def pfair_table(spark: SparkSession, parts: Mapping[int, int]) -> DataFrame:
+    """The turns of :func:`pfair_period` for the ``parts`` of each stream, worked out in spans.
+
+    A span depends on the earlier ones only through the blocks that they leave waiting. A first pass
+    finds how short the queue gets in each span, which tells those blocks; a second fills the slots.
+    """
+    streams, sizes, period = np.array(list(parts)), list(parts.values()), sum(parts.values())
+    width = max(MIN_SLICE_ROWS.of(spark), _SPAN_SLOTS_PER_STREAM * len(parts))
+    spans = [range(first, min(first + width, period)) for first in range(0, period, width)]
+    tasks = min(len(spans), _RANGES_PER_TASK * parallelism(spark))
+
+    def measure(batch: pa.RecordBatch) -> Iterator[dict]:
+        for number in batch["id"].to_pylist():
+            yield {"id": [number], "queues": [_shortest_queues(sizes, spans[number])]}
+
+    def fill(batch: pa.RecordBatch) -> Iterator[dict]:
+        for number, left in zip(batch["id"].to_pylist(), batch["left_over"]):
+            turns = _pfair_span(sizes, spans[number], left.as_py())
+            while group := list(itertools.islice(turns, _TURNS_AT_ONCE)):
+                columns = dict(zip(Turn._fields, zip(*group)))
+                yield columns | {"stream": streams.take(columns["stream"])}
+
+    numbers = spark.range(len(spans), numPartitions=tasks)
+    measured = map_batches(numbers, measure, "id long, queues array<int>").toArrow().sort_by("id")
+    left_over = _left_over(sizes, spans, (queues.as_py() for queues in measured["queues"]))
+    starts = local_table(spark, enumerate(left_over), "id long, left_over array<int>")
+    return map_batches(starts.repartitionByRange(tasks, "id"), fill, _TURNS)
+
+
+def _pfair_span(parts: Sequence[int], span: range, left_over: Iterable[int]) -> Iterator[Turn]:
+    """The turns in ``span``, given the streams with a block left waiting at its start."""
+    period, ready = sum(parts), []
+    served = _released_before(parts, span.start)
+    for stream in left_over:
+        served[stream] -= 1
+    waiting = sorted((turn * period // parts[s], s, turn) for s, turn in enumerate(served))
+    for slot in span:
         while waiting and waiting[0][0] <= slot:
             release, stream, turn = heapq.heappop(waiting)
             deadline = -(-(turn + 1) * period // parts[stream])
             heapq.heappush(ready, (deadline, stream, turn, release))
         deadline, stream, turn, release = heapq.heappop(ready)
-        turns.append(Turn(stream, turn, release, deadline, slot))
+        yield Turn(stream, turn, release, deadline, slot)
         heapq.heappush(waiting, ((turn + 1) * period // parts[stream], stream, turn + 1))
-    return turns
+
+
+def _released_before(parts: Sequence[int], slot: int) -> list[int]:
+    period = sum(parts)
+    return [-(-slot * part // period) for part in parts]
+
+
+def _due_later(parts: Sequence[int], span: range) -> list[tuple[int, int, int]]:
+    """``(release, deadline, stream)`` of the blocks released in ``span`` and due after its end."""
+    period, blocks = sum(parts), []
+    for stream, part in enumerate(parts):
+        turn = span.stop * part // period
+        if (release := turn * period // part) in span:
+            blocks.append((release, -(-(turn + 1) * period // part), stream))
+    return sorted(blocks)
+
+
+def _shortest_queues(parts: Sequence[int], span: range) -> list[int]:
+    """The fewest blocks that wait before, between and after the releases of :func:`_due_later`.
+
+    Every slot serves one block, so the length of the queue follows from the releases alone.
+    """
+    period, releases = sum(parts), []
+    before, after = (_released_before(parts, slot) for slot in (span.start, span.stop))
+    for part, first, last in zip(parts, before, after):
+        lead = first * period - span.start * part
+        releases.append((lead + np.arange(last - first) * period) // part)
+    growth = np.bincount(np.concatenate(releases), minlength=len(span)) - 1
+    queue = np.cumsum(np.append(sum(before) - span.start, growth))
+    edges = [release + 1 - span.start for release, _, _ in _due_later(parts, span)]
+    return np.minimum.reduceat(queue, [0, *edges]).tolist()
+
+
+def _left_over(
+    parts: Sequence[int], spans: Iterable[range], shortest_queues: Iterable[list[int]]
+) -> Iterator[np.ndarray]:
+    """For each span, the streams with a block left waiting at its start.
+
+    A block that is due after a span is served in it only when no other kind waits. So such blocks
+    leave, most urgent first, just when the queue gets too short to hold them all.
+    """
+    waiting: list[tuple[int, int]] = []
+    for span, queues in zip(spans, shortest_queues):
+        yield np.array([stream for _, stream in waiting], np.int32)
+        waiting = sorted(block for block in waiting if block[0] > span.stop)
+        for released, room in zip([None, *_due_later(parts, span)], queues):
+            if released:
+                heapq.heappush(waiting, released[1:])
+            while len(waiting) > room:
+                heapq.heappop(waiting)
 
 
 def tempered_mixture(
@@ -100,7 +195,7 @@ def tempered_mixture(
     """Target weights that thin out large sources and take the others whole.
 
     A source ``r`` times as large as the mean source gets ``r ** exponent`` times the mean's weight.
-    Weights are rounded down to whole parts. Raises ValueError beyond ``MAX_SOURCES`` sources.
+    A weight is the number of blocks taken. Raises ValueError beyond ``MAX_SOURCES`` sources.
     """
     mixture = Mixture({}, 0, block_size, size_column)
     totals = docs.select("source", mixture.size()).groupBy("source").sum("size")
@@ -112,9 +207,7 @@ def tempered_mixture(
         return mixture
     mean = sum(blocks.values()) / len(blocks)
     taken = {s: min(n, round(mean * (n / mean) ** exponent)) for s, n in blocks.items()}
-    periods = math.ceil(sum(taken.values()) / (MAX_PERIOD - MAX_SOURCES))
-    weights = {source: max(1, n // periods) for source, n in taken.items()}
-    return replace(mixture, weights=weights, slots=periods * sum(weights.values()))
+    return replace(mixture, weights=taken, slots=sum(taken.values()))
 
 
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -157,22 +250,26 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
     totals = {s.stream: s.size for s in found if s.stream >= 0}
     parts = {stream: weighted[stream][1] for stream in sorted(totals)}
     period, streams = sum(parts.values()), list(parts)
-    turns = [t._replace(stream=streams[t.stream]) for t in pfair_period(list(parts.values()))]
     end = mixture.slots
-    if end is None:
-        blocks = {stream: -(-size // mixture.block_size) for stream, size in totals.items()}
-        end = _first_empty_slot(turns, parts, blocks)
+    if period <= MAX_PERIOD:
+        turns = [t._replace(stream=streams[t.stream]) for t in pfair_period(list(parts.values()))]
+        turn_table = F.broadcast(local_table(spark, turns, _TURNS))
+        if end is None:
+            blocks = {stream: -(-size // mixture.block_size) for stream, size in totals.items()}
+            end = _first_empty_slot(turns, parts, blocks)
+    else:
+        # Spark would judge this table by the few spans that it comes from, and broadcast it.
+        turn_table = pfair_table(spark, parts).hint("merge")
 
     part_table = local_table(spark, parts.items(), "stream int, parts long")
-    turn_table = local_table(
-        spark, turns, "stream int, turn long, release long, deadline long, slot long"
-    )
     period_start = _div("block", F.col("parts")) * period
+    # Rows without a weight match no turn, but with one key they would all meet in one task.
+    turn = F.coalesce(F.col("block") % F.col("parts"), "start")
     return (
         rows.join(F.broadcast(part_table), "stream", "left")
         .withColumn("block", F.when(F.isnotnull("parts"), _div("start", mixture.block_size)))
-        .withColumn("turn", F.col("block") % F.col("parts"))
-        .join(F.broadcast(turn_table), ["stream", "turn"], "left")
+        .withColumn("turn", turn)
+        .join(turn_table, ["stream", "turn"], "left")
         .withColumns({name: period_start + F.col(name) for name in ("release", "deadline", "slot")})
         .withColumn("share", F.coalesce(F.try_divide("parts", F.lit(period)), F.lit(0.0)))
         .withColumn("in_mix", F.coalesce(F.col("slot") < end, F.lit(False)))

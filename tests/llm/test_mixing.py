@@ -1,3 +1,4 @@
+import functools
 import math
 from collections import Counter
 from fractions import Fraction
@@ -66,7 +67,36 @@ def test_tempering_thins_only_large_sources_and_a_stray_row_ends_nothing(spark,
     assert tempered_mixture(docs).weights == {None: 1, "a": 39, "b": 30, "c": 30, "hot": 200}
     monkeypatch.setattr(mixing, "MAX_PERIOD", mixing.MAX_SOURCES + 100)
     taken = Counter(source for *_, source in own_rows(mix(docs, tempered_mixture(docs))))
-    assert taken == {None: 1, "a": 39, "b": 30, "c": 30, "hot": 198}
+    assert taken == {None: 1, "a": 39, "b": 30, "c": 30, "hot": 200}
+
+
+def test_small_sources_stay_whole_in_a_large_corpus(spark):
+    sizes = {"a": 20_011, "b": 10_007, "c": 301, "d": 5, "hot": 150_001}
+    parts = (spark.range(n).withColumn("source", F.lit(source)) for source, n in sizes.items())
+    docs = functools.reduce(lambda a, b: a.union(b), parts)
+    docs = docs.selectExpr("id AS doc_id", "string(id) AS text", "source")
+    wanted = sizes | {"hot": round(math.sqrt(sizes["hot"] * sum(sizes.values()) / len(sizes)))}
+    order = [row.source for row in mix(docs, tempered_mixture(docs)).collect()]
+    assert Counter(order) == wanted
+    names = list(wanted)
+    assert order == [names[turn.stream] for turn in pfair_period(list(wanted.values()))]
+
+
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=9), st.integers(1, 60))
+def test_spans_of_any_width_add_up_to_the_period(parts, width):
+    slots = range(sum(parts))
+    spans = [slots[first : first + width] for first in slots[::width]]
+    left_over = mixing._left_over(parts, spans, (mixing._shortest_queues(parts, s) for s in spans))
+    filled = (mixing._pfair_span(parts, span, left) for span, left in zip(spans, left_over))
+    assert [turn for turns in filled for turn in turns] == pfair_period(parts)
+
+
+def test_a_long_period_places_rows_as_a_short_one_does(spark, tiny_slices, monkeypatch):
+    docs = corpus(spark, {"web": 900, "books": 310, None: 2, "spam": 9})
+    mixture = Mixture({"absent": 5, "web": 601, "books": 211, None: 1}, slots=1000)
+    expected = rows(schedule(docs, mixture))
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
+    assert rows(schedule(docs, mixture)) == expected
 
 
 @pytest.mark.parametrize("records", [ODD, []], ids=["odd", "none"])
