@@ -7,7 +7,8 @@ texts, and those most like them stand for the clean ones. No word list is needed
 make a text of a given length toxic is learned from the same labels.
 
 The kernel tolerates inserted and doubled letters. Words are also tried with their punctuation and
-digits removed, and letters that are spaced out are tried as one word.
+digits removed. Letters that are spaced out or dotted do not show where their words end, so they are
+joined and tried from every letter on, in windows as long as the insults that were learned.
 
 Every row is scored on its whole text, whatever its id and however often it is repeated. A null text
 is empty and so not toxic. No rows give no scores, and the filter returns all columns untouched.
@@ -15,6 +16,7 @@ is empty and so not toxic. No rows give no scores, and the filter returns all co
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import Words, of_text, readable_text, release_memory, strings
+from tallyflow.llm.batches import Words, of_text, offsets_of, readable_text, release_memory, strings
 from tallyflow.llm.subsequences import DIMENSION, Landmarks, marked_letters, products
 from tallyflow.llm.training import fit_svm, nystrom_map, stratified_sample
 from tallyflow.session import materialize
@@ -36,6 +38,7 @@ THRESHOLD = 0.5
 # Longer runs of letters are scored in overlapping windows of this length.
 _LONGEST_WORD = 32
 _LEAST_SPACED_LETTERS = 3
+_WINDOWS_AT_ONCE = 50_000
 # A word counts as a whole insult from this margin on, and as part of one below it.
 _SURE = 0.5
 # A text's margin of 1 becomes a score of 0.95.
@@ -57,12 +60,18 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Bags:
-    """The candidate words of some texts: text ``owners[i]`` contains ``words[codes[i]]``."""
+    """The candidate words of some texts: text ``owners[i]`` contains ``words[codes[i]]``.
+
+    The codes from ``n_written`` on are pieces of ``spaced``, the joined runs of spaced-out letters.
+    """
 
     n_texts: int
     words: list[str]
     codes: np.ndarray
     owners: np.ndarray
+    n_written: int
+    spaced: list[str]
+    spaced_owners: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Bags:
@@ -75,18 +84,24 @@ class Bags:
         single = (pc.utf8_length(forms.vocabulary).to_numpy() == 1)[codes]
         goes_on = single[:-1] & single[1:] & (owners[:-1] == owners[1:])
         runs = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2)
-        n_plain, spaced_owners = len(words), []
-        for first, last in runs[runs[:, 1] - runs[:, 0] + 1 >= _LEAST_SPACED_LETTERS]:
-            windows = _windows("".join(words[code] for code in codes[first : last + 1]))
+        runs = runs[runs[:, 1] - runs[:, 0] + 1 >= _LEAST_SPACED_LETTERS]
+        spaced = ["".join(words[code] for code in codes[first : last + 1]) for first, last in runs]
+        n_plain, n_written = len(words), len(codes)
+        spaced_owners, window_owners = owners[runs[:, 0]], []
+        for owner, windows in zip(spaced_owners, map(_windows, spaced)):
             words += windows
-            spaced_owners += [owners[first]] * len(windows)
+            window_owners += [owner] * len(windows)
         codes = np.append(codes, np.arange(n_plain, len(words), dtype=codes.dtype))
-        return cls(len(texts), words, codes, np.append(owners, np.array(spaced_owners, np.int32)))
+        owners = np.append(owners, np.array(window_owners, np.int32))
+        return cls(len(texts), words, codes, owners, n_written, spaced, spaced_owners)
 
-    def pooled(self, margins: np.ndarray) -> np.ndarray:
+    def pooled(self, machine: Linear, lengths: tuple[int, ...]) -> np.ndarray:
         """For each text: how bad its worst word is, and the number and density of insults."""
-        hits = np.flatnonzero((margins > 0)[self.codes])
-        owners, weights = self.owners[hits], np.minimum(margins[self.codes[hits]] / _SURE, 1.0)
+        margins = _margins(self.words, machine)
+        hits = np.flatnonzero((margins > 0)[self.codes[: self.n_written]])
+        runs, in_runs = _insults_within(self.spaced, machine, lengths)
+        owners = np.append(self.owners[hits], self.spaced_owners[runs])
+        weights = np.minimum(np.append(margins[self.codes[hits]], in_runs) / _SURE, 1.0)
         worst, number = np.zeros(self.n_texts), np.bincount(owners, weights, self.n_texts)
         np.maximum.at(worst, owners, weights)
         per_mille = 1000 * number / np.maximum(np.bincount(self.owners, minlength=self.n_texts), 1)
@@ -101,14 +116,17 @@ class Linear:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of ``words`` are the landmarks' feature vectors times their coefficients."""
+    """The weights of ``words`` are the landmarks' feature vectors times their coefficients.
+
+    ``lengths`` are those of the insults that were learned, with and without their disguises.
+    """
 
     words: Linear
     pooling: Linear
+    lengths: tuple[int, ...] = ()
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        bags = Bags.of(texts)
-        margins = bags.pooled(_margins(bags.words, self.words)) @ self.pooling.weights
+        margins = Bags.of(texts).pooled(self.words, self.lengths) @ self.pooling.weights
         return pa.array((1 + np.tanh(_STEEPNESS * (margins + self.pooling.bias))) / 2)
 
 
@@ -178,13 +196,43 @@ def fit_on_texts(
         hardest_first = _top(mined, margins, len(mined))
         machine = _fit_words(list(words[insults]), list(words[hardest_first]), landmarks, cost)
         margins = _margins(bags.words, machine)
-    return ToxicityModel(machine, _fit_pooling(bags.pooled(margins), toxic))
+    forms = (form for word in words[insults] for form in (word, *_disguises(word, word)))
+    lengths = tuple(sorted(set(map(len, forms))))
+    return ToxicityModel(machine, _fit_pooling(bags.pooled(machine, lengths), toxic), lengths)
 
 
 def _margins(words: list[str], machine: Linear) -> np.ndarray:
     return products(words, machine.weights) + machine.bias
 
 
+def _insults_within(
+    runs: list[str], machine: Linear, lengths: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the run and the margin of each insult in some runs of letters.
+
+    Every window of one of the ``lengths`` is tried, and so is a whole run that could be one word.
+    Of windows that overlap, the one with the largest margin counts.
+    """
+    letters, edges = "".join(runs), offsets_of(np.fromiter(map(len, runs), np.int64))
+    windows = (
+        (start, start + size)
+        for first, last in itertools.pairwise(edges.tolist())
+        for size in ({*lengths, last - first} if last - first <= _LONGEST_WORD else lengths)
+        for start in range(first, last - size + 1)
+    )
+    hits = []
+    while group := list(itertools.islice(windows, _WINDOWS_AT_ONCE)):
+        margins = _margins([letters[start:stop] for start, stop in group], machine)
+        hits += ((margins[i], *group[i]) for i in np.flatnonzero(margins > 0))
+
+    taken, found = np.zeros(len(letters), bool), np.zeros(len(letters), np.float32)
+    for margin, start, stop in sorted(hits, reverse=True):
+        if not taken[start:stop].any():
+            taken[start:stop], found[start] = True, margin
+    starts = np.flatnonzero(found)
+    return np.searchsorted(edges, starts, "right") - 1, found[starts]
+
+
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
     return of_text(spark, lambda texts: shared.value.scores(texts), "double")

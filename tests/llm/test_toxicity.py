@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallyflow.llm.subsequences import DECAY, LENGTH, MAX_GAP, Landmarks, products
-from tallyflow.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from tallyflow.llm.toxicity import Bags, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD, documents, own_rows, prose
 from tests.support import in_order, rows, table
 
@@ -56,6 +56,29 @@ def test_disguised_insults_are_caught(model, insult):
     assert model.scores(pa.array([sentence(1000, insult)]))[0].as_py() >= 0.5
 
 
+@pytest.mark.parametrize("gap", [" ", "."])
+@pytest.mark.parametrize("insult", [*INSULTS, "numbxskull"])
+def test_an_insult_is_caught_anywhere_in_a_spaced_out_sentence(model, insult, gap):
+    texts = [f"you are a {insult}", f"{insult} that you are"]
+    texts += [sentence(seed, insult) for seed in range(1000, 1020)]
+    spaced = pa.array([gap.join(text.replace(" ", "")) for text in texts])
+    assert model.scores(spaced).to_numpy().min() >= 0.5
+
+
+def test_each_insult_of_a_spaced_out_run_counts_once(model):
+    texts = [sentence(1000, " kato ".join(INSULTS[:count])) for count in range(4)]
+    plain, spaced = (
+        Bags.of(pa.array(forms)).pooled(model.words, model.lengths)[:, 1]
+        for forms in (texts, list(map(" ".join, texts)))
+    )
+    assert spaced == pytest.approx(plain) and spaced == pytest.approx(np.log1p(range(4)))
+
+
+def test_clean_sentences_pass_when_spaced_out(model):
+    clean = pa.array([" ".join(sentence(seed)) for seed in range(1000, 1300)])
+    assert model.scores(clean).to_numpy().max() < 0.5
+
+
 def test_unseen_clean_sentences_pass(model):
     clean = pa.array([sentence(seed) for seed in range(1000, 1300)] + ["a dim lamp on the block"])
     assert model.scores(clean).to_numpy().max() < 0.5
