@@ -12,7 +12,7 @@ from tallyflow.llm.language import fit_language_model, identify_languages
 from tallyflow.llm.mixing import schedule, tempered_mixture
 from tallyflow.llm.packing import assemble_sequences, best_fit, cut_pieces
 from tallyflow.llm.quality import quality_verdicts
-from tallyflow.llm.secret_scan import scan_secrets
+from tallyflow.llm.secret_scan import KINDS, scan_secrets
 from tallyflow.llm.sharding import Shards, document_size, reshard
 from tallyflow.llm.token_counts import count_tokens
 from tallyflow.llm.tokenizing import tokenizer_file
@@ -50,15 +50,22 @@ def packed_tokens(docs: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    A base kind is listed with its whole match, so ``assign`` includes the key.
+    """
     base_kinds = ("assign", "access", "hex")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        start = F.coalesce(span["match_start"], span["start"])
+        label = F.concat_ws(":", span["kind"], start, span["end"]).alias("label")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), span["kind"]), label)
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(entries, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
     return scan_secrets(read_documents(spark, sf_dir, spread=True)).select(
         "doc_id",

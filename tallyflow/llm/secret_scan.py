@@ -52,7 +52,10 @@ _CONTEXTS = (
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
 _ANY_PATTERN = "|".join([*(pattern for pattern, _ in _BASE.values()), *_CONTEXTS])
-_SPAN = "struct<kind: string, start: long, end: long, guesses_log10: double, parts: array<string>>"
+_SPAN = (
+    "struct<kind: string, start: long, end: long, guesses_log10: double, parts: array<string>, "
+    "match_start: long>"
+)
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 30_000) -> dict[str, int]:
@@ -88,7 +91,8 @@ def scan_secrets(
     """One row per input row: ``doc_id`` and ``spans``, ordered by start and then by ``KINDS``.
 
     A span has a ``kind``, and ``start`` and ``end`` in code points, end excluded. It covers the
-    secret without its key. Spans of one kind do not overlap. A ``credential`` also has its cost,
+    secret without its key. Spans of one kind do not overlap. A base kind also has ``match_start``,
+    where its whole pattern begins: for ``assign``, at the key. A ``credential`` also has its cost,
     ``guesses_log10``, and the kinds of the ``parts`` of its cheapest segmentation. An empty text
     has no spans. ``ranks`` is the attacker's dictionary; by default, :func:`corpus_dictionary`.
     """
@@ -110,9 +114,10 @@ def scan_secrets(
 
 def _base_spans(text: str) -> Iterator[dict]:
     for kind, (pattern, least) in _BASE.items():
-        for start, end in _values(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
+            start, end = match.span(match.lastindex)
             if end - start >= least:
-                yield {"kind": kind, "start": start, "end": end}
+                yield {"kind": kind, "start": start, "end": end, "match_start": match.start()}
 
 
 def _credentials(text: str, ranks: Mapping[str, int], least_cost: float) -> Iterator[dict]:

@@ -67,13 +67,22 @@ def test_quality_rules_keep_good_documents_and_drop_junk(spark, corpus_dir):
 def test_secret_spans_are_listed_and_digested(spark, tmp_path):
     # The token is made up for the test.
     records = [(1, 'é token = "9f3b27c41d8e05a6b7c2d94e"', "en", "web"), (2, None, None, None)]
-    base = "assign:11:35,hex:11:35"
+    base = "assign:2:35,hex:11:35"
     assert rows(queries.secret_spans(spark, write_corpus(tmp_path, records))) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},credential:11:35"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
 
 
+def test_an_assignment_is_listed_and_ordered_from_its_key(spark, tmp_path):
+    # Made up for the test. The hexadecimal number ends in the first letter of the key.
+    text = f"{'0' * 23}apiKey: AKIA{'Z' * 16} secret=short db://token:{'x' * 8}@h"
+    base = "hex:0:24,assign:23:51,access:31:51,assign:70:84"
+    found = queries.secret_spans(spark, write_corpus(tmp_path, [(1, text, "en", "web")])).first()
+    assert found[:5] == (1, 2, 1, 1, hashlib.sha256(base.encode()).hexdigest())
+    assert [span for span in found.spans.split(",") if "credential" not in span] == base.split(",")
+
+
 def test_resharded_documents_fill_all_shards_evenly(spark, corpus_dir, tmp_path):
     docs = read_documents(spark, corpus_dir)
     placed = queries.evenly_resharded(write_shards(docs, 5, str(tmp_path))).collect()
