@@ -9,7 +9,8 @@ Cohen, Plaxton and Varvel, 1996).
 With whole-number weights the schedule repeats. One period is worked out, and every document finds
 its slot from its rank in its source. A short period is broadcast. A long one is worked out by the
 executors in spans of slots, with the same result. Ranks are counted in hash ranges, so a large
-source is spread over all tasks. A range that is swollen by repeats of one row is cut further.
+source is spread over all tasks. A range that is swollen by repeats of one row is cut further. The
+turns of a long period are sent to the ranges that need them, so texts do not move to find a slot.
 
 A null source is a source like any other, with the key ``None``. Repeated rows take a place each.
 Of blocks with the same deadline, that of the source which comes first in the weights goes first.
@@ -43,6 +44,7 @@ _RANGES_PER_TASK = 4
 # A span hands on one number per stream at most, which this keeps small beside the span itself.
 _SPAN_SLOTS_PER_STREAM = 64
 _TURNS_AT_ONCE = 20_000
+_RANGE = ["stream", "range", "task"]
 _TURNS = "stream int, turn long, release long, deadline long, slot long"
 
 
@@ -238,19 +240,24 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
         .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("stream", F.coalesce("stream", F.lit(-1)))
         .withColumn("range", _div("draw", range_width))
+        .withColumn("task", F.pmod(F.hash("stream", "range"), parallelism(spark)))
     )
 
     contents = (F.sum("size").alias("size"), F.count("*").alias("rows"))
-    ranges = materialize(rows.groupBy("stream", "range").agg(*contents))
+    ranges = materialize(rows.groupBy(*_RANGE).agg(*contents))
     sums = (F.sum(name).alias(name) for name in ("size", "rows"))
     found = ranges.groupBy("stream").agg(*sums, F.max("rows").alias("fullest")).collect()
     task_rows = max(sum(s.rows for s in found) / parallelism(spark), MIN_SLICE_ROWS.of(spark))
-    rows = _with_start(rows, ranges, even=all(s.fullest <= task_rows for s in found))
+    even = all(s.fullest <= task_rows for s in found)
+    so_far = F.sum("size").over(Window.partitionBy("stream").orderBy("range"))
+    ranges = ranges.withColumn("earlier", so_far - F.col("size"))
+    rows = _with_start(rows, ranges, even)
 
     totals = {s.stream: s.size for s in found if s.stream >= 0}
     parts = {stream: weighted[stream][1] for stream in sorted(totals)}
     period, streams = sum(parts.values()), list(parts)
-    end = mixture.slots
+    part_table = F.broadcast(local_table(spark, parts.items(), "stream int, parts long"))
+    end, keys = mixture.slots, ["stream", "turn"]
     if period <= MAX_PERIOD:
         turns = [t._replace(stream=streams[t.stream]) for t in pfair_period(list(parts.values()))]
         turn_table = F.broadcast(local_table(spark, turns, _TURNS))
@@ -260,16 +267,19 @@ def _place(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFra
     else:
         # Spark would judge this table by the few spans that it comes from, and broadcast it.
         turn_table = pfair_table(spark, parts).hint("merge")
+        if even:
+            wanted = _turns_of(ranges.join(part_table, "stream"), mixture.block_size)
+            turn_table = _to_tasks(wanted.join(turn_table, keys)).hint("merge")
+            keys = [*_RANGE, "turn"]
 
-    part_table = local_table(spark, parts.items(), "stream int, parts long")
     period_start = _div("block", F.col("parts")) * period
     # Rows without a weight match no turn, but with one key they would all meet in one task.
     turn = F.coalesce(F.col("block") % F.col("parts"), "start")
     return (
-        rows.join(F.broadcast(part_table), "stream", "left")
+        rows.join(part_table, "stream", "left")
         .withColumn("block", F.when(F.isnotnull("parts"), _div("start", mixture.block_size)))
         .withColumn("turn", turn)
-        .join(turn_table, ["stream", "turn"], "left")
+        .join(turn_table, keys, "left")
         .withColumns({name: period_start + F.col(name) for name in ("release", "deadline", "slot")})
         .withColumn("share", F.coalesce(F.try_divide("parts", F.lit(period)), F.lit(0.0)))
         .withColumn("in_mix", F.coalesce(F.col("slot") < end, F.lit(False)))
@@ -285,13 +295,28 @@ def _first_empty_slot(turns: list[Turn], parts: dict[int, int], blocks: dict[int
 
 def _with_start(rows: DataFrame, ranges: DataFrame, even: bool) -> DataFrame:
     """Add the size of all that precedes a row in its stream. If ``even``, no range is cut."""
-    keys, size = ["stream", "range"], F.col("size")
-    earlier = F.sum(size).over(Window.partitionBy("stream").orderBy("range")) - size
-    starts = ranges.select(*keys, earlier.alias("earlier"))
-    joined = rows.join(starts, keys) if even else lookup_join(rows, starts, keys)
-    summed = Series.of(joined, keys, ["draw"], short=even).add(inside=running_sum(size))
+    starts, size = ranges.select(*_RANGE, "earlier"), F.col("size")
+    if even:
+        joined = _to_tasks(rows).join(_to_tasks(starts).hint("shuffle_hash"), _RANGE)
+    else:
+        joined = lookup_join(rows, starts, _RANGE)
+    summed = Series.of(joined, _RANGE, ["draw"], short=even).add(inside=running_sum(size))
     return summed.to_df().withColumn("start", F.col("earlier") + F.col("inside") - size)
 
 
+def _turns_of(ranges: DataFrame, block_size: int) -> DataFrame:
+    """Each range with every ``turn`` that one of its rows can have, once."""
+    first, parts = _div("earlier", block_size), F.col("parts")
+    last = F.least(_div("end", block_size), first + parts - 1)
+    ranges = _to_tasks(ranges).withColumn("end", F.col("earlier") + F.col("size"))
+    blocks = ranges.withColumn("block", F.explode(F.sequence(first, last)))
+    return blocks.select(*_RANGE, (F.col("block") % parts).alias("turn"))
+
+
+def _to_tasks(df: DataFrame) -> DataFrame:
+    """Tables that are laid out like this are joined on ``task`` without a further shuffle."""
+    return df.repartitionById(parallelism(df.sparkSession), "task")
+
+
 def _div(column: str, divisor: Column | int) -> Column:
     return F.call_function("div", F.col(column), F.lit(divisor))

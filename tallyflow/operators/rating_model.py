@@ -6,6 +6,7 @@ ids, and never gathers all ratings of a much-rated movie in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from tallyflow.session import cached, materialize
 
 # How many ratings at the overall mean each user and movie is taken to have beforehand.
 DAMPING = 5.0
+# The most rated pairs that a block should hold. It affects only how the work is divided.
+_BLOCK_PAIRS = 8_000_000
 
 
 def factor_names(side: str, rank: int) -> list[str]:
@@ -89,22 +92,32 @@ def _half_step(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that fits one side's parameters to the other's.
 
-    The ratings are laid out by the given side's salted id once and stay in place. In each
-    iteration only parameters and partial sums are shuffled.
+    The ratings are laid out once, in blocks by the fitted side's salted id, and stay in place. An
+    iteration sends each given id's parameters once to every block that needs them. The normal
+    equations, which are several times as wide, are complete within a block unless the id is hot.
     """
     features = dict(zip(factor_names(fitted, rank), map(F.col, factor_names(given, rank))))
     residual = F.col("rating") - mean - F.col(f"{given}_bias")
     ridge = GroupedRidge({f"{fitted}_bias": F.lit(1.0), **features}, residual, F.col("n"), damping)
-    salt = Salt.fit(pairs, [f"{given}_id"])
-    keys = [f"{given}_id", *salt.columns]
-
-    with cached(salt.deal(pairs).repartition(*keys)) as laid_out:
+    given_id, fitted_id = f"{given}_id", f"{fitted}_id"
+    # Every further block means further copies of parameters, so there are no more than needed.
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = cores * max(1, math.ceil(pairs.count() / (cores * _BLOCK_PAIRS)))
+    salt = Salt.fit(pairs, [fitted_id])
+    block = F.pmod(F.hash(fitted_id, *salt.columns), blocks).alias("_block")
+    dealt = salt.deal(pairs).select(*pairs.columns, block).repartitionById(blocks, "_block")
+    keys = [given_id, "_block"]
+
+    with cached(dealt.sortWithinPartitions(*keys)) as laid_out:
         # The planner sees how a cached table is partitioned only once it has been filled.
         laid_out.count()
+        needed = laid_out.select(*keys).distinct().repartition(given_id)
+        routes = materialize(needed.groupBy(given_id).agg(F.collect_list("_block").alias("_block")))
 
         def fit(parameters: DataFrame) -> DataFrame:
-            known = laid_out.join(salt.replicate(parameters).hint("shuffle_hash"), keys)
-            return ridge.fit(known, [f"{fitted}_id"])
+            sent = routes.join(parameters.hint("merge"), given_id)
+            sent = sent.withColumn("_block", F.explode("_block")).repartitionById(blocks, "_block")
+            return ridge.fit(laid_out.join(sent.hint("merge"), keys), [fitted_id])
 
         yield fit
 

@@ -2,16 +2,23 @@
 
 A user ranks movies by their *appeal*: ``(1, user factors) · (movie bias, movie factors)``. That is
 at most the product of the two vectors' lengths, so the catalogue is sorted once, by falling length
-(Teflioudi, Gemulla and Mykytiuk, 2015). The head of that list gives each user a k-th best appeal.
-The user then reads on only as far as a movie is long enough to beat it. Most movies have few
-ratings and so short vectors, and no user ever reaches them.
+(Teflioudi, Gemulla and Mykytiuk, 2015), and cut into pages. The first page gives each user a k-th
+best appeal. The user then reads on only as far as a movie is long enough to beat it. Most movies
+have few ratings and so short vectors, and no user ever reaches them.
+
+A page meets its readers in tiles of bounded size. At most k movies per reader leave a tile, so the
+pairs that are scored are never shuffled or stored.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +26,17 @@ from tallyflow.operators.ranking import top_k
 from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
-from tallyflow.operators.skew import lookup_join, salted_join
-from tallyflow.session import materialize, parallelism
-
-# The head holds this many unrated movies for each one wanted. It affects only the work done.
-_HEAD_PER_PLACE = 16
+from tallyflow.operators.skew import salted_join
+from tallyflow.session import expose_package, materialize
+from tallyflow.sources.tables import literal_table
+
+# The sizes of a page, of a tile and of the scores held at once affect only the work done.
+_PAGE_MOVIES = 100_000
+# A tile's load counts its readers' rated movies, and this much more for each reader.
+_TILE_LOAD, _READER_LOAD = 4_000_000, 50
+_SCORES_AT_ONCE = 32_768
+# Bounds are widened by this share, so that rounding never rules a movie out.
+_MARGIN = 1e-9
 # Lengths are counted in this many shells, each this much wider than the one before.
 _SHELLS, _SHELL_RATIO, _SHORTEST = 256, 1.03, 0.01
 
@@ -33,39 +46,40 @@ def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int
 
     ``place`` 1 is the best. A user with fewer unrated movies gets all of them.
     """
-    user_factors, movie_factors = (factor_names(side, model.rank) for side in ("user", "movie"))
-    seen = materialize(ratings.select(*PAIR).where(F.isnotnull("user_id")).distinct())
-    head = (F.count("movie_id") + _HEAD_PER_PLACE * k).alias("head")
-    users = seen.groupBy("user_id").agg(head).join(model.users, "user_id", "left")
-    users = materialize(users.select("user_id", "head", *user_factors).fillna(0.0))
-    catalogue = _longest_first(model, movies)
-
-    products = (F.col(u) * F.col(m) for u, m in zip(user_factors, movie_factors))
-    appeal = sum(products, F.col("movie_bias")).alias("appeal")
-
-    def offers(readers: DataFrame, first: Column, last: Column) -> DataFrame:
-        deepest = readers.agg(F.max(last)).scalar()
-        reached = catalogue.where(F.col("rank") <= deepest)
-        return lookup_join(_ranks(readers, first, last), reached, ["rank"]).select("*", appeal)
-
-    def unseen(scored: DataFrame) -> DataFrame:
-        return scored.select(*PAIR, "rank", "appeal").join(seen, list(PAIR), "left_anti")
-
-    order = [F.desc("appeal"), "rank"]
-    from_head = unseen(offers(users, F.lit(1), F.col("head")))
-    from_head = materialize(top_k(from_head, ["user_id"], order, k))
-    bars = from_head.where(F.col("place") == k).select("user_id", F.col("appeal").alias("bar"))
-    depth = _ranks_longer_than(catalogue, F.col("bar") / _length(F.lit(1.0), user_factors))
-    readers = users.join(bars, "user_id").withColumn("depth", depth)
-    readers = materialize(readers.where("depth > head"))
-    from_tail = unseen(offers(readers, F.col("head") + 1, F.col("depth")).where("appeal > bar"))
-
-    best = top_k(from_head.drop("place").unionByName(from_tail), ["user_id"], order, k)
+    user_factors = factor_names("user", model.rank)
+    rated = ratings.select(*PAIR).where(F.isnotnull("user_id"))
+    users = rated.select("user_id").distinct().join(model.users, "user_id", "left")
+    users = materialize(users.select("user_id", *user_factors).fillna(0.0))
+    catalogue = _longest_first(model, movies).withColumn("page", _page_of(F.col("rank")))
+    seen = salted_join(rated, catalogue.select("movie_id", "page", "rank"), ["movie_id"])
+
+    def offers(readers: DataFrame) -> DataFrame:
+        keys = ["user_id", "page"]
+        joined = readers.join(seen.hint("merge"), keys, "left")
+        readers = joined.groupBy(*readers.columns).agg(F.collect_set("rank").alias("seen"))
+        return _best_of_pages(materialize(readers), catalogue, model.rank, k)
+
+    order, no_bar = [F.desc("appeal"), "rank"], F.lit(-math.inf)
+    best = offers(users.withColumns({"page": F.lit(0), "bar": no_bar}))
+    if catalogue.count() > _PAGE_MOVIES:
+        best = materialize(best)
+        bars = best.where(F.col("place") == k).select("user_id", F.col("appeal").alias("bar"))
+        readers = users.join(bars, "user_id", "left").withColumn("bar", F.coalesce("bar", no_bar))
+        depth = _ranks_longer_than(catalogue, F.col("bar") / _length(F.lit(1.0), user_factors))
+        pages = F.when(depth > _PAGE_MOVIES, F.sequence(F.lit(1), _page_of(depth)))
+        readers = materialize(readers.withColumn("page", F.explode(pages)))
+        if not readers.isEmpty():
+            best = top_k(best.union(offers(readers)), ["user_id"], order, k)
+
     chosen = materialize(best.select(*PAIR, "place"))
     titled = salted_join(model.predict(chosen), movies, ["movie_id"], like=chosen)
     return titled.select("user_id", "place", "movie_id", "title", "predicted_rating")
 
 
+def _page_of(rank: Column) -> Column:
+    return F.floor((rank - 1) / _PAGE_MOVIES).cast("int")
+
+
 def _length(first: Column, factors: list[str]) -> Column:
     return F.sqrt(sum((F.col(factor) ** 2 for factor in factors), first**2))
 
@@ -93,10 +107,86 @@ def _ranks_longer_than(catalogue: DataFrame, length: Column) -> Column:
     return F.get(F.lit(list(outside_in)), _SHELLS - innermost).cast("long")
 
 
-def _ranks(users: DataFrame, first: Column, last: Column, page: int = 10_000) -> DataFrame:
-    """Each user with every ``rank`` from ``first`` to ``last``, dealt out in pages."""
-    start = F.col("_start")
-    pages = users.withColumn("_start", F.explode(F.sequence(first, last, F.lit(page))))
-    # A stated number of tasks keeps Spark from merging the pages, which are small until unfolded.
-    dealt = pages.repartition(parallelism(users.sparkSession), "user_id", "_start")
-    return dealt.withColumn("rank", F.explode(F.sequence(start, F.least(start + page - 1, last))))
+def _best_of_pages(readers: DataFrame, catalogue: DataFrame, rank: int, k: int) -> DataFrame:
+    """Each reader's ``k`` best movies of its ``page`` that are not ``seen`` and beat ``bar``."""
+    spark = readers.sparkSession
+    loads = dict(readers.groupBy("page").agg(F.sum(F.size("seen") + _READER_LOAD)).collect())
+    fair = math.ceil(sum(loads.values()) / spark.sparkContext.defaultParallelism)
+    ways = [math.ceil(load / min(fair, _TILE_LOAD)) for load in loads.values()]
+    layout = zip(loads, itertools.accumulate(ways, initial=0), ways)
+    layout = F.broadcast(literal_table(spark, layout, "page int, first int, ways int"))
+
+    def tiled(df: DataFrame, share: Column) -> DataFrame:
+        shared = df.join(layout, "page").withColumn("share", share)
+        tile = (F.col("first") + F.col("share")).alias("tile")
+        return shared.select(*df.columns, tile).repartitionById(max(1, sum(ways)), "tile")
+
+    left = tiled(readers, F.pmod(F.hash("user_id"), "ways"))
+    right = tiled(catalogue, F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+    kinds = dict(readers.dtypes + catalogue.dtypes)
+    schema = ", ".join(f"{name} {kinds[name]}" for name in (*PAIR, "rank"))
+    expose_package(spark)
+    tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
+    return tiles.applyInArrow(
+        lambda users, page: _best_of_tile(users, page, rank, k),
+        f"{schema}, appeal double, place int",
+    )
+
+
+def _best_of_tile(readers: pa.Table, page: pa.Table, rank: int, k: int) -> pa.Table:
+    def factors(table: pa.Table, side: str) -> np.ndarray:
+        columns = [table[name].to_numpy() for name in factor_names(side, rank)]
+        return np.reshape(columns, (rank, len(table)))
+
+    readers, page = readers.combine_chunks(), page.sort_by("rank")
+    tastes, traits = factors(readers, "user"), factors(page, "movie")
+    biases, ranks = page["movie_bias"].to_numpy(), page["rank"].to_numpy()
+    bars, rated = readers["bar"].to_numpy(), pc.list_value_length(readers["seen"]).to_numpy()
+
+    # A page with few readers can have a tile without any.
+    found = [[np.empty(0, kind) for kind in (int, int, float, np.int32)]]
+    for group, shortlist in _shortlists(tastes, rated + k, biases, traits):
+        products = map(np.outer, tastes[:, group], traits[:, shortlist])
+        appeal = sum(products, np.tile(biases[shortlist], (len(group), 1)))
+        seen = pc.list_flatten(readers["seen"].take(group)).to_numpy()
+        spots = np.searchsorted(ranks[shortlist], seen) % len(shortlist)
+        listed = ranks[shortlist[spots]] == seen
+        appeal[np.repeat(np.arange(len(group)), rated[group])[listed], spots[listed]] = -np.inf
+        # Only what reaches the k-th best is sorted. Equal appeals stay in the order of their ranks.
+        kth = max(0, len(shortlist) - k)
+        least = np.partition(appeal, kth)[:, [kth]]
+        row, column = np.nonzero((appeal >= least) & (appeal > bars[group, None]))
+        column = column[np.lexsort((-appeal[row, column], row))]
+        place = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        row, column, place = (values[place <= k] for values in (row, column, place))
+        found.append((group[row], shortlist[column], appeal[row, column], place.astype(np.int32)))
+
+    reader, movie, appeal, place = map(np.concatenate, zip(*found))
+    ids = [readers["user_id"].take(reader), page["movie_id"].take(movie)]
+    return pa.table([*ids, ranks[movie], appeal, place], [*PAIR, "rank", "appeal", "place"])
+
+
+def _shortlists(
+    tastes: np.ndarray, wanted: np.ndarray, biases: np.ndarray, traits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of readers, each with movies that include every member's ``wanted`` best.
+
+    The box around a group's tastes bounds each movie's appeal from both sides. A movie drops out
+    once enough others are surely better, and a group is halved until little is left to score.
+    """
+    pending = [(np.arange(len(wanted)), np.arange(len(biases)))] if len(wanted) else []
+    while pending:
+        group, shortlist = pending.pop()
+        low, high = tastes[:, group].min(1, keepdims=True), tastes[:, group].max(1, keepdims=True)
+        if (enough := wanted[group].max()) < len(shortlist):
+            bias, trait = biases[shortlist], traits.take(shortlist, 1)
+            least = bias + np.minimum(low * trait, high * trait).sum(0)
+            most = bias + np.maximum(low * trait, high * trait).sum(0)
+            bar = np.partition(least, -enough)[-enough]
+            shortlist = shortlist[most >= bar - _MARGIN * (1 + abs(bar))]
+        if len(group) == 1 or len(group) * len(shortlist) <= _SCORES_AT_ONCE:
+            yield group, shortlist
+        else:
+            if len(tastes):
+                group = group[np.argsort(tastes[np.argmax(high - low), group])]
+            pending += [(half, shortlist) for half in np.array_split(group, 2)]

@@ -1,5 +1,6 @@
 import functools
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm import mixing
 from tallyflow.llm.mixing import Mixture, mix, pfair_period, schedule, tempered_mixture
 from tests.llm.corpus import ODD, documents, own_rows
-from tests.support import in_order, rows, settings
+from tests.support import in_order, plan_of, rows, settings
 
 
 def corpus(spark, sizes):
@@ -99,6 +100,23 @@ def test_a_long_period_places_rows_as_a_short_one_does(spark, tiny_slices, monke
     assert rows(schedule(docs, mixture)) == expected
 
 
+def test_texts_are_shuffled_only_to_be_ranked_and_ordered(spark, capsys, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
+    docs = corpus(spark, {"web": 90, "books": 31})
+    plan = plan_of(mix(docs, tempered_mixture(docs)), capsys)
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 2
+
+
+@pytest.mark.parametrize("block_size", [1, 7])
+def test_ranges_get_all_their_turns_of_a_long_period(spark, monkeypatch, block_size):
+    docs = corpus(spark, {"web": 900, "books": 310, None: 2, "spam": 9})
+    docs = docs.withColumn("tokens", F.col("doc_id") % 4)
+    mixture = Mixture({"web": 61, "books": 2, None: 1}, 200, block_size, "tokens")
+    expected = rows(schedule(docs, mixture))
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
+    assert rows(schedule(docs, mixture)) == expected
+
+
 @pytest.mark.parametrize("records", [ODD, []], ids=["odd", "none"])
 def test_every_row_takes_a_place_of_its_own(spark, records):
     docs = documents(spark, records)

@@ -121,7 +121,15 @@ def settings(spark, values):
 
 def rows_read(spark, action):
     """How many input rows the tasks of ``action`` read."""
+    return _stage_total(spark, action, lambda stage: stage.inputRecords())
 
+
+def bytes_shuffled(spark, action):
+    """How many bytes the tasks of ``action`` write to shuffles."""
+    return _stage_total(spark, action, lambda stage: stage.shuffleWriteBytes())
+
+
+def _stage_total(spark, action, figure):
     def by_stage():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
@@ -130,11 +138,11 @@ def rows_read(spark, action):
         newest_first = stages.iterator()
         while newest_first.hasNext():
             stage = newest_first.next()
-            yield stage.stageId(), stage.inputRecords()
+            yield stage.stageId(), figure(stage)
 
-    before, _ = next(by_stage())
+    before, _ = next(by_stage(), (-1, 0))
     action()
-    return sum(read for _, read in itertools.takewhile(lambda stage: stage[0] > before, by_stage()))
+    return sum(part for _, part in itertools.takewhile(lambda stage: stage[0] > before, by_stage()))
 
 
 def in_order(records):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators import recommendations
 from tallyflow.operators.calibration import fit_intensity_bands, fit_noise_floor
 from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.recommendations import recommend
@@ -15,7 +16,16 @@ from tallyflow.plans.backtests import backtest_noise, backtest_ratings
 from tallyflow.queries import noise, ratings
 from tallyflow.session import MIN_SLICE_ROWS
 from tallyflow.sources.tables import read_table
-from tests.support import assert_same, at, reading_records, rows, settings, table, volumes
+from tests.support import (
+    assert_same,
+    at,
+    bytes_shuffled,
+    reading_records,
+    rows,
+    settings,
+    table,
+    volumes,
+)
 
 SOUNDS = {
     "wide": [random.Random(i).lognormvariate(4.5, 0.9) for i in range(400)],
@@ -87,6 +97,19 @@ def test_rating_predictions_beat_the_mean_and_ignore_held_out_ratings(spark, dat
     assert_same(*(rows(run["predictions"].drop("rating")) for run in (result, other)))
 
 
+def test_an_iteration_shuffles_a_few_bytes_per_rating(spark):
+    count = 100_000
+    given = spark.range(count).select(
+        F.pmod(F.xxhash64("id", F.lit("user")), 500).alias("user_id"),
+        F.pmod(F.xxhash64("id", F.lit("movie")), 500).alias("movie_id"),
+        (F.pmod(F.xxhash64("id"), 10) / 2 + 0.5).alias("rating"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 128}):
+        once = bytes_shuffled(spark, lambda: RatingModel.fit(given, iterations=1))
+        twice = bytes_shuffled(spark, lambda: RatingModel.fit(given, iterations=2))
+    assert 0 < twice - once < 40 * count
+
+
 def test_a_planted_taste_is_predicted_for_unseen_pairs(spark, tiny_slices, tmp_path):
     rng = random.Random(7)
     given = [
@@ -153,6 +176,48 @@ def test_recommendations_are_the_best_ten_of_a_model_with_six_factors(spark):
     ]
 
 
+def model_of(spark, users, films):
+    """A model from one row of bias and factors for each id from 0."""
+    rank, sides = users.shape[1] - 1, []
+    for side, values in (("user", users), ("movie", films)):
+        columns = [f"{name} double" for name in (f"{side}_bias", *factor_names(side, rank))]
+        records = [(i, *row) for i, row in enumerate(values.tolist())]
+        sides.append(table(spark, ", ".join([f"{side}_id long", *columns]), records))
+    return RatingModel(3.0, rank, *sides)
+
+
+def test_scored_pairs_are_not_shuffled_when_the_longest_movies_are_disliked(spark):
+    rng = np.random.default_rng(5)
+    users, films = rng.normal(0, 0.3, (1000, 4)), rng.normal(0, 0.3, (2000, 4))
+    films[:200] += [-9, 3, 0, 0]
+    rated = table(spark, "movie_ratings", [(user, user, 5.0, 0) for user in range(len(users))])
+    movies = table(spark, "movies", [(movie, None, None) for movie in range(len(films))])
+    model = model_of(spark, users, films)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = bytes_shuffled(spark, lambda: recommend(model, rated, movies).collect())
+    assert shuffled < 5 * len(users) * len(films)
+
+
+@pytest.mark.parametrize("rank", [0, 3])
+def test_recommendations_over_many_pages_equal_a_full_ranking(spark, monkeypatch, rank):
+    monkeypatch.setattr(recommendations, "_PAGE_MOVIES", 700)
+    rng = np.random.default_rng(6)
+    # Quarters make many appeals and lengths exactly equal.
+    users, films = (rng.integers(-4, 5, (count, rank + 1)) / 4 for count in (600, 2000))
+    appeal = films[:, 0] + users[:, 1:] @ films[:, 1:].T
+    length = np.maximum(films[:, 0], 0) ** 2 + (films[:, 1:] ** 2).sum(1)
+    liked = [np.lexsort((-length, -scores)).tolist() for scores in appeal]
+    rated = [2000, 1996, 1500, *(user % 20 + 1 for user in range(597))]
+    given = [(u, movie, 5.0, 0) for u, count in enumerate(rated) for movie in liked[u][:count]]
+    movies = table(spark, "movies", [(movie, None, None) for movie in range(len(films))])
+    picks = recommend(model_of(spark, users, films), table(spark, "movie_ratings", given), movies)
+    assert rows(picks, "user_id", "place", "movie_id") == [
+        (user, place, movie)
+        for user, count in enumerate(rated)
+        for place, movie in enumerate(liked[user][count : count + 10], 1)
+    ]
+
+
 def test_noise_forecast_beats_the_mean_and_ignores_held_out_volumes(spark, data_dir, tmp_path):
     given = read_table(spark, data_dir, "volume_readings")
     given = given.union(volumes(spark, [(5, 2424), (6, None)], device="never seen"))
