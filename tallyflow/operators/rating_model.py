@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators.ratings import PAIR, RATING_SCALE
 from tallyflow.operators.regression import GroupedRidge
 from tallyflow.operators.skew import Salt, salted_join
-from tallyflow.session import cached, materialize
+from tallyflow.session import kept_in_place, settle
 
 # How many ratings at the overall mean each user and movie is taken to have beforehand.
 DAMPING = 5.0
@@ -47,7 +47,7 @@ class RatingModel:
 
         Each iteration fits the movies to the users, then the users to the movies.
         """
-        pairs = materialize(
+        pairs = settle(
             ratings.dropna(subset=[*PAIR, "rating"])
             .groupBy(*PAIR)
             .agg(F.count("*").alias("n"), F.avg("rating").alias("rating"))
@@ -61,9 +61,9 @@ class RatingModel:
             _half_step(pairs, "movie", "user", mean, rank, damping) as fit_users,
         ):
             for _ in range(iterations):
-                movies = materialize(fit_movies(users))
+                movies = settle(fit_movies(users))
                 users = fit_users(movies)
-            return cls(mean, rank, materialize(users), movies)
+            return cls(mean, rank, settle(users), movies)
 
     def score(self) -> Column:
         """The model's formula, for rows with its columns. Unknown users and movies add nothing."""
@@ -108,11 +108,9 @@ def _half_step(
     dealt = salt.deal(pairs).select(*pairs.columns, block).repartitionById(blocks, "_block")
     keys = [given_id, "_block"]
 
-    with cached(dealt.sortWithinPartitions(*keys)) as laid_out:
-        # The planner sees how a cached table is partitioned only once it has been filled.
-        laid_out.count()
+    with kept_in_place(dealt.sortWithinPartitions(*keys)) as laid_out:
         needed = laid_out.select(*keys).distinct().repartition(given_id)
-        routes = materialize(needed.groupBy(given_id).agg(F.collect_list("_block").alias("_block")))
+        routes = settle(needed.groupBy(given_id).agg(F.collect_list("_block").alias("_block")))
 
         def fit(parameters: DataFrame) -> DataFrame:
             sent = routes.join(parameters.hint("merge"), given_id)

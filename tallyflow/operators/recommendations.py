@@ -27,7 +27,7 @@ from tallyflow.operators.rating_model import RatingModel, factor_names
 from tallyflow.operators.ratings import PAIR
 from tallyflow.operators.series import Series, row_number
 from tallyflow.operators.skew import salted_join
-from tallyflow.session import expose_package, materialize
+from tallyflow.session import expose_package, settle
 from tallyflow.sources.tables import literal_table
 
 # The sizes of a page, of a tile and of the scores held at once affect only the work done.
@@ -49,7 +49,7 @@ def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int
     user_factors = factor_names("user", model.rank)
     rated = ratings.select(*PAIR).where(F.isnotnull("user_id"))
     users = rated.select("user_id").distinct().join(model.users, "user_id", "left")
-    users = materialize(users.select("user_id", *user_factors).fillna(0.0))
+    users = settle(users.select("user_id", *user_factors).fillna(0.0))
     catalogue = _longest_first(model, movies).withColumn("page", _page_of(F.col("rank")))
     seen = salted_join(rated, catalogue.select("movie_id", "page", "rank"), ["movie_id"])
 
@@ -57,21 +57,21 @@ def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int
         keys = ["user_id", "page"]
         joined = readers.join(seen.hint("merge"), keys, "left")
         readers = joined.groupBy(*readers.columns).agg(F.collect_set("rank").alias("seen"))
-        return _best_of_pages(materialize(readers), catalogue, model.rank, k)
+        return _best_of_pages(settle(readers), catalogue, model.rank, k)
 
     order, no_bar = [F.desc("appeal"), "rank"], F.lit(-math.inf)
     best = offers(users.withColumns({"page": F.lit(0), "bar": no_bar}))
     if catalogue.count() > _PAGE_MOVIES:
-        best = materialize(best)
+        best = settle(best)
         bars = best.where(F.col("place") == k).select("user_id", F.col("appeal").alias("bar"))
         readers = users.join(bars, "user_id", "left").withColumn("bar", F.coalesce("bar", no_bar))
         depth = _ranks_longer_than(catalogue, F.col("bar") / _length(F.lit(1.0), user_factors))
         pages = F.when(depth > _PAGE_MOVIES, F.sequence(F.lit(1), _page_of(depth)))
-        readers = materialize(readers.withColumn("page", F.explode(pages)))
+        readers = settle(readers.withColumn("page", F.explode(pages)))
         if not readers.isEmpty():
             best = top_k(best.union(offers(readers)), ["user_id"], order, k)
 
-    chosen = materialize(best.select(*PAIR, "place"))
+    chosen = settle(best.select(*PAIR, "place"))
     titled = salted_join(model.predict(chosen), movies, ["movie_id"], like=chosen)
     return titled.select("user_id", "place", "movie_id", "title", "predicted_rating")
 
@@ -88,9 +88,9 @@ def _longest_first(model: RatingModel, movies: DataFrame) -> DataFrame:
     """All listed movies with their ``rank`` and ``length``, to which a negative bias adds 0."""
     listed = movies.select("movie_id").join(model.movies, "movie_id", "left").fillna(0.0)
     length = _length(F.greatest("movie_bias", F.lit(0.0)), factor_names("movie", model.rank))
-    listed = materialize(listed.withColumns({"length": length, "_shortness": -length}))
+    listed = settle(listed.withColumns({"length": length, "_shortness": -length}))
     ranked = Series.of(listed, [], ["_shortness", "movie_id"]).add(rank=row_number())
-    return materialize(ranked.to_df().drop("_shortness"))
+    return settle(ranked.to_df().drop("_shortness"))
 
 
 def _ranks_longer_than(catalogue: DataFrame, length: Column) -> Column:

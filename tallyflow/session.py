@@ -114,6 +114,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and free the shuffle files that computed it.
+
+    Spark keeps them until the JVM happens to collect their plan, so a job of many steps would
+    otherwise need disk for all its steps at once.
+    """
+    kept = materialize(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block. Lost blocks are recomputed."""
@@ -124,6 +135,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def kept_in_place(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` so that joins use its partitioning, and free its shuffle files afterwards."""
+    with cached(df):
+        # The planner sees how a cached table is partitioned only once it has been filled.
+        df.count()
+        lineage = df.rdd
+        yield df
+    lineage.cleanShuffleDependencies(blocking=True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that one's last tasks idle no executors."""
     with ThreadPoolExecutor(len(actions)) as pool:

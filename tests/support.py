@@ -3,7 +3,7 @@
 import itertools
 import json
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -129,6 +129,21 @@ def bytes_shuffled(spark, action):
     return _stage_total(spark, action, lambda stage: stage.shuffleWriteBytes())
 
 
+def shuffle_files(spark):
+    """The session's shuffle files that are on disk now."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for folder in disks.localDirsString() for f in Path(folder).glob("*/shuffle_*.data")}
+
+
+def bytes_on_disk(files):
+    """The total size of those ``files`` that still exist."""
+    total = 0
+    for file in files:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def _stage_total(spark, action, figure):
     def by_stage():
         context = spark.sparkContext._jsc.sc()

@@ -19,10 +19,12 @@ from tallyflow.sources.tables import read_table
 from tests.support import (
     assert_same,
     at,
+    bytes_on_disk,
     bytes_shuffled,
     reading_records,
     rows,
     settings,
+    shuffle_files,
     table,
     volumes,
 )
@@ -198,6 +200,25 @@ def test_scored_pairs_are_not_shuffled_when_the_longest_movies_are_disliked(spar
     assert shuffled < 5 * len(users) * len(films)
 
 
+def scattered_ratings(spark, count, users, movies):
+    return spark.range(count).select(
+        F.pmod(F.xxhash64("id", F.lit("user")), users).alias("user_id"),
+        F.pmod(F.xxhash64("id", F.lit("movie")), movies).alias("movie_id"),
+        (F.pmod(F.xxhash64("id"), 10) / 2 + 0.5).alias("rating"),
+    )
+
+
+def test_finished_steps_of_recommending_leave_no_shuffles_on_disk(spark):
+    given = scattered_ratings(spark, 100_000, users=5000, movies=3000)
+    movies = table(spark, "movies", [(movie, None, None) for movie in range(3000)])
+    earlier, picks = shuffle_files(spark), []
+    shuffled = bytes_shuffled(
+        spark, lambda: picks.append(recommend(RatingModel.fit(given), given, movies))
+    )
+    assert bytes_on_disk(shuffle_files(spark) - earlier) < shuffled / 200
+    assert picks[0].count() == 10 * 5000
+
+
 @pytest.mark.parametrize("rank", [0, 3])
 def test_recommendations_over_many_pages_equal_a_full_ranking(spark, monkeypatch, rank):
     monkeypatch.setattr(recommendations, "_PAGE_MOVIES", 700)
