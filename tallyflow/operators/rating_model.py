@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,15 +55,15 @@ class RatingModel:
         overall_mean = F.try_divide(F.sum(F.col("n") * F.col("rating")), F.sum("n"))
         mean = pairs.agg(F.coalesce(overall_mean, F.lit(sum(RATING_SCALE) / 2))).first()[0]
 
-        users = _starting_users(pairs, rank)
+        users = None
         with (
             _half_step(pairs, "user", "movie", mean, rank, damping) as fit_movies,
             _half_step(pairs, "movie", "user", mean, rank, damping) as fit_users,
         ):
             for _ in range(iterations):
-                movies = settle(fit_movies(users))
+                movies = fit_movies(users)
                 users = fit_users(movies)
-            return cls(mean, rank, settle(users), movies)
+            return cls(mean, rank, users, movies)
 
     def score(self) -> Column:
         """The model's formula, for rows with its columns. Unknown users and movies add nothing."""
@@ -80,21 +80,24 @@ class RatingModel:
         return with_both.select(*pairs.columns, predicted.alias("predicted_rating"))
 
 
-def _starting_users(pairs: DataFrame, rank: int) -> DataFrame:
+def _starting_values(side: str, rank: int) -> dict[str, Column]:
     """No bias, and small factors scattered by a hash of the id, so that fits are repeatable."""
-    factors = {f: F.xxhash64("user_id", F.lit(f)) / 2.0**64 for f in factor_names("user", rank)}
-    return pairs.select("user_id").distinct().withColumns({"user_bias": F.lit(0.0), **factors})
+    factors = {f: F.xxhash64(f"{side}_id", F.lit(f)) / 2.0**64 for f in factor_names(side, rank)}
+    return {f"{side}_bias": F.lit(0.0), **factors}
 
 
 @contextmanager
 def _half_step(
     pairs: DataFrame, given: str, fitted: str, mean: float, rank: int, damping: float
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that fits one side's parameters to the other's.
+) -> Iterator[Callable[[DataFrame | None], DataFrame]]:
+    """A function that fits one side's parameters to the other's, or to its starting values.
 
-    The ratings are laid out once, in blocks by the fitted side's salted id, and stay in place. An
+    The ratings are laid out once, in blocks by the fitted side's id, and stay in place. An
     iteration sends each given id's parameters once to every block that needs them. The normal
-    equations, which are several times as wide, are complete within a block unless the id is hot.
+    equations, which are several times as wide, are solved within the block.
+
+    The ratings of a hot id would overfill a block, so they lie with the given side's parameters
+    instead. Only their sums are shuffled, one row per hot id and task.
     """
     features = dict(zip(factor_names(fitted, rank), map(F.col, factor_names(given, rank))))
     residual = F.col("rating") - mean - F.col(f"{given}_bias")
@@ -103,19 +106,37 @@ def _half_step(
     # Every further block means further copies of parameters, so there are no more than needed.
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     blocks = cores * max(1, math.ceil(pairs.count() / (cores * _BLOCK_PAIRS)))
-    salt = Salt.fit(pairs, [fitted_id])
-    block = F.pmod(F.hash(fitted_id, *salt.columns), blocks).alias("_block")
-    dealt = salt.deal(pairs).select(*pairs.columns, block).repartitionById(blocks, "_block")
     keys = [given_id, "_block"]
 
-    with kept_in_place(dealt.sortWithinPartitions(*keys)) as laid_out:
-        needed = laid_out.select(*keys).distinct().repartition(given_id)
-        routes = settle(needed.groupBy(given_id).agg(F.collect_list("_block").alias("_block")))
-
-        def fit(parameters: DataFrame) -> DataFrame:
-            sent = routes.join(parameters.hint("merge"), given_id)
-            sent = sent.withColumn("_block", F.explode("_block")).repartitionById(blocks, "_block")
-            return ridge.fit(laid_out.join(sent.hint("merge"), keys), [fitted_id])
+    def by_block(df: DataFrame) -> DataFrame:
+        return df.repartitionById(blocks, "_block").sortWithinPartitions(*keys)
+
+    def by_given(df: DataFrame) -> DataFrame:
+        return df.repartition(blocks, given_id).sortWithinPartitions(given_id)
+
+    is_hot = Salt.fit(pairs, [fitted_id]).splits()
+    dealt = pairs.where(~is_hot).withColumn("_block", F.pmod(F.hash(fitted_id), blocks))
+
+    with ExitStack() as stack:
+        ordinary = stack.enter_context(kept_in_place(by_block(dealt)))
+        hot = stack.enter_context(kept_in_place(by_given(pairs.where(is_hot))))
+        needed = ordinary.select(*keys).distinct().repartition(blocks, given_id)
+        routes = needed.groupBy(given_id).agg(F.collect_list("_block").alias("_block"))
+        routes = stack.enter_context(kept_in_place(routes.sortWithinPartitions(given_id)))
+
+        def solve(in_blocks: DataFrame, spread: DataFrame) -> DataFrame:
+            solved = ridge.fit(in_blocks, [fitted_id, "_block"]).drop("_block")
+            return settle(solved.union(ridge.fit(spread, [fitted_id])))
+
+        def fit(parameters: DataFrame | None) -> DataFrame:
+            if parameters is None:
+                start = _starting_values(given, rank)
+                return solve(ordinary.withColumns(start), hot.withColumns(start))
+            with kept_in_place(by_given(parameters)) as placed:
+                sent = routes.join(placed.hint("merge"), given_id)
+                sent = by_block(sent.withColumn("_block", F.explode("_block")))
+                in_blocks = ordinary.join(sent.hint("merge"), keys)
+                return solve(in_blocks, hot.join(placed.hint("merge"), given_id))
 
         yield fit
 

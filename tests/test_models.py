@@ -112,6 +112,49 @@ def test_an_iteration_shuffles_a_few_bytes_per_rating(spark):
     assert 0 < twice - once < 40 * count
 
 
+def scattered_ratings(spark, count, users, movies):
+    return spark.range(count).select(
+        F.pmod(F.xxhash64("id", F.lit("user")), users).alias("user_id"),
+        F.pmod(F.xxhash64("id", F.lit("movie")), movies).alias("movie_id"),
+        (F.pmod(F.xxhash64("id"), 10) / 2 + 0.5).alias("rating"),
+    )
+
+
+def test_an_iteration_shuffles_parameters_but_no_normal_equations(spark):
+    # Nearly every id occurs once, so each has one set of parameters and one of equations.
+    count = 20_000
+    given = scattered_ratings(spark, count, users=10**7, movies=10**7)
+    twice = bytes_shuffled(spark, lambda: RatingModel.fit(given, iterations=2))
+    thrice = bytes_shuffled(spark, lambda: RatingModel.fit(given, iterations=3))
+    assert 0 < thrice - twice < 220 * count
+
+
+@pytest.mark.parametrize("slice_rows", [2, 50_000])
+def test_the_rating_model_equals_a_loop_with_and_without_hot_ids(spark, slice_rows):
+    rng = random.Random(8)
+    pairs = [(rng.randrange(60), rng.randrange(60)) for _ in range(150)]
+    pairs += [pair for other in range(80) for pair in ((0, other), (other, 0))]
+    records = [(*pair, rng.randint(1, 10) / 2, 0) for pair in pairs + pairs[:30]]
+    with settings(spark, {MIN_SLICE_ROWS.key: slice_rows}):
+        model = RatingModel.fit(table(spark, "movie_ratings", records), 2, 2, damping=3.0)
+
+    user, movie, rating, _ = map(np.array, zip(*records))
+
+    def solve(ids, others):
+        x = np.column_stack([np.ones(len(ids)), others[:, 1:]])
+        y = rating - rating.mean() - others[:, 0]
+        groups = ((x[ids == i], y[ids == i]) for i in range(80))
+        return np.array([np.linalg.solve(a.T @ a + 3 * np.eye(3), a.T @ b) for a, b in groups])
+
+    hashed = [F.xxhash64("id", F.lit(name)) / 2.0**64 for name in factor_names("user", 2)]
+    users = np.array(spark.range(80).select(F.lit(0.0), *hashed).collect())
+    for _ in range(2):
+        films = solve(movie, users[user])
+        users = solve(user, films[movie])
+    for fitted, expected in ((model.users, users), (model.movies, films)):
+        assert_same(fitted.collect(), [(i, *row) for i, row in enumerate(expected.tolist())])
+
+
 def test_a_planted_taste_is_predicted_for_unseen_pairs(spark, tiny_slices, tmp_path):
     rng = random.Random(7)
     given = [
@@ -200,14 +243,6 @@ def test_scored_pairs_are_not_shuffled_when_the_longest_movies_are_disliked(spar
     assert shuffled < 5 * len(users) * len(films)
 
 
-def scattered_ratings(spark, count, users, movies):
-    return spark.range(count).select(
-        F.pmod(F.xxhash64("id", F.lit("user")), users).alias("user_id"),
-        F.pmod(F.xxhash64("id", F.lit("movie")), movies).alias("movie_id"),
-        (F.pmod(F.xxhash64("id"), 10) / 2 + 0.5).alias("rating"),
-    )
-
-
 def test_finished_steps_of_recommending_leave_no_shuffles_on_disk(spark):
     given = scattered_ratings(spark, 100_000, users=5000, movies=3000)
     movies = table(spark, "movies", [(movie, None, None) for movie in range(3000)])
