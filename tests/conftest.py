@@ -7,6 +7,15 @@ from tallyflow.sources.database import embedded_url
 from tests.support import settings
 
 
+def pytest_collection_modifyitems(items):
+    """Run the tests that lose shuffle files last.
+
+    After such a loss, a local session drops its only block manager. It can then neither collect
+    large results nor free shuffle files.
+    """
+    items.sort(key=lambda item: item.path.name == "test_lost_work.py")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
