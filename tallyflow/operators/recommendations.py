@@ -48,7 +48,7 @@ def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int
     """
     user_factors = factor_names("user", model.rank)
     rated = ratings.select(*PAIR).where(F.isnotnull("user_id"))
-    users = rated.select("user_id").distinct().join(model.users, "user_id", "left")
+    users = rated.select("user_id").distinct().join(model.users.hint("merge"), "user_id", "left")
     users = settle(users.select("user_id", *user_factors).fillna(0.0))
     catalogue = _longest_first(model, movies).withColumn("page", _page_of(F.col("rank")))
     seen = salted_join(rated, catalogue.select("movie_id", "page", "rank"), ["movie_id"])
@@ -86,7 +86,8 @@ def _length(first: Column, factors: list[str]) -> Column:
 
 def _longest_first(model: RatingModel, movies: DataFrame) -> DataFrame:
     """All listed movies with their ``rank`` and ``length``, to which a negative bias adds 0."""
-    listed = movies.select("movie_id").join(model.movies, "movie_id", "left").fillna(0.0)
+    fitted = model.movies.hint("merge")
+    listed = movies.select("movie_id").join(fitted, "movie_id", "left").fillna(0.0)
     length = _length(F.greatest("movie_bias", F.lit(0.0)), factor_names("movie", model.rank))
     listed = settle(listed.withColumns({"length": length, "_shortness": -length}))
     ranked = Series.of(listed, [], ["_shortness", "movie_id"]).add(rank=row_number())

@@ -118,7 +118,7 @@ def settle(df: DataFrame) -> DataFrame:
     """Materialize ``df`` and free the shuffle files that computed it.
 
     Spark keeps them until the JVM happens to collect their plan, so a job of many steps would
-    otherwise need disk for all its steps at once.
+    otherwise need disk for all its steps at once. A shuffle that feeds a broadcast is not freed.
     """
     kept = materialize(df)
     df.rdd.cleanShuffleDependencies(blocking=True)
