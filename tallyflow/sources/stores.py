traffic_report_retune: stop rereading readings the report has already seen

Symptom: A first batch was scanned five times, and every change of settings paired the whole look-back again, although pairs do not depend on the threshold.
Evidence: On 4,029,137 readings the query read 33,712,712 rows and shuffled 173 MB in 115 stages. The clock, the counts and the pairs each took a full pass over the batch, as the time filter skips nothing there.
Fix: Take the clock while the batch is stored, summarise only the stored hours of the look-back, and on a retune keep the pairs of stretches inside both look-backs. Open-ended store scans now also list years after 9999, which a retune used to lose.
Effect: at 1 GB of input CPU 1070 -> 1091 s, shuffle 2.00 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.92 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 3228 -> 3337 s, shuffle 12.11 -> 9.66 GB, spill 0.54 -> 0.00 GB, read 18.50 -> 11.15 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 1208 -> 738 MB; with hot keys, at 1 GB of input CPU 1049 -> 943 s, shuffle 2.06 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -192,15 +192,22 @@ class HourlyStore:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add ``rows`` under the number ``batch``, replacing an earlier attempt at that batch."""
-        hour = _hour(self.time_column)
+    def append(self, rows: DataFrame, batch: int, *figures: Column) -> dict:
+        """Add ``rows`` under the number ``batch``, replacing an earlier attempt at that batch.
+
+        Returns ``figures`` by name: aggregates of the rows, which are taken while writing them.
+        """
+        hour, written = _hour(self.time_column), Observation()
         order = {_EVENT_HOUR: hour, BATCH: F.lit(batch), _DEVICE_BUCKET: _bucket()}
         placed = rows.select(*self.columns).withColumns(order)
         # Each hour of a backlog gets about one file, while a busy hour is shared by all tasks.
         placed = placed.repartitionByRange(parallelism(rows.sparkSession), *order, self.time_column)
+        if figures:
+            # Ahead of the shuffle, Spark would drop the observation of an empty batch.
+            placed = placed.observe(written, *figures)
         placed = placed.sortWithinPartitions(*order, self.time_column)
         _replace_folders(placed, self.path, _EVENT_HOUR, BATCH, **SMALL_PAGES)
+        return written.get if figures else {}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows as they were appended."""
@@ -212,7 +219,11 @@ class HourlyStore:
         """The rows, with their ``batch``, of the hours that hold ``first`` to ``last``."""
         low, high = (f"{_EVENT_HOUR}={time.isoformat(timespec='hours')}" for time in (first, last))
         names = Location(spark, self.path).children()
-        return self._read_hours(spark, [name for name in names if low <= name <= high])
+        wanted = [name for name in names if low <= name <= high]
+        if last == datetime.max:
+            # Years after 9999 are written with a sign, which sorts before the digits.
+            wanted += (name for name in names if name.startswith(f"{_EVENT_HOUR}=+"))
+        return self._read_hours(spark, wanted)
 
     def scan_around(self, spans: DataFrame) -> DataFrame:
         """The rows of each ``device_id`` in ``spans`` from ``first`` to ``last``, and a few more.

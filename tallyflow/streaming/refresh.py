@@ -74,9 +74,7 @@ class RefreshedTrafficReport:
         with self._one_at_a_time:
             self.hours, self.floor, last = hours, floor, self._last()
             if last and (last.hours, last.floor) != (hours, floor):
-                stored = self.store.scan(self.spark, self._oldest(last.as_of) or datetime.max)
-                readings = stored.where(F.col(BATCH) <= last.batch)
-                self._publish(*self._summaries(readings, last.as_of), last.as_of, last.batch)
+                self._rebuild(last)
 
     def read(self, section: str = "statistics") -> DataFrame:
         """One of ``SECTIONS``, as of the last finished refresh."""
@@ -97,23 +95,42 @@ class RefreshedTrafficReport:
     def _covered(self, now: datetime | None) -> Column:
         return F.col("event_ts") >= moment(self._oldest(now))
 
+    def _stored(self, now: datetime | None, until: datetime = datetime.max) -> DataFrame:
+        """The stored hours from the start of the look-back to the one that holds ``until``."""
+        return self.store.scan(self.spark, self._oldest(now) or datetime.max, until)
+
     def _summaries(self, readings: DataFrame, now: datetime | None) -> tuple[DataFrame, DataFrame]:
         covered = readings.where(self._covered(now))
         return hourly_value_counts(covered, self.floor), _blocks_by_stretch(covered)
 
+    def _rebuild(self, last: Row) -> None:
+        """Count anew. Pairs ignore the floor, so the stretches inside both look-backs are kept."""
+        now, is_reported = last.as_of, F.col(BATCH) <= last.batch
+        stored = self._stored(now).where(is_reported)
+        counts, blocks = self._summaries(stored, now)
+        if now:
+            shared = now - timedelta(hours=min(self.hours, last.hours))
+            # Sliding matches blocks by device, so those without one may be out of date.
+            has_device = F.isnotnull("device_id")
+            is_kept = has_device & (F.col("stretch_start") >= moment(shared))
+            older = self._stored(now, shared).where(is_reported & has_device)
+            _, redone = self._summaries(older.union(stored.where(~has_device)), now)
+            kept = self._blocks.read(self._settings.version()).where(is_kept)
+            blocks = kept.union(redone.where(~is_kept))
+        self._publish(counts, blocks, now, last.batch)
+
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         with self._one_at_a_time:
             last = self._last()
             if last and last.batch >= batch_id:
                 return
             before = last and last.as_of
-            now, _ = run_together(
-                batch.sparkSession,
-                lambda: batch.agg(F.greatest(F.max("received_at"), moment(before))).first()[0],
-                lambda: self.store.append(batch, batch_id),
-            )
+            clock = F.greatest(F.max("received_at"), moment(before)).alias("now")
+            now = self.store.append(batch, batch_id, clock)["now"]
             if before is None:
-                self._publish(*self._summaries(batch, now), now, batch_id)
+                # A first batch may be a long backlog, whose older hours the store can skip.
+                recent = self._stored(now).where(F.col(BATCH) == batch_id)
+                self._publish(*self._summaries(recent, now), now, batch_id)
             else:
                 self._slide(batch.where(self._covered(now)), batch_id, before, now)
 
@@ -131,6 +148,7 @@ class RefreshedTrafficReport:
         start = F.col("stretch_start")
         with cached(_with_stretch(arrived.union(aged_out)).select(*_STRETCH).distinct()) as changed:
             spans = changed.withColumns({"first": start, "last": start + stretch})
+            spans = spans.where(F.col("last") > moment(self._oldest(now)))
             redone = _blocks_by_stretch(self.store.scan_around(spans).where(self._covered(now)))
             kept = self._blocks.read(version).join(changed, _STRETCH, "left_anti")
             self._publish(counts, kept.union(redone.join(changed, _STRETCH)), now, batch_id)

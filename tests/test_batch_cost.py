@@ -50,3 +50,21 @@ def test_a_late_batch_of_one_device_reads_little(spark, tmp_path, view_type, rec
     feed.add(records(devices=1, hours=1)[:4])
     read = rows_read(spark, lambda: wait_for(view.start(source, UNTIL_DRAINED)))
     assert 4 < read < A_FEW_PAGES + summary_rows
+
+
+def test_a_backlog_is_read_only_to_store_it(spark, tmp_path):
+    feed = Feed(tmp_path / "in", "sensor_readings")
+    backlog = [(*record[:-1], at(hours=20)) for record in sensor_readings(devices=5, hours=20)]
+    feed.add(backlog)
+    report = RefreshedTrafficReport(spark, str(tmp_path / "view"), hours=1)
+    read = rows_read(spark, lambda: wait_for(report.start(feed.stream(spark), UNTIL_DRAINED)))
+    # One pass finds the ranges of the store's files, and one fills them.
+    assert read < 2.5 * len(backlog)
+
+
+def test_a_retune_reads_the_look_back_once(spark, tmp_path):
+    feed, stored = Feed(tmp_path / "in", "sensor_readings"), sensor_readings(devices=5, hours=10)
+    feed.add(stored)
+    report = RefreshedTrafficReport(spark, str(tmp_path / "view"))
+    wait_for(report.start(feed.stream(spark), UNTIL_DRAINED))
+    assert rows_read(spark, lambda: report.retune(hours=5, floor=30)) < 1.5 * len(stored)

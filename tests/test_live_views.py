@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyflow.operators.time_ranges import last_hours
 from tallyflow.operators.traffic import TrafficAnalysis
@@ -235,3 +236,39 @@ def test_the_sliding_report_equals_a_fresh_analysis_in_every_section(spark, tmp_
     fresh = TrafficAnalysis.of(covered, floor=0)
     for name, section in SECTIONS.items():
         assert_same(report.read(name).drop("as_of").collect(), section(fresh).collect())
+
+
+def test_a_retuned_report_equals_a_fresh_analysis_with_nulls_and_repeats(spark, tmp_path):
+    rng, feed = random.Random(7), Feed(tmp_path / "in", "sensor_readings")
+    for received in (at(-10), at()):
+        records = [
+            ("sensors", 0, 0, device, kind, rng.choice([None, *range(9, 99, 9)]), time, received)
+            for device in ("kerb", None)
+            for kind in ("SOUND", "DISTANCE", None)
+            for time in (None, *(at(minutes=minute) for minute in range(-200, 20, 2)))
+        ]
+        feed.add(records + records[::7])
+    report = RefreshedTrafficReport(spark, str(tmp_path / "view"), hours=1.05)
+    wait_for(report.start(feed.stream(spark), UNTIL_DRAINED))
+
+    # The look-back grows, shrinks and stays, and starts inside a stretch or on its edge.
+    for hours, floor in ((2.55, 30), (1, 70), (1, 0)):
+        report.retune(hours, floor)
+        covered = last_hours(spark.read.parquet(str(feed.folder)), at(), hours)
+        fresh = TrafficAnalysis.of(covered, floor)
+        for name, section in SECTIONS.items():
+            assert_same(report.read(name).drop("as_of").collect(), section(fresh).collect())
+
+
+def test_the_report_covers_readings_dated_any_time_ahead(spark, tmp_path):
+    feed = Feed(tmp_path / "in", "sensor_readings")
+    feed.add(reading_records([("SOUND", 60, 0)]))
+    present = spark.read.parquet(str(feed.folder))
+    distant = present.withColumn("event_ts", F.expr("event_ts + INTERVAL 9000 YEARS"))
+    both = Feed(tmp_path / "both", "sensor_readings")
+    present.union(distant).coalesce(1).write.parquet(str(both.folder), mode="append")
+    report = RefreshedTrafficReport(spark, str(tmp_path / "view"))
+    wait_for(report.start(both.stream(spark), UNTIL_DRAINED))
+    assert rows(report.read(), "readings") == [(2,)]
+    report.retune(hours=1, floor=0)
+    assert rows(report.read(), "readings") == [(2,)]
