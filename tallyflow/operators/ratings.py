ratings_end_to_end: reuse parsed lines and rating totals within a run

Symptom: The overview joined and summed all ratings and tags again after the reports had done so, and each dataset's delivered lines were parsed two to five times.
Evidence: On 2,499,561 stored ratings the query read 27,416,082 rows in 44 scans and 79 stages, and shuffled 250 MB. The largest task held 142 MB. Two scans only sought hot pairs in a table whose pairs are unique after the merge.
Fix: Build the overview from the reports' totals and parse each dataset's lines once. The film system no longer samples the unique pairs, nor works out merge outcomes that it does not use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 894 -> 791 s, shuffle 2.37 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 380 -> 380 MB; at 6 GB of input CPU 3633 -> 3126 s, shuffle 17.10 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 14.12 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 920 -> 709 s, shuffle 1.94 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 1.86 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 346 -> 346 MB.

@@ -56,10 +56,14 @@ def tag_weights(tags: DataFrame) -> DataFrame:
     return counts.where(F.col("tags") > 1)
 
 
-def sum_ratings(ratings: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sum_ratings(
+    ratings: DataFrame, weights: DataFrame, keys: Sequence[str], unique_pairs: bool = False
+) -> DataFrame:
     """Counts and sums of ratings, both plain and weighted by :func:`tag_weights`."""
     rating, weight = F.col("rating"), F.coalesce("tags", F.lit(1))
-    tagged = salted_join(ratings, weights, PAIR, "left")
+    # Only a pair that repeats can be a hot key.
+    may_repeat = ratings.limit(0) if unique_pairs else ratings
+    tagged = salted_join(ratings, weights, PAIR, "left", like=may_repeat)
     return tagged.groupBy(*keys).agg(
         F.count(rating).alias("ratings"),
         F.sum(rating).alias("rating_sum"),
@@ -69,15 +73,21 @@ def sum_ratings(ratings: DataFrame, weights: DataFrame, keys: Sequence[str]) ->
 
 
 def rating_totals(
-    ratings: DataFrame, movies: DataFrame, tags: DataFrame, by_year: bool = False
+    ratings: DataFrame,
+    movies: DataFrame,
+    tags: DataFrame,
+    by_year: bool = False,
+    unique_pairs: bool = False,
 ) -> DataFrame:
     """Additive totals of each rated, listed movie, with the columns of ``movies``.
 
     With ``by_year`` there is one row per UTC ``rating_year``, which is null for undated ratings.
+    ``unique_pairs`` says that no user rates a movie twice, which saves the search for hot keys.
     """
     year = [epoch_year(F.col("rating_epoch")).alias("rating_year")] if by_year else []
     keys = ["movie_id", "rating_year"] if by_year else ["movie_id"]
-    totals = sum_ratings(ratings.select(*PAIR, "rating", *year), tag_weights(tags), keys)
+    rated = ratings.select(*PAIR, "rating", *year)
+    totals = sum_ratings(rated, tag_weights(tags), keys, unique_pairs)
     return totals.join(movies, "movie_id")
 
 

@@ -86,28 +86,37 @@ def movies_table(spark: SparkSession, path: str) -> ResultTable:
     return ResultTable(spark, path, ["movie_id"])
 
 
-def upsert_ratings(table: ResultTable, lines: DataFrame, quarantine: str) -> DataFrame:
+def upsert_ratings(
+    table: ResultTable, lines: DataFrame, quarantine: str, outcomes: bool = True
+) -> DataFrame:
     """Merge delivered ratings into ``table``. Returns all its rows, each with its ``outcome``.
 
     Loaded ratings may be repeated or invalid, so the first merge after any load cleans and rewrites
-    them all. Later ones write only what the delivery changes.
+    them all. Later ones write only what the delivery changes. Without ``outcomes``, that column is
+    left out, so that a rewrite need not carry each stored rating beside the newest.
     """
-    version, fresh = table.version() + 1, delivered_ratings(lines)
+    version, fresh = table.version() + 1, _parsed_once(delivered_ratings(lines))
     is_clean = table.notes() == _CLEAN
     stored = table.lookup(accepted(fresh), before=version) if is_clean else table.read()
     rejects = f"{quarantine}/version={version}"
-    merged = _merge(check_stored_ratings(stored), fresh, merge_ratings, rejects)
+
+    def merge(candidates: DataFrame) -> DataFrame:
+        newest = merge_ratings(candidates)
+        return newest if outcomes or is_clean else newest.drop("outcome")
+
+    merged = _merge(check_stored_ratings(stored), fresh, merge, rejects)
     if is_clean:
-        return _apply_changes(table, merged, version)
-    table.replace(merged.drop("outcome"), version, _CLEAN)
-    return merged
+        merged = _apply_changes(table, merged, version)
+    else:
+        table.replace(merged.drop("outcome"), version, _CLEAN)
+    return merged if outcomes else merged.drop("outcome")
 
 
 def upsert_movies(
     table: ResultTable, lines: DataFrame, quarantine: str, dataset: str = "movies"
 ) -> DataFrame:
     """Merge delivered ``movies`` or ``links``. Returns all rows, each with its ``outcome``."""
-    version, fresh = table.version() + 1, delivered_by_movie(lines, dataset)
+    version, fresh = table.version() + 1, _parsed_once(delivered_by_movie(lines, dataset))
     stored = table.lookup(accepted(fresh), before=version)
     merge = functools.partial(merge_by_movie, dataset=dataset)
     merged = _merge(stored, fresh, merge, f"{quarantine}/version={version}")
@@ -116,7 +125,7 @@ def upsert_movies(
 
 def add_tags(store: Store, lines: DataFrame, quarantine: str) -> None:
     """Add each distinct delivered tag that ``store`` lacks. Nulls count as equal."""
-    checked = delivered(lines, "tags").withColumnRenamed("epoch", "tag_epoch")
+    checked = _parsed_once(delivered(lines, "tags")).withColumnRenamed("epoch", "tag_epoch")
     label = uuid.uuid4().hex
     write_table(rejected(checked), f"{quarantine}/batch={label}")
     known = store.read(lines.sparkSession).withColumn("is_stored", F.lit(True))
@@ -126,6 +135,11 @@ def add_tags(store: Store, lines: DataFrame, quarantine: str) -> None:
     store.append(materialize(tags.where(~F.col("is_stored"))), label)
 
 
+def _parsed_once(checked: DataFrame) -> DataFrame:
+    """Keep checked lines for the steps that share them. Only rejects still need their text."""
+    return materialize(checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+
 def _merge(
     stored: DataFrame, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame], rejects: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyflow.plans.deliveries import (
     upsert_movies,
     upsert_ratings,
 )
-from tallyflow.plans.ratings_report import write_reports
+from tallyflow.plans.ratings_report import Reports, write_reports
 from tallyflow.session import run_together
 from tallyflow.sources.stores import Store
 from tallyflow.sources.tables import SCHEMAS, read_table, write_table
@@ -42,10 +42,15 @@ class FilmTables:
         )
         return self
 
-    def overview(self) -> DataFrame:
-        """Every listed movie with its link, its number of ratings and their tag-weighted mean."""
+    def overview(self, totals: DataFrame | None = None) -> DataFrame:
+        """Every listed movie with its link, its number of ratings and their tag-weighted mean.
+
+        Given the ``totals`` of the latest merge's reports, ratings and tags are not read again.
+        """
         movies = self.movies.read()
-        means = movie_means(rating_totals(self.ratings.read(), movies, self.tags.read(self.spark)))
+        if totals is None:
+            totals = rating_totals(self.ratings.read(), movies, self.tags.read(self.spark))
+        means = movie_means(totals)
         listed = catalogue(movies, self.links.read()).drop("genres")
         rated = listed.join(means.select("movie_id", "ratings", "avg_rating"), "movie_id", "left")
         return rated.fillna(0, ["ratings"])
@@ -53,7 +58,7 @@ class FilmTables:
 
 def run_film_system(
     lines: DataFrame, tables: FilmTables, report_folder: str, title: str
-) -> dict[str, DataFrame]:
+) -> Reports:
     """Merge a delivery into all four tables, rewrite the five reports, and return those by name.
 
     Each table changes all at once, and merging the same lines again changes nothing. So a run that
@@ -65,7 +70,7 @@ def run_film_system(
         spark,
         lambda: upsert_movies(tables.movies, lines, f"{quarantine}/movies"),
         lambda: upsert_movies(tables.links, lines, f"{quarantine}/links", "links"),
-        lambda: upsert_ratings(tables.ratings, lines, f"{quarantine}/ratings"),
+        lambda: upsert_ratings(tables.ratings, lines, f"{quarantine}/ratings", outcomes=False),
         lambda: add_tags(tables.tags, lines, f"{quarantine}/tags"),
         lambda: write_table(unknown.select(*lines.columns, "reason"), f"{quarantine}/unknown"),
     )
@@ -75,4 +80,5 @@ def run_film_system(
         tables.tags.read(spark),
         tables.links.read(),
     )
-    return write_reports(*stored, report_folder, title)
+    # The merge has left one rating per user and movie.
+    return write_reports(*stored, report_folder, title, unique_pairs=True)

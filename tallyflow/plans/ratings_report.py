@@ -22,6 +22,14 @@ from tallyflow.sources.csv_files import read_csv, write_csv
 from tallyflow.sources.tables import SCHEMAS, write_table
 
 
+class Reports(dict[str, DataFrame]):
+    """The five reports by name, and the computed ``totals`` that their means come from."""
+
+    def __init__(self, reports: Mapping[str, DataFrame], totals: DataFrame) -> None:
+        super().__init__(reports)
+        self.totals = totals
+
+
 def run_ratings_report(
     spark: SparkSession, input_folder: str, output_folder: str, title: str
 ) -> dict[str, DataFrame]:
@@ -73,9 +81,13 @@ def write_reports(
     links: DataFrame,
     output_folder: str,
     title: str,
-) -> dict[str, DataFrame]:
-    """Write the five reports of four tables, and return each by name as it was written."""
-    spark = ratings.sparkSession
+    unique_pairs: bool = False,
+) -> Reports:
+    """Write the five reports of four tables, and return each by name as it was written.
+
+    ``unique_pairs`` says that no user rates a movie twice, which saves a pass over the ratings.
+    """
+    spark, listed = ratings.sparkSession, catalogue(movies, links)
 
     def write(name: str, report: DataFrame, single_file: bool) -> DataFrame:
         renamed = report.withColumnsRenamed({"movie_id": "movieId", "rating_year": "year"})
@@ -85,7 +97,9 @@ def write_reports(
     counts, totals = run_together(
         spark,
         lambda: write("unique_counts", unique_counts(ratings, movies), single_file=True),
-        lambda: materialize(rating_totals(ratings, catalogue(movies, links), tags, by_year=True)),
+        lambda: materialize(
+            rating_totals(ratings, listed, tags, by_year=True, unique_pairs=unique_pairs)
+        ),
     )
     figure = ("movie_id", "title", "avg_rating")
     trend = title_trends(totals.where(F.col("title") == title))
@@ -97,7 +111,8 @@ def write_reports(
         "genre_means": (genres.select("genre", "avg_rating"), False),
     }
     writes = (functools.partial(write, name, *report) for name, report in reports.items())
-    return {"unique_counts": counts, **dict(zip(reports, run_together(spark, *writes)))}
+    written = dict(zip(reports, run_together(spark, *writes)))
+    return Reports({"unique_counts": counts, **written}, totals)
 
 
 def report_figures(reports: dict[str, DataFrame]) -> DataFrame:

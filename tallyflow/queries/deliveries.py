@@ -54,5 +54,5 @@ def ratings_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's link and ratings once the delivery is merged into all four tables."""
     folder = work_folder(spark, "film-system")
     tables = FilmTables(spark, f"{folder}/tables").load(data_dir)
-    run_film_system(_lines(spark, data_dir), tables, f"{folder}/reports", TREND_TITLE)
-    return tables.overview()
+    reports = run_film_system(_lines(spark, data_dir), tables, f"{folder}/reports", TREND_TITLE)
+    return tables.overview(reports.totals)

@@ -16,9 +16,11 @@ from tallyflow.plans.deliveries import (
     upsert_ratings,
 )
 from tallyflow.plans.film_system import FilmTables, run_film_system
+from tallyflow.queries.deliveries import ratings_end_to_end
 from tallyflow.sources.files import Location
+from tallyflow.sources.tables import read_table
 from tests.awkward_data import write_tables
-from tests.support import column, rows, settings, table
+from tests.support import column, rows, rows_read, settings, table
 
 
 def delivery(spark, dataset, *lines, header="header"):
@@ -166,3 +168,38 @@ def test_a_whole_delivery_reaches_the_reports_once(spark, tmp_path):
         assert rows(tables.overview()) == [(1, "A", "0000009", 2, 3.5), (2, "B", None, 0, None)]
         assert rows(reports["yearly_trend"]) == [(1970, 3.5)]
     assert rows(spark.read.parquet(f"{tables.quarantine}/unknown"), "dataset") == [("posters",)]
+
+
+def test_an_overview_from_the_reports_totals_handles_nulls_and_repeats(spark, tmp_path):
+    later_year = 40_000_000
+    usable = [(1, 1, 1.0, 0), (1, 1, 1.0, 0), (2, 1, 4.0, later_year), (3, 1, 2.0, None)]
+    unusable = [(None, 1, 5.0, 0), (4, None, 5.0, 0), (4, 2, None, 0)]
+    stored = {
+        "movies": [(1, None, None), (2, "B", "War")],
+        "movie_ratings": [*usable, *unusable, (4, 9, 3.0, 0)],
+        "movie_tags": [(1, 1, None, None), (None, 1, "x", 0)] * 2,
+    }
+    tables = FilmTables(spark, str(tmp_path / "tables")).load(write_tables(tmp_path, stored))
+    lines = delivery(spark, "ratings", "", "3,1,2,", "3,1,2,", "5,1,,", "5,1,,")
+    reports = run_film_system(lines, tables, str(tmp_path / "reports"), "B")
+    expected = [(1, None, None, 3, 2.0), (2, "B", None, 0, None)]
+    assert rows(tables.overview(reports.totals)) == rows(tables.overview()) == expected
+    rejects = rows(spark.read.parquet(f"{tables.quarantine}/ratings"), "line")
+    assert rejects == [(None,)] * 3 + [("5,1,,",)] * 2
+
+
+def test_the_film_system_sums_the_ratings_once(spark, tmp_path):
+    ratings = [(user, 1, 3.0, 0) for user in range(5000)]
+    folder = write_tables(tmp_path, {"movies": [(1, "A", "War")], "movie_ratings": ratings})
+    read = rows_read(spark, lambda: ratings_end_to_end(spark, folder).collect())
+    # They are loaded, checked, merged, sampled for hot movies, counted and summed.
+    assert read < 6.5 * len(ratings)
+
+
+def test_a_merge_reads_the_delivered_lines_once(spark, tmp_path):
+    lines = [("movies.csv", n, "movies", f"{n},A,War") for n in range(1, 1001)]
+    delivered = read_table(spark, write_tables(tmp_path, {"csv_lines": lines}), "csv_lines")
+    stored = movies_table(spark, str(tmp_path / "catalogue"))
+    stored.replace(table(spark, "movies", [(2, "B", None)]))
+    read = rows_read(spark, lambda: upsert_movies(stored, delivered, str(tmp_path / "quarantine")))
+    assert read < 1.5 * len(lines)
