@@ -68,3 +68,11 @@ def test_a_retune_reads_the_look_back_once(spark, tmp_path):
     report = RefreshedTrafficReport(spark, str(tmp_path / "view"))
     wait_for(report.start(feed.stream(spark), UNTIL_DRAINED))
     assert rows_read(spark, lambda: report.retune(hours=5, floor=30)) < 1.5 * len(stored)
+
+
+def test_the_correlation_reads_each_reading_once(spark, tmp_path):
+    feed, backlog = Feed(tmp_path / "in", "sensor_readings"), sensor_readings(devices=5, hours=10)
+    feed.add(backlog)
+    view = LiveCorrelation(spark, str(tmp_path / "view"))
+    read = rows_read(spark, lambda: wait_for(view.start(feed.stream(spark), UNTIL_DRAINED)))
+    assert read < 1.1 * len(backlog)
